@@ -1,0 +1,239 @@
+"""Feed-forward networks trained by model averaging (McMahan et al., 2017).
+
+In each pass every task runs mini-batch Adam over its own partition, starting from the shared
+weights, and the results are averaged. Unlike MLlib's perceptron this takes row weights, sparse
+input, ReLU layers, validation rows, pretrained weights and frozen layers.
+"""
+
+import itertools
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Literal, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assayer.batches import (
+    Block,
+    FeatureRows,
+    batch_udf,
+    feature_column,
+    slices,
+    sum_partitions,
+    to_lists,
+    to_matrix,
+)
+from assayer.functions.randomness import Seed, generator
+from assayer.functions.vectors import softmax
+from assayer.models.kernels import KernelMap
+from assayer.models.saved import logistic
+
+# Adam's decay rates for the mean and the square of the gradient.
+MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
+
+Loss = Literal["softmax", "sigmoid", "hinge"]
+
+
+@dataclass(frozen=True)
+class Network:
+    """Dense layers with ReLU between them, optionally behind a kernel map."""
+
+    weights: list[np.ndarray]
+    biases: list[np.ndarray]
+    kernel: KernelMap | None = None
+
+    @classmethod
+    def random(cls, sizes: Sequence[int], seed: Seed, kernel: KernelMap | None = None) -> "Network":
+        """A network with the given layer sizes, from input to output, that outputs 0."""
+        draw = generator(f"weights:{seed}")
+        shapes = list(itertools.pairwise(sizes))
+        weights = [draw.normal(0, (2 / rows) ** 0.5, (rows, columns)) for rows, columns in shapes]
+        weights[-1] *= 0
+        biases = [np.zeros(columns, np.float32) for _, columns in shapes]
+        return cls([layer.astype(np.float32) for layer in weights], biases, kernel)
+
+    def activations(self, block: Block) -> list[np.ndarray]:
+        """The input of every layer, followed by the margins."""
+        values = [block.values.astype(np.float32, copy=False)]
+        for at, (weights, bias) in enumerate(zip(self.weights, self.biases)):
+            result = values[-1] @ (weights[block.columns] if at == 0 else weights) + bias
+            values.append(result if at == len(self.weights) - 1 else np.maximum(result, 0))
+        return values
+
+    def lifted(self, rows: FeatureRows) -> FeatureRows:
+        """The rows as the first layer sees them."""
+        if self.kernel is None:
+            return rows
+        mapped = np.concatenate([self.kernel(block) for block in rows.blocks()])
+        return FeatureRows.from_arrow(to_lists(mapped))
+
+    def margins(self, df: DataFrame) -> DataFrame:
+        """Add ``margins``, the outputs before any squashing."""
+
+        def outputs(features: pa.Array) -> pa.Array:
+            # Double precision, cut to single at the end, gives equal rows equal margins.
+            precise = replace(self, weights=[layer.astype(np.float64) for layer in self.weights])
+            rows = precise.lifted(FeatureRows.from_arrow(features))
+            found = np.concatenate([precise.activations(block)[-1] for block in rows.blocks()])
+            return to_lists(found.astype(np.float32).astype(np.float64))
+
+        return df.withColumn("margins", batch_udf(outputs, "array<double>")(feature_column(df)))
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``probs``, the softmax of the margins."""
+        return self.margins(df).withColumn("probs", softmax("margins")).drop("margins")
+
+
+@dataclass(frozen=True)
+class Training:
+    """How a network is trained.
+
+    Each task goes over every Arrow batch of its rows ``repeats`` times per pass. The first
+    ``frozen`` layers keep their weights. ``penalty`` is an L2 penalty on the mean loss.
+    """
+
+    loss: Loss = "softmax"
+    passes: int = 4
+    repeats: int = 1
+    rate: float = 1e-3
+    batch_size: int = 64
+    penalty: float = 0.0
+    frozen: int = 0
+    seed: Seed = 0
+
+
+class Pass(NamedTuple):
+    """A network and its mean loss on the validation rows, NaN if there are none."""
+
+    network: Network
+    validation_loss: float
+
+
+def _loss(kind: Loss, margins: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's loss and its gradient by the margins, for 0/1 ``truth`` of the same shape."""
+    if kind == "hinge":
+        sign = 2 * truth - 1
+        shortfall = np.maximum(1 - sign * margins, 0)
+        return shortfall.sum(axis=1), -sign * (shortfall > 0)
+    if kind == "sigmoid":
+        return (np.logaddexp(0, margins) - truth * margins).sum(axis=1), logistic(margins) - truth
+    logs = margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
+    return -(truth * logs).sum(axis=1), np.exp(logs) - truth
+
+
+class _Learner:
+    """One task's own copy of a network, with its Adam state."""
+
+    def __init__(self, start: Network, training: Training):
+        self.network = _unpacked(start, _packed(start))
+        self.training = training
+        self.steps = 0
+        self.moments = {
+            id(array): (np.zeros_like(array), np.zeros_like(array))
+            for array in self.network.weights + self.network.biases
+        }
+
+    def learn(self, block: Block, truth: np.ndarray, shares: np.ndarray) -> None:
+        self.steps += 1
+        *inputs, margins = self.network.activations(block)
+        error = _loss(self.training.loss, margins, truth)[1] * shares[:, None]
+        for at in reversed(range(self.training.frozen, len(inputs))):
+            weights, used = self.network.weights[at], block.columns if at == 0 else slice(None)
+            gradient = inputs[at].T @ error + self.training.penalty * weights[used]
+            self._move(self.network.biases[at], slice(None), error.sum(axis=0))
+            if at > self.training.frozen:
+                error = (error @ weights.T) * (inputs[at] > 0)
+            self._move(weights, used, gradient)
+
+    def _move(self, array: np.ndarray, used: np.ndarray | slice, gradient: np.ndarray) -> None:
+        means, squares = self.moments[id(array)]
+        means[used] = mean = MEAN_DECAY * means[used] + (1 - MEAN_DECAY) * gradient
+        squares[used] = square = SQUARE_DECAY * squares[used] + (1 - SQUARE_DECAY) * gradient**2
+        warm_up = (1 - SQUARE_DECAY**self.steps) ** 0.5 / (1 - MEAN_DECAY**self.steps)
+        array[used] -= self.training.rate * warm_up * mean / (np.sqrt(square) + 1e-8)
+
+
+def _packed(network: Network) -> np.ndarray:
+    return np.concatenate([array.ravel() for array in network.weights + network.biases])
+
+
+def _unpacked(like: Network, values: np.ndarray) -> Network:
+    old = like.weights + like.biases
+    parts = np.split(values.astype(np.float32), np.cumsum([array.size for array in old])[:-1])
+    new = [part.reshape(array.shape) for part, array in zip(parts, old)]
+    return replace(like, weights=new[: len(like.weights)], biases=new[len(like.weights) :])
+
+
+def _run_pass(rows: DataFrame, start: Network, training: Training) -> tuple[Network, float]:
+    """The network after one more pass, and the validation loss of ``start``."""
+    outputs = len(start.biases[-1])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        learner, shuffle = _Learner(start, training), generator(training.seed)
+        seen = checked = loss = 0.0
+        for batch in batches:
+            features = start.lifted(FeatureRows.from_arrow(batch["features"]))
+            weights = batch["weight"].to_numpy().astype(np.float32)
+            is_held = batch["validation"].to_numpy(zero_copy_only=False)
+            if pa.types.is_list(batch["label"].type):
+                truth = to_matrix(batch["label"], np.float32)
+            else:
+                truth = np.eye(outputs, dtype=np.float32)[batch["label"].to_numpy()]
+
+            held, fitted = np.flatnonzero(is_held), np.flatnonzero(~is_held & (weights > 0))
+            for picks in (held[part] for part in slices(len(held))):
+                margins = start.activations(features.block(picks))[-1]
+                loss += float(_loss(training.loss, margins, truth[picks])[0] @ weights[picks])
+                checked += float(weights[picks].sum())
+            total = float(weights[fitted].sum())
+            for _ in range(training.repeats):
+                shuffle.shuffle(fitted)
+                for picks in (fitted[part] for part in slices(len(fitted), training.batch_size)):
+                    shares = weights[picks] * (len(fitted) / total / len(picks))
+                    learner.learn(features.block(picks), truth[picks], shares)
+            seen += total
+        return np.r_[seen, checked, loss, seen * _packed(learner.network).astype(np.float64)]
+
+    totals = sum_partitions(rows, train, 3 + len(_packed(start)))
+    seen, checked, loss = totals[:3]
+    trained = _unpacked(start, totals[3:] / seen) if seen else start
+    return trained, loss / checked if checked else np.nan
+
+
+def network_passes(rows: DataFrame, start: Network, training: Training) -> Iterator[Pass]:
+    """Train on a ``training_table`` and yield the outcome of each pass.
+
+    ``label`` is a class number or an array of 0/1 values. The columns ``weight`` and
+    ``validation`` are optional; rows marked as validation are only measured.
+    """
+    validated = "validation" in rows.columns
+    rows = rows.select(
+        feature_column(rows),
+        "label",
+        (F.col("weight") if "weight" in rows.columns else F.lit(1)).cast("double").alias("weight"),
+        (F.col("validation") if validated else F.lit(False)).alias("validation"),
+    )
+
+    def settings(number: int) -> Training:
+        repeats = training.repeats if number < training.passes else 0
+        return replace(training, seed=f"{training.seed}:{number}", repeats=repeats)
+
+    network = _run_pass(rows, start, settings(0))[0]
+    for number in range(1, training.passes + 1):
+        # A pass measures the network that it starts from, so the last one only measures.
+        needed = validated or number < training.passes
+        following, loss = _run_pass(rows, network, settings(number)) if needed else (None, np.nan)
+        yield Pass(network, loss)
+        network = following
+
+
+def fit_network(rows: DataFrame, start: Network, training: Training) -> Network:
+    """Train until the validation loss rises, or for all passes without validation rows."""
+    best = Pass(start, np.inf)
+    for outcome in network_passes(rows, start, training):
+        if outcome.validation_loss > best.validation_loss:
+            break
+        best = outcome
+    return best.network
