@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from assayer.functions.randomness import random_bits
 from assayer.runtime import checkpoint, parallelism
+from assayer.sizes import row_count
 
 FAN_IN = 32
-MIN_TASK_ROWS = 2_000
+MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 250_000
 BLOCK_ROWS = 256
 
@@ -114,9 +115,9 @@ def training_table(df: DataFrame, *keys: str, min_task_rows: int = MIN_TASK_ROWS
     """Store rows for an iterative learner, shuffled by a hash of their keys.
 
     The layout depends only on which rows there are, so a seeded learner gives the same model
-    however its input happened to be partitioned.
+    however its input happened to be partitioned. Lower ``min_task_rows`` for costly rows.
     """
-    rows = df.count()
+    rows = row_count(df)
     busy = min(parallelism(df.sparkSession), rows // min_task_rows)
     tasks = max(math.ceil(rows / MAX_TASK_ROWS), busy, 1)
     order = random_bits("layout", *keys)

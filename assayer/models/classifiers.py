@@ -196,7 +196,7 @@ def boosted_trees(
 
 
 def logistic_ovr(
-    train: DataFrame, classes: int, penalty: float = 0.02, max_passes: int = 15
+    train: DataFrame, classes: int, penalty: float = 0.2, max_passes: int = 15
 ) -> OneVsRest:
     """One L2-penalised logistic regression per class against the rest."""
     settings = {"regParam": penalty, "maxIter": max_passes, "tol": 1e-3, **_weighting(train)}

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.numbers import sigmoid, strings
-from assayer.operators.joins import HotKeys, broadcast_limit, join_nulls, lookup_join, row_bytes
+from assayer.operators.joins import HotKeys, join_nulls, lookup_join
 from assayer.operators.ordering import with_position
 from assayer.operators.relational import cells
 from assayer.runtime import checkpoint, collect_bounded, literal_table
+from assayer.sizes import row_bytes, small_limit
 
 LEVEL_ORDERS = ("by_name", "by_frequency", "by_first_seen")
 
@@ -43,7 +44,7 @@ class LevelEncoder:
 
     def transform(self, df: DataFrame, key: str) -> DataFrame:
         """Replace the levels of every fitted column by their codes."""
-        sizes, limit = self.column_bytes, broadcast_limit(df.sparkSession)
+        sizes, limit = self.column_bytes, small_limit(df.sparkSession)
         columns = sorted(sizes, key=sizes.get)
         # The smallest columns share one broadcast; each of the others gets a salted join.
         small = [c for c, n in zip(columns, accumulate(map(sizes.get, columns))) if n <= limit]

@@ -5,15 +5,16 @@ outgoing edges passes nothing on.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.randomness import Seed, uniform
-from assayer.operators.joins import HotKeys, fits_broadcast, lookup_join
+from assayer.operators.joins import HotKeys, lookup_join
 from assayer.operators.ordering import with_position
+from assayer.operators.relational import union_all
 from assayer.runtime import checkpoint, shuffle_tasks
+from assayer.sizes import is_small, store
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -53,7 +54,7 @@ def match_edges(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> Dat
 def project_graph(nodes: DataFrame, edges: DataFrame) -> Graph:
     """The graph of the given nodes and of those given edges that have both ends among them."""
     ids, edges = nodes.select("node_id"), edges.select("src", "dst")
-    small, inside = fits_broadcast(ids), edges
+    small, inside = is_small(ids), edges
     for end, other in (("src", "dst"), ("dst", "src")):
         hot = None if small else HotKeys.find(edges, [end])
         inside = lookup_join(
@@ -79,9 +80,9 @@ def pagerank(
     origins = graph.nodes if sources is None else sources
     base = checkpoint(origins.select("node_id", F.lit(1 - damping).alias("score")))
 
-    counted = checkpoint(graph.edges.groupBy("src", "dst").count())
-    hubs = HotKeys.find(counted, ["src"])
-    degrees = checkpoint(counted.groupBy("src").agg(F.sum("count").alias("degree")))
+    counted = store(graph.edges.groupBy("src", "dst").count())
+    hubs = HotKeys({}) if is_small(counted) else HotKeys.find(counted, ["src"])
+    degrees = store(counted.groupBy("src").agg(F.sum("count").alias("degree")))
     share = damping * F.col("count") / F.col("degree")
     links = lookup_join(counted, degrees, ["src"], ["dst"], "inner", hot=hubs).select(
         F.col("src").alias("node_id"), "dst", share.alias("share")
@@ -147,11 +148,13 @@ def personalized_pagerank(
     unbiased, with a variance of the order of ``grain`` times the score, and the work per source
     below about ``1 / grain`` messages whatever the graph's size. ``grain=0`` is exact.
     """
-    degrees = checkpoint(graph.edges.groupBy("src").count().toDF("node_id", "degree"))
+    degrees = store(graph.edges.groupBy("src").count().toDF("node_id", "degree"))
     numbered = with_position(graph.edges.select("src", "dst"), ["dst"], ["src"], "slot", start=0)
-    onward = lookup_join(numbered, degrees.toDF("dst", "next_degree"), ["dst"], ["src", "slot"])
-    slots = checkpoint(onward.withColumnRenamed("src", "node_id"))
-    small = fits_broadcast(slots)
+    onward = lookup_join(
+        numbered, degrees.toDF("dst", "next_degree"), ["dst"], ["src", "slot"], small=is_small(degrees)
+    )
+    slots = store(onward.withColumnRenamed("src", "node_id"))
+    small = is_small(slots)
     if not small:
         slots = slots.repartition(shuffle_tasks(slots.sparkSession), "node_id", "slot")
         slots = slots.sortWithinPartitions("node_id", "slot").persist()
@@ -166,5 +169,4 @@ def personalized_pagerank(
             waves.append(checkpoint(wave.toDF("source_id", "node_id", "degree", "score")))
     finally:
         slots.unpersist()
-    everything = reduce(lambda first, second: first.unionByName(second), waves)
-    return everything.groupBy("source_id", "node_id").agg(F.sum("score").alias("score"))
+    return union_all(waves).groupBy("source_id", "node_id").agg(F.sum("score").alias("score"))

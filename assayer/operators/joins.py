@@ -6,41 +6,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from assayer.functions.numbers import ColumnOrName, quoted
+from assayer.functions.numbers import ColumnOrName
 from assayer.runtime import shuffle_tasks
-
-BROADCAST_SETTING = "spark.assayer.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-ROW_OVERHEAD_BYTES = 32
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The measured size up to which a table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def row_bytes(schema: StructType) -> Column:
-    """Roughly what a row takes in a broadcast hash table."""
-    terms = [f"{ROW_OVERHEAD_BYTES + 8 * len(schema)}L"]
-    for field in schema:
-        name, kind = quoted(field.name), field.dataType
-        if isinstance(kind, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            terms.append(f"8L * coalesce(array_size({name}), 0)")
-        elif isinstance(kind, ArrayType | MapType | StructType):
-            terms.append(f"coalesce(octet_length(to_json({name})), 0)")
-    return F.expr(" + ".join(terms))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table against the broadcast limit."""
-    size = table.agg(F.sum(row_bytes(table.schema))).first()[0]
-    return (size or 0) <= broadcast_limit(table.sparkSession)
+from assayer.sizes import is_small
 
 
 @dataclass(frozen=True)
@@ -88,13 +59,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a stored ``table``, however skewed the keys of ``rows`` are.
 
-    A table within the broadcast limit is broadcast. Otherwise the rows of each hot key are
+    A table that measures small is broadcast. Otherwise the rows of each hot key are
     spread over several tasks by the columns ``spread_by``, and the table's rows for that key
     are repeated to match. ``how`` is an inner, left, semi or anti join. ``small`` and ``hot``
     take measurements that the caller has made already.
     """
     keys = list(on)
-    if fits_broadcast(table) if small is None else small:
+    if is_small(table) if small is None else small:
         table = F.broadcast(table)
     elif (hot := hot or HotKeys.find(rows, on)).shards:
         rows = rows.withColumn("_shard", hot.one_shard(on, spread_by))

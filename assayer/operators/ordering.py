@@ -2,17 +2,18 @@
 
 A window partitioned by a group sorts that group in a single task. Here the rows are instead
 cut into ranges of the sort order; each range is numbered on its own and then shifted by the
-totals of the ranges before it.
+totals of the ranges before it. Only a table that measures small gets the plain window.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.functions.numbers import ColumnOrName, strings
 from assayer.operators.joins import join_nulls
 from assayer.runtime import checkpoint
+from assayer.sizes import is_small, store
 
 
 def _ranges(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -32,6 +33,10 @@ def _before(value: ColumnOrName, by: Sequence[str]) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
+def _up_to_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[ColumnOrName],
@@ -40,6 +45,10 @@ def with_position(
     start: int = 1,
 ) -> DataFrame:
     """Number each group's rows in ``order``, which should end in a unique key."""
+    df = store(df)
+    if is_small(df):
+        number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
+        return df.coalesce(1).withColumn(name, number + (start - 1))
     rows = _ranges(df, by, order)
     sizes = rows.groupBy(*by, "_range").agg(F.count("*").alias("_n"), F.min("_serial").alias("_low"))
     shifts = sizes.select(*by, "_range", (_before("_n", by) - F.col("_low")).alias("_shift"))
@@ -51,19 +60,17 @@ def running_totals(
     df: DataFrame, values: Sequence[str], order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, per value, ``<value>_so_far`` (the row included) and the group's ``<value>_total``."""
+    df, group = store(df), Window.partitionBy(*by)
+    totals = [F.sum(value).over(group).alias(f"{value}_total") for value in values]
+    if is_small(df):
+        so_far = _up_to_here(group.orderBy(*order))
+        sums = [F.sum(value).over(so_far).alias(f"{value}_so_far") for value in values]
+        return df.coalesce(1).select("*", *sums, *totals)
     rows = _ranges(df, by, order)
     sums = rows.groupBy(*by, "_range").agg(*[F.sum(value).alias(value) for value in values])
-    shifts = sums.select(
-        *by,
-        "_range",
-        *[_before(value, by).alias(f"_before_{value}") for value in values],
-        *[F.sum(value).over(Window.partitionBy(*by)).alias(f"{value}_total") for value in values],
-    )
-    so_far = (
-        Window.partitionBy(*by, "_range")
-        .orderBy("_serial")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    earlier = [_before(value, by).alias(f"_before_{value}") for value in values]
+    shifts = sums.select(*by, "_range", *earlier, *totals)
+    so_far = _up_to_here(Window.partitionBy(*by, "_range").orderBy("_serial"))
     return join_nulls(rows, shifts, [*by, "_range"]).select(
         *df.columns,
         *[(F.col(f"_before_{v}") + F.sum(v).over(so_far)).alias(f"{v}_so_far") for v in values],

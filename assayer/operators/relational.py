@@ -1,6 +1,6 @@
 """Projections, filters, set operations and checks on keyed tables."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from typing import Any
@@ -12,7 +12,8 @@ from assayer.functions.fields import is_present, same_party
 from assayer.functions.numbers import quoted, ratio
 from assayer.functions.text import is_missing
 from assayer.operators.joins import lookup_join
-from assayer.runtime import checkpoint, literal_table
+from assayer.runtime import literal_table
+from assayer.sizes import store
 
 
 def select_columns(
@@ -94,10 +95,14 @@ def exclude_keys(df: DataFrame, bad: Collection, key: str) -> DataFrame:
     return df.where(~F.coalesce(F.col(key).isin(list(bad)), F.lit(False)))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name, with null for absent columns."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
 def stack_splits(frames: Mapping[str, DataFrame], name: str = "source") -> DataFrame:
-    """Stack tables by column name, with null for absent columns and the origin in ``name``."""
-    tagged = [df.select(F.lit(origin).alias(name), "*") for origin, df in frames.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    """``union_all`` with each row's origin in the column ``name``."""
+    return union_all(df.select(F.lit(origin).alias(name), "*") for origin, df in frames.items())
 
 
 def align_features(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -165,39 +170,43 @@ def screen_id_overlap(
 ) -> DataFrame:
     """Per column, the share of filled test rows whose value occurs in ``train``.
 
-    A column is ``dropped`` if that share is above ``limit`` or it is empty in ``test``. Rows are
-    counted per value before they are shuffled, so a value on most rows costs nothing extra.
+    A column is ``dropped`` if that share is above ``limit`` or it is empty in ``test``.
     """
     stacked = stack_splits({"train": train.select(*columns), "test": test.select(*columns)})
+    return screen_splits(stacked, [F.col("source") == "test"], columns, limit).drop("split_no")
+
+
+def screen_splits(
+    df: DataFrame, is_test: Sequence[Column], columns: Sequence[str], limit: float = 0.2
+) -> DataFrame:
+    """``screen_id_overlap`` for several splits of one table at once, numbered in ``split_no``.
+
+    Rows are counted per value before they are shuffled, so a value on most rows costs nothing
+    extra.
+    """
+    flags = {f"_test{at}": condition for at, condition in enumerate(is_test)}
     values = (
-        cells(stacked, columns, "string", keep=["source"])
+        cells(df.withColumns(flags), columns, "string", keep=list(flags))
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
-        .agg(
-            F.count_if(F.col("source") == "test").alias("tests"),
-            F.bool_or(F.col("source") == "train").alias("seen"),
-        )
-    )
-    unfilled = literal_table(
-        train.sparkSession,
-        [(name, 0, False) for name in columns],
-        "column_name string, tests bigint, seen boolean",
-    )
-    totals = (
-        values.drop("value")
-        .unionByName(unfilled)
-        .groupBy("column_name")
-        .agg(
-            F.sum("tests").alias("test_values"),
-            F.sum(F.col("tests") * F.col("seen").cast("int")).alias("seen_values"),
-        )
+        .agg(F.count("*").alias("_all"), *[F.count_if(flag).alias(flag) for flag in flags])
     )
+
+    def totals(flag: str) -> Column:
+        seen = F.when(F.col("_all") > F.col(flag), F.col(flag))
+        sums = {"test_values": F.sum(flag), "seen_values": F.sum(seen)}
+        return F.struct(*[F.coalesce(total, F.lit(0)).alias(n) for n, total in sums.items()])
+
+    unfilled = literal_table(df.sparkSession, [[name] for name in columns], "column_name string")
     tests, seen, most = F.col("test_values"), F.col("seen_values"), Fraction(str(limit))
-    return totals.withColumns(
-        {
-            "share": ratio(seen, tests),
-            "dropped": (tests == 0) | (seen * most.denominator > tests * most.numerator),
-        }
+    return (
+        values.unionByName(unfilled, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(F.array(*map(totals, flags)).alias("splits"))
+        .select("column_name", F.posexplode("splits").alias("split_no", "totals"))
+        .select("split_no", "column_name", "totals.*")
+        .withColumn("share", ratio(seen, tests))
+        .withColumn("dropped", (tests == 0) | (seen * most.denominator > tests * most.numerator))
     )
 
 
@@ -210,6 +219,6 @@ def entity_frequency(
     """
     result = df
     for name, columns in entities.items():
-        counts = checkpoint(df.groupBy(*columns).agg(F.count(counted).alias(name)))
+        counts = store(df.groupBy(*columns).agg(F.count(counted).alias(name)))
         result = lookup_join(result, counts, columns, [key])
     return result

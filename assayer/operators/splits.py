@@ -14,13 +14,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.numbers import ColumnOrName, as_column
+from assayer.functions.numbers import ColumnOrName, as_column, literal
 from assayer.functions.randomness import Seed, random_bits, uniform
 from assayer.runtime import collect_bounded
 
 HASH_BITS = 63
+LARGEST_HASH = (1 << HASH_BITS) - 1
 BITS_PER_PASS = 8
-SMALL_BUCKET = 1024
+SMALL_BUCKET = 2048
 MAX_HISTOGRAM_CELLS = 2_000_000
 
 PartSizes = Callable[[Mapping[Any, int]], Mapping[Any, Sequence[int]]]
@@ -43,7 +44,20 @@ def random_parts(
     group = F.lit(0) if stratum is None else as_column(stratum)
     order = F.shiftrightunsigned(random_bits(seed, key), 64 - HASH_BITS)
     keys = df.select(group.alias("stratum"), order.alias("bits"))
+    borders = _borders(keys, sizes)
 
+    # The borders are data rather than code, so every split runs the same compiled expression.
+    width = max(map(len, borders.values()), default=0)
+    table = [[*found, *[LARGEST_HASH] * (width - len(found))] for found in ([], *borders.values())]
+    strata = literal(list(borders), f"array<{keys.dtypes[0][1]}>")
+    null_place = list(borders).index(None) + 1 if None in borders else 0
+    place = F.coalesce(F.array_position(strata, group), F.lit(null_place)).cast("int")
+    own = literal(table, "array<array<bigint>>")[place]
+    return sum(((order > own[at]).cast("int") for at in range(width)), F.lit(0))
+
+
+def _borders(keys: DataFrame, sizes: PartSizes) -> dict[Any, list[int]]:
+    """Per stratum, the hash of the last row of each part; -1 before the first row."""
     shift = HASH_BITS - BITS_PER_PASS
     histogram = _histogram(keys, shift, HASH_BITS)
     counts = {name: sum(n for _, n in buckets) for (name, _), buckets in histogram.items()}
@@ -52,9 +66,7 @@ def random_parts(
     cuts = {}
     for name, wanted in ranks.items():
         if wanted and wanted[-1] > counts.get(name, 0):
-            raise ValueError(
-                f"{wanted[-1]} rows of class {name} are needed, but it has {counts.get(name, 0)}"
-            )
+            raise ValueError(f"too few rows: {wanted[-1]} are needed of {counts.get(name, 0)}")
         cuts |= {(name, rank): (0, rank) for rank in wanted if rank > 0}
 
     while cuts:
@@ -64,16 +76,13 @@ def random_parts(
             break
         largest = max(size for _, _, size in found.values())
         finer = 0 if largest <= SMALL_BUCKET else max(shift - BITS_PER_PASS, 0)
-        prefixes = ", ".join(str(prefix) for prefix in {prefix for prefix, _ in cuts.values()})
-        near = keys.where(f"shiftright(bits, {shift}) in ({prefixes})")
+        prefixes = literal(sorted({prefix for prefix, _ in cuts.values()}), "array<bigint>")
+        near = keys.where(F.array_contains(prefixes, F.shiftright("bits", shift)))
         histogram, shift = _histogram(near, finer, shift), finer
-
-    cases = []
-    for name, wanted in ranks.items():
-        lasts = [cuts[name, rank][0] if rank else -1 for rank in wanted]
-        passed = sum(((order > last).cast("int") for last in lasts), F.lit(0))
-        cases.append(F.when(group.eqNullSafe(name), passed))
-    return F.coalesce(*cases, F.lit(0))
+    return {
+        name: [cuts[name, rank][0] if rank else -1 for rank in wanted]
+        for name, wanted in ranks.items()
+    }
 
 
 def _histogram(keys: DataFrame, shift: int, parent_shift: int) -> dict:

@@ -7,7 +7,7 @@ from assayer.functions.randomness import Seed, uniform
 from assayer.operators.joins import lookup_join
 from assayer.operators.neighbours import nearest_others
 from assayer.operators.ordering import with_position
-from assayer.runtime import checkpoint
+from assayer.sizes import is_small, row_count, store
 
 
 def smote(minority: DataFrame, samples: int, seed: Seed, k: int = 5) -> DataFrame:
@@ -16,9 +16,9 @@ def smote(minority: DataFrame, samples: int, seed: Seed, k: int = 5) -> DataFram
     ``minority`` is a stored table ``(id, vector)``; with fewer than two rows nothing is made.
     Returns ``(sample_no, base_id, neighbour_id, gap, features)``.
     """
-    count = minority.count()
     numbered = with_position(minority, ["id"], name="base_no", start=0)
-    bases = checkpoint(numbered.join(nearest_others(minority, k).drop("distances"), "id"))
+    bases = store(numbered.join(nearest_others(minority, k).drop("distances"), "id"))
+    count = row_count(bases)
 
     numbers = minority.sparkSession.range(1, samples + 1 if count >= 2 else 1).toDF("sample_no")
     draws = numbers.withColumn("base_no", F.floor(uniform(f"base:{seed}", "sample_no") * count))
@@ -30,8 +30,9 @@ def smote(minority: DataFrame, samples: int, seed: Seed, k: int = 5) -> DataFram
         F.col("neighbours")[choice].alias("neighbour_id"),
         uniform(f"gap:{seed}", "sample_no").alias("gap"),
     )
-    ends = minority.select(F.col("id").alias("neighbour_id"), F.col("vector").alias("end"))
+    ends = bases.select(F.col("id").alias("neighbour_id"), F.col("vector").alias("end"))
     between = F.zip_with("start", "end", lambda a, b: a + F.col("gap") * (b - a))
-    return lookup_join(started, ends, ["neighbour_id"], ["sample_no"], "inner").select(
-        "sample_no", "base_id", "neighbour_id", "gap", between.alias("features")
+    pairs = lookup_join(
+        started, ends, ["neighbour_id"], ["sample_no"], "inner", small=is_small(bases)
     )
+    return pairs.select("sample_no", "base_id", "neighbour_id", "gap", between.alias("features"))

@@ -17,7 +17,8 @@ from assayer.functions.text import ngrams
 from assayer.functions.vectors import sparse_vector
 from assayer.operators.joins import lookup_join
 from assayer.operators.ordering import with_position
-from assayer.runtime import checkpoint, shuffle_tasks
+from assayer.runtime import shuffle_tasks
+from assayer.sizes import row_count, store
 
 # A learner holds one weight per position; a larger vocabulary shares positions.
 MAX_VECTOR_WIDTH = 1 << 20
@@ -64,23 +65,23 @@ class Vocabulary:
     def numbered(self, order: Sequence[ColumnOrName] = ("term",)) -> "Vocabulary":
         """The vocabulary with an ``index`` from 0 for each term."""
         terms = with_position(self.terms, order, name="index", start=0)
-        return replace(self, terms=checkpoint(terms))
+        return replace(self, terms=store(terms))
 
     def width(self) -> int:
         """How many positions the vectors of a numbered vocabulary have."""
-        return min(max(self.terms.count(), 1), MAX_VECTOR_WIDTH)
+        return min(max(row_count(self.terms), 1), MAX_VECTOR_WIDTH)
 
 
 def count_vectorize(
     docs: DataFrame, key: str, ngram: Sequence[int] = (1, 3), min_df: int = 5, max_df: float = 0.9
 ) -> Vocabulary:
     """Fit the n-grams that at least ``min_df`` documents and at most the share ``max_df`` hold."""
-    n_documents = docs.count()
+    n_documents = row_count(docs)
     held = by_document(docs, key).select(F.explode(F.array_distinct(ngrams("tokens", *ngram))))
     terms = held.toDF("term").groupBy("term").agg(F.count("*").alias("documents"))
     most = floor(n_documents * Fraction(str(max_df)))
     kept = terms.where(F.col("documents").between(min_df, most))
-    return Vocabulary(checkpoint(kept), n_documents, ngram)
+    return Vocabulary(store(kept), n_documents, ngram)
 
 
 def inverse_frequency(documents: str, n_documents: int) -> Column:
@@ -104,7 +105,7 @@ def tfidf(counts: DataFrame, key: str, n_documents: int, variant: Variant = "uni
 def hashed_tfidf(counts: DataFrame, key: str, n_documents: int, buckets: int = 8000) -> DataFrame:
     """Add each term's hashed ``bucket`` and the document's plain TF-IDF ``weight`` for it."""
     hashed = counts.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int"))
-    frequency = checkpoint(hashed.select(key, "bucket").distinct().groupBy("bucket").count())
+    frequency = store(hashed.select(key, "bucket").distinct().groupBy("bucket").count())
     in_bucket = F.sum("term_count").over(Window.partitionBy(key, "bucket"))
     weighted = lookup_join(hashed, frequency, ["bucket"], [key], "inner")
     weight = in_bucket * inverse_frequency("count", n_documents)

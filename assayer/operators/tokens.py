@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from assayer.functions.numbers import strings
-from assayer.operators.joins import fits_broadcast, lookup_join
-from assayer.runtime import checkpoint
+from assayer.operators.joins import lookup_join
+from assayer.sizes import is_small, store
 
 CONTINUATION = "##"
 PADDING, UNKNOWN, OPENING, CLOSING = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
@@ -48,7 +48,7 @@ def lemmatize(docs: DataFrame, key: str, lexicon: DataFrame, min_length: int = 3
         (F.col("role").isin("stop", "rejected") | F.col("bad_lemma").isNotNull()).alias("dropped"),
     )
     kept = (F.length("word") >= min_length) & ~F.coalesce("dropped", F.lit(False))
-    return _look_up_tokens(docs, key, entries, fits_broadcast(lexicon)).agg(
+    return _look_up_tokens(docs, key, entries, is_small(lexicon)).agg(
         _in_order(F.coalesce("lemma", "word"), kept).alias("tokens"),
         F.coalesce(F.bool_or("blocked"), F.lit(False)).alias("off_topic"),
     )
@@ -103,7 +103,7 @@ def encode_sequences(
     padding, unknown, opening, closing = (F.lit(number).cast("bigint") for number in numbers)
 
     words = docs.select(F.explode("tokens").alias("word")).distinct()
-    cuts = checkpoint(cut_into_pieces(words, pieces, longest, max_word_length))
+    cuts = store(cut_into_pieces(words, pieces, longest, max_word_length))
     body = F.flatten(_in_order(F.coalesce("ids", F.array(unknown)), F.col("place").isNotNull()))
     framed = F.concat(F.array(opening), F.slice(body, 1, length - 2), F.array(closing))
     used = F.size("_ids")

@@ -15,7 +15,7 @@ from assayer.models import density
 from assayer.models.embeddings import pca_project
 from assayer.operators import encoders, scalers
 from assayer.operators.features import FeatureSpec, encode_ids_balanced, prepare_features
-from assayer.operators.relational import screen_id_overlap
+from assayer.operators.relational import align_features, cells, screen_id_overlap
 from assayer.operators.sampling import replicate_and_downsample
 from assayer.operators.statistics import approximate_quartiles
 from assayer.plans.fraud.claims import (
@@ -28,7 +28,8 @@ from assayer.plans.fraud.claims import (
     of_source,
     read_claims,
 )
-from assayer.runtime import checkpoint
+from assayer.plans.fraud.preparation import CATEGORIES
+from assayer.runtime import checkpoint, map_concurrently
 from assayer.sources.delivery import Delivery
 
 MATRIX = FeatureSpec(
@@ -153,6 +154,28 @@ def one_hot_encode(spark: SparkSession, data: str, output: str | None = None) ->
     return rows.select("source", KEY, *[encoder.indicators(c).alias(n) for c, n in names.items()])
 
 
+def claims_aligned_features(spark: SparkSession, data: str) -> DataFrame:
+    """Expand each table's categories on its own, then give both tables the same columns.
+
+    A level that a table lacks is 0 there, and a numeric column with a gap in either table is
+    dropped. Returns one row per claim and remaining ``feature``.
+    """
+
+    def expanded(claims: DataFrame) -> DataFrame:
+        numbers = [name for name, kind in claims.dtypes if kind in ("int", "double")]
+        indicators = [
+            F.col(column).eqNullSafe(level).cast("int").alias(f"{column}={level!r}")
+            for column, levels in encoders.one_hot(claims, CATEGORIES).levels.items()
+            for level in levels
+        ]
+        return claims.select(KEY, *numbers, *indicators)
+
+    train, test = map_concurrently(expanded, read_claims(spark, data))
+    rows = both_sources(**align_features({"train": train, "test": test}))
+    values = cells(rows, rows.drop("source", KEY).columns, "double", keep=["source", KEY])
+    return values.withColumnRenamed("column_name", "feature")
+
+
 def index_levels(
     spark: SparkSession,
     data: str,

@@ -30,6 +30,7 @@ from assayer.plans.fraud.claims import (
 from assayer.plans.fraud.preparation import main_features
 from assayer.plans.fraud.scoring import REVIEW_SIZE
 from assayer.runtime import checkpoint, together
+from assayer.sizes import store
 from assayer.sources.delivery import Delivery
 from assayer.sources.tables import read_table
 
@@ -82,7 +83,7 @@ def fit_fraud_model(
         lambda: rebalance_by_amount(train.select(KEY, "label", "amount"), KEY, "label", "amount", seed),
     )
     rows = _vectors(matrix, train).select(KEY, "label", "features")
-    balanced = checkpoint(expand_copies(rows, plan, KEY))
+    balanced = store(expand_copies(rows, plan, KEY))
     return FraudModel(matrix, learn(training_table(balanced, KEY, "copy_no")))
 
 

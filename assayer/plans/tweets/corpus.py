@@ -14,6 +14,7 @@ from assayer.operators.sampling import class_sizes
 from assayer.operators.terms import by_document
 from assayer.operators.tokens import lemmatize
 from assayer.runtime import checkpoint, collect_bounded, spread
+from assayer.sizes import store
 from assayer.sources.delimited import read_delimited
 from assayer.sources.delivery import Delivery
 from assayer.sources.tables import read_table
@@ -67,7 +68,7 @@ def plain_documents(tweets: DataFrame, lexicon: DataFrame, *keep: str) -> DataFr
 def read_plain_documents(spark: SparkSession, data: str) -> DataFrame:
     """The stored ``plain_documents`` of all valid tweets, with their label."""
     tweets = valid_tweets(read_table(spark, data, "tweets"))
-    return checkpoint(plain_documents(tweets, read_table(spark, data, "lexicon"), "label"))
+    return store(plain_documents(tweets, read_table(spark, data, "lexicon"), "label"))
 
 
 def lemma_documents(tweets: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
@@ -89,7 +90,7 @@ def _on_topic(docs: DataFrame) -> DataFrame:
 def read_corpus(spark: SparkSession, data: str) -> DataFrame:
     """The stored training corpus ``(row_no, label, tokens)``."""
     docs = _first_copies(read_table(spark, data, "tweets"), read_table(spark, data, "lexicon"))
-    return checkpoint(_on_topic(docs))
+    return store(_on_topic(docs))
 
 
 def tweet_corpus_prepare(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

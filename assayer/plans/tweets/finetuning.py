@@ -1,0 +1,85 @@
+"""Fine-tuning of the pretrained word vectors, together with a classifier on top of them."""
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from assayer.batches import to_matrix, training_table
+from assayer.functions.randomness import Seed
+from assayer.functions.vectors import name_index
+from assayer.models.network import Network, Training, network_passes
+from assayer.operators import terms
+from assayer.operators.metrics import classification_report
+from assayer.operators.relational import class_counts
+from assayer.operators.splits import stratified_split
+from assayer.plans.tweets.corpus import KEY, TOPICS, read_corpus
+from assayer.plans.tweets.evaluation import COSTLY_TASK_ROWS, HELD_SHARE, with_prediction
+from assayer.runtime import checkpoint
+from assayer.sizes import store
+from assayer.sources.delivery import Delivery
+from assayer.sources.models import load_model, save_model
+from assayer.sources.tables import read_table
+
+
+def _stratified_corpus(spark: SparkSession, data: str, seed: Seed) -> DataFrame:
+    return stratified_split(read_corpus(spark, data), KEY, "label", HELD_SHARE, seed, "validation")
+
+
+def tweet_split_label_counts(spark: SparkSession, data: str, *, seed: Seed = 0) -> DataFrame:
+    """Count the corpus's tweets per topic in the training and validation split of fine-tuning."""
+    return class_counts(_stratified_corpus(spark, data, seed), ["label", "split"])
+
+
+def _pretrained_encoder(
+    train: DataFrame, vectors: DataFrame, words: int, seed: Seed
+) -> tuple[terms.Vocabulary, Network]:
+    """The most common words that have a vector, and a network that starts from those vectors."""
+    fitted = terms.count_vectorize(train, KEY, ngram=(1, 1), min_df=1, max_df=1)
+    known = fitted.terms.join(vectors.withColumnRenamed("word", "term"), "term")
+    order = [F.desc("documents"), "term"]
+    chosen = terms.Vocabulary(known.orderBy(*order).limit(words), fitted.n_documents).numbered(order)
+    layer = to_matrix(chosen.terms.toArrow().sort_by("index")["vector"], np.float32)
+    if not len(layer):
+        raise ValueError("no word of the training tweets has a vector")
+    blank = Network.random([*layer.shape, len(TOPICS)], seed)
+    vocabulary = terms.Vocabulary(chosen.terms.drop("vector"), fitted.n_documents)
+    return vocabulary, Network([layer, *blank.weights[1:]], blank.biases)
+
+
+def tweet_encoder_finetune(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    passes: int = 5,
+    words: int = 30_000,
+    rate: float = 2e-3,
+    seed: Seed = 0,
+) -> DataFrame:
+    """Fine-tune the vectors of the most common ``words`` and a topic layer on their mean.
+
+    Saves the ``vocabulary`` and every pass below ``passes``. The pass of least validation loss
+    is then reloaded, and its validation hits are returned per topic and overall.
+    """
+    out = Delivery(spark, output, "tweet_encoder_finetune")
+    docs, vectors = _stratified_corpus(spark, data, seed), read_table(spark, data, "word_vectors")
+    vocabulary, start = _pretrained_encoder(docs.where("split = 'train'"), vectors, words, seed)
+    share = F.col("term_count") / F.sum("term_count").over(Window.partitionBy(KEY))
+    shares = out.model("vocabulary", vocabulary).counts(docs, KEY).withColumn("share", share)
+    width = len(start.weights[0])
+    rows = store(terms.term_vectors(docs.drop("tokens"), shares, KEY, "share", width))
+
+    targets = {"label": name_index("label", TOPICS), "validation": F.col("split") == "validation"}
+    table = training_table(rows, KEY, min_task_rows=COSTLY_TASK_ROWS).withColumns(targets)
+    losses = {}
+    outcomes = network_passes(table, start, Training(passes=passes, rate=rate, seed=seed))
+    for number, outcome in enumerate(outcomes, start=1):
+        save_model(spark, outcome.network, out.path(f"passes/{number}"))
+        losses[number] = outcome.validation_loss
+    best = min(losses, key=losses.get)
+    out.report("training", {"validation_loss": losses, "best_pass": best})
+
+    model = load_model(spark, out.path(f"passes/{best}"))
+    scored = with_prediction(model.score(rows.where("split = 'validation'")))
+    answers = checkpoint(scored.select("label", "predicted"))
+    return classification_report(answers, "label", "predicted").withColumn("best_pass", F.lit(best))

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.randomness import Seed
-from assayer.operators.graph import Graph, match_edges, pagerank, personalized_pagerank, project_graph
+from assayer.operators.graph import (
+    Graph,
+    match_edges,
+    pagerank,
+    personalized_pagerank,
+    project_graph,
+)
 from assayer.operators.joins import lookup_join
 from assayer.runtime import checkpoint
 from assayer.sources.delivery import Delivery

@@ -1,5 +1,7 @@
 """Comparison of results, and small brute-force calculations that several tests share."""
 
+import contextlib
+import io
 import json
 import math
 from pathlib import Path
@@ -89,3 +91,16 @@ def rank_auc(scores, truth) -> float:
     truth, ranks = np.asarray(truth, dtype=bool), pd.Series(np.asarray(scores)).rank().to_numpy()
     positives, negatives = truth.sum(), (~truth).sum()
     return (ranks[truth].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def tuples(df: DataFrame) -> list[tuple]:
+    """A small result as sorted tuples, nulls first."""
+    rows = [tuple(row) for row in df.collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
