@@ -78,7 +78,9 @@ def ngrams(tokens: ColumnOrName, shortest: int, longest: int) -> Column:
         if length == 1:
             return tokens
         starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (length - 1), F.lit(0)))
-        return F.transform(starts, lambda _, at: F.array_join(F.slice(tokens, at + 1, length), " "))
+        return F.transform(
+            starts, lambda _, at: F.concat_ws(" ", *[tokens[at + step] for step in range(length)])
+        )
 
     return F.concat(*[runs(length) for length in range(shortest, longest + 1)])
 

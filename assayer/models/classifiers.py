@@ -94,8 +94,7 @@ def _one_vs_rest(
     train: DataFrame, classes: int, estimator: Callable[[], Any], scale: float = 1.0
 ) -> OneVsRest:
     def fit(number: int) -> Any:
-        rows = train.withColumn("label", (F.col("label") == number).cast("int"))
-        return estimator().fit(_with_classes(rows, 2))
+        return estimator().fit(train.withColumn("label", (F.col("label") == number).cast("int")))
 
     return OneVsRest(map_concurrently(fit, range(classes)), scale)
 
@@ -191,7 +190,7 @@ def boosted_trees(
         )
 
     if classes == 2:
-        return MllibClassifier(estimator().fit(_with_classes(train, 2)))
+        return MllibClassifier(estimator().fit(train))
     return _one_vs_rest(train, classes, estimator, scale=2.0)
 
 

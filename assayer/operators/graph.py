@@ -17,6 +17,7 @@ from assayer.runtime import checkpoint, shuffle_tasks
 from assayer.sizes import is_small, store
 
 STEPS_PER_CHECKPOINT = 5
+EDGES_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -111,8 +112,21 @@ def pagerank(
         links.unpersist()
 
 
+def _edge_blocks(graph: Graph, degrees: DataFrame) -> DataFrame:
+    """Each node's edges in numbered blocks, as ``targets`` with their own out-degree."""
+    numbered = with_position(graph.edges.select("src", "dst"), ["dst"], ["src"], "slot", start=0)
+    onward = numbered.selectExpr("src", "dst as node_id", f"slot div {EDGES_PER_BLOCK} as block")
+    targets = F.sort_array(F.collect_list(F.struct("node_id", "degree")))
+    return (
+        lookup_join(onward, degrees, ["node_id"], ["src", "block"])
+        .groupBy("src", "block")
+        .agg(targets["node_id"].alias("targets"), targets["degree"].alias("degrees"))
+        .withColumnRenamed("src", "node_id")
+    )
+
+
 def _parcels(wave: DataFrame, damping: float, grain: float, seed: Seed) -> DataFrame:
-    """What each ``(source_id, node_id)`` sends along the node's edge number ``slot``."""
+    """What each ``(source_id, node_id)`` sends along the edge at ``place`` in ``block``."""
     amount, degree = damping * F.col("score"), F.col("degree")
     exact = amount >= grain * degree
     spacing = F.when(exact, 1.0).otherwise(grain * degree / amount)
@@ -129,6 +143,8 @@ def _parcels(wave: DataFrame, damping: float, grain: float, seed: Seed) -> DataF
         senders.where("parcels > 0")
         .selectExpr("*", "explode(sequence(0, parcels - 1)) as parcel")
         .selectExpr("source_id", "node_id", "score", "floor((parcel + shift) * spacing) as slot")
+        .withColumn("block", F.expr(f"slot div {EDGES_PER_BLOCK}"))
+        .withColumn("place", F.expr(f"int(slot % {EDGES_PER_BLOCK})"))
     )
 
 
@@ -149,24 +165,20 @@ def personalized_pagerank(
     below about ``1 / grain`` messages whatever the graph's size. ``grain=0`` is exact.
     """
     degrees = store(graph.edges.groupBy("src").count().toDF("node_id", "degree"))
-    numbered = with_position(graph.edges.select("src", "dst"), ["dst"], ["src"], "slot", start=0)
-    onward = lookup_join(
-        numbered, degrees.toDF("dst", "next_degree"), ["dst"], ["src", "slot"], small=is_small(degrees)
-    )
-    slots = store(onward.withColumnRenamed("src", "node_id"))
-    small = is_small(slots)
+    blocks, keys = store(_edge_blocks(graph, degrees)), ["node_id", "block"]
+    small = is_small(blocks)
     if not small:
-        slots = slots.repartition(shuffle_tasks(slots.sparkSession), "node_id", "slot")
-        slots = slots.sortWithinPartitions("node_id", "slot").persist()
+        blocks = blocks.repartition(shuffle_tasks(blocks.sparkSession), *keys)
+        blocks = blocks.sortWithinPartitions(*keys).persist()
 
     start = sources.selectExpr("node_id as source_id", "node_id").join(degrees, "node_id", "left")
     waves = [start.withColumn("score", F.lit(1 - damping))]
     try:
         for step in range(iterations):
             sent = _parcels(waves[-1], damping, grain, f"wave:{step}:{seed}")
-            arrived = sent.join(F.broadcast(slots) if small else slots, ["node_id", "slot"])
-            wave = arrived.groupBy("source_id", "dst", "next_degree").agg(F.sum("score"))
-            waves.append(checkpoint(wave.toDF("source_id", "node_id", "degree", "score")))
+            arrived = sent.join(F.broadcast(blocks) if small else blocks, keys)
+            wave = arrived.groupBy("source_id", F.get("targets", "place"), F.get("degrees", "place"))
+            waves.append(checkpoint(wave.sum("score").toDF("source_id", "node_id", "degree", "score")))
     finally:
-        slots.unpersist()
+        blocks.unpersist()
     return union_all(waves).groupBy("source_id", "node_id").agg(F.sum("score").alias("score"))

@@ -124,11 +124,10 @@ def term_vectors(
 ) -> DataFrame:
     """Add ``features`` to every document: its ``value`` per ``index`` as a sparse MLlib vector."""
     position = (F.col(index) % width).cast("int").alias("index")
-    entries = (
-        weights.groupBy(key, position)
-        .agg(F.sum(value).cast("double").alias("value"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("_entries"))
-    )
+    cells = weights.select(key, position, F.col(value).cast("double").alias("value"))
+    if width >= MAX_VECTOR_WIDTH:
+        cells = cells.groupBy(key, "index").agg(F.sum("value").alias("value"))
+    ordered = F.sort_array(F.collect_list(F.struct("index", "value")))
+    entries = cells.groupBy(key).agg(ordered.alias("_entries"))
     vectors = docs.join(entries, key, "left")
     return vectors.withColumn("features", sparse_vector("_entries", width)).drop("_entries")

@@ -1,11 +1,13 @@
 """Picture files as rows ``(file_name, modified_at, content)``."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.text import file_extension
+from assayer.runtime import literal_table
 
 PICTURE_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 
@@ -15,7 +17,8 @@ def read_images(
 ) -> DataFrame:
     """Read a Parquet table of pictures (a path ending in ``.parquet``) or a folder of files.
 
-    With ``extensions``, a folder's other files are not even opened.
+    With ``extensions``, a folder's other files are not even opened. Spark holds a folder's
+    listing in memory, so keep many millions of pictures in a table instead.
     """
     if str(location).rstrip("/").endswith(".parquet"):
         files = spark.read.schema(PICTURE_SCHEMA).parquet(str(location))
@@ -27,4 +30,9 @@ def read_images(
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
             "content",
         )
+        # Spark lists files of zero length but does not scan them.
+        names = ([unquote(uri.rpartition("/")[2])] for uri in found.inputFiles())
+        listed = literal_table(spark, names, "file_name string")
+        empty = listed.join(files.select("file_name"), "file_name", "left_anti")
+        files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
     return files.where(file_extension("file_name").isin(*extensions)) if extensions else files
