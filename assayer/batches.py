@@ -138,20 +138,21 @@ def sum_partitions(
         content = np.broadcast_to(np.ravel(total), size).astype(np.float64).tobytes()
         return pa.table({"part": pa.array([part], pa.int32()), "total": [content]})
 
-    def added(totals: list[bytes]) -> np.ndarray:
-        return sum((np.frombuffer(total) for total in totals), np.zeros(size))
+    def added(partials: pa.Table) -> np.ndarray:
+        totals = partials.sort_by("part")["total"]
+        return sum((np.frombuffer(total.as_buffer()) for total in totals), np.zeros(size))
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from packed(TaskContext.get().partitionId(), summarise(batches)).to_batches()
 
     def per_branch(branch: tuple, partials: pa.Table) -> pa.Table:
-        return packed(branch[0].as_py(), added(partials.sort_by("part")["total"].to_pylist()))
+        return packed(branch[0].as_py(), added(partials))
 
     partials, count = df.mapInArrow(per_partition, schema), df.rdd.getNumPartitions()
     while count > FAN_IN:
         branches = partials.selectExpr("*", f"part div {FAN_IN} as branch").groupBy("branch")
         partials, count = branches.applyInArrow(per_branch, schema), math.ceil(count / FAN_IN)
-    return added([row.total for row in sorted(partials.collect())])
+    return added(partials.toArrow())
 
 
 def sum_batches(

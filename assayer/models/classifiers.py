@@ -12,16 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.batches import to_matrix
+from assayer.batches import FeatureRows, batch_udf, feature_column, to_lists, to_matrix
 from assayer.functions.numbers import clip, doubles, sigmoid
 from assayer.functions.randomness import Seed, integer_seed
 from assayer.functions.vectors import normalised
 from assayer.models.kernels import fit_kernel_map
 from assayer.models.network import Network, Training, fit_network
 from assayer.models.newton import fit_newton, logistic_statistics, with_intercept
+from assayer.models.saved import logistic
 from assayer.runtime import checkpoint, map_concurrently
 
 # A class that training never saw has an infinite margin, which is cut off here.
@@ -51,6 +52,28 @@ def _weighting(rows: DataFrame) -> dict[str, str]:
     return {"weightCol": "weight"} if "weight" in rows.columns else {}
 
 
+def _gather(
+    df: DataFrame, models: Sequence[Callable[[DataFrame], DataFrame]], output: Column, name: str
+) -> DataFrame:
+    """Add an array with the ``output`` of each model, all applied in the same pass."""
+    kept, outputs = df.columns, [f"_output{at}" for at in range(len(models))]
+    for at, model in enumerate(models):
+        df = model(df).select(*kept, *outputs[:at], output.alias(outputs[at]))
+    return df.select(*kept, F.array(*outputs).alias(name))
+
+
+def member_votes(df: DataFrame, members: Sequence[Classifier]) -> DataFrame:
+    """Add ``votes``: the chance of class 1 according to each of several binary classifiers."""
+    if not all(isinstance(member, Network) for member in members):
+        return _gather(df, [member.score for member in members], F.col("probs")[1], "votes")
+
+    def votes(features: pa.Array) -> pa.Array:
+        rows = FeatureRows.from_arrow(features)
+        return to_lists(np.hstack([logistic(np.diff(member.outputs(rows))) for member in members]))
+
+    return df.withColumn("votes", batch_udf(votes, "array<double>")(feature_column(df)))
+
+
 @dataclass(frozen=True)
 class MllibClassifier:
     """An MLlib model that gives probabilities."""
@@ -76,13 +99,9 @@ class OneVsRest:
 
     def margins(self, df: DataFrame) -> DataFrame:
         """Add ``margins``, each model's signed output."""
-        kept, names = df.columns, []
-        for at, model in enumerate(self.models):
-            margin = vector_to_array(F.col("rawPrediction"))[1] * self.scale
-            bounded = clip(margin, -LARGEST_MARGIN, LARGEST_MARGIN).alias(f"_margin{at}")
-            df = model.transform(df).select(*kept, *names, bounded)
-            names.append(f"_margin{at}")
-        return df.select(*kept, F.array(*names).alias("margins"))
+        raw = vector_to_array(F.col("rawPrediction"))[1]
+        margin = clip(raw * self.scale, -LARGEST_MARGIN, LARGEST_MARGIN)
+        return _gather(df, [model.transform for model in self.models], margin, "margins")
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probs``: the margins' sigmoids, scaled to sum to 1."""

@@ -69,15 +69,18 @@ class Network:
         mapped = np.concatenate([self.kernel(block) for block in rows.blocks()])
         return FeatureRows.from_arrow(to_lists(mapped))
 
+    def outputs(self, rows: FeatureRows) -> np.ndarray:
+        """The margins of a batch: the outputs before any squashing."""
+        # Double precision, cut to single at the end, gives equal rows equal margins.
+        precise = replace(self, weights=[layer.astype(np.float64) for layer in self.weights])
+        found = [precise.activations(block)[-1] for block in self.lifted(rows).blocks()]
+        return np.concatenate(found).astype(np.float32).astype(np.float64)
+
     def margins(self, df: DataFrame) -> DataFrame:
-        """Add ``margins``, the outputs before any squashing."""
+        """Add ``margins``."""
 
         def outputs(features: pa.Array) -> pa.Array:
-            # Double precision, cut to single at the end, gives equal rows equal margins.
-            precise = replace(self, weights=[layer.astype(np.float64) for layer in self.weights])
-            rows = precise.lifted(FeatureRows.from_arrow(features))
-            found = np.concatenate([precise.activations(block)[-1] for block in rows.blocks()])
-            return to_lists(found.astype(np.float32).astype(np.float64))
+            return to_lists(self.outputs(FeatureRows.from_arrow(features)))
 
         return df.withColumn("margins", batch_udf(outputs, "array<double>")(feature_column(df)))
 

@@ -4,6 +4,8 @@ Each function fits on training rows and returns an encoder with a ``transform``
 a level like any other, and levels are compared exactly.
 """
 
+import hashlib
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -185,14 +187,10 @@ class OneHotEncoder:
         return F.transform(known, lambda other: other.eqNullSafe(level).cast("int"))
 
     def names(self, column: str) -> list[str]:
-        """A column name per level; the number keeps look-alike levels apart."""
-        return [
-            f"{column}_{at}_"
-            + ("null" if level is None else "".join(filter(str.isalnum, level))[:24])
-            for at, level in enumerate(self.levels[column])
-        ]
+        """A column name per level."""
+        return [_indicator_name(column, level) for level in self.levels[column]]
 
-    def transform(self, df: DataFrame, key: str | None = None) -> DataFrame:
+    def transform(self, df: DataFrame) -> DataFrame:
         """Replace every fitted column by one 0/1 column per level."""
         flags = {}
         for column, levels in self.levels.items():
@@ -202,8 +200,19 @@ class OneHotEncoder:
         return df.withColumns(flags).drop(*self.levels)
 
 
+def _indicator_name(column: str, level: str | None) -> str:
+    """A name that depends on the level alone; a digest keeps look-alike levels apart."""
+    if level is None:
+        return f"{column}__null"
+    plain = re.sub("[^a-z0-9]", "", level.lower())[:24]
+    digest = "" if plain == level else f"_{hashlib.sha256(level.encode()).hexdigest()[:12]}"
+    return f"{column}_{plain}{digest}"
+
+
 def one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = 10_000) -> OneHotEncoder:
     """Fit indicator columns. More than ``max_levels`` is an error: use a ``LevelEncoder``."""
+    if not columns:
+        return OneHotEncoder({})
     found = collect_bounded(cells(df, columns, "string").distinct(), max_levels, "one-hot levels")
     ordered = sorted(found, key=lambda row: (row.value is not None, row.value or ""))
     return OneHotEncoder(

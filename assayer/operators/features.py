@@ -1,7 +1,7 @@
 """Chains of encoders, imputers and scalers that end in one numeric array per row."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import Literal
 
@@ -12,6 +12,8 @@ from assayer.functions.numbers import quoted
 from assayer.operators import encoders, scalers
 from assayer.runtime import together
 
+Scaling = Literal["none", "range", "standard"]
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -25,7 +27,7 @@ class FeatureSpec:
     target: Sequence[str] = ()
     count: Sequence[str] = ()
     one_hot: Sequence[str] = ()
-    scaling: Literal["none", "range", "standard"] = "range"
+    scaling: Scaling = "range"
 
     @property
     def inputs(self) -> list[str]:
@@ -35,19 +37,42 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """Fitted steps that give every table the same positions, named in ``names``."""
+    """Fitted steps that give every table the same positions.
+
+    ``level_encoders`` make numbers of the ``columns``, ``one_hot`` adds its indicators after
+    them, and the imputers and scalers in ``finishers`` work on the resulting array.
+    """
 
     key: str
-    inputs: list[str]
-    steps: list
-    names: list[str]
+    columns: list[str]
+    level_encoders: list[encoders.LevelEncoder]
+    one_hot: encoders.OneHotEncoder = encoders.OneHotEncoder({})
+    finishers: Sequence[scalers.Imputer | scalers.Scaler] = ()
+
+    @property
+    def names(self) -> list[str]:
+        """The name of each position."""
+        flags = [name for column in self.one_hot.levels for name in self.one_hot.names(column)]
+        return self.columns + flags
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the input columns by ``features``, an array of doubles without gaps."""
-        require_columns(df, self.inputs)
-        others = [quoted(name) for name in df.columns if name not in self.inputs]
-        values = ", ".join(f"double({quoted(name)})" for name in self.names)
-        return _apply(self.steps, df, self.key).selectExpr(*others, f"array({values}) as features")
+        """Replace the input columns by ``features``, an array of doubles."""
+        inputs = [*self.columns, *self.one_hot.levels]
+        require_columns(df, inputs)
+        others = [quoted(name) for name in df.columns if name not in inputs]
+        for encoder in self.level_encoders:
+            df = encoder.transform(df, self.key)
+        indicators = map(self.one_hot.indicators, self.one_hot.levels)
+        features = F.concat(scalers.as_array(self.columns), *indicators)
+        for finisher in self.finishers:
+            features = finisher.over(features)
+        return df.select(*others, features.alias("features"))
+
+    def finished(self, train: DataFrame, scaling: Scaling) -> "FeatureMatrix":
+        """The matrix with filling and scaling fitted on the training rows."""
+        fit = scalers.standardise if scaling == "standard" else scalers.impute_and_scale
+        imputer, scaler = fit(self.transform(train), self.names, F.col("features"))
+        return replace(self, finishers=[imputer] if scaling == "none" else [imputer, scaler])
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
@@ -57,52 +82,39 @@ def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"the table lacks the feature columns {', '.join(absent)}")
 
 
-def _apply(steps: Sequence, df: DataFrame, key: str) -> DataFrame:
-    for step in steps:
-        df = step.transform(df, key)
-    return df
-
-
 def prepare_features(
     train: DataFrame, spec: FeatureSpec, key: str, label: str = "label"
 ) -> FeatureMatrix:
-    """Fit every step of ``spec`` on the training rows."""
-    fitted = together(
+    """Fit every step of ``spec`` on the training rows; the features then have no gaps."""
+    *fitted, one_hot = together(
         lambda: spec.m_estimate and encoders.m_estimate_encode(train, spec.m_estimate, label),
         lambda: spec.target and encoders.target_encode(train, spec.target, label),
         lambda: spec.count and encoders.count_encode(train, spec.count),
-        lambda: spec.one_hot and encoders.one_hot(train, spec.one_hot),
+        lambda: encoders.one_hot(train, spec.one_hot),
     )
-    steps = [step for step in fitted if step]
-    names = [name for name in spec.inputs if name not in spec.one_hot]
-    flags = [name for column in spec.one_hot for name in steps[-1].names(column)]
-    encoded = _apply(steps, train, key)
-    if spec.scaling == "none":
-        steps.append(scalers.impute_median(encoded, names))
-    elif spec.scaling == "range":
-        steps.extend(scalers.impute_and_scale(encoded, names + flags))
-    else:
-        steps.extend(scalers.standardise(encoded, names))
-    return FeatureMatrix(key, spec.inputs, steps, names + flags)
+    columns = [name for name in spec.inputs if name not in spec.one_hot]
+    matrix = FeatureMatrix(key, columns, [encoder for encoder in fitted if encoder], one_hot)
+    return matrix.finished(train, spec.scaling)
 
 
 @dataclass(frozen=True)
 class BalancedIdEncoder:
-    """Scaled fraud rates for the identifier columns that new rows know often enough."""
+    """Scaled label rates for the identifier columns that new rows know often enough."""
 
-    key: str
-    steps: list
+    matrix: FeatureMatrix
     unseen_shares: dict[str, float]
-    dropped: list[str]
+
+    @property
+    def dropped(self) -> list[str]:
+        """The columns that are too often unseen."""
+        return [name for name in self.unseen_shares if name not in self.matrix.columns]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the identifiers by ``encoded``, with null at the dropped positions."""
-        positions = [
-            F.lit(None).cast("double") if name in self.dropped else F.col(name)
-            for name in self.unseen_shares
-        ]
-        encoded = _apply(self.steps, df, self.key).withColumn("encoded", F.array(*positions))
-        return encoded.drop(*self.unseen_shares)
+        kept = {name: F.col("features")[at] for at, name in enumerate(self.matrix.columns)}
+        positions = [kept.get(name, F.lit(None).cast("double")) for name in self.unseen_shares]
+        rows = self.matrix.transform(df.drop(*self.dropped))
+        return rows.withColumn("encoded", F.array(*positions)).drop("features")
 
 
 def encode_ids_balanced(
@@ -121,10 +133,7 @@ def encode_ids_balanced(
     rates = encoders.target_encode(train.where(in_sample), columns, label, unseen="null")
     counts = encoders.unseen_rows(rates, test)
     most = Fraction(str(max_unseen))
-    dropped = [name for name, (unseen, rows) in counts.items() if unseen > most * rows]
-    kept = [name for name in columns if name not in dropped]
-    steps: list = [rates.only(kept)]
-    if kept:
-        steps.extend(scalers.impute_and_scale(steps[0].transform(train, key), kept))
+    kept = [name for name, (unseen, rows) in counts.items() if unseen <= most * rows]
+    matrix = FeatureMatrix(key, kept, [rates.only(kept)]).finished(train, "range")
     shares = {name: unseen / max(rows, 1) for name, (unseen, rows) in counts.items()}
-    return BalancedIdEncoder(key, steps, shares, dropped)
+    return BalancedIdEncoder(matrix, shares)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assayer.functions.numbers import ColumnOrName, strings
 from assayer.operators.joins import join_nulls
 from assayer.runtime import checkpoint
-from assayer.sizes import is_small, store
+from assayer.sizes import fits_one_task, store
 
 
 def _ranges(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -46,7 +46,7 @@ def with_position(
 ) -> DataFrame:
     """Number each group's rows in ``order``, which should end in a unique key."""
     df = store(df)
-    if is_small(df):
+    if fits_one_task(df):
         number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
         return df.coalesce(1).withColumn(name, number + (start - 1))
     rows = _ranges(df, by, order)
@@ -62,7 +62,7 @@ def running_totals(
     """Add, per value, ``<value>_so_far`` (the row included) and the group's ``<value>_total``."""
     df, group = store(df), Window.partitionBy(*by)
     totals = [F.sum(value).over(group).alias(f"{value}_total") for value in values]
-    if is_small(df):
+    if fits_one_task(df):
         so_far = _up_to_here(group.orderBy(*order))
         sums = [F.sum(value).over(so_far).alias(f"{value}_so_far") for value in values]
         return df.coalesce(1).select("*", *sums, *totals)

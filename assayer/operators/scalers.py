@@ -1,4 +1,9 @@
-"""Imputation and scaling of numeric columns. Null and non-finite values count as missing."""
+"""Imputation and scaling of numbers. Null and non-finite values count as missing.
+
+A fitted step applies either to named columns or, with ``over``, to an array that holds their
+values in order. The array form keeps the plan and its compiled code small however many
+features there are.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,78 +11,107 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.numbers import double_sql, quoted
-from assayer.operators.relational import cells
+from assayer.functions.numbers import doubles, finite, quoted
 from assayer.operators.statistics import MEDIAN, describe
 
 
-def _finite_sql(name: str) -> str:
-    return f"if(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), null)"
-
-
 @dataclass(frozen=True)
 class Imputer:
     """The value that fills each column's gaps."""
 
     fills: dict[str, float]
 
-    def filled(self, name: str) -> Column:
-        """The column without gaps."""
-        return F.expr(f"coalesce({_finite_sql(name)}, {double_sql(self.fills[name])})")
-
-    def transform(self, df: DataFrame, key: str | None = None) -> DataFrame:
+    def transform(self, df: DataFrame) -> DataFrame:
         """Fill every fitted column."""
-        return df.withColumns({name: self.filled(name) for name in self.fills})
+        return df.withColumns(
+            {name: F.coalesce(finite(quoted(name)), F.lit(v)) for name, v in self.fills.items()}
+        )
+
+    def over(self, values: Column) -> Column:
+        """The array without gaps."""
+        fills = doubles(self.fills.values())
+        return F.zip_with(values, fills, lambda value, fill: F.coalesce(finite(value), fill))
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """Per column, the value that becomes 0 and the distance that becomes 1."""
+    """Per column, the value that becomes 0 and the distance that becomes 1.
+
+    Results are not clipped. A column that was constant in training becomes 0.
+    """
 
     origins: dict[str, float]
     spans: dict[str, float]
 
-    def scaled(self, name: str) -> Column:
-        """The scaled column, unclipped; 0 if the column was constant in training."""
-        origin, span = self.origins[name], self.spans[name]
-        if span == 0:
-            return F.lit(0.0)
-        return F.expr(f"({quoted(name)} - {double_sql(origin)}) / {double_sql(span)}")
-
-    def transform(self, df: DataFrame, key: str | None = None) -> DataFrame:
+    def transform(self, df: DataFrame) -> DataFrame:
         """Scale every fitted column."""
-        return df.withColumns({name: self.scaled(name) for name in self.origins})
+        return df.withColumns(
+            {
+                name: _scaled(F.col(quoted(name)), F.lit(origin), F.lit(self.spans[name]))
+                for name, origin in self.origins.items()
+            }
+        )
+
+    def over(self, values: Column) -> Column:
+        """The scaled array."""
+        origins, spans = doubles(self.origins.values()), doubles(self.spans.values())
+        return F.transform(values, lambda value, at: _scaled(value, origins[at], spans[at]))
+
+
+def _scaled(value: Column, origin: Column, span: Column) -> Column:
+    return F.when(span == 0, 0.0).otherwise(F.try_divide(value - origin, span))
+
+
+def as_array(columns: Sequence[str]) -> Column:
+    """The columns' values as one array of doubles."""
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    return F.expr(f"cast(array({values}) as array<double>)")
+
+
+def _values(train: DataFrame, columns: Sequence[str], array: Column | None) -> DataFrame:
+    """One row ``(place, value)`` per value, taken from ``array`` if one is given."""
+    values = as_array(columns) if array is None else array
+    return train.select(F.posexplode(values).alias("place", "value"))
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], *functions: str) -> list[dict[str, float]]:
-    lists = [", ".join(f"{f}({_finite_sql(name)})" for name in columns) for f in functions]
-    results = df.selectExpr(*[f"array({calls})" for calls in lists]).first()
-    return [{name: value or 0.0 for name, value in zip(columns, found)} for found in results]
+def _per_column(summary: DataFrame, columns: Sequence[str]) -> list[dict[str, float]]:
+    """Each figure of rows ``(place, figure...)`` by column name; 0 for an empty column."""
+    found = {row.place: row for row in summary.collect()}
+    return [
+        {name: (at in found and found[at][figure]) or 0.0 for at, name in enumerate(columns)}
+        for figure in range(1, len(summary.columns))
+    ]
 
 
-def impute_and_scale(train: DataFrame, columns: Sequence[str]) -> tuple[Imputer, Scaler]:
-    """Fit exact medians (0 for an empty column) and the range of the filled columns together."""
-    summary = describe(cells(train, columns, "double"), "value", ["column_name"], MEDIAN)
-    found = {row.column_name: row for row in summary.collect()}
-    medians, lows, highs = (
-        {name: found[name][field] if name in found else 0.0 for name in columns}
-        for field in ("median", "min", "max")
-    )
-    return Imputer(medians), Scaler(lows, {name: highs[name] - lows[name] for name in columns})
+def impute_and_scale(
+    train: DataFrame, columns: Sequence[str], array: Column | None = None
+) -> tuple[Imputer, Scaler]:
+    """Fit exact medians and the range of the filled columns together."""
+    summary = describe(_values(train, columns, array), "value", ["place"], MEDIAN)
+    figures = summary.selectExpr("place", "median", "min", "max - min")
+    medians, lows, spans = _per_column(figures, columns)
+    return Imputer(medians), Scaler(lows, spans)
 
 
-def impute_median(train: DataFrame, columns: Sequence[str]) -> Imputer:
+def impute_median(train: DataFrame, columns: Sequence[str], array: Column | None = None) -> Imputer:
     """Fill with each column's exact, interpolated training median."""
-    return impute_and_scale(train, columns)[0]
+    return impute_and_scale(train, columns, array)[0]
 
 
 def min_max_scale(train: DataFrame, columns: Sequence[str], invert: bool = False) -> Scaler:
     """Map the training range to [0, 1]; with ``invert`` the largest value becomes 0."""
-    start, end = _per_column(train, columns, *(("max", "min") if invert else ("min", "max")))
-    return Scaler(start, {name: end[name] - start[name] for name in columns})
+    low, high = F.min(finite("value")), F.max(finite("value"))
+    start, end = (high, low) if invert else (low, high)
+    summary = _values(train, columns, None).groupBy("place").agg(start, end - start)
+    return Scaler(*_per_column(summary, columns))
 
 
-def standardise(train: DataFrame, columns: Sequence[str]) -> tuple[Imputer, Scaler]:
+def standardise(
+    train: DataFrame, columns: Sequence[str], array: Column | None = None
+) -> tuple[Imputer, Scaler]:
     """Fit mean filling and scaling to mean 0 and deviation 1 in one pass."""
-    means, deviations = _per_column(train, columns, "avg", "stddev_pop")
+    # Single precision hides the last bits, which depend on the order of the rows.
+    moments = [moment(finite("value")).cast("float") for moment in (F.avg, F.stddev_pop)]
+    summary = _values(train, columns, array).groupBy("place").agg(*moments)
+    means, deviations = _per_column(summary, columns)
     return Imputer(means), Scaler(means, deviations)

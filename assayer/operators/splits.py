@@ -19,7 +19,6 @@ from assayer.functions.randomness import Seed, random_bits, uniform
 from assayer.runtime import collect_bounded
 
 HASH_BITS = 63
-LARGEST_HASH = (1 << HASH_BITS) - 1
 BITS_PER_PASS = 8
 SMALL_BUCKET = 2048
 MAX_HISTOGRAM_CELLS = 2_000_000
@@ -47,13 +46,12 @@ def random_parts(
     borders = _borders(keys, sizes)
 
     # The borders are data rather than code, so every split runs the same compiled expression.
-    width = max(map(len, borders.values()), default=0)
-    table = [[*found, *[LARGEST_HASH] * (width - len(found))] for found in ([], *borders.values())]
     strata = literal(list(borders), f"array<{keys.dtypes[0][1]}>")
     null_place = list(borders).index(None) + 1 if None in borders else 0
     place = F.coalesce(F.array_position(strata, group), F.lit(null_place)).cast("int")
-    own = literal(table, "array<array<bigint>>")[place]
-    return sum(((order > own[at]).cast("int") for at in range(width)), F.lit(0))
+    own = literal([[], *borders.values()], "array<array<bigint>>")[place]
+    borders_passed = F.array_position(F.sort_array(F.array_append(own, order)), order) - 1
+    return borders_passed.cast("int")
 
 
 def _borders(keys: DataFrame, sizes: PartSizes) -> dict[Any, list[int]]:

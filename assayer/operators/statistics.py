@@ -26,9 +26,10 @@ def describe(
 
     Only finite values count. Quantiles are exact and interpolated linearly.
     """
-    values = df.select(*by, finite(value).alias("_value")).where(F.col("_value").isNotNull())
     x, n, total = F.col("_value"), F.col("_n"), F.col("_n_total")
-    counts = values.groupBy(*by, "_value").agg(F.count("*").alias("_n")).withColumn("_sum", x * n)
+    # Missing values go after counting; a filter before it would compute each value again.
+    counts = df.select(*by, finite(value).alias("_value")).groupBy(*by, x).agg(F.count(x).alias("_n"))
+    counts = counts.where(n > 0).withColumn("_sum", x * n)
     ranked = running_totals(counts, ["_n", "_sum"], ["_value"], by)
 
     def quantile(share: float) -> Column:

@@ -163,12 +163,8 @@ def claims_aligned_features(spark: SparkSession, data: str) -> DataFrame:
 
     def expanded(claims: DataFrame) -> DataFrame:
         numbers = [name for name, kind in claims.dtypes if kind in ("int", "double")]
-        indicators = [
-            F.col(column).eqNullSafe(level).cast("int").alias(f"{column}={level!r}")
-            for column, levels in encoders.one_hot(claims, CATEGORIES).levels.items()
-            for level in levels
-        ]
-        return claims.select(KEY, *numbers, *indicators)
+        encoder = encoders.one_hot(claims, CATEGORIES)
+        return encoder.transform(claims.select(KEY, *numbers, *CATEGORIES))
 
     train, test = map_concurrently(expanded, read_claims(spark, data))
     rows = both_sources(**align_features({"train": train, "test": test}))
@@ -207,18 +203,14 @@ def impute_and_scale(spark: SparkSession, data: str) -> DataFrame:
     """Fill each measure's gaps with its exact training median and scale to the training range."""
     train, test = (claims.select(KEY, *MEASURES) for claims in read_claims(spark, data))
     imputer, scaler = scalers.impute_and_scale(train, MEASURES)
-    gaps = F.array(*[finite(name).isNull() for name in MEASURES])
-    filled = imputer.transform(both_sources(train, test).withColumn("gaps", gaps))
-    per_measure = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.col("gaps")[at].alias("was_missing"),
-            F.col(name).alias("filled"),
-            scaler.scaled(name).alias("scaled"),
-        )
-        for at, name in enumerate(MEASURES)
-    ]
-    return filled.select("source", KEY, F.inline(F.array(*per_measure)))
+    values = scalers.as_array(MEASURES)
+    per_measure = F.arrays_zip(
+        strings(MEASURES).alias("measure"),
+        F.transform(values, lambda value: finite(value).isNull()).alias("was_missing"),
+        imputer.over(values).alias("filled"),
+        scaler.over(imputer.over(values)).alias("scaled"),
+    )
+    return both_sources(train, test).select("source", KEY, F.inline(per_measure))
 
 
 def scaled_measures(train: DataFrame, rows: DataFrame, *keep: str) -> DataFrame:

@@ -29,7 +29,7 @@ from assayer.plans.fraud.claims import (
 )
 from assayer.plans.fraud.preparation import main_features
 from assayer.plans.fraud.scoring import REVIEW_SIZE
-from assayer.runtime import checkpoint, together
+from assayer.runtime import checkpoint, spread, together
 from assayer.sizes import store
 from assayer.sources.delivery import Delivery
 from assayer.sources.tables import read_table
@@ -66,7 +66,7 @@ class FraudModel:
 
 def model_inputs(claims: DataFrame, *keep: str) -> DataFrame:
     """The columns that the main model reads, derived from raw claims with a ``source``."""
-    derived = main_features(claims, *MEASURES, *MAIN_FEATURES.one_hot, *keep)
+    derived = main_features(spread(claims, KEY), *MEASURES, *MAIN_FEATURES.one_hot, *keep)
     return derived.withColumns(split_code("coverage", COVERAGE_DIGITS, "coverage")).drop("coverage")
 
 
@@ -84,7 +84,7 @@ def fit_fraud_model(
     )
     rows = _vectors(matrix, train).select(KEY, "label", "features")
     balanced = store(expand_copies(rows, plan, KEY))
-    return FraudModel(matrix, learn(training_table(balanced, KEY, "copy_no")))
+    return FraudModel(matrix, learn(training_table(balanced, KEY, "copy_no", min_task_rows=4_000)))
 
 
 def fraud_holdout_validation(

@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # The JVM never compiles longer methods, and wide feature projections would generate them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark drops a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes wide plans slow to build.

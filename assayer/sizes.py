@@ -81,10 +81,15 @@ def row_count(table: DataFrame) -> int:
 
 
 def small_limit(spark: SparkSession) -> int:
-    """The number of bytes up to which a table may be broadcast or handled by one task."""
+    """The number of bytes up to which a table may be broadcast."""
     return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether a table's measured size is within ``small_limit``."""
     return size_of(table).bytes <= small_limit(table.sparkSession)
+
+
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether a table is so small that one task sorts it faster than a shuffle would."""
+    return size_of(table).bytes <= small_limit(table.sparkSession) // 4

@@ -242,3 +242,13 @@ def test_synthetic_frauds_lie_between_near_real_ones(spark, data, claims, tmp_pa
     assert (made.base_id != made.neighbour_id).all() and set(made.base_id) == set(frauds.index)
     np.testing.assert_allclose(np.stack(made.features), start + made[["gap"]].to_numpy() * (end - start))
     assert pd.read_parquet(tmp_path / "balanced").label.mean() == 0.5
+
+
+def test_aligned_features_are_the_same_for_both_tables(spark, data, tmp_path):
+    few = variant(data, tmp_path / "data", new_claims=lambda claims: claims.slice(0, 3))
+    rows = frame(encoding.claims_aligned_features(spark, few))
+    wide = rows.pivot(index=["source", "claim_id"], columns="feature", values="value")
+    assert wide.notna().all(axis=None) and wide.columns.intersection(MEASURES).empty
+    causes = wide.filter(like="claim_cause_")
+    assert causes.shape[1] == table(data, "claims").claim_cause.nunique(dropna=False)
+    assert (causes.sum(axis=1) == 1).all()

@@ -109,7 +109,7 @@ def test_every_family_scores_every_claim(spark, data, truth, tmp_path):
     assert min(quality[model] for model in ("boosting", "network", "density_ratio")) > 0.7
     importances = report(tmp_path, "importances")
     assert set(importances["density_ratio"]) == set(MEASURES) < set(importances["boosting"])
-    assert "policy_holder_id_count" not in importances["boosting"]
+    assert "policy_holder_id" not in importances["boosting"]
     assert len(json_rows(tmp_path / "test_summary")) == 5
 
 
