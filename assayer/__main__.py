@@ -40,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a keyword setting of the job; the value is a Python literal or plain text",
     )
-    parser.add_argument("--result", help="write the result to this new folder instead of showing it")
+    parser.add_argument(
+        "--result", help="write the result to this new folder instead of showing it"
+    )
     parser.add_argument("--master", help="a Spark master, if not started through spark-submit")
     return parser
 

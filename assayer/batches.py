@@ -18,7 +18,7 @@ from assayer.sizes import row_count
 
 FAN_IN = 32
 MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 250_000
+MAX_TASK_ROWS = 1_000_000
 BLOCK_ROWS = 256
 
 
@@ -27,11 +27,11 @@ def slices(count: int, size: int = BLOCK_ROWS) -> list[slice]:
     return [slice(start, start + size) for start in range(0, count, size)]
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix."""
+def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix; ``dtype=None`` keeps its type."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
-    values = lists.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
+    values = np.asarray(lists.flatten().to_numpy(zero_copy_only=False), dtype)
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 

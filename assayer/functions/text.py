@@ -16,6 +16,10 @@ MISSING_TEXTS = ("", "None")
 SEPARATORS = "/(){}[]|@#+,;"
 JOINERS = "".join(mark for mark in string.punctuation if mark not in SEPARATORS)
 
+# Java matches a class that is spelled out several times faster than one made of ranges.
+LETTER_RUN = f"[{string.ascii_lowercase}]+"
+WORD_RUN = f"[{string.ascii_letters}']+"
+
 # English contractions and possessives, in the order in which they are rewritten.
 CONTRACTIONS = (
     (r"(it|he|she|that|this|there|here)'s", "$1 is"),
@@ -41,23 +45,27 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _runs(text: ColumnOrName, pattern: str) -> Column:
+    return F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), " ")
+
+
 def clean_text(text: ColumnOrName) -> Column:
     """Reduce text to words of a-z between single spaces: ``It's #RAIN19`` gives ``its rain``."""
     joined = F.regexp_replace(F.lower(text), f"[{re.escape(JOINERS)}]+", "")
-    return F.trim(F.regexp_replace(joined, "[^a-z]+", " "))
+    return _runs(joined, LETTER_RUN)
 
 
 def expand_contractions(text: ColumnOrName) -> Column:
     """Spell out contractions and strip possessives: ``it's Ann's`` gives ``it is ann``."""
-    result = F.lower(F.regexp_replace(text, "[^A-Za-z']+", " "))
+    result = extract_words(text)
     for pattern, replacement in CONTRACTIONS:
         result = F.regexp_replace(result, pattern, replacement)
-    return F.trim(F.regexp_replace(result, "[' ]+", " "))
+    return _runs(result, LETTER_RUN)
 
 
 def extract_words(text: ColumnOrName) -> Column:
     """The runs of ASCII letters and apostrophes, lower-cased, between single spaces."""
-    return F.lower(F.trim(F.regexp_replace(text, "[^A-Za-z']+", " ")))
+    return F.lower(_runs(text, WORD_RUN))
 
 
 def tokenize(text: ColumnOrName, drop: Collection[str] = (), min_length: int = 1) -> Column:

@@ -136,7 +136,9 @@ def count_encode(train: DataFrame, columns: Sequence[str]) -> LevelEncoder:
 def unseen_rows(encoder: LevelEncoder, df: DataFrame) -> dict[str, tuple[int, int]]:
     """Per fitted column, how many rows hold a level without a code, and how many there are."""
     columns = list(encoder.column_bytes)
-    levels = join_nulls(_levels(df, columns).count(), encoder.codes, ["column_name", "level"], "left")
+    levels = join_nulls(
+        _levels(df, columns).count(), encoder.codes, ["column_name", "level"], "left"
+    )
     unseen = F.sum(F.when(F.col("code").isNull(), F.col("count")).otherwise(0))
     totals = levels.groupBy("column_name").agg(F.struct(unseen, F.sum("count")))
     found = dict(totals.collect())
@@ -148,7 +150,9 @@ def index_levels(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
 
     A level is first seen at the lowest integer ``key`` that holds it. Ties go by name.
     """
-    levels = _levels(df, columns, [key]).agg(F.count("*").alias("n_rows"), F.min(key).alias("first"))
+    levels = _levels(df, columns, [key]).agg(
+        F.count("*").alias("n_rows"), F.min(key).alias("first")
+    )
     ranks = F.array(F.lit(0), -F.col("n_rows"), F.col("first"))
     orderings = levels.where(F.col("level").isNotNull()).select(
         "column_name", "level", "n_rows", F.posexplode(ranks).alias("ordering", "rank")
@@ -164,7 +168,9 @@ def index_levels(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
 
 def index_encoder(index: DataFrame, columns: Sequence[str], order: str) -> LevelEncoder:
     """An encoder for one of the orders of a stored ``index_levels`` table."""
-    return LevelEncoder.of(index.select("column_name", "level", F.col(order).alias("code")), columns)
+    return LevelEncoder.of(
+        index.select("column_name", "level", F.col(order).alias("code")), columns
+    )
 
 
 def listed_encoder(spark: SparkSession, levels: Mapping[str, Sequence[str]]) -> LevelEncoder:

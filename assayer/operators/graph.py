@@ -13,6 +13,7 @@ from assayer.functions.randomness import Seed, uniform
 from assayer.operators.joins import HotKeys, lookup_join
 from assayer.operators.ordering import with_position
 from assayer.operators.relational import union_all
+from assayer.operators.sampling import repeat_rows
 from assayer.runtime import checkpoint, shuffle_tasks
 from assayer.sizes import is_small, store
 
@@ -22,46 +23,45 @@ EDGES_PER_BLOCK = 64
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with their properties, and one row per directed edge."""
+    """Nodes with their properties, and distinct edges with their number of ``links``."""
 
     nodes: DataFrame
     edges: DataFrame
 
     def degrees(self) -> DataFrame:
         """Every node's ``out_degree`` and ``in_degree``."""
-        ends = self.edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node_id"))
-        ends = ends.unionByName(self.nodes.select("node_id"), allowMissingColumns=True)
-        return ends.groupBy("node_id").agg(
-            F.count_if(F.col("end") == 0).alias("out_degree"),
-            F.count_if(F.col("end") == 1).alias("in_degree"),
-        )
+        ends = self.edges.selectExpr("stack(2, src, links, 0L, dst, 0L, links)")
+        every = self.nodes.selectExpr("node_id", "0L as outgoing", "0L as incoming").union(ends)
+        totals = every.groupBy("node_id").sum("outgoing", "incoming")
+        return totals.toDF("node_id", "out_degree", "in_degree")
 
 
 def _as_end(nodes: DataFrame, end: str) -> DataFrame:
     return nodes.toDF(*[end if name == "node_id" else f"{end}_{name}" for name in nodes.columns])
 
 
+def _counted(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(*edges.columns).agg(F.count("*").alias("links"))
+
+
 def match_edges(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
     """The distinct edges from one set of nodes to another, with their number of ``links``.
 
-    The nodes' other columns come along with the prefixes ``src_`` and ``dst_``.
+    The nodes' other columns come along with the prefixes ``src_`` and ``dst_``. Few sources
+    filter the edges before anything is shuffled; otherwise repeats are counted first.
     """
-    sources, targets = _as_end(sources, "src"), _as_end(targets, "dst")
-    matched = lookup_join(edges.select("src", "dst"), sources, ["src"], ["dst"], "inner")
-    counted = matched.groupBy(*matched.columns).agg(F.count("*").alias("links"))
-    return lookup_join(counted, targets, ["dst"], ["src"], "inner")
+    edges, sources = edges.select("src", "dst"), _as_end(sources, "src")
+    if is_small(sources):
+        leaving = _counted(edges.join(F.broadcast(sources), "src"))
+    else:
+        leaving = lookup_join(checkpoint(_counted(edges)), sources, ["src"], ["dst"], "inner")
+    return lookup_join(leaving, _as_end(targets, "dst"), ["dst"], ["src"], "inner")
 
 
 def project_graph(nodes: DataFrame, edges: DataFrame) -> Graph:
     """The graph of the given nodes and of those given edges that have both ends among them."""
-    ids, edges = nodes.select("node_id"), edges.select("src", "dst")
-    small, inside = is_small(ids), edges
-    for end, other in (("src", "dst"), ("dst", "src")):
-        hot = None if small else HotKeys.find(edges, [end])
-        inside = lookup_join(
-            inside, ids.toDF(end), [end], [other], "left_semi", small=small, hot=hot
-        )
-    return Graph(nodes, inside.select("src", "dst"))
+    ids = nodes.select("node_id")
+    return Graph(nodes, match_edges(edges, ids, ids).select("src", "dst", "links"))
 
 
 def pagerank(
@@ -81,10 +81,10 @@ def pagerank(
     origins = graph.nodes if sources is None else sources
     base = checkpoint(origins.select("node_id", F.lit(1 - damping).alias("score")))
 
-    counted = store(graph.edges.groupBy("src", "dst").count())
+    counted = store(graph.edges)
     hubs = HotKeys({}) if is_small(counted) else HotKeys.find(counted, ["src"])
-    degrees = store(counted.groupBy("src").agg(F.sum("count").alias("degree")))
-    share = damping * F.col("count") / F.col("degree")
+    degrees = store(counted.groupBy("src").agg(F.sum("links").alias("degree")))
+    share = damping * F.col("links") / F.col("degree")
     links = lookup_join(counted, degrees, ["src"], ["dst"], "inner", hot=hubs).select(
         F.col("src").alias("node_id"), "dst", share.alias("share")
     )
@@ -98,7 +98,8 @@ def pagerank(
         for step in range(1, iterations + 1):
             if hubs.shards:
                 scores = scores.withColumn("shard", hubs.every_shard(["node_id"]))
-            passed = links.join(scores.hint("shuffle_hash"), keys).selectExpr("dst", "score * share")
+            passed = links.join(scores.hint("shuffle_hash"), keys)
+            passed = passed.selectExpr("dst as node_id", "score * share as score")
             scores = base.union(passed).groupBy("node_id").agg(F.sum("score").alias("score"))
             if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
                 scores = checkpoint(scores)
@@ -112,9 +113,10 @@ def pagerank(
         links.unpersist()
 
 
-def _edge_blocks(graph: Graph, degrees: DataFrame) -> DataFrame:
+def _edge_blocks(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """Each node's edges in numbered blocks, as ``targets`` with their own out-degree."""
-    numbered = with_position(graph.edges.select("src", "dst"), ["dst"], ["src"], "slot", start=0)
+    single = repeat_rows(edges, "links", edges.agg(F.max("links")).first()[0] or 0, ["src", "dst"])
+    numbered = with_position(single, ["dst", "copy_no"], ["src"], "slot", start=0)
     onward = numbered.selectExpr("src", "dst as node_id", f"slot div {EDGES_PER_BLOCK} as block")
     targets = F.sort_array(F.collect_list(F.struct("node_id", "degree")))
     return (
@@ -164,8 +166,9 @@ def personalized_pagerank(
     unbiased, with a variance of the order of ``grain`` times the score, and the work per source
     below about ``1 / grain`` messages whatever the graph's size. ``grain=0`` is exact.
     """
-    degrees = store(graph.edges.groupBy("src").count().toDF("node_id", "degree"))
-    blocks, keys = store(_edge_blocks(graph, degrees)), ["node_id", "block"]
+    edges = checkpoint(graph.edges)
+    degrees = store(edges.groupBy("src").sum("links").toDF("node_id", "degree"))
+    blocks, keys = store(_edge_blocks(edges, degrees)), ["node_id", "block"]
     small = is_small(blocks)
     if not small:
         blocks = blocks.repartition(shuffle_tasks(blocks.sparkSession), *keys)
@@ -177,8 +180,9 @@ def personalized_pagerank(
         for step in range(iterations):
             sent = _parcels(waves[-1], damping, grain, f"wave:{step}:{seed}")
             arrived = sent.join(F.broadcast(blocks) if small else blocks, keys)
-            wave = arrived.groupBy("source_id", F.get("targets", "place"), F.get("degrees", "place"))
-            waves.append(checkpoint(wave.sum("score").toDF("source_id", "node_id", "degree", "score")))
+            target, degree = F.get("targets", "place"), F.get("degrees", "place")
+            wave = arrived.groupBy("source_id", target, degree).sum("score")
+            waves.append(checkpoint(wave.toDF("source_id", "node_id", "degree", "score")))
     finally:
         blocks.unpersist()
     return union_all(waves).groupBy("source_id", "node_id").agg(F.sum("score").alias("score"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from assayer.batches import batch_udf, slices, to_lists, to_matrix
 from assayer.functions.randomness import Seed, uniform
-from assayer.sources.codecs import decode_picture
+from assayer.sources.codecs import decode_pictures
 
 MEASUREMENTS = {
     "width": "int",
@@ -59,12 +59,10 @@ def map_pictures(
     kept = [field for field in files.schema if field.name != "content"]
 
     def results(contents: pa.Array) -> pa.Array:
-        rows, places = [], []
-        for content in contents:
-            picture = decode_picture(content.as_py() or b"")
-            places.append(None if picture is None else len(rows))
-            if picture is not None:
-                rows.append(convert(picture))
+        rows, places = [], [None] * len(contents)
+        for at, picture in decode_pictures(contents.fill_null(b"").to_pylist()):
+            places[at] = len(rows)
+            rows.append(convert(picture))
         matrix = np.array(rows, dtype=np.float64, ndmin=2)
         readable = to_lists(model(matrix) if model and rows else matrix)
         return readable.take(pa.array(places, pa.int32()))

@@ -30,7 +30,11 @@ class HotKeys:
         counts = dict(hashed.groupBy(suspect).count().collect())
         share = sum(counts.values()) / tasks
         return cls(
-            {key: math.ceil(n / share) for key, n in counts.items() if key is not None and n > share}
+            {
+                key: math.ceil(n / share)
+                for key, n in counts.items()
+                if key is not None and n > share
+            }
         )
 
     def one_shard(self, keys: Sequence[ColumnOrName], spread_by: Sequence[ColumnOrName]) -> Column:
@@ -74,7 +78,9 @@ def lookup_join(
     return rows.join(table, keys, how).drop("_shard")
 
 
-def join_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_nulls(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null matches null."""
     twins = {key: f"_right_{key}" for key in on}
     equal = reduce(and_, [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()])

@@ -19,7 +19,13 @@ ROC_POINT = ("threshold", "true_positives", "false_positives", "tpr", "fpr")
 
 
 def amount_capture(
-    df: DataFrame, score: str, label: str, amount: str, key: str, k: int = 100, by: Sequence[str] = ()
+    df: DataFrame,
+    score: str,
+    label: str,
+    amount: str,
+    key: str,
+    k: int = 100,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """How much of the positive rows' money lies in the ``k`` highest scores of each group.
 
@@ -131,7 +137,9 @@ def classification_report(
 ) -> DataFrame:
     """Counts and ``hit_rates`` per class, then the scopes ``micro``, ``macro`` and ``weighted``."""
     cells = df.groupBy(
-        *by, F.col(label).cast("string").alias("_actual"), F.col(prediction).cast("string").alias("_said")
+        *by,
+        F.col(label).cast("string").alias("_actual"),
+        F.col(prediction).cast("string").alias("_said"),
     ).count()
     sides = cells.withColumn("scope", F.explode(F.array_distinct(F.array("_actual", "_said"))))
     is_actual, is_said = F.col("scope") == F.col("_actual"), F.col("scope") == F.col("_said")
@@ -147,7 +155,8 @@ def classification_report(
         "micro": micro,
         "macro": {rate: ratio(F.sum(rate), F.count("*"), 0) for rate in micro},
         "weighted": {
-            rate: ratio(F.sum(F.col(rate) * F.col("support")), F.sum("support"), 0) for rate in micro
+            rate: ratio(F.sum(F.col(rate) * F.col("support")), F.sum("support"), 0)
+            for rate in micro
         },
     }
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in conditions]

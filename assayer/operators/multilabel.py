@@ -34,7 +34,7 @@ def _count(flags: Column) -> Column:
 
 
 def r_precision(labels: Sequence[str]) -> Column:
-    """For an item with r true labels, the true share of its r best scores; ties to the later name."""
+    """With r true labels, the true share of an item's r best scores; ties to the later name."""
     name_ranks = literal([sorted(labels).index(name) for name in labels], "array<int>")
     ranking = F.sort_array(F.arrays_zip("scores", name_ranks.alias("name"), "truth"), asc=False)
     wanted = _count(F.col("truth"))

@@ -50,7 +50,9 @@ def with_position(
         number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
         return df.coalesce(1).withColumn(name, number + (start - 1))
     rows = _ranges(df, by, order)
-    sizes = rows.groupBy(*by, "_range").agg(F.count("*").alias("_n"), F.min("_serial").alias("_low"))
+    sizes = rows.groupBy(*by, "_range").agg(
+        F.count("*").alias("_n"), F.min("_serial").alias("_low")
+    )
     shifts = sizes.select(*by, "_range", (_before("_n", by) - F.col("_low")).alias("_shift"))
     position = F.col("_serial") + F.col("_shift") + start
     return join_nulls(rows, shifts, [*by, "_range"]).select(*df.columns, position.alias(name))

@@ -125,7 +125,7 @@ def align_features(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def cells(df: DataFrame, columns: Sequence[str], kind: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row ``(keep..., column_name, value)`` per row and column, with values cast to ``kind``."""
+    """One row ``(keep..., column_name, value)`` per row and column, cast to ``kind``."""
     cast = [f"cast({quoted(name)} as {kind}) as {quoted(name)}" for name in columns]
     return df.selectExpr(*map(quoted, keep), *cast).unpivot(
         list(keep), [quoted(name) for name in columns], "column_name", "value"

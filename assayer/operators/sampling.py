@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.functions.numbers import quoted
 from assayer.functions.randomness import Seed, generator, random_bits
 from assayer.operators.splits import random_parts, share_of
 from assayer.runtime import checkpoint, collect_bounded, shuffle_tasks
@@ -173,13 +174,23 @@ def disjoint_portions(df: DataFrame, key: str, portions: int, seed: Seed) -> Dat
     return df.withColumn("portion", F.nullif(portion, F.lit(portions + 1)))
 
 
+def repeat_rows(df: DataFrame, copies: str, most: int, keys: Sequence[str]) -> DataFrame:
+    """Replace the count ``copies``, which is at most ``most``, by that many rows with ``copy_no``.
+
+    The copies of a row with very many are made by several tasks.
+    """
+    firsts = F.expr(f"sequence(1L, {quoted(copies)}, {COPIES_PER_TASK}L)")
+    blocks = df.where(F.col(copies) > 0).withColumn("_first", F.explode(firsts))
+    if most > COPIES_PER_TASK:
+        blocks = blocks.repartition(shuffle_tasks(df.sparkSession), *keys, "_first")
+    last = F.least(F.col("_first") + (COPIES_PER_TASK - 1), F.col(copies))
+    return (
+        blocks.withColumn("copy_no", F.explode(F.sequence("_first", last))).drop("_first", copies)
+    )
+
+
 def expand_copies(df: DataFrame, plan: DataFrame, key: str) -> DataFrame:
-    """Repeat each row of ``df`` as often as ``plan`` says in ``copies``, numbered in ``copy_no``."""
+    """Repeat each row of ``df`` as often as ``plan`` says in ``copies``, with a ``copy_no``."""
     counts = plan.select(key, "copies").where("copies > 0")
-    firsts = F.sequence(F.lit(1).cast("bigint"), "copies", F.lit(COPIES_PER_TASK).cast("bigint"))
-    blocks = df.join(counts, key).withColumn("_first", F.explode(firsts))
-    if not counts.where(F.col("copies") > COPIES_PER_TASK).isEmpty():
-        blocks = blocks.repartition(shuffle_tasks(df.sparkSession), key, "_first")
-    last = F.least(F.col("_first") + (COPIES_PER_TASK - 1), F.col("copies"))
-    numbered = blocks.withColumn("copy_no", F.explode(F.sequence("_first", last)))
-    return numbered.drop("_first", "copies")
+    most = counts.agg(F.max("copies")).first()[0] or 0
+    return repeat_rows(df.join(counts, key), "copies", most, [key])

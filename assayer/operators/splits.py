@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from assayer.functions.numbers import ColumnOrName, as_column, literal
 from assayer.functions.randomness import Seed, random_bits, uniform
 from assayer.runtime import collect_bounded
+from assayer.sizes import row_count
 
 HASH_BITS = 63
-BITS_PER_PASS = 8
+FIRST_BITS = 8
+BITS_PER_PASS = 11
 SMALL_BUCKET = 2048
 MAX_HISTOGRAM_CELLS = 2_000_000
 
@@ -56,7 +58,7 @@ def random_parts(
 
 def _borders(keys: DataFrame, sizes: PartSizes) -> dict[Any, list[int]]:
     """Per stratum, the hash of the last row of each part; -1 before the first row."""
-    shift = HASH_BITS - BITS_PER_PASS
+    shift = HASH_BITS - FIRST_BITS
     histogram = _histogram(keys, shift, HASH_BITS)
     counts = {name: sum(n for _, n in buckets) for (name, _), buckets in histogram.items()}
     ranks = {name: list(itertools.accumulate(parts)) for name, parts in sizes(counts).items()}
@@ -102,6 +104,14 @@ def _locate(buckets: Sequence[tuple[int, int]], rank: int) -> tuple[int, int, in
     raise RuntimeError("the table changed while it was being split")
 
 
+def random_rows(df: DataFrame, key: str, count: int, seed: Seed) -> DataFrame:
+    """``count`` uniformly drawn rows, or all if there are fewer, in a random order."""
+    lot = uniform(seed, key)
+    # Without this filter every task would offer its own ``count`` rows to the final sort.
+    enough = (count + 8 * count**0.5 + 32) / max(row_count(df), 1)
+    return df.where(lot < enough).orderBy(lot).limit(count)
+
+
 def random_split(
     df: DataFrame,
     key: str,
@@ -137,7 +147,9 @@ def stratified_split(
     return random_split(df, key, {name: share}, seed, rest, stratum=label)
 
 
-def chance_split(df: DataFrame, key: str, chance: float, seed: Seed, name: str = "test") -> DataFrame:
+def chance_split(
+    df: DataFrame, key: str, chance: float, seed: Seed, name: str = "test"
+) -> DataFrame:
     """Add ``split``: ``name`` with the given chance for each row on its own, else ``train``."""
     drawn = uniform(f"split:{seed}", key) < chance
     return df.withColumn("split", F.when(drawn, name).otherwise("train"))

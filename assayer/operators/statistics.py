@@ -28,9 +28,9 @@ def describe(
     """
     x, n, total = F.col("_value"), F.col("_n"), F.col("_n_total")
     # Missing values go after counting; a filter before it would compute each value again.
-    counts = df.select(*by, finite(value).alias("_value")).groupBy(*by, x).agg(F.count(x).alias("_n"))
-    counts = counts.where(n > 0).withColumn("_sum", x * n)
-    ranked = running_totals(counts, ["_n", "_sum"], ["_value"], by)
+    values = df.select(*by, finite(value).alias("_value"))
+    counts = values.groupBy(*by, x).agg(F.count(x).alias("_n")).where(n > 0)
+    ranked = running_totals(counts.withColumn("_sum", x * n), ["_n", "_sum"], ["_value"], by)
 
     def quantile(share: float) -> Column:
         rank = (total - 1) * share

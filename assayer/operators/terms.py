@@ -67,6 +67,10 @@ class Vocabulary:
         terms = with_position(self.terms, order, name="index", start=0)
         return replace(self, terms=store(terms))
 
+    def vectors(self, docs: DataFrame, key: str, variant: Variant = "unit") -> DataFrame:
+        """The ``term_vectors`` of TF-IDF weights, for a numbered vocabulary."""
+        return term_vectors(docs, self.weights(docs, key, variant), key, "tfidf", self.width())
+
     def width(self) -> int:
         """How many positions the vectors of a numbered vocabulary have."""
         return min(max(row_count(self.terms), 1), MAX_VECTOR_WIDTH)
@@ -122,12 +126,12 @@ def rank_terms(weights: DataFrame) -> DataFrame:
 def term_vectors(
     docs: DataFrame, weights: DataFrame, key: str, value: str, width: int, index: str = "index"
 ) -> DataFrame:
-    """Add ``features`` to every document: its ``value`` per ``index`` as a sparse MLlib vector."""
+    """Replace ``tokens`` by ``features``: each ``value`` at its ``index`` in a sparse vector."""
     position = (F.col(index) % width).cast("int").alias("index")
     cells = weights.select(key, position, F.col(value).cast("double").alias("value"))
     if width >= MAX_VECTOR_WIDTH:
         cells = cells.groupBy(key, "index").agg(F.sum("value").alias("value"))
     ordered = F.sort_array(F.collect_list(F.struct("index", "value")))
     entries = cells.groupBy(key).agg(ordered.alias("_entries"))
-    vectors = docs.join(entries, key, "left")
+    vectors = docs.drop("tokens").join(entries, key, "left")
     return vectors.withColumn("features", sparse_vector("_entries", width)).drop("_entries")

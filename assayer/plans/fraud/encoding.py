@@ -29,7 +29,7 @@ from assayer.plans.fraud.claims import (
     read_claims,
 )
 from assayer.plans.fraud.preparation import CATEGORIES
-from assayer.runtime import checkpoint, map_concurrently
+from assayer.runtime import checkpoint, map_concurrently, spread
 from assayer.sources.delivery import Delivery
 
 MATRIX = FeatureSpec(
@@ -52,7 +52,8 @@ def _encoded(
     encoder: encoders.LevelEncoder, train: DataFrame, test: DataFrame, names: Mapping[str, str]
 ) -> DataFrame:
     rows = both_sources(train.select(KEY, *names), test.select(KEY, *names))
-    return encoder.transform(rows, KEY).select("source", KEY, *names).withColumnsRenamed(dict(names))
+    encoded = encoder.transform(rows, KEY)
+    return encoded.select("source", KEY, *names).withColumnsRenamed(dict(names))
 
 
 def id_overlap_screen(
@@ -132,7 +133,9 @@ def balanced_id_encode(
             for name, share in encoder.unseen_shares.items()
         },
     )
-    return encoder.transform(both_sources(train, test)).select("source", KEY, "in_sample", "encoded")
+    return encoder.transform(both_sources(train, test)).select(
+        "source", KEY, "in_sample", "encoded"
+    )
 
 
 def one_hot_encode(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -214,9 +217,9 @@ def impute_and_scale(spark: SparkSession, data: str) -> DataFrame:
 
 
 def scaled_measures(train: DataFrame, rows: DataFrame, *keep: str) -> DataFrame:
-    """The key and ``features`` of ``rows``: the measures, filled and scaled as in ``train``."""
+    """Store the ``features`` of ``rows``: their measures, filled and scaled as in ``train``."""
     matrix = prepare_features(train, FeatureSpec(numeric=MEASURES), KEY)
-    return matrix.transform(rows.select(KEY, *keep, *MEASURES))
+    return checkpoint(matrix.transform(spread(rows.select(KEY, *keep, *MEASURES), KEY)))
 
 
 def measure_quartiles_approximate(
@@ -260,4 +263,6 @@ def density_ratio_features(spark: SparkSession, data: str) -> DataFrame:
     rows = scaled_measures(train, claims, "source", "label")
     ratios = density.density_ratio_features(rows.where("label is not null"), len(MEASURES))
     scored = score_batches(of_source(rows, "test"), "features", ratios, "log_ratio")
-    return scored.select(KEY, F.inline(F.arrays_zip(strings(MEASURES).alias("measure"), "log_ratio")))
+    return scored.select(
+        KEY, F.inline(F.arrays_zip(strings(MEASURES).alias("measure"), "log_ratio"))
+    )

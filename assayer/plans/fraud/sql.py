@@ -59,7 +59,8 @@ def _coded(column: str, one: str = "Y", zero: str = "N") -> str:
 
 
 def _region(party: str) -> str:
-    return f"{party}_postal_code // 1000 + CASE {party}_country WHEN 'B' THEN 10 WHEN 'N' THEN 20 END"
+    country = f"CASE {party}_country WHEN 'B' THEN 10 WHEN 'N' THEN 20 END"
+    return f"{party}_postal_code // 1000 + {country}"
 
 
 def _by_level(table: str, column: str, code: str) -> str:

@@ -80,7 +80,9 @@ def fit_fraud_model(
     """Fit the encoders on labelled ``model_inputs``, rebalance them by amount and learn."""
     matrix, plan = together(
         lambda: prepare_features(train, MAIN_FEATURES, KEY),
-        lambda: rebalance_by_amount(train.select(KEY, "label", "amount"), KEY, "label", "amount", seed),
+        lambda: rebalance_by_amount(
+            train.select(KEY, "label", "amount"), KEY, "label", "amount", seed
+        ),
     )
     rows = _vectors(matrix, train).select(KEY, "label", "features")
     balanced = store(expand_copies(rows, plan, KEY))
@@ -109,7 +111,9 @@ def fraud_holdout_validation(
     names = {"frauds": 1, "non_frauds": 0, "dropped_bad_labels": None}
     out.report("classes", {name: sizes.get(label, 0) for name, label in names.items()})
 
-    prepared = checkpoint(model_inputs(claims.withColumnRenamed("split", "source"), "label", "amount"))
+    prepared = checkpoint(
+        model_inputs(claims.withColumnRenamed("split", "source"), "label", "amount")
+    )
     train = prepared.where("source = 'train'")
     model = fit_fraud_model(train, lambda rows: boosted_trees(rows, 2, boosting, seed), seed)
     # The model never sees the outcome of the rows that it scores.
@@ -163,9 +167,13 @@ def fraud_score_new_claims(
     out = Delivery(spark, output, "fraud_score_new_claims")
     claims, new_claims = read_claims(spark, data)
     require_columns(new_claims, claims.drop("fraud", "claim_amount").columns)
-    prepared = checkpoint(model_inputs(both_sources(labelled(claims), new_claims), "label", "amount"))
+    prepared = checkpoint(
+        model_inputs(both_sources(labelled(claims), new_claims), "label", "amount")
+    )
     train = prepared.where("source = 'train'")
-    model = fit_fraud_model(train, lambda rows: random_forest(rows, 2, trees, depth, seed=seed), seed)
+    model = fit_fraud_model(
+        train, lambda rows: random_forest(rows, 2, trees, depth, seed=seed), seed
+    )
     scored = checkpoint(out.model("model", model).score(prepared))
     out.csv("scores", score_file(of_source(scored, "test"), "prob"))
     return scored

@@ -136,7 +136,9 @@ def similar_tag_spellings(
     spark: SparkSession, data: str, *, min_similarity: float = 0.8
 ) -> DataFrame:
     """Find all pairs of raw hashtags that are spelled almost alike."""
-    pieces = read_table(spark, data, "recipes").select(F.explode(F.split("hashtags", " ")).alias("raw"))
+    pieces = read_table(spark, data, "recipes").select(
+        F.explode(F.split("hashtags", " ")).alias("raw")
+    )
     spelling = ascii_lower(F.substr("raw", F.lit(2))).alias("spelling")
     hashtags = pieces.where(F.col("raw").startswith("#")).select(spelling)
     return similar_names(hashtags, "spelling", min_similarity)

@@ -42,7 +42,9 @@ def has_allowed_extension() -> Column:
 
 def allowed_content(files: DataFrame) -> DataFrame:
     """The files with null for the content of those that are not even to be decoded."""
-    return files.select("file_name", F.when(has_allowed_extension(), F.col("content")).alias("content"))
+    return files.select(
+        "file_name", F.when(has_allowed_extension(), F.col("content")).alias("content")
+    )
 
 
 def file_status(decoded: str) -> Column:

@@ -60,7 +60,9 @@ def photo_folder_scoring(
     """
     tagger = Tagger.load(spark, models or table_path(data, "saved_models"))
     is_png = F.col("file_name").endswith("png")
-    files = read_pictures(spark, data, pictures).withColumn("content", F.when(is_png, F.col("content")))
+    files = read_pictures(spark, data, pictures).withColumn(
+        "content", F.when(is_png, F.col("content"))
+    )
     scored = checkpoint(tagger.score(files))
     reason = F.when(is_png, "unreadable").otherwise("not_png").alias("reason")
     skipped = scored.where("scores is null").select("file_name", reason)
@@ -80,14 +82,18 @@ def _scored_photos(spark: SparkSession, data: str) -> tuple[DataFrame, list[str]
 
 def photo_tag_metrics(spark: SparkSession, data: str) -> DataFrame:
     """Evaluate the saved tagger tag by tag: accuracy, precision, recall, F1 and AUC."""
-    return multilabel.per_label_metrics(*_scored_photos(spark, data)).withColumnRenamed("label", "tag")
+    return (
+        multilabel.per_label_metrics(*_scored_photos(spark, data)).withColumnRenamed("label", "tag")
+    )
 
 
 def photo_multilabel_summary(spark: SparkSession, data: str) -> DataFrame:
     """Summarise the saved tagger in one row."""
     photos, names = _scored_photos(spark, data)
     photos = checkpoint(photos)
-    summary = multilabel.multilabel_summary(photos, multilabel.per_label_metrics(photos, names), names)
+    summary = multilabel.multilabel_summary(
+        photos, multilabel.per_label_metrics(photos, names), names
+    )
     return summary.withColumnRenamed("items", "photos")
 
 

@@ -52,6 +52,20 @@ def _embedded(
     return checkpoint(rows.withColumn("truth", tag_flags("tags", names))), backbone
 
 
+def _manifest_photos(
+    spark: SparkSession, data: str, decoded: DataFrame, column: str, seed: Seed
+) -> tuple[DataFrame, list[str]]:
+    """Store the manifest's photos with ``truth`` and a column of their decoded file.
+
+    Also returns the order of the tags. Originals have the ``copy_no`` 0.
+    """
+    readable = decoded.select("file_name", F.col(column).isNotNull().alias("readable"))
+    kept, _, shares = curate(spark, data, readable, seed)
+    truth = tag_flags("tags", list(shares)).alias("truth")
+    photos = kept.select(KEY, "file_name", "split", truth, F.lit(0).alias("copy_no"))
+    return checkpoint(photos.join(decoded, "file_name")), list(shares)
+
+
 def _head_table(rows: DataFrame) -> DataFrame:
     return training_table(rows.where("split = 'train'").select(KEY, "embedding", "truth"), KEY)
 
@@ -102,16 +116,11 @@ def photo_group_tagger_training(
     out = Delivery(spark, output, "photo_group_tagger_training")
     files, backbone = read_pictures(spark, data), load_backbone(spark, data)
     embeddings = checkpoint(embed_pictures(files, backbone))
-    readable = embeddings.selectExpr("file_name", "embedding is not null as readable")
-    kept, _, shares = curate(spark, data, readable, seed)
-    names = list(shares)
-    kept = kept.select(KEY, "file_name", "split", tag_flags("tags", names).alias("truth"))
-    rows = checkpoint(kept.join(embeddings, "file_name"))
+    rows, names = _manifest_photos(spark, data, embeddings, "embedding", seed)
 
-    train = rows.where("split = 'train'").select(KEY, "embedding", "truth", F.lit(0).alias("copy_no"))
+    train = rows.where("split = 'train'")
     if augment:
-        originals = images.prepare_images(files, BACKBONE_INPUT)
-        originals = originals.join(kept.where("split = 'train'"), "file_name")
+        originals = images.prepare_images(files, BACKBONE_INPUT).join(train, "file_name")
         copies = images.augment_images(originals, "file_name", images.Augmentation(), seed)
         copies = score_batches(copies, "pixels", backbone.activations, "embedding")
         train = checkpoint(train.union(copies.select(*train.columns)))
@@ -157,7 +166,9 @@ def _learning_curve(rows: DataFrame, passes: Sequence[LinearUnits]) -> list[dict
     curve = (
         score_batches(rows, "embedding", every_pass, "all_scores")
         .withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(len(passes)))))
-        .withColumn("scores", F.slice("all_scores", (F.col("pass") - 1) * len(names) + 1, len(names)))
+        .withColumn(
+            "scores", F.slice("all_scores", (F.col("pass") - 1) * len(names) + 1, len(names))
+        )
         .groupBy("pass", "split")
         .agg(F.avg(loss).alias("loss"), F.avg(multilabel.r_precision(names)).alias("r_precision"))
     )
@@ -165,7 +176,12 @@ def _learning_curve(rows: DataFrame, passes: Sequence[LinearUnits]) -> list[dict
 
 
 def photo_dish_training(
-    spark: SparkSession, data: str, output: str | None = None, *, max_passes: int = 50, seed: Seed = 0
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    max_passes: int = 50,
+    seed: Seed = 0,
 ) -> DataFrame:
     """Train a classifier for the dish groups and give each photo its most likely dish.
 
@@ -173,13 +189,17 @@ def photo_dish_training(
     ``model`` the pass with the best validation R-precision.
     """
     out = Delivery(spark, output, "photo_dish_training")
-    photos, dishes = grouped(read_photos(spark, data), read_table(spark, data, "tag_groups"), "dish")
+    photos, dishes = grouped(
+        read_photos(spark, data), read_table(spark, data, "tag_groups"), "dish"
+    )
     with_dish, without_dish = split_untagged(checkpoint(photos))
     out.table("without_dish", without_dish.select(KEY))
     rows, backbone = _embedded(spark, data, with_dish, dishes)
     rows = random_split(rows, KEY, {"validation": 0.2}, seed)
 
-    passes = label_head_passes(_head_table(rows), dishes, len(backbone.names), max_passes=max_passes)
+    passes = label_head_passes(
+        _head_table(rows), dishes, len(backbone.names), max_passes=max_passes
+    )
     curve = _learning_curve(rows, passes)
     checked = [point for point in curve if point["split"] == "validation"]
     best = max(checked, key=lambda p: (p["r_precision"], p["pass"]), default={"pass": len(passes)})
@@ -214,14 +234,10 @@ def photo_backbone_finetune(
     backbone = load_backbone(spark, data)
     decoded = images.map_pictures(read_pictures(spark, data), BACKBONE_INPUT, "pixels")
     decoded = checkpoint(decoded.withColumn("pixels", F.col("pixels").cast("array<float>")))
-    readable = decoded.selectExpr("file_name", "pixels is not null as readable")
-    kept, _, shares = curate(spark, data, readable, seed)
-    names = list(shares)
-    kept = kept.select(KEY, "file_name", "split", tag_flags("tags", names).alias("truth"))
-    rows = checkpoint(kept.join(decoded, "file_name").withColumn("copy_no", F.lit(0)))
+    rows, names = _manifest_photos(spark, data, decoded, "pixels", seed)
 
-    embedded = checkpoint(score_batches(rows, "pixels", backbone.activations, "embedding").drop("pixels"))
-    head = fit_label_heads(_head_table(embedded), names, len(backbone.names))
+    embedded = score_batches(rows, "pixels", backbone.activations, "embedding").drop("pixels")
+    head = fit_label_heads(_head_table(checkpoint(embedded)), names, len(backbone.names))
     start = Network([backbone.weights.T, head.weights.T], [backbone.biases, head.biases])
 
     def pixel_table(augmented: bool) -> DataFrame:
@@ -238,7 +254,9 @@ def photo_backbone_finetune(
     def run(variant: tuple[int, bool]) -> tuple[str, dict, dict]:
         layers, augmented = variant
         name = f"last_{layers}_layers" + ("_augmented" if augmented else "")
-        training = Training("sigmoid", passes, rate=rate, frozen=len(start.weights) - layers, seed=seed)
+        training = Training(
+            "sigmoid", passes, rate=rate, frozen=len(start.weights) - layers, seed=seed
+        )
         outcomes = enumerate(network_passes(tables[augmented], start, training), start=1)
         number, (network, loss) = min(outcomes, key=lambda outcome: outcome[1].validation_loss)
         out.model(f"models/{name}", {"tags": names, "network": network})

@@ -52,7 +52,9 @@ def ingest_tweets(spark: SparkSession, csv: str, output: str | None = None) -> D
     tweets = read_delimited(spark, csv, ",", TWEET_SCHEMA)
     judged = checkpoint(tweets.withColumns({"status": tweet_status(), "words": words}))
     is_ok = F.col("status") == "ok"
-    accepted, _ = out.tables(tweets=judged.where(is_ok).drop("status"), quarantine=judged.where(~is_ok))
+    accepted, _ = out.tables(
+        tweets=judged.where(is_ok).drop("status"), quarantine=judged.where(~is_ok)
+    )
     out.report("labels", dict(sorted(class_sizes(accepted, "label").items())))
     return judged.select(KEY, "status", F.when(is_ok, F.col("label")).alias("label"), "words")
 
@@ -79,7 +81,9 @@ def lemma_documents(tweets: DataFrame, lexicon: DataFrame, *keep: str) -> DataFr
 
 
 def _first_copies(tweets: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
-    firsts = dedupe_first(valid_tweets(tweets).select(KEY, "label", "tweet_text"), ["tweet_text"], KEY)
+    firsts = dedupe_first(
+        valid_tweets(tweets).select(KEY, "label", "tweet_text"), ["tweet_text"], KEY
+    )
     return lemma_documents(firsts, lexicon, "label", *keep)
 
 

@@ -10,6 +10,7 @@ from assayer.functions.vectors import name_index
 from assayer.models.network import Network, Training, network_passes
 from assayer.operators import terms
 from assayer.operators.metrics import classification_report
+from assayer.operators.ordering import with_position
 from assayer.operators.relational import class_counts
 from assayer.operators.splits import stratified_split
 from assayer.plans.tweets.corpus import KEY, TOPICS, read_corpus
@@ -36,13 +37,13 @@ def _pretrained_encoder(
     """The most common words that have a vector, and a network that starts from those vectors."""
     fitted = terms.count_vectorize(train, KEY, ngram=(1, 1), min_df=1, max_df=1)
     known = fitted.terms.join(vectors.withColumnRenamed("word", "term"), "term")
-    order = [F.desc("documents"), "term"]
-    chosen = terms.Vocabulary(known.orderBy(*order).limit(words), fitted.n_documents).numbered(order)
-    layer = to_matrix(chosen.terms.toArrow().sort_by("index")["vector"], np.float32)
+    ranked = with_position(known, [F.desc("documents"), "term"], name="index", start=0)
+    chosen = checkpoint(ranked.where(F.col("index") < words))
+    layer = to_matrix(chosen.toArrow().sort_by("index")["vector"], np.float32)
     if not len(layer):
         raise ValueError("no word of the training tweets has a vector")
     blank = Network.random([*layer.shape, len(TOPICS)], seed)
-    vocabulary = terms.Vocabulary(chosen.terms.drop("vector"), fitted.n_documents)
+    vocabulary = terms.Vocabulary(chosen.drop("vector"), fitted.n_documents)
     return vocabulary, Network([layer, *blank.weights[1:]], blank.biases)
 
 
@@ -67,7 +68,7 @@ def tweet_encoder_finetune(
     share = F.col("term_count") / F.sum("term_count").over(Window.partitionBy(KEY))
     shares = out.model("vocabulary", vocabulary).counts(docs, KEY).withColumn("share", share)
     width = len(start.weights[0])
-    rows = store(terms.term_vectors(docs.drop("tokens"), shares, KEY, "share", width))
+    rows = store(terms.term_vectors(docs, shares, KEY, "share", width))
 
     targets = {"label": name_index("label", TOPICS), "validation": F.col("split") == "validation"}
     table = training_table(rows, KEY, min_task_rows=COSTLY_TASK_ROWS).withColumns(targets)

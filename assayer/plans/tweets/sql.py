@@ -150,7 +150,8 @@ WITH {PLAIN_COUNTS},
 seen AS (SELECT term, n, label, count(*) AS o FROM plain WHERE label IS NOT NULL GROUP BY ALL),
 grid AS (
     SELECT term, n, label, docs,
-        if(n > 0, coalesce(o, 0), docs - coalesce(sum(o) OVER (PARTITION BY term, label), 0)) AS cell
+        if(n > 0, coalesce(o, 0), docs - coalesce(sum(o) OVER (PARTITION BY term, label), 0))
+            AS cell
     FROM (SELECT term, n FROM seen UNION SELECT term, 0 FROM seen) JOIN classes ON true
     LEFT JOIN seen USING (term, n, label)),
 expected AS (

@@ -59,8 +59,10 @@ def video_graph_projection(
     out = Delivery(spark, output, "video_graph_projection")
     graph = video_graph(spark, data)
     stored = Graph(*out.tables(**{f"{name}/nodes": graph.nodes, f"{name}/edges": graph.edges}))
-    out.report(f"{name}/size", {"nodes": stored.nodes.count(), "edges": stored.edges.count()})
-    return stored.degrees()
+    degrees = checkpoint(stored.degrees())
+    nodes, edges = degrees.agg(F.count("*"), F.sum("out_degree")).first()
+    out.report(f"{name}/size", {"nodes": nodes, "edges": edges or 0})
+    return degrees
 
 
 def misleading_recommendations(
@@ -142,15 +144,18 @@ def misleading_reach_per_video(
     graph: str | None = None,
     since: str = RECENT_SINCE,
     grain: float = 2e-5,
+    min_score: float = 1e-3,
     seed: Seed = 0,
 ) -> DataFrame:
     """For each misleading video, score the recent harmless videos that it leads to, best first.
 
     Scores are unbiased estimates that get closer as ``grain`` shrinks; 0 makes them exact.
+    Pairs below ``min_score``, whose estimates are the least precise, are not listed.
     """
     videos = video_graph(spark, data, graph)
     sources = videos.nodes.where("is_known_misleading")
     scores = personalized_pagerank(videos, sources, grain=grain, seed=seed)
+    scores = scores.where(F.col("score") >= min_score)
     harmless = _recent_titles(videos.nodes, since, misleading=False)
     pairs = lookup_join(scores, harmless, ["node_id"], ["source_id"], "inner")
     stored = checkpoint(pairs.select("source_id", "node_id", "title", "score"))

@@ -19,6 +19,10 @@ CONCURRENT_JOBS = 8
 _folder_lock = threading.Lock()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -28,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
             folder = tempfile.mkdtemp(prefix="assayer-")
         if context.getCheckpointDir() is None:
@@ -53,8 +57,9 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """Into how many tasks a large shuffle is cut."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
+    """Into how many tasks a large shuffle is cut; one machine has no use for hundreds."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(tasks, 2 * parallelism(spark)) if _is_local(spark) else tasks, 2)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -3,22 +3,52 @@
 import io
 import struct
 import zlib
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PNG_PALETTE = 3
+# The row filters are numbered none, left, up, average and Paeth.
+PAETH = 4
 # Values per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 PNG_CHANNELS = {0: 1, 2: 3, PNG_PALETTE: 1, 4: 2, 6: 4}
 # A header that claims more than this is taken for damage or a decompression bomb.
 MAX_PIXELS = 1 << 28
+VALUES_AT_ONCE = 1 << 23
 
 
-def decode_picture(content: bytes) -> np.ndarray | None:
-    """The stored RGB values by row, column and channel, or None unless all of them decode."""
+class _Filtered(NamedTuple):
+    """An inflated PNG: each row's filter, its values as differences, and the palette if any."""
+
+    methods: np.ndarray
+    deltas: np.ndarray
+    palette: np.ndarray | None
+
+
+def decode_pictures(contents: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """The place and the RGB values (rows × columns × 3) of each file that decodes completely."""
+    alike: dict[tuple, dict[int, _Filtered]] = defaultdict(dict)
+    for place, content in enumerate(contents):
+        opened = _open(content)
+        if isinstance(opened, _Filtered):
+            height, width, channels = opened.deltas.shape
+            kind = ((height // 40).bit_length(), (width // 40).bit_length(), channels)
+            alike[kind][place] = opened
+            if len(alike[kind]) * opened.deltas.size >= VALUES_AT_ONCE:
+                yield from _finish_pngs(alike.pop(kind))
+        elif opened is not None:
+            yield place, opened
+    for pictures in alike.values():
+        yield from _finish_pngs(pictures)
+
+
+def _open(content: bytes) -> _Filtered | np.ndarray | None:
     try:
         if content.startswith(PNG_SIGNATURE):
-            return _decode_png(content)
+            return _open_png(content)
         if content.startswith(b"BM"):
             return _decode_bmp(content)
     except (ValueError, LookupError, struct.error, zlib.error):
@@ -39,7 +69,7 @@ def _png_chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _decode_png(content: bytes) -> np.ndarray | None:
+def _open_png(content: bytes) -> _Filtered | np.ndarray | None:
     chunks = _png_chunks(content)
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     if depth != 8 or interlaced:
@@ -50,41 +80,53 @@ def _decode_png(content: bytes) -> np.ndarray | None:
     stride = 1 + width * channels
     raw = zlib.decompressobj().decompress(chunks[b"IDAT"], height * stride + 1)
     lines = np.frombuffer(raw, np.uint8).reshape(height, stride)
-
-    pixels = lines[:, 1:].reshape(height, width, channels).copy()
-    above = np.zeros_like(pixels[0])
-    for method, row in zip(lines[:, 0].tolist(), pixels):
-        if method == 1:
-            np.cumsum(row, axis=0, dtype=np.uint8, out=row)
-        elif method == 2:
-            row += above
-        elif method in (3, 4):
-            row.flat = _predicted_row(row.tobytes(), above.tobytes(), channels, paeth=method == 4)
-        elif method != 0:
-            raise ValueError("unknown row filter")
-        above = row
-
+    if lines[:, 0].max() > PAETH:
+        raise ValueError("unknown row filter")
+    palette = None
     if colour == PNG_PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[..., 0]]
-    return pixels[..., :3] if channels >= 3 else pixels[..., [0, 0, 0]]
-
-
-def _predicted_row(deltas: bytes, above: bytes, channels: int, paeth: bool) -> list[int]:
-    """Undo the Average or Paeth filter, in which each value depends on the one before it."""
-    row = [0] * channels
-    for delta, up, corner in zip(deltas, above, bytes(channels) + above):
-        left = row[-channels]
-        if paeth:
-            off_left, off_up = abs(up - corner), abs(left - corner)
-            off_corner = abs(left + up - 2 * corner)
-            if off_left <= off_up and off_left <= off_corner:
-                guess = left
-            else:
-                guess = up if off_up <= off_corner else corner
-        else:
-            guess = (left + up) // 2
-        row.append((delta + guess) & 0xFF)
-    return row[channels:]
+        palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)
+    return _Filtered(lines[:, 0], lines[:, 1:].reshape(height, width, channels), palette)
+
+
+def _finish_pngs(pictures: dict[int, _Filtered]) -> Iterator[tuple[int, np.ndarray]]:
+    for (place, picture), values in zip(pictures.items(), _unfilter(list(pictures.values()))):
+        if picture.palette is None:
+            yield place, values[..., :3] if values.shape[2] >= 3 else values[..., [0, 0, 0]]
+        elif values.max() < len(picture.palette):
+            yield place, picture.palette[values[..., 0]]
+
+
+def _unfilter(pictures: Sequence[_Filtered]) -> list[np.ndarray]:
+    """Undo the row filters of pictures of a similar size together.
+
+    A value is predicted from its left, upper and upper left neighbours, so a whole diagonal of
+    every picture can be restored at once.
+    """
+    height, width, channels = np.max([picture.deltas.shape for picture in pictures], axis=0)
+    grid = np.zeros((height + 1, width + 1, len(pictures), channels), np.int16)
+    methods = np.zeros_like(grid[:, 0])
+    views = []
+    for at, picture in enumerate(pictures):
+        rows, columns = (slice(1, 1 + side) for side in picture.deltas.shape[:2])
+        grid[rows, columns, at], methods[rows, at] = picture.deltas, picture.methods[:, None]
+        views.append(grid[rows, columns, at])
+
+    cells = grid.reshape(-1, len(pictures), channels)
+    for diagonal in range(2, height + width + 1):
+        top, bottom = max(1, diagonal - width), min(height, diagonal - 1)
+        first, last = top * width + diagonal, bottom * width + diagonal
+        here, left, up, corner = (
+            cells[first - back : last - back + 1 : width] for back in (0, 1, width + 1, width + 2)
+        )
+        off_left, off_up = abs(up - corner), abs(left - corner)
+        off_corner = abs(left + up - 2 * corner)
+        takes_left = (off_left <= off_up) & (off_left <= off_corner)
+        paeth = corner + (up - corner) * (off_up <= off_corner)
+        paeth += (left - paeth) * takes_left
+        for method, guess in enumerate((left, up, (left + up) >> 1, paeth), start=1):
+            here += guess * (methods[top : bottom + 1] == method)
+        here &= 0xFF
+    return [view.astype(np.uint8) for view in views]
 
 
 def _decode_bmp(content: bytes) -> np.ndarray | None:

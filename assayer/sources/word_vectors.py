@@ -58,6 +58,8 @@ def read_word_vectors(spark: SparkSession, path: str) -> WordVectorFile:
 
 def write_word_vectors(vectors: DataFrame, path: str, dimension: int) -> None:
     """Write ``(word, vector)`` rows as text parts, the first of which holds the header."""
-    header = literal_table(vectors.sparkSession, [[f"{vectors.count()} {dimension}"]], "line string")
+    header = literal_table(
+        vectors.sparkSession, [[f"{vectors.count()} {dimension}"]], "line string"
+    )
     body = vectors.select(F.concat_ws(" ", "word", F.col("vector").cast("array<string>")))
     header.union(body).write.text(path)

@@ -31,7 +31,9 @@ def claims_score_stream(
     suspect = (F.col("score") >= 0.5).alias("suspect")
     scored = _arriving_scores(spark, data, files_per_batch)
     out = Delivery(spark, output, "claims_score_stream")
-    return score_stream(scored.select(KEY, "score", suspect, "missing_measures"), out, "scores", follow)
+    return score_stream(
+        scored.select(KEY, "score", suspect, "missing_measures"), out, "scores", follow
+    )
 
 
 def claims_review_queue_stream(

@@ -90,9 +90,14 @@ def tweet_label_counts_stream(
     counts = (
         firsts.unionByName(tweets.select("label"), allowMissingColumns=True)
         .groupBy("label")
-        .agg(F.count_if(F.isnull("digest")).alias("n_rows"), F.count("digest").alias("distinct_texts"))
+        .agg(
+            F.count_if(F.isnull("digest")).alias("n_rows"),
+            F.count("digest").alias("distinct_texts"),
+        )
+    )
+    writer = counts.writeStream.outputMode("complete").foreachBatch(
+        lambda rows, _: store.save(rows)
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: store.save(rows))
     with state_on_disk(spark):
         run_stream(writer, out, follow)
     return store.read()

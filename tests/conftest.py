@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session whose Python workers cannot import the package, as on a cluster."""
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     with contextlib.chdir(tmp_path_factory.mktemp("session")):
-        session = build_session("local[*]", settings)
+        session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

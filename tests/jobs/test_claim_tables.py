@@ -17,8 +17,8 @@ from tests.odd_tables import reversed_rows, variant
 @pytest.fixture(scope="module")
 def claims(data):
     """The labelled claims' label and amount, by claim id."""
-    statement = f"SELECT claim_id, {sql.LABEL} AS label, coalesce({sql.AMOUNT}, 0)::DOUBLE AS amount"
-    rows = run_sql(f"{statement} FROM claims WHERE label IS NOT NULL ORDER BY 1", data)
+    columns = f"claim_id, {sql.LABEL} AS label, coalesce({sql.AMOUNT}, 0)::DOUBLE AS amount"
+    rows = run_sql(f"SELECT {columns} FROM claims WHERE label IS NOT NULL ORDER BY 1", data)
     return rows.to_pandas()
 
 
@@ -28,7 +28,9 @@ def resampled(job, spark, data, output, claims):
     assert plan[["claim_id", "label"]].equals(claims[["claim_id", "label"]])
     rows = pd.read_parquet(output / "resampled")
     assert set(table(data, "claims").columns) < set(rows.columns)
-    wanted = [(key, n + 1) for key, copies in zip(plan.claim_id, plan.copies) for n in range(copies)]
+    wanted = [
+        (key, n + 1) for key, copies in zip(plan.claim_id, plan.copies) for n in range(copies)
+    ]
     assert sorted(zip(rows.claim_id, rows.copy_no)) == wanted
     return plan
 
@@ -75,13 +77,17 @@ def test_screened_and_indicator_tables(spark, data, tmp_path):
     lost = set(table(data, "claims")) - set(pd.read_parquet(tmp_path / "train"))
     assert lost == set(screen.column_name[screen.dropped]) != set()
     encoding.one_hot_encode(spark, data, str(tmp_path))
-    train, test = (pd.read_parquet(tmp_path / name).set_index("claim_id") for name in ("train", "test"))
+    train, test = (
+        pd.read_parquet(tmp_path / name).set_index("claim_id") for name in ("train", "test")
+    )
     assert list(train) == list(test) and (test.sum(axis=1) == 3).all()
 
 
 def test_indexed_tables_use_the_chosen_codes(spark, data, tmp_path):
     listed = {"claim_cause": ["fire", "theft"]}
-    levels = frame(encoding.index_levels(spark, data, str(tmp_path), order="by_name", listed=listed))
+    levels = frame(
+        encoding.index_levels(spark, data, str(tmp_path), order="by_name", listed=listed)
+    )
     raw = table(data, "new_claims").set_index("claim_id").sort_index()
     coded = pd.read_parquet(tmp_path / "test").set_index("claim_id").sort_index()
     codes = levels[levels.column_name == "driver_id"].set_index("level").by_name
@@ -99,7 +105,9 @@ def test_the_saved_matrix_encodes_new_claims_alike(spark, data, tmp_path):
 
 def test_balanced_id_codes_follow_from_the_sample(spark, data, claims, tmp_path):
     found = frame(encoding.balanced_id_encode(spark, data, str(tmp_path)))
-    raw = pd.concat({"train": table(data, "claims"), "test": table(data, "new_claims")}, names=["source"])
+    raw = pd.concat(
+        {"train": table(data, "claims"), "test": table(data, "new_claims")}, names=["source"]
+    )
     rows = found.merge(raw, on=["source", "claim_id"]).assign(y=lambda r: r.fraud == "Y")
     sample, in_train = rows[rows.in_sample], rows.source == "train"
     assert [sample.y.sum(), len(sample)] == [claims.label.sum(), 3 * claims.label.sum()]
@@ -125,7 +133,9 @@ def test_approximate_quartiles_are_within_their_rank_error(spark, data):
         assert (row.n_values, row.n_missing) == (len(values), len(column) - len(values))
         assert (row.min_value, row.max_value) == (values.min(), values.max())
         for share, quartile in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
-            assert (values < quartile).mean() - 0.001 <= share <= (values <= quartile).mean() + 0.001
+            assert (
+                (values < quartile).mean() - 0.001 <= share <= (values <= quartile).mean() + 0.001
+            )
 
 
 def test_principal_components_match_a_singular_value_decomposition(spark, data):
@@ -135,7 +145,9 @@ def test_principal_components_match_a_singular_value_decomposition(spark, data):
     matrix -= matrix[in_train].mean(axis=0)
     _, strengths, components = np.linalg.svd(matrix[in_train], full_matrices=False)
     components = [c * np.sign(c[np.abs(c).argmax()]) for c in components[:8]]
-    np.testing.assert_allclose(np.stack(found.projection), matrix @ np.transpose(components), atol=1e-8)
+    np.testing.assert_allclose(
+        np.stack(found.projection), matrix @ np.transpose(components), atol=1e-8
+    )
     shares = np.cumsum(strengths**2)[:8] / (strengths**2).sum()
     np.testing.assert_allclose(found.cumulative_share[0], shares)
 
@@ -159,8 +171,11 @@ def test_holdout_is_stratified_and_keeps_its_truth_apart(spark, data, tmp_path):
         assert held == round(Decimal("0.33") * len(group))
         assert (group[["class_size", "class_holdout"]] == [len(group), held]).all(axis=None)
     assert abs(np.corrcoef(rows.index, rows.split == "holdout")[0, 1]) < 0.06
-    train, holdout, truth = (pd.read_parquet(tmp_path / n) for n in ("train", "holdout", "holdout_truth"))
-    assert list(train) == list(table(data, "claims")) and list(holdout) == list(table(data, "new_claims"))
+    train, holdout, truth = (
+        pd.read_parquet(tmp_path / n) for n in ("train", "holdout", "holdout_truth")
+    )
+    assert list(train) == list(table(data, "claims"))
+    assert list(holdout) == list(table(data, "new_claims"))
     assert set(truth.claim_id) == set(holdout.claim_id) == set(rows.claim_id) - set(train.claim_id)
 
 
@@ -183,7 +198,9 @@ def test_amount_weighted_resample(spark, data, claims, tmp_path):
 
 def test_rebalance_by_amount(spark, data, claims, tmp_path):
     plan = resampled(resampling.rebalance_by_amount, spark, data, tmp_path, claims)
-    frauds, honest, amounts = plan[plan.label == 1], plan[plan.label == 0], claims.amount[plan.label == 1]
+    frauds, honest, amounts = (
+        plan[plan.label == 1], plan[plan.label == 0], claims.amount[plan.label == 1]
+    )
     assert frauds.copies.min() == 1 and frauds.copies.sum() == 5 * len(frauds)
     assert near_expected(frauds.copies - 1, 4 * amounts / amounts.mean())
     assert honest.copies.max() == 1 and honest.copies.sum() == 20 * len(frauds)
@@ -191,8 +208,11 @@ def test_rebalance_by_amount(spark, data, claims, tmp_path):
 
 def test_oversample_by_amount(spark, data, claims, tmp_path):
     plan = resampled(resampling.oversample_by_amount, spark, data, tmp_path, claims)
-    frauds, honest, amounts = plan[plan.label == 1], plan[plan.label == 0], claims.amount[plan.label == 1]
-    assert (honest[["copies", "expected"]] == 1).all(axis=None) and frauds.copies.sum() == len(honest)
+    frauds, honest, amounts = (
+        plan[plan.label == 1], plan[plan.label == 0], claims.amount[plan.label == 1]
+    )
+    assert (honest[["copies", "expected"]] == 1).all(axis=None)
+    assert frauds.copies.sum() == len(honest)
     np.testing.assert_allclose(frauds.expected, len(honest) * amounts / amounts.sum())
     assert near_expected(frauds.copies, frauds.expected)
 
@@ -207,7 +227,8 @@ def test_class_balanced_resample(spark, data, claims, tmp_path):
     plan = resampled(resampling.class_balanced_resample, spark, data, tmp_path, claims)
     totals = plan.groupby("label")[["weight", "copies"]].sum()
     np.testing.assert_allclose(totals.weight, 1)
-    assert totals.copies.sum() == len(plan) and abs(totals.copies[1] - len(plan) / 2) < 3 * len(plan) ** 0.5
+    assert totals.copies.sum() == len(plan)
+    assert abs(totals.copies[1] - len(plan) / 2) < 3 * len(plan) ** 0.5
 
 
 def test_bags_share_frauds_but_no_honest_claim(spark, data, tmp_path):
@@ -216,7 +237,9 @@ def test_bags_share_frauds_but_no_honest_claim(spark, data, tmp_path):
     assert (np.stack(frauds) == np.arange(1, 21)).all() and honest.str.len().max() == 1
     sizes = [len(frauds) * max(bag, 10) // 10 for bag in range(1, 21)]
     assert honest.explode().value_counts().sort_index().tolist() == sizes
-    assert (pd.read_parquet(tmp_path / "bags").groupby("bag").size() - len(frauds)).tolist() == sizes
+    assert (
+        (pd.read_parquet(tmp_path / "bags").groupby("bag").size() - len(frauds)).tolist() == sizes
+    )
 
 
 def test_bootstrap_samples_and_portions(spark, data, claims):
@@ -240,7 +263,9 @@ def test_synthetic_frauds_lie_between_near_real_ones(spark, data, claims, tmp_pa
     fifth = np.sort(np.linalg.norm(start[:, None] - frauds.to_numpy(), axis=2))[:, 5]
     assert (np.linalg.norm(end - start, axis=1) <= fifth + 1e-12).all()
     assert (made.base_id != made.neighbour_id).all() and set(made.base_id) == set(frauds.index)
-    np.testing.assert_allclose(np.stack(made.features), start + made[["gap"]].to_numpy() * (end - start))
+    np.testing.assert_allclose(
+        np.stack(made.features), start + made[["gap"]].to_numpy() * (end - start)
+    )
     assert pd.read_parquet(tmp_path / "balanced").label.mean() == 0.5
 
 

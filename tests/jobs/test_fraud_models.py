@@ -39,7 +39,10 @@ def auc_of(rows, truth, score="prob"):
 
 
 def test_holdout_verdict_follows_from_blind_scores(spark, data, truth, tmp_path):
-    rows = frame(training.fraud_holdout_validation(spark, data, str(tmp_path), boosting=FEW_TREES), "claim_id")
+    rows = frame(
+        training.fraud_holdout_validation(spark, data, str(tmp_path), boosting=FEW_TREES),
+        "claim_id",
+    )
     held = rows[rows.split == "holdout"].join(truth, on="claim_id")
     top = held.sort_values(["prob", "claim_id"], ascending=[False, True]).head(100)
     assert set(rows.claim_id[rows.in_top]) == set(top.claim_id)
@@ -66,10 +69,14 @@ def test_new_claims_are_scored_without_influencing_the_forest(spark, data, truth
     assert rows.prob.between(0, 1).all() and auc_of(train, truth) > 0.8
     assert [len(train), len(test)] == [truth.y.count(), len(table(data, "new_claims"))]
     assert abs(train.prob.mean() - test.prob.mean()) < 0.05
-    np.testing.assert_allclose(csv_rows(tmp_path / "scores").sort_values("ID"), test[["claim_id", "prob"]])
+    np.testing.assert_allclose(
+        csv_rows(tmp_path / "scores").sort_values("ID"), test[["claim_id", "prob"]]
+    )
 
     fewer = variant(data, tmp_path / "data", new_claims=lambda claims: claims.slice(0, 10))
-    again = frame(training.fraud_score_new_claims(spark, fewer, str(tmp_path), trees=20), "claim_id")
+    again = frame(
+        training.fraud_score_new_claims(spark, fewer, str(tmp_path), trees=20), "claim_id"
+    )
     assert again.prob[again.source == "train"].tolist() == train.prob.tolist()
     assert len(csv_rows(tmp_path / "scores")) == 10
 
@@ -82,23 +89,34 @@ def test_new_claims_need_every_feature_column(spark, data, tmp_path):
 
 def test_trial_metrics_follow_from_the_holdout_scores(spark, many_frauds, tmp_path):
     data, truth = many_frauds
-    trials = ensembles.fraud_model_comparison(spark, data, str(tmp_path), trials=2, boosting=FEW_TREES)
+    trials = ensembles.fraud_model_comparison(
+        spark, data, str(tmp_path), trials=2, boosting=FEW_TREES
+    )
     trials, scores = frame(trials), pd.read_parquet(tmp_path / "holdout_scores")
     assert len(trials) == len(json_rows(tmp_path / "trials")) == 4 and trials.auc.min() > 0.7
-    assert 45622 not in set(scores.claim_id) and scores.claim_id.nunique() > trials.holdout_claims[0]
+    assert 45622 not in set(scores.claim_id)
+    assert scores.claim_id.nunique() > trials.holdout_claims[0]
     for trial in trials.itertuples():
         held = scores[(scores.model == trial.model) & (scores.trial == trial.trial)]
         top = held.sort_values(["score", "claim_id"], ascending=[False, True]).head(100)
-        assert (trial.holdout_claims, trial.holdout_frauds) == (len(held), round(0.3 * truth.y.sum()))
+        assert (trial.holdout_claims, trial.holdout_frauds) == (
+            len(held), round(0.3 * truth.y.sum())
+        )
         assert trial.auc == pytest.approx(auc_of(held, truth, "score"))
         assert trial.top_amount == top.amount.sum()
         assert trial.top_ratio == pytest.approx(float(top.amount @ top.label / top.amount.sum()))
-    medians = {r["model"]: r["median_value"] for r in json_rows(tmp_path / "medians") if r["metric"] == "auc"}
+    medians = {
+        r["model"]: r["median_value"]
+        for r in json_rows(tmp_path / "medians")
+        if r["metric"] == "auc"
+    }
     assert medians == pytest.approx(trials.groupby("model").auc.median().to_dict())
 
 
 def test_every_family_scores_every_claim(spark, data, truth, tmp_path):
-    rows = frame(ensembles.fraud_fold_ensemble(spark, data, str(tmp_path), folds=3, boosting=FEW_TREES))
+    rows = frame(
+        ensembles.fraud_fold_ensemble(spark, data, str(tmp_path), folds=3, boosting=FEW_TREES)
+    )
     assert rows.score.round(4).equals(rows.score) and np.isfinite(rows.score).all()
     quality = {row["model"]: row["auc"] for row in json_rows(tmp_path / "training_quality")}
     for model in ensembles.FAMILIES:
@@ -125,7 +143,9 @@ def test_bagged_boosting(spark, many_frauds, tmp_path):
 
 def test_the_search_refits_its_best_draw(spark, data, truth, tmp_path):
     short = replace(ensembles.SEARCH_BOOSTING, max_rounds=4)
-    rows = frame(ensembles.fraud_boosting_search(spark, data, str(tmp_path), draws=2, boosting=short))
+    rows = frame(
+        ensembles.fraud_boosting_search(spark, data, str(tmp_path), draws=2, boosting=short)
+    )
     best = max(report(tmp_path, "draws"), key=lambda draw: draw["score"])
     assert all((rows[name] == best[name]).all() for name in ensembles.SEARCH_SPACE)
     assert auc_of(rows, truth) > 0.7
@@ -138,7 +158,9 @@ def test_density_ratio_classifier(spark, data, truth, tmp_path):
     assert list(report(tmp_path, "coefficients")) == list(MEASURES)
 
 
-@pytest.mark.parametrize("job", [detectors.claims_isolation_scores, detectors.claims_one_class_scores])
+@pytest.mark.parametrize(
+    "job", [detectors.claims_isolation_scores, detectors.claims_one_class_scores]
+)
 def test_outliers_are_as_many_as_frauds_and_lie_far_out(spark, data, truth, job):
     rows = frame(job(spark, data), "source", "claim_id")
     cells = run_sql(sql.IMPUTE_AND_SCALE_SQL, data).to_pandas()

@@ -9,7 +9,7 @@ import pytest
 
 from assayer.plans.experiments.records import result_store
 from assayer.plans.photos import curation, pictures, tagging, training
-from assayer.sources.codecs import decode_picture
+from assayer.sources.codecs import decode_pictures
 from assayer.streaming.photos import photo_upload_stream
 from tests.helpers import csv_rows, frame, rank_auc, report, table, tuples
 from tests.odd_tables import variant
@@ -20,8 +20,7 @@ from tests.pictures import noise, png
 def decoded(data):
     """The readable pictures by file name, in name order."""
     files = table(data, "photo_files").sort_values("file_name")
-    found = {row.file_name: decode_picture(row.content) for row in files.itertuples()}
-    return {name: picture for name, picture in found.items() if picture is not None}
+    return {f.file_name: one for f in files.itertuples() for _, one in decode_pictures([f.content])}
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +82,9 @@ def rates(said, truth, axis):
 
 def r_precisions(given, truth):
     rankings = (sorted(zip(given.loc[p], given.columns, truth.loc[p]))[::-1] for p in truth.index)
-    return [sum(t for *_, t in best[:r]) / max(r, 1) for best, r in zip(rankings, truth.sum(axis=1))]
+    return [
+        sum(t for *_, t in best[:r]) / max(r, 1) for best, r in zip(rankings, truth.sum(axis=1))
+    ]
 
 
 def mean_test_auc(rows):
@@ -98,7 +99,10 @@ def test_catalogue(spark, data, decoded, tmp_path):
         assert row.status == status_of(row.file_name, decoded)
         assert row.file_name == row.stem + ("" if row.extension is None else f".{row.extension}")
         picture = decoded[row.file_name] if row.status == "ok" else None
-        expected = [None] * 5 if picture is None else [*picture.shape[1::-1], *picture.sum(axis=(0, 1))]
+        expected = [None] * 5 if picture is None else [
+            *picture.shape[1::-1],
+            *picture.sum(axis=(0, 1)),
+        ]
         assert list(row[4:]) == expected
     assert len(pd.read_parquet(tmp_path / "catalogue")) == sum(row.status == "ok" for row in rows)
     assert len(pd.read_parquet(tmp_path / "rejected")) == sum(row.status != "ok" for row in rows)
@@ -117,8 +121,12 @@ def test_catalogue_of_a_folder(spark, data, tmp_path):
 
 def test_prepared_pictures_and_embeddings(spark, data, decoded, embeddings):
     prepared = frame(pictures.photo_prepare(spark, data), "file_name")
-    np.testing.assert_allclose(np.stack(prepared.pixels), [*map(normalised, decoded.values())], atol=1e-6)
-    embedded = frame(pictures.photo_embed(spark, data), "file_name").set_index("file_name").embedding
+    np.testing.assert_allclose(
+        np.stack(prepared.pixels), [*map(normalised, decoded.values())], atol=1e-6
+    )
+    embedded = (
+        frame(pictures.photo_embed(spark, data), "file_name").set_index("file_name").embedding
+    )
     np.testing.assert_allclose(np.stack(embedded), embeddings, atol=1e-10)
     np.testing.assert_array_equal(embedded["all.png"], embedded["stray.png"])
 
@@ -139,7 +147,8 @@ def test_augmented_pixels_come_from_where_the_parameters_say(spark, data, decode
             assert (four.min(axis=0) - 1e-6 <= copy[y, x]).all()
             assert (copy[y, x] <= four.max(axis=0) + 1e-6).all()
     cropped = frame(pictures.photo_augment(spark, data, min_crop_area=0.3), "file_name", "copy_no")
-    assert cropped.angle.equals(rows.angle) and (np.stack(cropped.pixels) != np.stack(rows.pixels)).any()
+    assert cropped.angle.equals(rows.angle)
+    assert (np.stack(cropped.pixels) != np.stack(rows.pixels)).any()
 
 
 def test_uploads_get_their_dish_or_a_rejection(spark, data, decoded, tmp_path):
@@ -157,8 +166,12 @@ def test_uploads_get_their_dish_or_a_rejection(spark, data, decoded, tmp_path):
 def test_folder_scoring_ranks_every_tag(spark, data, scores, tmp_path):
     rows = frame(tagging.photo_folder_scoring(spark, data, str(tmp_path)), "file_name", "position")
     expected = scores[scores.index.str.endswith("png")]
-    np.testing.assert_allclose(rows.pivot(index="file_name", columns="tag", values="score"), expected)
-    assert rows.sort_values(["file_name", "score", "tag"], ascending=[True, False, False]).equals(rows)
+    np.testing.assert_allclose(
+        rows.pivot(index="file_name", columns="tag", values="score"), expected
+    )
+    assert (
+        rows.sort_values(["file_name", "score", "tag"], ascending=[True, False, False]).equals(rows)
+    )
     assert len(csv_rows(tmp_path / "skipped")) == len(table(data, "photo_files")) - len(expected)
 
 
@@ -175,12 +188,16 @@ def test_metrics_per_tag_and_their_summary(spark, data, judged):
     given, truth = judged
     said = given >= 0.5
     expected = rates(said, truth, axis=0).assign(auc=[rank_auc(given[t], truth[t]) for t in truth])
-    np.testing.assert_allclose(frame(tagging.photo_tag_metrics(spark, data), "tag").set_index("tag"), expected)
+    np.testing.assert_allclose(
+        frame(tagging.photo_tag_metrics(spark, data), "tag").set_index("tag"), expected
+    )
     support, predicted, hits = expected[["support", "predicted", "hits"]].sum()
     pooled = [hits / predicted, hits / support, 2 * hits / (support + predicted)]
     means = [expected.f1.mean(), expected.auc.mean(), np.mean(r_precisions(given, truth))]
     summary = tagging.photo_multilabel_summary(spark, data).first()
-    assert list(summary) == pytest.approx([len(truth), (said == truth).all(axis=1).mean(), *pooled, *means])
+    assert list(summary) == pytest.approx(
+        [len(truth), (said == truth).all(axis=1).mean(), *pooled, *means]
+    )
 
 
 def test_metrics_per_photo(spark, data, judged, tmp_path):
@@ -189,7 +206,9 @@ def test_metrics_per_photo(spark, data, judged, tmp_path):
     rows = frame(tagging.photo_item_metrics(spark, data, str(tmp_path)), "photo_id")
     np.testing.assert_allclose(rows.set_index("photo_id"), expected)
     assert len(csv_rows(tmp_path / "photo_metrics")) == len(rows)
-    assert csv_rows(tmp_path / "pooled_metrics").recall[0] == pytest.approx(rows.hits.sum() / truth.sum().sum())
+    assert csv_rows(tmp_path / "pooled_metrics").recall[0] == pytest.approx(
+        rows.hits.sum() / truth.sum().sum()
+    )
 
 
 def test_losses(spark, data, judged):
@@ -197,7 +216,9 @@ def test_losses(spark, data, judged):
     plain = -np.log(np.where(truth, p, 1 - p))
     rows = frame(tagging.photo_tag_losses(spark, data), "tag")
     assert rows.pairs.tolist() == [truth.size] + [len(truth)] * 97
-    for name, loss in (("log_loss", plain), ("asymmetric_loss", plain * np.where(truth, 0.93 * p + 0.07, 0.07 * p))):
+    for name, loss in (
+        ("log_loss", plain), ("asymmetric_loss", plain * np.where(truth, 0.93 * p + 0.07, 0.07 * p))
+    ):
         np.testing.assert_allclose(rows[name], [loss.mean(), *loss.mean(axis=0)])
 
 
@@ -208,9 +229,13 @@ def test_auto_merge_equals_merging_one_pair_at_a_time(spark, data, flags, thresh
     def overlap(pair):
         return len(pair[0][2] & pair[1][2]) / max(len(pair[0][2] | pair[1][2]), 1)
 
-    while len(tags) > 1 and overlap(best := max(itertools.combinations(tags, 2), key=overlap)) >= threshold:
+    while len(tags) > 1 and overlap(
+        best := max(itertools.combinations(tags, 2), key=overlap)
+    ) >= threshold:
         a, b = best
-        tags = [tag for tag in tags if tag not in best] + [(f"{a[0]}_{b[0]}", a[1] + b[1], a[2] | b[2])]
+        tags = [tag for tag in tags if tag not in best] + [
+            (f"{a[0]}_{b[0]}", a[1] + b[1], a[2] | b[2])
+        ]
     expected = sorted((name, sorted(members), len(photos)) for name, members, photos in tags)
     assert tuples(curation.tag_auto_merge(spark, data, threshold=threshold)) == expected
 
@@ -218,7 +243,11 @@ def test_auto_merge_equals_merging_one_pair_at_a_time(spark, data, flags, thresh
 def test_ingest_finds_tags_by_prefix_and_tells_null_from_empty(spark, tmp_path):
     # Made-up posts: two visits to one photo, and a post without a photo id.
     header = "photo_id;account;posted_at;caption;hashtags;likes;comments;tag_b;tag_a"
-    posts = ['p;x;2021-03-01 10:00:00;"";#a;1;2;1;0', "p;x;2021-03-01 11:00:00;;#a;1;2;0;1", ';;;"a;\n";;;;1;1']
+    posts = [
+        'p;x;2021-03-01 10:00:00;"";#a;1;2;1;0',
+        "p;x;2021-03-01 11:00:00;;#a;1;2;0;1",
+        ';;;"a;\n";;;;1;1',
+    ]
     (tmp_path / "in.csv").write_text("\n".join([header, *posts]))
     photos = curation.ingest_recipes(spark, str(tmp_path / "in.csv"), str(tmp_path))
     assert tuples(photos) == [("p", 2, 1, ["tag_a", "tag_b"])]
@@ -228,32 +257,45 @@ def test_ingest_finds_tags_by_prefix_and_tells_null_from_empty(spark, tmp_path):
 def test_tag_jobs_deliver_their_tables(spark, data, flags, tmp_path):
     shares = frame(curation.tag_shares(spark, data, str(tmp_path)))
     photos = pd.read_parquet(tmp_path / "photos")
-    assert len(photos) == len(flags) and set(photos.tags.explode().dropna()) == set(shares.tag[shares.kept])
+    assert len(photos) == len(flags)
+    assert set(photos.tags.explode().dropna()) == set(shares.tag[shares.kept])
     merged = frame(curation.tag_group_merge(spark, data, str(tmp_path)))
     written = [len(pd.read_parquet(tmp_path / name)) for name in ("tagged", "untagged")]
     assert written == [(~merged.untagged).sum(), merged.untagged.sum()]
 
 
 def test_manifest_and_the_tagger_trained_on_it(spark, data, decoded, flags, tmp_path):
-    rows = frame(curation.photo_training_manifest(spark, data, str(tmp_path)), "photo_id").set_index("photo_id")
+    rows = frame(
+        curation.photo_training_manifest(spark, data, str(tmp_path)), "photo_id"
+    ).set_index("photo_id")
     posts = table(data, "recipes").dropna()
     groups = table(data, "tag_groups").query("scheme == 'broad'").groupby("tag").group_name.agg(set)
     held = (posts.filter(regex="^tag_") == 1).groupby(posts.photo_id).any()
-    merged = {p: set().union(*(groups.get(t, {t}) for t in row.index[row])) for p, row in held.iterrows()}
+    merged = {
+        p: set().union(*(groups.get(t, {t}) for t in row.index[row])) for p, row in held.iterrows()
+    }
     tagged = pd.Series([tags for tags in merged.values() if tags])
     shares = (tagged.explode().value_counts() / len(tagged)).loc[lambda share: share >= 0.00995]
     assert report(tmp_path, "tags") == pytest.approx(shares.to_dict())
     files = set(table(data, "photo_files").file_name)
     for photo in flags.index:
         checks = {"incomplete": photo not in merged, "untagged": not merged.get(photo)}
-        checks |= {"no_file": f"{photo}.png" not in files, "unreadable": f"{photo}.png" not in decoded}
-        assert rows.status[photo] == next((name for name, failed in checks.items() if failed), "kept")
+        checks |= {
+            "no_file": f"{photo}.png" not in files,
+            "unreadable": f"{photo}.png" not in decoded,
+        }
+        assert rows.status[photo] == next(
+            (name for name, failed in checks.items() if failed), "kept"
+        )
     kept, lost = rows[rows.status == "kept"], rows[rows.status != "kept"]
     assert all(list(tags) == sorted(merged[p] & set(shares.index)) for p, tags in kept.tags.items())
     assert lost[["tags", "split"]].isna().all(axis=None)
     assert report(tmp_path, "lost") == lost.status.value_counts().to_dict()
-    sizes = {split: len(pd.read_parquet(tmp_path / split)) for split in ("train", "validation", "test")}
-    assert sizes == kept.split.value_counts().to_dict() and abs(sizes["test"] - 0.2 * len(kept)) <= 0.5
+    sizes = {
+        split: len(pd.read_parquet(tmp_path / split)) for split in ("train", "validation", "test")
+    }
+    assert sizes == kept.split.value_counts().to_dict()
+    assert abs(sizes["test"] - 0.2 * len(kept)) <= 0.5
 
     for name, augment in (("plain", False), ("augmented", True)):
         job = training.photo_group_tagger_training
@@ -262,15 +304,21 @@ def test_manifest_and_the_tagger_trained_on_it(spark, data, decoded, flags, tmp_
         assert scored.groupby("photo_id").split.first().equals(kept.split)
         assert scored.label.sum() == kept.tags.str.len().sum()
     records = result_store(spark, str(tmp_path / "results")).read().collect()
-    assert {r.learner: len(r.metrics) for r in records} == dict.fromkeys(["plain", "augmented"], 5 + 5 * len(shares))
+    assert {r.learner: len(r.metrics) for r in records} == dict.fromkeys(
+        ["plain", "augmented"], 5 + 5 * len(shares)
+    )
 
 
 def test_all_tags_training(spark, data, judged, tmp_path):
     rows = frame(training.photo_all_tags_training(spark, data, str(tmp_path)))
-    np.testing.assert_array_equal(rows.pivot(index="photo_id", columns="tag", values="label"), judged[1])
+    np.testing.assert_array_equal(
+        rows.pivot(index="photo_id", columns="tag", values="label"), judged[1]
+    )
     assert rows.prob.between(0, 1).all() and mean_test_auc(rows) > 0.7
     test = rows[rows.split == "test"]
-    assert len(csv_rows(tmp_path / "photo_metrics")) == test.photo_id.nunique() == round(0.3 * len(judged[1]))
+    assert len(csv_rows(tmp_path / "photo_metrics")) == test.photo_id.nunique() == round(
+        0.3 * len(judged[1])
+    )
     right = ((test.prob >= 0.5) == test.label).mean()
     assert csv_rows(tmp_path / "pooled_metrics").accuracy[0] == pytest.approx(right)
 
@@ -287,6 +335,10 @@ def test_dish_training_keeps_its_best_pass(spark, data, tmp_path):
 
 def test_finetuning_records_each_run(spark, data, tmp_path):
     runs = frame(training.photo_backbone_finetune(spark, data, str(tmp_path), passes=2), "run")
-    assert list(zip(runs.trained_layers, runs.augmented)) == list(itertools.product((1, 2), (False, True)))
+    assert list(zip(runs.trained_layers, runs.augmented)) == list(
+        itertools.product((1, 2), (False, True))
+    )
     assert runs.test_auc.min() > 0.65 and runs.validation_loss.nunique() == 4
-    assert tuples(result_store(spark, str(tmp_path / "results")).read().select("learner")) == list(zip(runs.run))
+    assert tuples(
+        result_store(spark, str(tmp_path / "results")).read().select("learner")
+    ) == list(zip(runs.run))

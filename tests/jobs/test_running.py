@@ -12,11 +12,15 @@ from tests.helpers import plan_of
 
 
 def test_the_command_line_runs_a_job_with_settings(spark, data, tmp_path):
-    main(["fraud_amount_capture", data, "--set", "review_size=7", "--result", str(tmp_path / "out")])
+    main(
+        ["fraud_amount_capture", data, "--set", "review_size=7", "--result", str(tmp_path / "out")]
+    )
     assert pd.read_parquet(tmp_path / "out").top_claims.tolist() == [7]
 
 
-@pytest.mark.parametrize("arguments", [["claims_audit", "a", "b"], ["claims_audit", "a", "--set", "x=1"]])
+@pytest.mark.parametrize(
+    "arguments", [["claims_audit", "a", "b"], ["claims_audit", "a", "--set", "x=1"]]
+)
 def test_the_command_line_rejects_what_a_job_does_not_take(arguments):
     with pytest.raises(SystemExit):
         main(arguments)
@@ -24,14 +28,18 @@ def test_the_command_line_rejects_what_a_job_does_not_take(arguments):
 
 def test_a_cluster_has_to_name_its_shared_folder():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared"})
     assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
 
 
-@pytest.mark.parametrize("name", ["claims_interval_features", "cross_validation_folds", "impute_and_scale"])
+@pytest.mark.parametrize(
+    "name", ["claims_interval_features", "cross_validation_folds", "impute_and_scale"]
+)
 def test_row_wise_jobs_neither_shuffle_nor_call_python(spark, data, name):
     plan = plan_of(JOBS[name](spark, data))
     assert "Exchange" not in plan and "Python" not in plan and "repair_id" not in plan

@@ -21,7 +21,9 @@ from tests.helpers import frame
 
 LEARNERS = {
     "forest": lambda train: classifiers.random_forest(train, 4, trees=10),
-    "boosting": lambda train: classifiers.boosted_trees(train, 4, classifiers.Boosting(2, max_depth=2)),
+    "boosting": lambda train: classifiers.boosted_trees(
+        train, 4, classifiers.Boosting(2, max_depth=2)
+    ),
     "logistic": lambda train: classifiers.logistic_ovr(train, 4),
     "bayes": lambda train: classifiers.naive_bayes(train, 4),
     "hinge": lambda train: classifiers.calibrate(classifiers.linear_svm(train, 4), train, 4),
@@ -81,7 +83,9 @@ def test_frozen_layers_keep_their_weights(blobs):
 
 
 def test_truncated_bayes_equals_a_fit_on_fewer_features(blobs):
-    shorter = classifiers.naive_bayes(as_vectors(blobs.withColumn("features", F.slice("features", 1, 3))), 4)
+    shorter = classifiers.naive_bayes(
+        as_vectors(blobs.withColumn("features", F.slice("features", 1, 3))), 4
+    )
     cut = truncated(classifiers.naive_bayes(as_vectors(blobs), 4), [3])
     np.testing.assert_allclose(cut.weights[0][:3, [0, 2, 3]], shorter.weights[0][:, [0, 2, 3]])
 
@@ -89,15 +93,21 @@ def test_truncated_bayes_equals_a_fit_on_fewer_features(blobs):
 def test_newton_lasso_agrees_with_mllib(spark):
     draw = np.random.default_rng(2)
     inputs = draw.normal(size=(900, 3))
-    rows = labelled_rows(spark, inputs, (inputs @ [2, -1, 0] + draw.logistic(size=900) > 1).astype(int))
+    rows = labelled_rows(
+        spark, inputs, (inputs @ [2, -1, 0] + draw.logistic(size=900) > 1).astype(int)
+    )
 
     def statistics(batch, coefficients):
         truth = batch["label"].to_numpy()[:, None]
         design = with_intercept(to_matrix(batch["features"]))
         return logistic_statistics(design, truth, np.ones(truth.shape), coefficients)
 
-    (found,) = fit_newton(rows, statistics, np.zeros((1, 4)), l1=np.r_[30, 30, 30, 0], tolerance=1e-12)
-    lasso = LogisticRegression(regParam=30 / 900, elasticNetParam=1, standardization=False, tol=1e-9)
+    (found,) = fit_newton(
+        rows, statistics, np.zeros((1, 4)), l1=np.r_[30, 30, 30, 0], tolerance=1e-12
+    )
+    lasso = LogisticRegression(
+        regParam=30 / 900, elasticNetParam=1, standardization=False, tol=1e-9
+    )
     expected = lasso.fit(as_vectors(rows))
     np.testing.assert_allclose(found, [*expected.coefficients, expected.intercept], atol=1e-3)
     assert found[2] == 0
@@ -120,7 +130,9 @@ def test_binned_densities_match_exact_ones_around_far_outliers(spark):
     def density(sample, deviation):
         bandwidth = deviation * (0.75 * len(sample)) ** -0.2
         steps = np.clip((places[:, None] - sample) / bandwidth, -99, 99)
-        return np.maximum(np.exp(-(steps**2) / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi), 0.005)
+        return np.maximum(
+            np.exp(-(steps**2) / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi), 0.005
+        )
 
     expected = np.log(density(values[-1:], 0.1) / density(values[:-1], values[:-1].std(ddof=1)))
     np.testing.assert_allclose(ratios(places[:, None])[:, 0], expected, atol=0.01)

@@ -13,7 +13,9 @@ from tests.helpers import tuples
 @pytest.fixture(scope="module")
 def train(spark):
     labels = [("a", 1), ("a", 1), ("a", 0), (None, 0), (None, 0), ("", 1)]
-    return literal_table(spark, [(i, *row) for i, row in enumerate(labels)], "id int, c string, label int")
+    return literal_table(
+        spark, [(i, *row) for i, row in enumerate(labels)], "id int, c string, label int"
+    )
 
 
 def codes(encoder, spark):

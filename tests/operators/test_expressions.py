@@ -18,7 +18,10 @@ CASES = {
         "string",
         fields.parse_amount,
         [("1234,56", Decimal("1234.56")), ("12,5", Decimal("12.50")), ("7", Decimal(7))]
-        + [(bad, None) for bad in ("x", "", None, "-1", "1,", "1,234", "1.5", " 1", "1\n", "9" * 17)],
+        + [
+            (bad, None)
+            for bad in ("x", "", None, "-1", "1,", "1,234", "1.5", " 1", "1\n", "9" * 17)
+        ],
     ),
     "codes": (
         "string",
@@ -42,7 +45,9 @@ CASES = {
         [(5, 0), (930, 9), (1745, 17), (2400, 0), (2575, 1), (None, None)],
     ),
     "regions": ("int", lambda x: fields.postal_region(x, country=F.lit(1)), [(3001, 13), (7, 10)]),
-    "areas": ("int", lambda x: fields.postal_region(x, "prefix"), [(3001, 30), (7, 7), (None, None)]),
+    "areas": (
+        "int", lambda x: fields.postal_region(x, "prefix"), [(3001, 30), (7, 7), (None, None)]
+    ),
     "digits": (
         "string",
         fields.code_digits,
@@ -58,7 +63,10 @@ CASES = {
     "contractions": (
         "string",
         text.expand_contractions,
-        [("it's Ann's, can't", "it is ann ca not"), ("I'm 2 sure we'd've", "i am sure we would have")],
+        [
+            ("it's Ann's, can't", "it is ann ca not"),
+            ("I'm 2 sure we'd've", "i am sure we would have"),
+        ],
     ),
     "words": ("string", text.extract_words, [("Don't, Zoë 42x", "don't zo x"), ("123", "")]),
     "tokens": (
@@ -71,7 +79,9 @@ CASES = {
         lambda x: text.ngrams(x, 1, 3),
         [([], []), (["a"], ["a"]), (list("aab"), ["a", "a", "b", "a a", "a b", "a a b"])],
     ),
-    "stems": ("string", text.file_stem, [("a.b.png", "a.b"), ("a", "a"), (".png", ""), ("a.", "a")]),
+    "stems": (
+        "string", text.file_stem, [("a.b.png", "a.b"), ("a", "a"), (".png", ""), ("a.", "a")]
+    ),
     "extensions": ("string", text.file_extension, [("a.b.png", "png"), ("a", None), ("a.", "")]),
     "softmax": ("array<double>", vectors.softmax, [([-9e3, -9e3], [0.5, 0.5]), (None, None)]),
     "shares": ("array<double>", vectors.normalised, [([1, 3], [0.25, 0.75]), ([0, 0], [0.5, 0.5])]),
@@ -97,7 +107,9 @@ def test_expression(spark, case):
 
 
 def test_uniform_numbers_are_even_and_independent_between_seeds(spark):
-    drawn = spark.range(20_000).select("id", uniform(1, "id").alias("a"), uniform(2, "id").alias("b"))
+    drawn = spark.range(20_000).select(
+        "id", uniform(1, "id").alias("a"), uniform(2, "id").alias("b")
+    )
     low, high, mean, across, along = drawn.agg(
         F.min("a"), F.max("a"), F.avg("a"), F.corr("a", "b"), F.corr("a", "id")
     ).first()

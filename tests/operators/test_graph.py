@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from assayer.operators.graph import Graph, pagerank, personalized_pagerank
+from assayer.operators.graph import pagerank, personalized_pagerank, project_graph
 from assayer.runtime import literal_table
 from tests.helpers import frame
 
@@ -13,7 +13,8 @@ STEPS = 4
 
 
 def graph_of(spark, nodes, edges):
-    return Graph(spark.range(nodes).toDF("node_id"), literal_table(spark, edges, "src long, dst long"))
+    links = literal_table(spark, edges, "src long, dst long")
+    return project_graph(spark.range(nodes).toDF("node_id"), links)
 
 
 def true_scores():

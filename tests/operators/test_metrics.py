@@ -39,12 +39,16 @@ def test_a_class_that_is_only_predicted_has_zero_rates(spark):
     rows = literal_table(spark, [("a", "a"), ("a", "b")], "label string, said string")
     report = frame(metrics.classification_report(rows, "label", "said")).set_index("scope")
     assert report.loc["b"].tolist() == [0, 1, 0, 0, 0, 0]
-    assert report.f1[["micro", "macro", "weighted"]].tolist() == pytest.approx([1 / 2, 1 / 3, 2 / 3])
+    assert (
+        report.f1[["micro", "macro", "weighted"]].tolist() == pytest.approx([1 / 2, 1 / 3, 2 / 3])
+    )
 
 
 def test_pairwise_auc_skips_absent_classes(spark, either_size):
     draw = np.random.default_rng(1)
-    rows = pd.DataFrame({"label": draw.choice(["a", "c"], 300), "p": list(draw.random((300, 3)).round(1))})
+    rows = pd.DataFrame(
+        {"label": draw.choice(["a", "c"], 300), "p": list(draw.random((300, 3)).round(1))}
+    )
     (pair,) = metrics.multiclass_auc(spark.createDataFrame(rows), "p", "label", "abc").collect()
     assert (pair.class_a, pair.class_b, pair.n_rows) == ("a", "c", 300)
     assert pair.auc_a == pytest.approx(rank_auc(rows.p.str[0], rows.label == "a"))

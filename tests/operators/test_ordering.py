@@ -31,20 +31,26 @@ def test_positions_and_running_totals(spark, rows, either_size):
 
 
 def test_a_huge_group_is_numbered_by_many_tasks(spark, as_if_huge):
-    numbered = frame(with_position(spark.range(4000), ["id"]).withColumn("task", F.spark_partition_id()))
+    numbered = frame(
+        with_position(spark.range(4000), ["id"]).withColumn("task", F.spark_partition_id())
+    )
     assert (numbered.position == numbered.id + 1).all()
     assert numbered.task.value_counts(normalize=True).max() < 0.5
 
 
 def test_quantiles_are_exact(spark, rows, either_size):
-    gaps = literal_table(spark, [(-1, "hot", np.nan), (-2, "a", np.inf)], "id long, g string, x double")
+    gaps = literal_table(
+        spark, [(-1, "hot", np.nan), (-2, "a", np.inf)], "id long, g string, x double"
+    )
     found = frame(describe(spark.createDataFrame(rows).union(gaps), "x", ["g"]), "g")
     expected = rows.groupby("g", dropna=False).x.describe()
     np.testing.assert_allclose(found.drop(columns="g"), expected, atol=1e-12)
 
 
 def test_top_k_breaks_ties_by_key(spark, rows):
-    df, ordered = spark.createDataFrame(rows), rows.sort_values(["x", "id"], ascending=[False, True])
+    df, ordered = spark.createDataFrame(rows), rows.sort_values(
+        ["x", "id"], ascending=[False, True]
+    )
     assert frame(top_k(df, "x", "id", 20), "position").id.tolist() == ordered.id[:20].tolist()
     for k in (3, 1200):
         expected = ordered.groupby("g", dropna=False).head(k)
@@ -53,7 +59,10 @@ def test_top_k_breaks_ties_by_key(spark, rows):
 
 def test_top_labels_break_ties_to_the_later_name(spark):
     df = literal_table(spark, [(1, [0.5, 0.1, 0.5])], "id int, scores array<double>")
-    assert tuples(top_labels(df, "scores", ["a", "b", "c"], 2)) == [(1, 1, 0.5, "c"), (1, 2, 0.5, "a")]
+    assert tuples(top_labels(df, "scores", ["a", "b", "c"], 2)) == [
+        (1, 1, 0.5, "c"),
+        (1, 2, 0.5, "a"),
+    ]
 
 
 def test_member_scores_are_combined_per_key(spark):

@@ -75,7 +75,9 @@ def test_a_hot_key_is_spread_over_several_tasks(skewed, as_if_huge):
 
 
 def test_storing_measures_what_a_scan_would(spark):
-    df = spark.range(100).selectExpr("id", "repeat('x', id) as s", "array(1D) as a", "map(1, 2) as m")
+    df = spark.range(100).selectExpr(
+        "id", "repeat('x', id) as s", "array(1D) as a", "map(1, 2) as m"
+    )
     assert size_of(store(df)) == size_of(df)
     assert size_of(df).rows == 100 and size_of(df).bytes > 4950
 

@@ -25,6 +25,7 @@ def test_halves_round_to_even_without_float_error():
 def test_parts_are_cuts_of_the_hash_order_even_after_many_passes(spark, monkeypatch):
     monkeypatch.setattr(splits, "SMALL_BUCKET", 4)
     monkeypatch.setattr(splits, "BITS_PER_PASS", 3)
+    monkeypatch.setattr(splits, "FIRST_BITS", 2)
     df = spark.range(3000).selectExpr("string(id) as id", "nullif(id % 3, 2) as class")
     sizes = {0: [0, 1, 500, 0, 499], 1: [1000], None: [7]}
     part = splits.random_parts(df, "id", lambda _: sizes, 5, "class").alias("part")
@@ -36,11 +37,21 @@ def test_parts_are_cuts_of_the_hash_order_even_after_many_passes(spark, monkeypa
 def test_a_split_needs_no_shuffle_and_ignores_partitioning(rows):
     split = splits.random_split(rows, "id", {"test": 0.2, "validation": 0.3}, seed=1)
     assert "Exchange" not in plan_of(split)
-    assert frame(split).split.value_counts().to_dict() == {"train": 566, "validation": 242, "test": 202}
+    assert frame(split).split.value_counts().to_dict() == {
+        "train": 566,
+        "validation": 242,
+        "test": 202,
+    }
     again = splits.random_split(rows.repartition(5), "id", {"test": 0.2, "validation": 0.3}, seed=1)
     assert tuples(again) == tuples(split)
 
 
+def test_random_rows_are_as_many_as_asked_for(rows):
+    assert [
+        splits.random_rows(rows, "id", n, seed=n).count() for n in (1, 300, 5000)
+    ] == [1, 300, 1010]
+
+
 def test_draws_follow_the_weights_across_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(sampling, "BUCKET_ROWS", 50)
     df = spark.range(1000).selectExpr("id", "if(id = 1, 2250, id % 10) as weight")
@@ -56,7 +67,9 @@ def test_draws_follow_the_weights_across_many_buckets(spark, monkeypatch):
 def test_the_copies_of_one_row_are_made_by_several_tasks(rows, monkeypatch):
     monkeypatch.setattr(sampling, "COPIES_PER_TASK", 10)
     plan = rows.selectExpr("id", "bigint(if(id = 0, 95, int(id = 1))) as copies")
-    copies = frame(sampling.expand_copies(rows, plan, "id").withColumn("task", F.spark_partition_id()))
+    copies = frame(
+        sampling.expand_copies(rows, plan, "id").withColumn("task", F.spark_partition_id())
+    )
     assert sorted(zip(copies.id, copies.copy_no)) == [(0, n) for n in range(1, 96)] + [(1, 1)]
     assert copies.task.nunique() > 2
 
@@ -73,4 +86,6 @@ def test_impossible_samples_are_errors(rows):
     with pytest.raises(ValueError, match="too few rows"):
         sampling.replicate_and_downsample(rows.where("label = 1"), "id", "label", seed=0)
     with pytest.raises(ValueError, match="nothing can be drawn"):
-        sampling.oversample_by_amount(rows.withColumn("amount", F.lit(0)), "id", "label", "amount", 0)
+        sampling.oversample_by_amount(
+            rows.withColumn("amount", F.lit(0)), "id", "label", "amount", 0
+        )

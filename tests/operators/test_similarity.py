@@ -46,7 +46,9 @@ def test_approximate_search_reaches_its_recall(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_points_than_neighbours(spark, count):
-    points = literal_table(spark, [(i, [float(i)]) for i in range(count)], "id long, vector array<double>")
+    points = literal_table(
+        spark, [(i, [float(i)]) for i in range(count)], "id long, vector array<double>"
+    )
     found = neighbours.nearest_others(points, 5).collect()
     assert [len(row.neighbours) for row in found] == [count - 1] * count
 

@@ -52,6 +52,8 @@ def test_both_tfidf_variants_apply_to_new_documents(spark):
 
 
 def test_upper_tails_match_printed_tables():
-    statistics = np.array([3.841458820694, 5.991464547108, 11.070497693516, 124.342113404, 0, 1e5, 9])
+    statistics = np.array(
+        [3.841458820694, 5.991464547108, 11.070497693516, 124.342113404, 0, 1e5, 9]
+    )
     found = chi2_upper_tail(statistics, np.array([1, 2, 5, 100, 3, 15, 0]))
     np.testing.assert_allclose(found, [0.05, 0.05, 0.05, 0.05, 1, 0, 1], atol=1e-10)

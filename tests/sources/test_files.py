@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from assayer.operators.images import keep_valid_images
 from assayer.runtime import literal_table
-from assayer.sources.codecs import decode_picture
+from assayer.sources.codecs import decode_pictures
 from assayer.sources.delimited import read_delimited, write_delimited
 from assayer.sources.images import read_images
 from assayer.sources.models import load_model
@@ -35,7 +35,10 @@ def test_any_text_survives_csv(spark, tmp_path, separator):
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     path = tmp_path / "windows.csv"
     path.write_bytes(b"\xef\xbb\xbfb,extra,a\r\nx,0,1\r\ny,0,oops\r\n")
-    assert tuples(read_delimited(spark, str(path), schema="a int, b string")) == [(None, "y"), (1, "x")]
+    assert tuples(read_delimited(spark, str(path), schema="a int, b string")) == [
+        (None, "y"),
+        (1, "x"),
+    ]
     assert read_delimited(spark, str(path)).dtypes[1] == ("extra", "int")
     with pytest.raises(ValueError, match="lacks the columns c"):
         read_delimited(spark, str(path), schema="a int, c int")
@@ -71,6 +74,17 @@ def test_a_model_file_cannot_name_foreign_code(spark, tmp_path):
         load_model(spark, str(tmp_path))
 
 
+def decode_picture(content):
+    return dict(decode_pictures([content])).get(0)
+
+
+def test_pictures_of_many_sizes_decode_together():
+    pictures = [noise(height, width) for height in range(1, 20) for width in (1, 9, 12, 15, 70)]
+    found = dict(decode_pictures([b"junk", *map(png, pictures)]))
+    assert len(found) == len(pictures)
+    assert all(np.array_equal(found[at + 1], picture) for at, picture in enumerate(pictures))
+
+
 @settings(deadline=None, database=None)
 @given(st.integers(1, 12), st.integers(1, 12), st.integers(1, 4))
 def test_pictures_decode_to_their_stored_colours(height, width, channels):
@@ -79,7 +93,9 @@ def test_pictures_decode_to_their_stored_colours(height, width, channels):
     for content in (png(pixels), bmp(colours), bmp(colours, top_down=True)):
         np.testing.assert_array_equal(decode_picture(content), colours)
     palette = noise(1, 256)[0]
-    np.testing.assert_array_equal(decode_picture(png(pixels[..., :1], palette)), palette[pixels[..., 0]])
+    np.testing.assert_array_equal(
+        decode_picture(png(pixels[..., :1], palette)), palette[pixels[..., 0]]
+    )
 
 
 def test_cut_or_changed_pictures_are_unreadable():
