@@ -32,6 +32,7 @@ from assayer.models.saved import logistic
 
 # Adam's decay rates for the mean and the square of the gradient.
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
+ENOUGH_STEPS = 400
 
 Loss = Literal["softmax", "sigmoid", "hinge"]
 
@@ -93,8 +94,9 @@ class Network:
 class Training:
     """How a network is trained.
 
-    Each task goes over every Arrow batch of its rows ``repeats`` times per pass. The first
-    ``frozen`` layers keep their weights. ``penalty`` is an L2 penalty on the mean loss.
+    In a pass, a task with too few rows for ``ENOUGH_STEPS`` goes over them up to ``repeats``
+    times. The first ``frozen`` layers keep their weights. ``penalty`` is an L2 penalty on the
+    mean loss.
     """
 
     loss: Loss = "softmax"
@@ -191,7 +193,9 @@ def _run_pass(rows: DataFrame, start: Network, training: Training) -> tuple[Netw
                 loss += float(_loss(training.loss, margins, truth[picks])[0] @ weights[picks])
                 checked += float(weights[picks].sum())
             total = float(weights[fitted].sum())
-            for _ in range(training.repeats):
+            for repeat in range(training.repeats):
+                if repeat and learner.steps >= ENOUGH_STEPS:
+                    break
                 shuffle.shuffle(fitted)
                 for picks in (fitted[part] for part in slices(len(fitted), training.batch_size)):
                     shares = weights[picks] * (len(fitted) / total / len(picks))

@@ -242,12 +242,13 @@ topics AS (
 totals AS (
     SELECT sum(support)::BIGINT AS n, sum(hits)::BIGINT AS h, avg(precision) AS p,
         avg(recall) AS r, avg(f1) AS f, sum(precision * support) / n AS wp,
-        sum(recall * support) / n AS wr, sum(f1 * support) / n AS wf
-    FROM topics)
+        sum(recall * support) / n AS wr, sum(f1 * support) / n AS wf, h / n AS accuracy
+    FROM topics),
+filled AS (SELECT coalesce(COLUMNS(*), 0) FROM totals)
 FROM topics
-UNION ALL SELECT 'micro', n, n, h, h / n, h / n, h / n FROM totals
-UNION ALL SELECT 'macro', n, n, h, p, r, f FROM totals
-UNION ALL SELECT 'weighted', n, n, h, wp, wr, wf FROM totals
+UNION ALL SELECT 'micro', n, n, h, accuracy, accuracy, accuracy FROM filled
+UNION ALL SELECT 'macro', n, n, h, p, r, f FROM filled
+UNION ALL SELECT 'weighted', n, n, h, wp, wr, wf FROM filled
 """
 
 TWEET_MULTICLASS_AUC_SQL = f"""
