@@ -13,6 +13,8 @@ from assayer.functions.numbers import ColumnOrName
 from assayer.runtime import shuffle_tasks
 from assayer.sizes import is_small
 
+MAX_TRACKED_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -22,20 +24,14 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[ColumnOrName]) -> "HotKeys":
-        """Find the keys that hold more than one task's share of the rows, without a shuffle."""
+        """Sketch, in one pass, the keys that hold more than one task's share of the rows."""
         tasks = shuffle_tasks(rows.sparkSession)
+        tracked = min(max(16 * tasks, 4096), MAX_TRACKED_KEYS)
         hashed = rows.select(F.xxhash64(*keys).alias("key"))
-        suspects = hashed.freqItems(["key"], support=max(1 / tasks, 1e-4)).first()[0]
-        suspect = F.when(F.col("key").isin(suspects), F.col("key"))
-        counts = dict(hashed.groupBy(suspect).count().collect())
-        share = sum(counts.values()) / tasks
-        return cls(
-            {
-                key: math.ceil(n / share)
-                for key, n in counts.items()
-                if key is not None and n > share
-            }
-        )
+        sketch = f"approx_top_k(key, {min(tasks, tracked)}, {tracked})"
+        total, frequent = hashed.selectExpr("count(*)", sketch).first()
+        shards = {key: math.ceil(count * tasks / total) for key, count in frequent or []}
+        return cls({key: count for key, count in shards.items() if count > 1})
 
     def one_shard(self, keys: Sequence[ColumnOrName], spread_by: Sequence[ColumnOrName]) -> Column:
         """The shard of a row on the large side."""

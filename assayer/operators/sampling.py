@@ -155,8 +155,8 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
 
 def bootstrap(df: DataFrame, key: str, rounds: int, seed: Seed) -> DataFrame:
     """One row per input row and ``round_no``, with its ``copies`` in that full-size resample."""
-    even = df.withColumn("_even", F.lit(1))
-    drawn = df.join(draw_with_replacement(even, key, "_even", df.count(), seed, rounds), key)
+    even = df.select(key, F.lit(1).alias("rows"))
+    drawn = df.join(draw_with_replacement(even, key, "rows", df.count(), seed, rounds), key)
     rows = drawn.select(*df.columns, F.posexplode("drawn").alias("round_no", "copies"))
     return rows.withColumn("round_no", F.col("round_no") + 1)
 

@@ -1,39 +1,69 @@
 """An exact edit-distance self-join that never compares all pairs.
 
-A name that allows ``t`` edits is cut into ``t + 1`` segments, of which any close name must
-contain one unchanged, at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011).
-Only names that meet on such a segment are compared.
+Two names are compared only if they share a key, and any two within ``t`` edits do:
+
+- If the longer one is short, both can be cut down to the same text, the longer by deleting ``t``
+  characters. Such a key is most of the name, so a popular prefix makes no large group.
+- A long name has too many such variants. It is cut into ``t + 1`` segments, of which the other
+  name must contain one unchanged, at nearly the same place (Li et al., "Pass-Join", 2011).
+
+Rows that generate keys have a ``name``, the ``length`` of the pair's longer name and the edits
+``allowed`` for that length.
 """
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.operators.joins import lookup_join
 from assayer.runtime import checkpoint
+from assayer.sizes import store
+
+MAX_VARIANTS = 1000
+MAX_SHORT_LENGTH = 64
+
 
-SEGMENT_KEY = ["length", "segment", "piece"]
-# Up to this length, comparing a pair twice is cheaper than shuffling it to find the repeats.
-SHORT_NAME = 40
+def _deletion_keys(rows: DataFrame, most_edits: int) -> DataFrame:
+    """Every ``piece`` of ``length - allowed`` characters that deletions leave of the name."""
+    rows = rows.withColumns({"piece": F.col("name"), "place": F.lit(1).cast("bigint")})
+    target = F.col("length") - F.col("allowed")
+    too_long = F.length("piece") > target
+    # Deleting from left to right reaches every choice of places exactly once.
+    places = F.sequence("place", F.when(too_long, target + 1).otherwise(F.col("place")))
+    shorter = F.overlay("piece", F.lit(""), "place", too_long.cast("int"))
+    for _ in range(most_edits):
+        rows = rows.withColumn("place", F.explode(places)).withColumn("piece", shorter)
+    return rows.withColumn("segment", F.lit(0))
 
 
-def _segments(names: DataFrame, slack: Fraction) -> DataFrame:
-    """One row per segment of a name of ``length``, with the segment's ``start`` and ``size``."""
-    length, segment = F.col("length"), F.col("segment")
-    allowed = F.floor(length * slack.numerator / slack.denominator)
-    start = F.floor(segment * length / (F.col("allowed") + 1))
-    end = F.floor((segment + 1) * length / (F.col("allowed") + 1))
+def _segment_keys(rows: DataFrame, shifted: bool) -> DataFrame:
+    """The ``piece`` of each ``segment``; if ``shifted``, at every place it can have moved to."""
+    length, allowed, segment = F.col("length"), F.col("allowed"), F.col("segment")
+    start, end = (F.floor(at * length / (allowed + 1)) for at in (segment, segment + 1))
+    first = last = start
+    if shifted:
+        own, after = F.length("name"), allowed - segment
+        first = F.greatest(start + F.greatest(-segment, own - length - after), F.lit(0))
+        last = F.least(start + F.least(segment, own - length + after), own - (end - start))
     return (
-        names.withColumn("allowed", allowed)
-        .where("allowed > 0")
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), "allowed")))
-        .withColumns({"start": start, "size": end - start})
+        rows.withColumn("segment", F.explode(F.sequence(F.lit(0), allowed)))
+        .where(first <= last)
+        .withColumn("place", F.explode(F.sequence(first, last)))
+        .withColumn("piece", F.substr("name", F.col("place") + 1, end - start))
     )
 
 
-def _piece(start: str) -> Column:
-    return F.substr("name", F.col(start) + 1, "size").alias("piece")
+def _keys(rows: DataFrame, slack: Fraction, shifted: bool) -> DataFrame:
+    lengths = range(MAX_SHORT_LENGTH + 1)
+    short = max(n for n in lengths if math.comb(n, math.floor(n * slack)) <= MAX_VARIANTS)
+    allowed = F.floor(F.col("length") * slack.numerator / slack.denominator)
+    rows = rows.withColumn("allowed", allowed).where("allowed > 0")
+    deletions = _deletion_keys(rows.where(F.col("length") <= short), math.floor(short * slack))
+    segments = _segment_keys(rows.where(F.col("length") > short), shifted)
+    key = F.xxhash64("length", "segment", "piece").alias("key")
+    return deletions.unionByName(segments).select("name", key)
 
 
 def similar_names(df: DataFrame, column: str, min_similarity: float = 0.8) -> DataFrame:
@@ -44,39 +74,20 @@ def similar_names(df: DataFrame, column: str, min_similarity: float = 0.8) -> Da
     names = checkpoint(df.select(F.col(column).alias("name")).where("name <> ''").distinct())
     own = F.length("name").cast("bigint")
     sized = names.withColumn("length", own)
-    index = _segments(sized, slack).select(
-        F.col("name").alias("longer"), "length", "segment", _piece("start")
-    )
+    index = store(_keys(sized, slack, shifted=False).withColumnRenamed("name", "longer"))
 
     longest = F.floor(own * slack.denominator / (slack.denominator - slack.numerator))
     partners = names.withColumn("length", F.explode(F.sequence(own, longest)))
-    partners = lookup_join(
-        partners, sized.select("length").distinct(), ["length"], ["name"], "left_semi"
+    lengths = store(sized.select("length").distinct())
+    partners = lookup_join(partners, lengths, ["length"], ["name"], "left_semi")
+    pairs = (
+        lookup_join(_keys(partners, slack, shifted=True), index, ["key"], ["name"], "inner")
+        .where((own < F.length("longer")) | (F.col("name") < F.col("longer")))
+        .selectExpr("least(name, longer) as name_a", "greatest(name, longer) as name_b")
+        .distinct()
     )
-    before, after = F.col("segment"), F.col("allowed") - F.col("segment")
-    shorter_by = F.col("length") - own
-    first = F.greatest(F.col("start") + F.greatest(-before, -shorter_by - after), F.lit(0))
-    last = F.least(F.col("start") + F.least(before, after - shorter_by), own - F.col("size"))
-    probes = (
-        _segments(partners, slack)
-        .where(first <= last)
-        .withColumn("place", F.explode(F.sequence(first, last)))
-        .select("name", "allowed", "length", "segment", _piece("place"))
-    )
-
-    meetings = lookup_join(probes, index, SEGMENT_KEY, ["name"], "inner")
-    candidates = meetings.where(
-        ((shorter_by > 0) | (F.col("name") < F.col("longer")))
-        & ((F.col("length") > SHORT_NAME) | (F.levenshtein("name", "longer") <= F.col("allowed")))
-    )
-    pairs = candidates.select(
-        F.least("name", "longer").alias("name_a"),
-        F.greatest("name", "longer").alias("name_b"),
-        "length",
-        "allowed",
-    ).distinct()
     # Filters are not pushed through a generator, so each distinct pair is compared only once.
     measured = pairs.withColumn("edits", F.explode(F.array(F.levenshtein("name_a", "name_b"))))
-    return measured.where("edits <= allowed").select(
-        "name_a", "name_b", "edits", (1 - F.col("edits") / F.col("length")).alias("similarity")
-    )
+    edits, length = F.col("edits"), F.greatest(F.length("name_a"), F.length("name_b"))
+    close = measured.where(edits <= F.floor(length * float(slack.numerator) / slack.denominator))
+    return close.withColumn("similarity", 1 - edits / length)

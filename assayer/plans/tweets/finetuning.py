@@ -75,7 +75,7 @@ def tweet_encoder_finetune(
     losses = {}
     outcomes = network_passes(table, start, Training(passes=passes, rate=rate, seed=seed))
     for number, outcome in enumerate(outcomes, start=1):
-        save_model(spark, outcome.network, out.path(f"passes/{number}"))
+        save_model(spark, outcome.network, out.reserve(f"passes/{number}"))
         losses[number] = outcome.validation_loss
     best = min(losses, key=losses.get)
     out.report("training", {"validation_loss": losses, "best_pass": best})

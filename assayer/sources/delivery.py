@@ -2,37 +2,52 @@
 
 import json
 import logging
+import threading
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.runtime import map_concurrently, scratch_path
 from assayer.sources.delimited import write_delimited
-from assayer.sources.files import child, write_bytes
+from assayer.sources.files import child, exists, write_bytes
 from assayer.sources.models import load_model, save_model
 
+MARKS = "_delivered"
+
 log = logging.getLogger(__name__)
 
 
 class Delivery:
     """Writes each product of a job under its own name, replacing that of an earlier run.
 
-    Nothing else in the location is touched. Without a location the products go to a new
-    folder below ``spark.checkpoint.dir``.
+    An entry that no earlier run delivered is never overwritten. Without a location the products
+    go to a new folder below ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, location: str | None, job: str):
         self.spark = spark
         self.location = str(location) if location else scratch_path(spark, job)
+        self._is_new, self._lock = not location, threading.Lock()
         log.info("%s delivers to %s", job, self.location)
 
     def path(self, name: str) -> str:
         """Where the product of this name lies."""
         return child(self.location, name)
 
+    def reserve(self, name: str) -> str:
+        """The ``path`` of a product, once it is clear that nobody else's files lie there."""
+        entry = name.partition("/")[0]
+        mark = child(self.location, MARKS, entry)
+        with self._lock:
+            if not self._is_new and not exists(self.spark, mark):
+                if exists(self.spark, self.path(entry)):
+                    raise FileExistsError(f"{self.path(entry)} is not from an earlier run")
+                write_bytes(self.spark, mark, b"")
+        return self.path(name)
+
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that it is computed only once."""
-        df.write.parquet(self.path(name), mode="overwrite")
+        df.write.parquet(self.reserve(name), mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def tables(self, **frames: DataFrame) -> list[DataFrame]:
@@ -41,19 +56,19 @@ class Delivery:
 
     def csv(self, name: str, df: DataFrame) -> None:
         """Write a folder of headed CSV files."""
-        write_delimited(df, self.path(name), mode="overwrite")
+        write_delimited(df, self.reserve(name), mode="overwrite")
 
     def json(self, name: str, df: DataFrame) -> None:
         """Write a folder of JSON lines."""
-        df.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        df.write.json(self.reserve(name), mode="overwrite", ignoreNullFields=False)
 
     def model[M](self, name: str, model: M) -> M:
         """Save a fitted model and return the copy that loads from there."""
-        save_model(self.spark, model, self.path(name))
+        save_model(self.spark, model, self.reserve(name))
         return load_model(self.spark, self.path(name))
 
     def report(self, name: str, facts: Any) -> None:
         """Log a few figures and write them to ``<name>.json``."""
         text = json.dumps(facts, indent=2, default=str)
         log.info("%s: %s", name, text)
-        write_bytes(self.spark, self.path(f"{name}.json"), text.encode())
+        write_bytes(self.spark, self.reserve(f"{name}.json"), text.encode())

@@ -1,12 +1,13 @@
 """Ways to run a stream so that a restart neither loses nor repeats a row."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from assayer.runtime import literal_table
+from assayer.runtime import literal_table, shuffle_tasks
 from assayer.sources.delivery import Delivery
 from assayer.sources.files import exists
 
@@ -14,22 +15,31 @@ FILES_PER_BATCH = 1000
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_start_lock = threading.Lock()
+
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams that start in this block keep their state in RocksDB instead of on the heap."""
-    before = spark.conf.get(STATE_STORE_SETTING)
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """What a stream copies when it starts: its state lies on disk, in one part per task."""
+    settings = {
+        STATE_STORE_SETTING: DISK_STATE_STORE,
+        "spark.sql.shuffle.partitions": str(shuffle_tasks(spark)),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(STATE_STORE_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_stream(writer: DataStreamWriter, out: Delivery, follow: bool) -> None:
     """Run until all files that have arrived are done, or with ``follow`` until stopped."""
     writer = writer.option("checkpointLocation", out.path("progress"))
-    query = (writer if follow else writer.trigger(availableNow=True)).start()
+    with _start_lock, _stream_settings(out.spark):
+        query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:

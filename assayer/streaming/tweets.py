@@ -13,13 +13,7 @@ from assayer.plans.tweets.labelling import TopicClassifier
 from assayer.sources.delivery import Delivery
 from assayer.sources.results import VersionedStore
 from assayer.sources.tables import read_table, stream_table
-from assayer.streaming.sinks import (
-    FILES_PER_BATCH,
-    append_batches,
-    read_appended,
-    run_stream,
-    state_on_disk,
-)
+from assayer.streaming.sinks import FILES_PER_BATCH, append_batches, read_appended, run_stream
 
 LABEL_SCHEMA = f"{KEY} bigint, status string, topic string, prob double"
 COUNT_SCHEMA = "label string, n_rows bigint, distinct_texts bigint"
@@ -98,6 +92,5 @@ def tweet_label_counts_stream(
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         lambda rows, _: store.save(rows)
     )
-    with state_on_disk(spark):
-        run_stream(writer, out, follow)
+    run_stream(writer, out, follow)
     return store.read()

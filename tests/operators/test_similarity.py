@@ -89,6 +89,8 @@ def edit_distance(first, second):
 def test_no_similar_spelling_is_missed(spark, either_size, tenths):
     draw = np.random.default_rng(3)
     names = sorted({"".join(draw.choice(list("aaé😀"), draw.integers(1, 14))) for _ in range(150)})
+    long_name = "".join(draw.choice(list("abc"), 13))
+    names = sorted({*names, *[name[:4] + long_name + name[4:] for name in names[::3]]})
     expected = [
         (a, b, edits)
         for a, b in itertools.combinations(names, 2)

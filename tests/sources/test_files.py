@@ -13,6 +13,7 @@ from assayer.operators.images import keep_valid_images
 from assayer.runtime import literal_table
 from assayer.sources.codecs import decode_pictures
 from assayer.sources.delimited import read_delimited, write_delimited
+from assayer.sources.delivery import Delivery
 from assayer.sources.images import read_images
 from assayer.sources.models import load_model
 from assayer.sources.results import VersionedStore, upsert_metrics
@@ -67,6 +68,15 @@ def test_an_interrupted_save_leaves_the_store_readable(spark, tmp_path):
         assert tuples(store.read()) == [("A", 0, 0.0), ("a", 2, 1.0), ("b", 2, None)]
 
 
+def test_a_delivery_replaces_only_its_own_products(spark, tmp_path):
+    for rows in (3, 2):
+        assert Delivery(spark, str(tmp_path), "job").table("own", spark.range(rows)).count() == rows
+    (tmp_path / "foreign").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Delivery(spark, str(tmp_path), "job").csv("foreign", spark.range(1))
+    assert (tmp_path / "foreign").read_text() == "keep me"
+
+
 def test_a_model_file_cannot_name_foreign_code(spark, tmp_path):
     description = {"kind": "object", "class": "subprocess.Popen", "fields": {"args": "true"}}
     (tmp_path / "model.json").write_text(json.dumps(description))
