@@ -168,21 +168,14 @@ def personalized_pagerank(
     """
     edges = checkpoint(graph.edges)
     degrees = store(edges.groupBy("src").sum("links").toDF("node_id", "degree"))
-    blocks, keys = store(_edge_blocks(edges, degrees)), ["node_id", "block"]
-    small = is_small(blocks)
-    if not small:
-        blocks = blocks.repartition(shuffle_tasks(blocks.sparkSession), *keys)
-        blocks = blocks.sortWithinPartitions(*keys).persist()
+    blocks = store(_edge_blocks(edges, degrees))
 
     start = sources.selectExpr("node_id as source_id", "node_id").join(degrees, "node_id", "left")
     waves = [start.withColumn("score", F.lit(1 - damping))]
-    try:
-        for step in range(iterations):
-            sent = _parcels(waves[-1], damping, grain, f"wave:{step}:{seed}")
-            arrived = sent.join(F.broadcast(blocks) if small else blocks, keys)
-            target, degree = F.get("targets", "place"), F.get("degrees", "place")
-            wave = arrived.groupBy("source_id", target, degree).sum("score")
-            waves.append(checkpoint(wave.toDF("source_id", "node_id", "degree", "score")))
-    finally:
-        blocks.unpersist()
+    target, degree = F.get("targets", "place"), F.get("degrees", "place")
+    for step in range(iterations):
+        sent = _parcels(waves[-1], damping, grain, f"wave:{step}:{seed}")
+        arrived = lookup_join(sent, blocks, ["node_id", "block"], ["source_id"], "inner")
+        wave = arrived.groupBy("source_id", target, degree).sum("score")
+        waves.append(checkpoint(wave.toDF("source_id", "node_id", "degree", "score")))
     return union_all(waves).groupBy("source_id", "node_id").agg(F.sum("score").alias("score"))

@@ -66,12 +66,13 @@ def lookup_join(
     """
     keys = list(on)
     if is_small(table) if small is None else small:
-        table = F.broadcast(table)
-    elif (hot := hot or HotKeys.find(rows, on)).shards:
+        return rows.join(F.broadcast(table), keys, how)
+    if (hot := hot or HotKeys.find(rows, on)).shards:
         rows = rows.withColumn("_shard", hot.one_shard(on, spread_by))
         table = table.withColumn("_shard", hot.every_shard(on))
         keys.append("_shard")
-    return rows.join(table, keys, how).drop("_shard")
+    # The hint keeps Spark from broadcasting the table after all, on too low an estimate.
+    return rows.join(table.hint("merge"), keys, how).drop("_shard")
 
 
 def join_nulls(
