@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.llm.corpus import (
@@ -23,7 +23,7 @@ from assayer.llm.corpus import (
     text_string,
     write_shared,
 )
-from assayer.llm.templates import WORD, Canonicaliser, Reading
+from assayer.llm.templates import NAME, WORD, Canonicaliser, Reading
 from assayer.operators.joins import lookup_join
 from assayer.sizes import row_count, store
 
@@ -42,10 +42,11 @@ Chooser = Callable[[Reading, int, np.ndarray], np.ndarray]
 def _describe(
     reading: Reading, is_template: bool, length: int, firsts: np.ndarray, hashes: np.ndarray
 ) -> pa.StructArray:
-    """The chosen windows with their places and the values in their slots."""
+    """The chosen windows and the values in their slots, whose two low bits are the type."""
     tokens = firsts[:, None] + np.arange(length)
     is_slot = reading.types[tokens] != WORD
     offsets = np.cumsum([0, *is_slot.sum(axis=1)], dtype=np.int32)
+    slots = reading.values[tokens[is_slot]] << 2 | reading.types[tokens[is_slot]]
     fields = {
         "hash": hashes[firsts].view(np.int64),
         "is_template": np.full(len(firsts), is_template),
@@ -53,7 +54,7 @@ def _describe(
         "position": firsts - np.searchsorted(reading.text, reading.text[firsts]),
         "start": reading.starts[firsts],
         "end": reading.ends[firsts + length - 1],
-        "slots": pa.ListArray.from_arrays(offsets, reading.values[tokens[is_slot]].view(np.int64)),
+        "slots": pa.ListArray.from_arrays(offsets, slots.view(np.int64)),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -130,8 +131,13 @@ def _matches(hits: DataFrame, min_consistency: float) -> DataFrame:
         F.max("end").alias("end"),
         F.array_distinct(fillings).alias("fillings"),
     )
-    values = [F.size(F.array_distinct(f"fillings.{side}")) for side in ("item_slots", "slots")]
-    consistent = F.least(*values) >= min_consistency * F.size("fillings")
+
+    def is_consistent(pairs: Column) -> Column:
+        values = [F.size(F.array_distinct(pairs[side])) for side in ("item_slots", "slots")]
+        return F.least(*values) >= min_consistency * F.size(pairs)
+
+    names = F.filter("fillings", lambda pair: pair.slots.bitwiseAND(3) == NAME)
+    consistent = is_consistent(F.col("fillings")) & is_consistent(names)
     # A template whose slots are all unchanged has been found word for word as well.
     changed = F.exists("fillings", lambda pair: pair.item_slots != pair.slots)
     return aligned.where(~F.col("is_template") | consistent & changed)
@@ -148,10 +154,10 @@ def find_contamination(
 ) -> DataFrame:
     """Find the documents that share ``window`` tokens with a benchmark item ``(item_id, text)``.
 
-    A shorter item has to occur whole; one of fewer than ``min_tokens`` cannot be told from ordinary
-    prose and matches nothing. A template counts if its slots are filled consistently: among the
-    distinct pairs of old and new value, each side must have at least the share ``min_consistency``
-    of distinct values. At 1 the values have to correspond one to one.
+    A shorter item has to occur whole; one of fewer than ``min_tokens`` cannot be told from
+    ordinary prose and matches nothing. A template counts if its slots are filled consistently:
+    among the distinct pairs of old and new value, and among those of names alone, each side must
+    have the share ``min_consistency`` of distinct values. At 1 they correspond one to one.
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``contaminated``, the sorted
     ``item_ids`` and ``matches`` with ``start`` and ``end`` in code points, ``item_id`` and whether

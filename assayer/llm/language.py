@@ -51,7 +51,7 @@ class LanguageModel:
     """A dictionary per language. The first language wins a tie."""
 
     dictionaries: dict[str, bytes]
-    level: int = 3
+    level: int = 5
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -63,7 +63,7 @@ class LanguageModel:
         for content in self.dictionaries.values():
             dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
-            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary))
+            compressors.append(zstandard.ZstdCompressor(self.level, dictionary))
         return compressors
 
     def _judge(self, letters: bytes) -> tuple[str, float, float]:

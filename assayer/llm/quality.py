@@ -21,6 +21,8 @@ from assayer.runtime import checkpoint
 
 # One in so many good documents is left out of the target model, to judge its weights fairly.
 HOLD_OUT_EVERY = 4
+# The target model follows the raw one in buckets where it expects fewer n-grams than this.
+PRIOR_COUNT = 10
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,23 +65,23 @@ def _log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
     bucket, *sums = counts.groupBy("bucket").sum("raw", "target").toArrow().columns
     raw, target = totals = np.zeros((2, buckets))
     totals[:, bucket.to_numpy()] = [column.to_numpy() for column in sums]
-    # The target model starts from one raw n-gram per bucket, so without evidence the ratio is 1.
-    in_raw = (raw + 1) / (raw.sum() + buckets)
-    return np.log((target / in_raw + buckets) / (target.sum() + buckets))
+    in_raw = (raw + 1 / buckets) / (raw.sum() + 1)
+    lift = (target + PRIOR_COUNT) / (target.sum() * in_raw + PRIOR_COUNT)
+    return np.log(lift / (lift @ in_raw))
 
 
 def separating_weight(weights: np.ndarray, good: np.ndarray) -> float:
     """The log weight from which on labelled documents are best called good.
 
-    It lies halfway through the best gap on a logarithmic scale, since weights grow with length.
-    Each good document stands for ``HOLD_OUT_EVERY``. Without both kinds, everything passes.
+    It lies halfway through the best gap; each good document stands for ``HOLD_OUT_EVERY``.
+    Without documents of both kinds, everything passes.
     """
     if good.all() or not good.any():
         return -np.inf
-    levels, level = np.unique(np.arcsinh(weights), return_inverse=True)
+    levels, level = np.unique(weights, return_inverse=True)
     cost = np.bincount(level, np.where(good, HOLD_OUT_EVERY, -1))
     best = np.argmin([0, *np.cumsum(cost)[:-1]])
-    return float(np.sinh(levels[best - 1 : best + 1].mean())) if best else -np.inf
+    return float(levels[best - 1 : best + 1].mean()) if best else -np.inf
 
 
 def _good_count(weighted: DataFrame, sample: DataFrame) -> int:
@@ -96,14 +98,16 @@ def resample_by_quality(
     k: int | None = None,
     *,
     buckets: int = 1 << 14,
+    passage_tokens: int = 128,
     max_labelled: int = 100_000,
     seed: Seed = 0,
 ) -> DataFrame:
     """Draw ``k`` documents so that they resemble those with ``quality`` 1 in ``labels``.
 
     The raw model counts every token of every document. The target model is fitted to a sample of
-    at most ``max_labelled`` labelled ids. Without ``k``, as many documents are drawn as seem good,
-    judged by the labelled ones that the target model has not seen.
+    at most ``max_labelled`` labelled ids. A text longer than ``passage_tokens`` weighs as much as
+    its average passage of that length, so that length alone decides nothing. Without ``k``, as many
+    documents are drawn as seem good, judged by labelled ones that the target model has not seen.
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``n_tokens``, ``log_weight``, the
     ``draw`` at which the row comes up, from 1, and whether that is early enough to be ``kept``.
@@ -120,8 +124,9 @@ def resample_by_quality(
 
     def weigh(batch: pa.Array) -> list[np.ndarray]:
         owner, grams = hashed_ngrams(batch, buckets)
-        weights = np.bincount(owner, ratios[grams].sum(axis=0), len(batch)).astype(float)
-        return [np.bincount(owner, minlength=len(batch)), weights]
+        counts = np.bincount(owner, minlength=len(batch))
+        sums = np.bincount(owner, ratios[grams].sum(axis=0), len(batch))
+        return [counts, sums / np.maximum(counts / passage_tokens, 1)]
 
     weighted = checkpoint(map_texts(texts, weigh, "n_tokens bigint, log_weight double"))
     k = _good_count(weighted, sample) if k is None else k
