@@ -1,7 +1,7 @@
 """Measured table sizes, on which every broadcast and every single-task step depends."""
 
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from assayer.runtime import checkpoint
 SMALL_TABLE_SETTING = "spark.assayer.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
+# Less than this is not worth a task of its own.
+MIN_TASK_BYTES = 1 << 18
 
 
 class Size(NamedTuple):
@@ -23,6 +25,7 @@ class Size(NamedTuple):
 
 
 _measured: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def _fixed_bytes(kind: DataType) -> int | None:
@@ -57,6 +60,8 @@ def _measures(df: DataFrame) -> list[Column]:
 
 def store(df: DataFrame) -> DataFrame:
     """``checkpoint`` a table and measure it on the way, so that ``size_of`` needs no job."""
+    if df in _stored:
+        return df
     # The metric is named rather than an ``Observation``: in Spark 4.1 one of those makes the
     # session unserialisable, which breaks MLlib's linear models from then on.
     observed = df.observe("size", *_measures(df))
@@ -65,9 +70,19 @@ def store(df: DataFrame) -> DataFrame:
     if metrics.contains("size"):
         size = metrics.apply("size")
         _measured[stored] = Size(size.getLong(0), size.getLong(1))
+    _stored.add(stored)
     return stored
 
 
+def store_compact(df: DataFrame) -> DataFrame:
+    """``store`` a table that may be far smaller than its source; if so, fewer tasks read it."""
+    stored = store(df)
+    compact = stored.coalesce(size_of(stored).bytes // MIN_TASK_BYTES + 1)
+    _measured[compact] = size_of(stored)
+    _stored.add(compact)
+    return compact
+
+
 def size_of(table: DataFrame) -> Size:
     """The size of a table, measured at most once."""
     if table not in _measured:
