@@ -1,31 +1,54 @@
-"""Connected components of a table of links, by alternating large-star and small-star steps.
+"""Connected components of a table of links.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). No
-step adds links, and a chain of any length is done after a logarithmic number of them.
+Each task first contracts its own bounded share of the links into stars. Alternating large-star
+and small-star steps then join these across tasks (Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014). No step adds links, and a chain of any length is done after a
+logarithmic number of them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.operators.joins import lookup_join
-from assayer.sizes import row_count, store
+from assayer.sizes import row_count, store, store_compact
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a partition to the smallest that it reaches within the partition."""
+    ends = [np.c_[batch["a"].to_numpy(), batch["b"].to_numpy()] for batch in batches]
+    nodes, ends = np.unique(np.concatenate(ends or [np.zeros((0, 2), int)]), return_inverse=True)
+    parent = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        ends = parent[ends]
+    below = nodes[parent] != nodes
+    yield pa.record_batch({"node": nodes[below], "parent": nodes[parent][below]})
 
 
 def _lowest(edges: DataFrame, name: str) -> DataFrame:
     """The smallest neighbour of each node that has a smaller one, with the node as ``name``."""
-    return store(edges.groupBy(F.col("node").alias(name)).agg(F.min("parent").alias("lowest")))
+    grouped = edges.groupBy(F.col("node").alias(name))
+    return store_compact(grouped.agg(F.min("parent").alias("lowest")))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
     """From links ``(a, b)``, a stored table of each ``node`` and the smallest it reaches, ``root``.
 
-    Roots themselves have no row. Links may repeat, point either way or join a node to itself.
+    Roots themselves have no row. Links may repeat, point either way or join a node to itself. A
+    task holds about ``task_links`` of them in memory.
     """
-    oriented = links.selectExpr("greatest(a, b) as node", "least(a, b) as parent")
-    edges = store(oriented.where("node > parent").distinct())
+    links = store(links)
+    shares = links.repartition(row_count(links) // task_links + 1)
+    edges = store_compact(shares.mapInArrow(_local_stars, "node bigint, parent bigint"))
     while True:
         lowest = _lowest(edges, "parent")
-        raised = store(lookup_join(edges, lowest, ["parent"], ["node"]))
+        raised = store_compact(lookup_join(edges, lowest, ["parent"], ["node"]))
         one_parent_each = row_count(lowest) == row_count(edges)
         if one_parent_each and raised.where("lowest is not null").isEmpty():
             return edges.withColumnRenamed("parent", "root")
@@ -34,4 +57,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Small star: a node and all its parents move under the smallest of those.
         joined = lookup_join(edges, _lowest(edges, "node"), ["node"], ["parent"])
         moved = joined.selectExpr("if(parent = lowest, node, parent) as node", "lowest as parent")
-        edges = store(moved.distinct())
+        edges = store_compact(moved.distinct())

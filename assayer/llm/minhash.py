@@ -97,7 +97,7 @@ class Similarity:
         return common > 0 and common >= self.ratio * (len(one) + len(other) - common)
 
     def may_be_linked(self, *overlap_bounds: str) -> Column:
-        """False only for pairs that cannot be linked, by sizes and parities named ``_a``, ``_b``."""
+        """False only for pairs that cannot be linked, going by their sizes and parities."""
         differing = " + ".join(
             f"bit_count(parity_a[{word}] ^ parity_b[{word}])" for word in range(PARITY_WORDS)
         )

@@ -25,8 +25,11 @@ from assayer.llm.corpus import (
     write_shared,
 )
 from assayer.llm.minhash import SIGNATURE, Similarity
-from assayer.operators.joins import lookup_join
-from assayer.sizes import is_small, row_count, store
+from assayer.operators.joins import HotKeys, lookup_join
+from assayer.runtime import shuffle_tasks
+from assayer.sizes import is_small, row_count, size_of, store_compact
+
+MIN_TASK_PAIRS = 1000
 
 
 def _nodes(signatures: DataFrame) -> DataFrame:
@@ -47,23 +50,24 @@ def _sharing_halves(nodes: DataFrame) -> DataFrame:
     ``typical`` is highest for the node whose halves are most widely shared.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = store(halves.groupBy("half").count().where("count > 1"))
+    shared = store_compact(halves.groupBy("half").count().where("count > 1"))
     typical = F.sum(F.log("count")) + uniform("typical", "node", high=1e-6)
     found = lookup_join(halves, shared, ["half"], ["node"], "inner").groupBy("node")
-    listed = found.agg(F.sort_array(F.collect_list("half")).alias("halves"), typical.alias("typical"))
-    return store(listed.where("size(halves) > 1").join(nodes.select("node", "size", "parity"), "node"))
+    own = F.sort_array(F.collect_list("half"))
+    listed = found.agg(own.alias("halves"), typical.alias("typical")).where("size(halves) > 1")
+    return store_compact(listed.join(nodes.select("node", "size", "parity"), "node"))
 
 
 def _table_entries(sharing: DataFrame) -> DataFrame:
     """One row per node and pair of its halves."""
-    firsts = sharing.select("node", "typical", "halves", F.posexplode("halves").alias("at", "first"))
+    firsts = sharing.select("*", F.posexplode("halves").alias("at", "first"))
     later = F.explode(F.expr("slice(halves, at + 2, size(halves))")).alias("second")
     pairs = firsts.select("node", "typical", "first", later)
     return pairs.select("node", "typical", F.xxhash64("first", "second").alias("bucket"))
 
 
 def _stars(sharing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each bucket's pivot with its other members, and those members where they are many."""
+    """Pairs of each bucket's pivot with its other members, and the members of large buckets."""
     entries = _table_entries(sharing)
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("members"),
@@ -76,21 +80,23 @@ def _stars(sharing: DataFrame) -> tuple[DataFrame, DataFrame]:
         "pivot",
         "if(members = 2, both ^ pivot, null) as node",
     )
-    brief = store(brief.distinct())
+    brief = store_compact(brief.distinct())
     crowded = brief.where("bucket is not null").drop("node")
     members = lookup_join(entries, crowded, ["bucket"], ["node"], "inner", small=is_small(brief))
-    members = store(members.where("node != pivot").select("bucket", "pivot", "node"))
+    members = store_compact(members.where("node != pivot").select("bucket", "pivot", "node"))
     pairs = brief.where("node is not null").unionByName(members)
-    return pairs.selectExpr("node as a", "pivot as b").distinct(), members
+    return store_compact(pairs.selectExpr("node as a", "pivot as b").distinct()), members
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, small: bool) -> DataFrame:
-    """Add a node table's columns for both nodes of each pair, with the endings ``_a`` and ``_b``."""
+    """Add a node table's columns for both nodes of each pair, ending in ``_a`` and ``_b``."""
+    joined = pairs
     for side, other in ("ab", "ba"):
         names = {name: side if name == "node" else f"{name}_{side}" for name in table.columns}
         renamed = table.withColumnsRenamed(names)
-        pairs = lookup_join(pairs, renamed, [side], [other], "inner", small=small)
-    return pairs
+        hot = None if small else HotKeys.find(pairs, [side])
+        joined = lookup_join(joined, renamed, [side], [other], "inner", small=small, hot=hot)
+    return joined
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -102,20 +108,23 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             linked = [similarity.are_linked(one.as_py(), other.as_py()) for one, other in both]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    with_texts = _with_both(store(pairs.select("a", "b")), texts, small=False)
-    return with_texts.mapInArrow(confirm, "a bigint, b bigint")
+    pairs, small = store_compact(pairs.select("a", "b")), is_small(texts)
+    if small:
+        tasks = min(row_count(pairs) // MIN_TASK_PAIRS + 1, shuffle_tasks(pairs.sparkSession))
+        pairs = pairs.repartition(tasks)
+    return store_compact(_with_both(pairs, texts, small).mapInArrow(confirm, "a bigint, b bigint"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return rows.join(measured(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(summaries: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
     """The nodes of buckets whose members, the pivot aside, still lie in different components."""
     spread = _with_roots(members, roots).groupBy("bucket")
     divided = spread.agg(F.expr("min(root) < max(root) as divided")).where("divided")
-    left = lookup_join(members, store(divided), ["bucket"], ["node"], "left_semi")
-    return left.select("node").distinct()
+    left = lookup_join(members, store_compact(divided), ["bucket"], ["node"], "left_semi")
+    return store_compact(_with_roots(summaries.join(left.select("node").distinct(), "node"), roots))
 
 
 def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -130,7 +139,7 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     listed = write_shared(map_texts(texts, hashes, "shingles array<bigint>"), "shingles")
     shingles = listed.selectExpr("node", "size(shingles) as size", "explode(shingles) as shingle")
-    shared = store(shingles.groupBy("shingle").count().where("count > 1"))
+    shared = store_compact(shingles.groupBy("shingle").count().where("count > 1"))
     common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     ranked = lookup_join(shingles, shared, ["shingle"], ["node"], "inner").withColumn(
         "rest", F.row_number().over(common_first).cast("bigint")
@@ -142,10 +151,10 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _remaining_pairs(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair of the nodes that could link two of their components."""
     rarest = _rarest_shingles(texts.join(measured(nodes), "node", "left_semi"), similarity)
-    rarest = store(rarest.join(measured(nodes).select("node", "root"), "node"))
+    rarest = store_compact(rarest.join(measured(nodes).select("node", "root"), "node"))
     per_root = rarest.groupBy("shingle", "root").count().groupBy("shingle")
     lists = per_root.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-    mixed = store(lists.where("roots > 1").drop("roots"))
+    mixed = store_compact(lists.where("roots > 1").drop("roots"))
     entries = lookup_join(rarest, mixed, ["shingle"], ["node"], "inner")
     entries = entries.join(measured(nodes), ["node", "root"])
 
@@ -154,30 +163,36 @@ def _remaining_pairs(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
         return rows.selectExpr("shingle", f"node as {name}", f"root = main as main_{name}", *own)
 
     # The members of a shingle's largest component need not meet each other.
-    outsiders = store(side(entries.where("root != main"), "b"))
+    outsiders = store_compact(side(entries.where("root != main"), "b"))
     met = lookup_join(side(entries, "a"), outsiders, ["shingle"], ["a"], "inner")
     new = F.expr("root_a != root_b and (main_a or a < b)")
     return met.where(new & similarity.may_be_linked("rest_a", "rest_b")).select("a", "b").distinct()
 
 
+def _candidate_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The text of every node that is in a pair, once."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    paired = F.broadcast(paired) if is_small(pairs) else paired.distinct()
+    holders = store_compact(nodes.join(paired, "node", "left_semi").select("node", "row_key"))
+    rows = docs.select(F.struct(doc_id(), text_hash()).alias("row_key"), text_bytes())
+    texts = write_shared(rows.join(measured(holders), "row_key").drop("row_key"), "texts")
+    if size_of(texts).rows == row_count(holders):
+        return texts
+    return write_shared(texts.dropDuplicates(["node"]), "texts")
+
+
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every node that is linked to a smaller one, directly or not."""
     sharing = _sharing_halves(nodes)
     pairs, members = _stars(sharing)
-    pairs, summaries = store(pairs), sharing.select("node", "size", "parity")
-
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = store(nodes.join(paired, "node", "left_semi").select("node", "row_key"))
-    rows = docs.select(F.struct(doc_id(), text_hash()).alias("row_key"), text_bytes())
-    texts = rows.join(measured(holders), "row_key").select("node", "text").dropDuplicates(["node"])
-    texts = write_shared(texts, "candidate-texts")
-
+    summaries = sharing.select("node", "size", "parity")
+    texts = _candidate_texts(docs, nodes, pairs)
     likely = _with_both(pairs, summaries, is_small(sharing)).where(similarity.may_be_linked())
     roots = connected_components(_confirm(likely, texts, similarity))
-    unsettled = store(_with_roots(summaries.join(_unsettled(members, roots), "node"), roots))
+    unsettled = _unsettled(summaries, members, roots)
     if not row_count(unsettled):
         return roots
-    links = store(_confirm(_remaining_pairs(unsettled, texts, similarity), texts, similarity))
+    links = _confirm(_remaining_pairs(unsettled, texts, similarity), texts, similarity)
     return connected_components(links.union(roots)) if row_count(links) else roots
 
 
@@ -186,9 +201,10 @@ def _component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = _with_roots(nodes.select("node", "digest", "first_id", "copies"), roots)
     below = rooted.where("node != root").groupBy("root").agg(F.min("first_id").alias("below"))
     heads = below.join(nodes.selectExpr("node as root", "first_id"), "root")
-    lowest = store(heads.select("root", F.least("below", "first_id").alias("lowest")))
-    placed = lookup_join(rooted, lowest, ["root"], ["node"]).where("copies > 1 or lowest is not null")
-    return store(placed.select("digest", F.least("lowest", "first_id").alias("component_id")))
+    lowest = store_compact(heads.select("root", F.least("below", "first_id").alias("lowest")))
+    placed = lookup_join(rooted, lowest, ["root"], ["node"])
+    grouped = placed.where("copies > 1 or lowest is not null")
+    return store_compact(grouped.selectExpr("digest", "least(lowest, first_id) as component_id"))
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -68,13 +68,15 @@ def test_crowded_buckets_lose_no_link(spark, as_if_huge):
 def test_odd_rows(spark):
     long, ten = prose(100_000, 1), " ".join("abcdefghijklmn")
     rows = [
-        *[(1, None), (2, ""), (3, " \t\n"), (4, "Two\x0bWORDS"), (5, "two words"), (5, "two words")],
+        *[(1, None), (2, ""), (3, " \t\n")],
+        *[(4, "Two\x0bWORDS"), (5, "two words"), (5, "two words")],
         *[(5, "é"), (6, "É"), (None, "two  words"), (7, long), (8, edited(long, 50, 1))],
         *[(9, ten), (10, ten[:-4]), (11, ten[6:])],
     ]
     docs = documents(spark, rows)
     assert tuples(find_near_copies(docs).select("doc_id", "n_shingles", "component_id")) == [
-        *[(None, 1, 4), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (5, 1, 4), (5, 1, 5)],
+        *[(None, 1, 4), (1, 0, 1), (2, 0, 2), (3, 0, 3)],
+        *[(4, 1, 4), (5, 1, 4), (5, 1, 4), (5, 1, 5)],
         *[(6, 1, 6), (7, 99_996, 7), (8, 99_996, 7), (9, 10, 9), (10, 8, 9), (11, 7, 11)],
     ]
 
@@ -96,9 +98,10 @@ def test_pairs_at_the_threshold_share_as_many_halves_as_promised():
     assert sum(shared) / 500 == pytest.approx(similarity.halves * 0.8**4, rel=0.04)
 
 
-def test_components_of_a_chain_a_hub_and_odd_links(spark):
+@pytest.mark.parametrize("task_links", [100, 1000])
+def test_components_of_a_chain_a_hub_and_odd_links(spark, task_links):
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(n, 300) for n in range(200, 400)], (500, 500), (201, 300)]
     roots = smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(literal_table(spark, links, "a bigint, b bigint"))
+    found = connected_components(literal_table(spark, links, "a bigint, b bigint"), task_links)
     assert tuples(found) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
