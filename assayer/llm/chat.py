@@ -49,7 +49,7 @@ class ChatTemplate:
     A turn is ``opening``, the percent-encoded role, ``separator``, the text and ``closing``. In the
     text, ``escape`` is doubled and the n-th of the ``controls`` becomes ``escape`` and the digit n,
     so no text can forge a marker. ``transitions`` maps each state, the initial one first, to the
-    roles that may follow and the states they lead to; a conversation ought to end in a ``final`` one.
+    roles that may follow and the states they lead to; a conversation should end in a ``final`` one.
     """
 
     opening: str = "### "
@@ -69,8 +69,8 @@ class ChatTemplate:
             raise ValueError("a control string must not look like an escape sequence")
         if quote(self.separator[:1], safe="%") == self.separator[:1]:
             raise ValueError("the separator must begin with a character that no role can hold")
-        overlaps = any(self.closing.startswith(self.closing[n:]) for n in range(1, len(self.closing)))
-        if overlaps or not any(control in self.closing for control in self.controls):
+        endings = tuple(self.closing[start:] for start in range(1, len(self.closing)))
+        if self.closing.startswith(endings) or not any(c in self.closing for c in self.controls):
             raise ValueError("the closing must hold a control string and not overlap itself")
 
     @cached_property
@@ -124,17 +124,19 @@ def _parts(turns: Iterable[dict], template: ChatTemplate, part_turns: int) -> It
     ``exits`` has, for each state in which the task's stretch of the conversation might begin, the
     state at the end of the part. The high half of ``part`` is the number of the task.
     """
+    first_part = TaskContext.get().partitionId() << 32
     for conv_id, own in groupby(turns, itemgetter("conv_id")):
         states = template.states
-        for part, chunk in enumerate(batched(own, part_turns), TaskContext.get().partitionId() << 32):
+        for part, chunk in enumerate(batched(own, part_turns), first_part):
             segments = []
             for turn in chunk:
                 states = [template.step(state, turn["role"]) for state in states]
                 segments += template.segments(turn["role"], turn["text"])
             texts, flags = zip(*segments)
             bounds = list(accumulate(map(len, texts), initial=0))
+            spans = list(zip(bounds, bounds[1:], flags))
             exits = list(map(template.states.index, states))
-            yield conv_id, part, len(chunk), "".join(texts), list(zip(bounds, bounds[1:], flags)), exits
+            yield conv_id, part, len(chunk), "".join(texts), spans, exits
 
 
 def _format(
@@ -159,12 +161,13 @@ def _long_conversations(parts: DataFrame) -> DataFrame:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = 512
 ) -> DataFrame:
-    """Write the turns ``(conv_id, turn, role, text)`` of each conversation in the order of ``turn``.
+    """Write the turns ``(conv_id, turn, role, text)`` of each conversation, ordered by ``turn``.
 
     Returns parts of at most ``part_turns`` whole turns; nearly every conversation is a single one.
     The columns are ``conv_id``, ``part`` (ascending within the conversation), ``n_parts``, the
     conversation's ``status`` (``complete``, ``unfinished`` or ``invalid``), and the part's
-    ``n_turns``, ``formatted`` text and ``segments``: ``start`` and ``end`` in code points and ``loss``.
+    ``n_turns``, ``formatted`` text and ``segments``, each with ``start`` and ``end`` in code points
+    and its ``loss`` flag.
 
     No turn is dropped. A null text or role is empty. A role that the template does not expect,
     as in a repeated row, makes the conversation invalid. Null turn numbers come last, and ties are

@@ -46,7 +46,8 @@ def marginals(
         return values / values.sum(axis=1, keepdims=True)
 
     (firsts, *later), lasts = _columns(lengths)
-    emit, move = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=float), np.exp(transitions)
+    emit = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=float)
+    move = np.exp(transitions)
     before, after = np.empty_like(emit), np.empty_like(emit)
     before[firsts], after[lasts] = np.eye(len(move))[0], move[:, 0]
     for tokens in later:

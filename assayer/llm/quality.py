@@ -61,7 +61,7 @@ def _log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    counts = texts.select("is_target", "text").mapInArrow(count, "bucket long, raw long, target long")
+    counts = texts.mapInArrow(count, "bucket bigint, raw bigint, target bigint")
     bucket, *sums = counts.groupBy("bucket").sum("raw", "target").toArrow().columns
     raw, target = totals = np.zeros((2, buckets))
     totals[:, bucket.to_numpy()] = [column.to_numpy() for column in sums]
@@ -120,7 +120,7 @@ def resample_by_quality(
     sample = _labelled_sample(labels, max_labelled, seed)
     texts = docs.select(doc_id(), text_hash(), text_string())
     marked = texts.join(F.broadcast(sample), "doc_id", "left").fillna(False, ["is_target"])
-    ratios = _log_ratios(marked, buckets)
+    ratios = _log_ratios(marked.select("is_target", "text"), buckets)
 
     def weigh(batch: pa.Array) -> list[np.ndarray]:
         owner, grams = hashed_ngrams(batch, buckets)

@@ -133,8 +133,9 @@ def _search_bucket(
         has_twin = (match >= right) & (before.longest_match >= left)
         stands_for = (heads["near"] <= left) & (left <= heads["far"])
         picks = np.flatnonzero(stands_for & (has_twin | (reach >= right)))
-        classes = after.classes(right)[place[picks]] << 32 | before.classes(left)[before.place[picks]]
-        strings, string_of = np.unique(classes, return_inverse=True)
+        ending = after.classes(right)[place[picks]]
+        opening = before.classes(left)[before.place[picks]]
+        strings, string_of = np.unique(ending << 32 | opening, return_inverse=True)
         earliest, doc_ids = np.full(len(strings), np.iinfo(np.int64).max), heads["doc_id"][picks]
         np.minimum.at(earliest, string_of, doc_ids)
         is_repeat = doc_ids > earliest[string_of]

@@ -70,7 +70,8 @@ class Layout:
     def _used(self, heads: np.ndarray) -> np.ndarray:
         """Which bytes around each anchor belong to one of its strings."""
         offsets = np.arange(-self.before, self.length, dtype=np.int16)
-        return (offsets >= -heads["far"][:, None]) & (offsets < self.length - heads["near"][:, None])
+        far, near = heads["far"][:, None], heads["near"][:, None]
+        return (offsets >= -far) & (offsets < self.length - near)
 
     def cut(
         self, data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, variants: np.ndarray
@@ -95,7 +96,7 @@ class Layout:
             yield Suffixes(heads, around[at[inside]] * self._used(heads))
 
     def keys(self, suffixes: Suffixes) -> np.ndarray:
-        """Byte strings in suffix order. A hash of the place follows, so that copies can be split."""
+        """Byte strings in suffix order. A hash of the place follows, so copies can be split."""
         place = suffixes.heads["doc_id"].astype(np.uint64) * MIX_64
         place = (place ^ suffixes.heads["position"].astype(np.uint64)) * MIX_64
         tail = place.astype(">u8").view(np.uint8).reshape(-1, 8)

@@ -27,7 +27,9 @@ COMPOUND_SUFFIXES = """
     edu.au gov.au gov.uk ne.jp net.au or.jp org.au org.uk blogspot.com github.io
 """.split()
 # Words of gambling, pharmacy, loan and adult spam.
-SPAM_WORDS = "adult bets betting casino cialis jackpot payday pills poker porn spam viagra xxx".split()
+SPAM_WORDS = """
+    adult bets betting casino cialis jackpot payday pills poker porn spam viagra xxx
+""".split()
 
 
 def host_and_path(url: Column) -> list[Column]:
@@ -88,7 +90,8 @@ def _prior_strength(nodes: DataFrame, parent: str) -> float:
         return MIN_STRENGTH
     noise = bad / pages * (1 - bad / pages)
     between = (scatter - freedom * noise) / weight
-    return min(max(noise / between - 1, MIN_STRENGTH), MAX_STRENGTH) if between > 0 else MAX_STRENGTH
+    strength = noise / between - 1 if between > 0 else MAX_STRENGTH
+    return min(max(strength, MIN_STRENGTH), MAX_STRENGTH)
 
 
 def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from assayer.runtime import literal_table
 from tests.llm.corpora import by_id, prose, with_clashes
 
 TAGS = ChatTemplate("<|start|>", "\n", "<|end|>", controls=("<|start|>", "<|end|>"), escape="~")
-PIECES = ["#", "###", "\\", "1", "2", "</turn>", "</tu", "rn>", "\n", ": ", "~", "<|end|>", "<|", "é"]
+PIECES = [*r"# ### \ 1 2 </turn> </tu rn> ~ <|end|> <| é".split(), "\n", ": "]
 awkward_text = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
@@ -41,7 +41,8 @@ def test_a_template_that_cannot_be_read_back_is_refused(fault):
 def test_only_the_answer_is_under_the_loss_mask(spark):
     rows = [(1, 1, "assistant", "é ###"), (1, 0, "user", "Hi")]
     parts = sorted(format_conversations(turns(spark, rows)).collect(), key=lambda row: row.part)
-    assert "".join(p.formatted for p in parts) == "### user: Hi</turn>\n### assistant: é \\1</turn>\n"
+    formatted = "".join(part.formatted for part in parts)
+    assert formatted == "### user: Hi</turn>\n### assistant: é \\1</turn>\n"
     assert [p.formatted[s.start : s.end] for p in parts for s in p.segments if s.loss] == ["é \\1"]
 
 
@@ -71,8 +72,10 @@ def test_turn_order_is_validated_across_parts_and_tasks(spark, either_size):
 def test_odd_rows(spark):
     long = prose(200_000, 1)
     rows = [
-        *[(1, None, "assistant", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")],
-        *[(2, 0, "user", "x"), (2, 0, "user", "x"), (None, 0, "user", ""), (None, 1, "assistant", long)],
+        *[(1, None, "assistant", "last"), (1, 0, None, None)],
+        *[(1, 1, "user", "b"), (1, 1, "user", "a")],
+        *[(2, 0, "user", "x"), (2, 0, "user", "x")],
+        *[(None, 0, "user", ""), (None, 1, "assistant", long)],
     ]
     found = by_id(chat_digests(turns(spark, rows)), "conv_id")
     assert found[1].turns_sha256 == digest("\n\nuser\na\nuser\nb\nassistant\nlast\n")

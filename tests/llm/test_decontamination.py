@@ -40,13 +40,15 @@ def test_the_query_finds_what_shares_thirteen_words_and_nothing_else(spark, data
         for own in [windows(doc.text)]
     ]
     assert any(item_ids for _, item_ids in expected)
-    assert tuples(benchmark_leaks(spark, str(data)).select("doc_id", "item_ids")) == sorted(expected)
+    found = benchmark_leaks(spark, str(data)).select("doc_id", "item_ids")
+    assert tuples(found) == sorted(expected)
 
 
 def test_changed_parameters_count_only_if_they_are_consistent(spark, either_size):
     changed = QUESTION.format("Mary Lou", "Ken", "7.5 miles", "3 weeks", "Mary Lou", "Ken")
     muddled = QUESTION.format("Eve", "Ken", "7 miles", "3 weeks", "Ken", "Eve")
-    rows = [(1, f"é {ITEM} more"), (2, f"{prose(30, 1)}. {changed}"), (3, muddled), (4, ITEM.upper())]
+    rows = [(1, f"é {ITEM} more"), (2, f"{prose(30, 1)}. {changed}")]
+    rows += [(3, muddled), (4, ITEM.upper())]
     found = by_id(find_contamination(documents(spark, rows), benchmark(spark)))
     assert [tuple(match) for match in found[1].matches] == [(2, len(ITEM) + 1, 1, False)]
     assert [match.reparameterised for match in found[2].matches] == [True]

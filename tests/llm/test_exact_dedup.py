@@ -23,7 +23,8 @@ def test_the_query_matches_its_sql(spark, data_root):
 
 def test_only_overfull_buckets_split_and_the_others_share_slots():
     directory = build_directory([1, 1, 1, 1, 4, 4, 9, 1], capacity=8)
-    assert [(b.prefix, b.depth) for b in directory] == [(0, 1)] * 4 + [(2, 2)] * 2 + [(6, 3), (7, 3)]
+    buckets = [(bucket.prefix, bucket.depth) for bucket in directory]
+    assert buckets == [(0, 1)] * 4 + [(2, 2)] * 2 + [(6, 3), (7, 3)]
     assert len(build_directory([1] * 8, capacity=4)) == 2
 
 

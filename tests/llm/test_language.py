@@ -39,7 +39,8 @@ def test_odd_rows(spark):
     assert list(model.dictionaries) == ["north", "south"]
 
     mostly_south = f"{prose(3000, 1, NORTH)} {prose(200_000, 1, SOUTH)}"
-    rows = [(1, None), (2, ""), (3, "12 + 3"), (4, "ж"), (5, mostly_south), (None, prose(20, 99, NORTH))]
+    rows = [(1, None), (2, ""), (3, "12 + 3"), (4, "ж")]
+    rows += [(5, mostly_south), (None, prose(20, 99, NORTH))]
     result = identify_languages(documents(spark, [*rows, rows[3]]), model)
     found = {n: (row.lang_pred, row.lang_accepted) for n, row in by_id(result).items()}
     assert result.count() == 7

@@ -24,9 +24,10 @@ def test_each_stage_removes_its_planted_case(spark, data_root, folder):
     docs = table(data_root / "sf0.01", "documents")
     good = docs.merge(table(folder, "labels").query("quality == 1")).query("n_chars > 3000")
     first, second, third, fourth = (" ".join(reversed(text.split())) for text in good.text[:4])
+    item = table(folder, "benchmark").text[0]
     planted = [
         *[(-1, "spam### " * 200), (-2, None), (-3, first), (-3, first), (-4, first), (-5, second)],
-        *[(-6, second + " more"), (-7, f"{third} {table(folder, 'benchmark').text[0]}"), (-8, fourth)],
+        *[(-6, second + " more"), (-7, f"{third} {item}"), (-8, fourth)],
     ]
     docs = pd.concat([docs, pd.DataFrame(planted, columns=["doc_id", "text"])], ignore_index=True)
     docs.assign(**dict.fromkeys(CLASHING, "other")).to_parquet(folder / "documents.parquet")
@@ -41,7 +42,8 @@ def test_each_stage_removes_its_planted_case(spark, data_root, folder):
 
     encoded = frame(rows).merge(docs.drop_duplicates("doc_id"))
     assert len(encoded) > 0.7 * len(docs)
-    assert encoded.decoded_sha256.tolist() == [hashlib.sha256(t.encode()).hexdigest() for t in encoded.text]
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in encoded.text]
+    assert encoded.decoded_sha256.tolist() == digests
 
 
 def test_an_empty_corpus_passes_through(spark, data_root, folder):

@@ -55,7 +55,8 @@ def test_the_separating_weight_lies_in_the_gap():
 
 def test_odd_rows(spark):
     rows = [(n, prose(200, n) if n % 5 else "$$$ ".join(prose(99, n).split())) for n in range(200)]
-    odd = [(200, None), (201, " "), (202, prose(200_000, 1)), (None, rows[1][1]), rows[2], (3, rows[0][1])]
+    odd = [(200, None), (201, " "), (202, prose(200_000, 1))]
+    odd += [(None, rows[1][1]), rows[2], (3, rows[0][1])]
     known = [(n, int(n % 5 > 0)) for n in range(100)] + [(0, 1), (1, None), (None, 1), (999, 0)]
     docs = documents(spark, rows + odd)
     kept = drop_low_quality(docs, labels(spark, known), buckets=512)

@@ -64,7 +64,8 @@ def test_odd_rows(spark, either_size):
     passage, long = prose(30, 1), prose(60_000, 2)
     rows = [
         *[(1, passage + passage), (1, passage + passage), (1, "x" + passage), (None, passage)],
-        *[(2, None), (3, ""), (4, passage[:49]), (5, passage[:50]), (6, "!" + passage), (6, prose(40, 3))],
+        *[(2, None), (3, ""), (4, passage[:49]), (5, passage[:50])],
+        *[(6, "!" + passage), (6, prose(40, 3))],
         *[(7, long), (8, long[:200_000] + "?" + long[200_000:]), (9, "z" * 70_000), (10, "z" * 51)],
     ]
     assert found(spark, rows, 50) == brute_force(rows, 50)
