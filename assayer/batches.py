@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.randomness import random_bits
-from assayer.runtime import checkpoint, parallelism
+from assayer.runtime import checkpoint
 from assayer.sizes import row_count
 
 FAN_IN = 32
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 1_000_000
+# A training table gets this many small partitions before they begin to grow.
+SMALL_TASKS = 64
 BLOCK_ROWS = 256
 
 
@@ -114,12 +116,11 @@ def score_batches(
 def training_table(df: DataFrame, *keys: str, min_task_rows: int = MIN_TASK_ROWS) -> DataFrame:
     """Store rows for an iterative learner, shuffled by a hash of their keys.
 
-    The layout depends only on which rows there are, so a seeded learner gives the same model
-    however its input happened to be partitioned. Lower ``min_task_rows`` for costly rows.
+    The layout depends only on which rows there are, so a seeded learner gives the same model on
+    any cluster and however its input was partitioned. Lower ``min_task_rows`` for costly rows.
     """
     rows = row_count(df)
-    busy = min(parallelism(df.sparkSession), rows // min_task_rows)
-    tasks = max(math.ceil(rows / MAX_TASK_ROWS), busy, 1)
+    tasks = max(math.ceil(rows / MAX_TASK_ROWS), min(rows // min_task_rows, SMALL_TASKS), 1)
     order = random_bits("layout", *keys)
     return checkpoint(df.repartition(tasks, order).sortWithinPartitions(order))
 

@@ -8,20 +8,28 @@ from assayer.plans.experiments import records
 from assayer.plans.fraud import (
     detectors,
     encoding,
+    end_to_end as fraud_runs,
     ensembles,
     preparation,
     resampling,
     scoring,
     training as fraud_training,
 )
-from assayer.plans.photos import curation, pictures, tagging, training as photo_training
+from assayer.plans.photos import (
+    curation,
+    end_to_end as photo_runs,
+    pictures,
+    tagging,
+    training as photo_training,
+)
 from assayer.plans.tweets import (
     benchmark,
     corpus,
+    end_to_end as tweet_runs,
     features,
-    finetuning,
     labelling,
     term_classifiers,
+    transfer,
     vector_classifiers,
 )
 from assayer.plans.videos import influence
@@ -50,6 +58,7 @@ WORKLOADS: dict[str, list[Job]] = {
         encoding.impute_and_scale,
         encoding.measure_quartiles_approximate,
         encoding.claims_feature_matrix,
+        encoding.claims_fold_features,
         encoding.claims_principal_components,
         encoding.density_ratio_features,
         resampling.stratified_holdout,
@@ -65,6 +74,8 @@ WORKLOADS: dict[str, list[Job]] = {
         resampling.synthetic_fraud_oversample,
         fraud_training.fraud_holdout_validation,
         fraud_training.fraud_score_new_claims,
+        fraud_training.apply_fraud_model,
+        fraud_runs.train_from_claim_files,
         ensembles.fraud_model_comparison,
         ensembles.fraud_fold_ensemble,
         ensembles.fraud_bagged_boosting,
@@ -102,8 +113,10 @@ WORKLOADS: dict[str, list[Job]] = {
         vector_classifiers.tweet_word_vector_svm,
         vector_classifiers.tweet_document_vector_classifiers,
         benchmark.tweet_classifier_benchmark,
-        finetuning.tweet_split_label_counts,
-        finetuning.tweet_encoder_finetune,
+        transfer.tweet_split_label_counts,
+        transfer.tweet_transformer_embed,
+        transfer.tweet_transformer_topics,
+        tweet_runs.train_from_tweet_file,
     ],
     "photos": [
         curation.ingest_recipes,
@@ -118,6 +131,7 @@ WORKLOADS: dict[str, list[Job]] = {
         pictures.photo_augment,
         pictures.photo_embed,
         tagging.photo_folder_scoring,
+        tagging.rank_picture_tags,
         tagging.photo_tag_metrics,
         tagging.photo_multilabel_summary,
         tagging.photo_item_metrics,
@@ -125,7 +139,9 @@ WORKLOADS: dict[str, list[Job]] = {
         photo_training.photo_group_tagger_training,
         photo_training.photo_all_tags_training,
         photo_training.photo_dish_training,
-        photo_training.photo_backbone_finetune,
+        photo_runs.photo_single_dish_training,
+        photo_runs.photo_dish_train_and_serve,
+        photo_runs.train_from_recipe_file,
     ],
     "videos": [
         influence.video_graph_projection,
@@ -144,7 +160,9 @@ WORKLOADS: dict[str, list[Job]] = {
         claim_streams.claims_score_stream,
         claim_streams.claims_review_queue_stream,
         photo_streams.photo_upload_stream,
+        photo_streams.serve_dish_model,
         tweet_streams.tweet_label_stream,
+        tweet_streams.serve_topic_model,
         tweet_streams.tweet_label_counts_stream,
     ],
 }

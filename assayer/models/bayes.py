@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.batches import FeatureRows, batch_udf, feature_column, to_lists
 from assayer.functions.vectors import softmax
-from assayer.models.network import Network
 from assayer.operators.joins import lookup_join
 from assayer.runtime import checkpoint
 
@@ -23,25 +24,36 @@ class TermBayes:
     terms: DataFrame
 
     def score(self, docs: DataFrame, key: str) -> DataFrame:
-        """``(key, probs)`` for documents with ``tokens``; unknown tokens are ignored."""
-        words = docs.select(key, F.explode_outer("tokens").alias("term"))
+        """Replace ``tokens`` by ``probs``; unknown tokens are ignored."""
+        others = [name for name in docs.columns if name != "tokens"]
+        words = docs.select(*others, F.explode_outer("tokens").alias("term"))
         evidence = [
             prior + F.coalesce(F.sum(F.col("log_likelihoods")[at]), F.lit(0.0))
             for at, prior in enumerate(self.log_priors)
         ]
         joint = F.array(*evidence).cast("array<double>").alias("joint")
-        totals = lookup_join(words, self.terms, ["term"], [key]).groupBy(key).agg(joint)
-        return totals.select(key, softmax("joint").alias("probs"))
+        totals = lookup_join(words, self.terms, ["term"], [key]).groupBy(*others).agg(joint)
+        return totals.select(*others, softmax("joint").alias("probs"))
 
 
 def term_bayes(
-    docs: DataFrame, label: str, class_sizes: Mapping[str, int], smoothing: float = 1.0
+    docs: DataFrame,
+    label: str,
+    class_sizes: Mapping[str, int],
+    smoothing: float = 1.0,
+    vocabulary: DataFrame | None = None,
 ) -> TermBayes:
-    """Fit on documents with ``tokens``; ``class_sizes`` counts the documents of each label."""
+    """Fit on documents with ``tokens``; ``class_sizes`` counts the documents of each label.
+
+    With a ``vocabulary``, only the tokens in its column ``term`` count.
+    """
     classes = sorted(class_sizes)
     tallies = F.array(*[F.count_if(F.col(label) == name) for name in classes])
     occurrences = docs.select(label, F.explode("tokens").alias("term"))
-    counts = checkpoint(occurrences.groupBy("term").agg(tallies.alias("n")))
+    counts = occurrences.groupBy("term").agg(tallies.alias("n"))
+    if vocabulary is not None:
+        counts = counts.join(vocabulary, "term", "left_semi")
+    counts = checkpoint(counts)
     n = [F.col("n")[at] for at in range(len(classes))]
     terms, *totals = counts.agg(F.count("*"), *map(F.sum, n)).first()
     shares = [
@@ -53,16 +65,38 @@ def term_bayes(
     return TermBayes(classes, priors, counts.select("term", likelihoods.alias("log_likelihoods")))
 
 
-def truncated(model: Network, sizes: Sequence[int]) -> Network:
+@dataclass(frozen=True)
+class VectorBayes:
+    """Log likelihoods per vector position and class, and log priors per class."""
+
+    log_likelihoods: np.ndarray
+    log_priors: np.ndarray
+
+    def margins(self, df: DataFrame) -> DataFrame:
+        """Add ``margins``, the log of each class's joint probability."""
+
+        def joint(features: pa.Array) -> pa.Array:
+            blocks = FeatureRows.from_arrow(features).blocks()
+            evidence = np.concatenate([values @ self.log_likelihoods[at] for at, values in blocks])
+            # Single precision hides BLAS rounding, so equal rows get equal margins in any batch.
+            return to_lists((evidence + self.log_priors).astype(np.float32).astype(np.float64))
+
+        return df.withColumn("margins", batch_udf(joint, "array<double>")(feature_column(df)))
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``probs``."""
+        return self.margins(df).withColumn("probs", softmax("margins")).drop("margins")
+
+
+def truncated(model: VectorBayes, sizes: Sequence[int]) -> VectorBayes:
     """From one ``naive_bayes`` fit, the models that only know the first ``size`` features.
 
     Dropping features just rescales the remaining smoothed likelihoods to sum to 1, so nothing
     has to be fitted again. The result has one output per size and class, by size first.
     """
-    (likelihoods,), (priors,) = model.weights, model.biases
-    layers = []
+    likelihoods, layers = model.log_likelihoods, []
     for size in sizes:
         layer = np.zeros_like(likelihoods)
         layer[:size] = likelihoods[:size] - np.logaddexp.reduce(likelihoods[:size], axis=0)
         layers.append(layer)
-    return Network([np.hstack(layers)], [np.tile(priors, len(sizes))])
+    return VectorBayes(np.hstack(layers), np.tile(model.log_priors, len(sizes)))

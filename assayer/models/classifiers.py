@@ -1,9 +1,11 @@
-"""Supervised classifiers behind one interface.
+"""MLlib's classifiers behind one interface.
 
 Every function takes a stored table, ideally a ``training_table``, with ``features``, ``label``
-and optionally ``weight``. Every result has a ``score`` method that adds ``probs``.
+and optionally ``weight``. Every result has a ``score`` method that adds ``probs``. Linear models
+are fitted until they converge, and boosted trees and networks until validation rows stop gaining.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal, Protocol
@@ -12,21 +14,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.batches import FeatureRows, batch_udf, feature_column, to_lists, to_matrix
-from assayer.functions.numbers import clip, doubles, sigmoid
-from assayer.functions.randomness import Seed, integer_seed
+from assayer.batches import to_matrix, training_table
+from assayer.functions.numbers import clip, doubles, ratio, sigmoid
+from assayer.functions.randomness import Seed, integer_seed, uniform
 from assayer.functions.vectors import normalised
-from assayer.models.kernels import fit_kernel_map
-from assayer.models.network import Network, Training, fit_network
+from assayer.models.bayes import VectorBayes
+from assayer.models.kernels import KernelMap, fit_kernel_map
 from assayer.models.newton import fit_newton, logistic_statistics, with_intercept
-from assayer.models.saved import logistic
-from assayer.runtime import checkpoint, map_concurrently
+from assayer.operators.sampling import expand_copies, weighted_resample
+from assayer.runtime import CONCURRENT_JOBS, checkpoint, map_concurrently
+from assayer.sizes import row_count, store
 
 # A class that training never saw has an infinite margin, which is cut off here.
 LARGEST_MARGIN = 1e3
+# The tolerance ends a fit; the limit only guards against one that never settles.
+UNTIL_CONVERGED = {"tol": 1e-3, "maxIter": 1000}
+
+# Searches, folds and classes multiply, and every running fit caches its own copy of the rows.
+_running_fits = threading.Semaphore(CONCURRENT_JOBS)
 
 
 class Classifier(Protocol):
@@ -35,15 +43,41 @@ class Classifier(Protocol):
     def score(self, df: DataFrame) -> DataFrame: ...
 
 
-def feature_width(rows: DataFrame) -> int:
-    """The length of the feature vectors."""
+def first_features(rows: DataFrame) -> Any:
+    """The features of some row."""
     first = rows.select("features").first()
     if first is None:
         raise ValueError("there are no training rows")
-    return len(first.features)
+    return first.features
+
+
+def hold_back(rows: DataFrame, key: str, seed: Seed, share: float = 0.1) -> list[DataFrame]:
+    """The rows to fit on, and a random share of validation rows that decide when to stop."""
+    is_held = uniform(f"validation:{seed}", key) < share
+    return [rows.where(~is_held), rows.where(is_held)]
+
+
+def best_step(losses: Sequence[float], patience: int, min_gain: float) -> int:
+    """After how many steps to stop, given the validation loss after each.
+
+    A step is better than the best so far if it lowers that loss by the share ``min_gain``. The
+    search ends once ``patience`` steps in a row were not.
+    """
+    best = 0
+    for at, loss in enumerate(losses):
+        if loss < losses[best] * (1 - min_gain):
+            best = at
+        elif at - best >= patience:
+            break
+    return best + 1
 
 
-def _with_classes(rows: DataFrame, classes: int) -> DataFrame:
+def _fit(estimator: Any, rows: DataFrame) -> Any:
+    with _running_fits:
+        return estimator.fit(rows)
+
+
+def with_classes(rows: DataFrame, classes: int) -> DataFrame:
     """Tell MLlib the number of classes, which a small sample might not show."""
     return rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
 
@@ -64,14 +98,7 @@ def _gather(
 
 def member_votes(df: DataFrame, members: Sequence[Classifier]) -> DataFrame:
     """Add ``votes``: the chance of class 1 according to each of several binary classifiers."""
-    if not all(isinstance(member, Network) for member in members):
-        return _gather(df, [member.score for member in members], F.col("probs")[1], "votes")
-
-    def votes(features: pa.Array) -> pa.Array:
-        rows = FeatureRows.from_arrow(features)
-        return to_lists(np.hstack([logistic(np.diff(member.outputs(rows))) for member in members]))
-
-    return df.withColumn("votes", batch_udf(votes, "array<double>")(feature_column(df)))
+    return _gather(df, [member.score for member in members], F.col("probs")[1], "votes")
 
 
 @dataclass(frozen=True)
@@ -109,13 +136,12 @@ class OneVsRest:
         return self.margins(df).withColumn("probs", probs).drop("margins")
 
 
-def _one_vs_rest(
-    train: DataFrame, classes: int, estimator: Callable[[], Any], scale: float = 1.0
-) -> OneVsRest:
-    def fit(number: int) -> Any:
-        return estimator().fit(train.withColumn("label", (F.col("label") == number).cast("int")))
+def _against_rest(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("label", (F.col("label") == number).cast("int"))
+
 
-    return OneVsRest(map_concurrently(fit, range(classes)), scale)
+def _one_vs_rest(train: DataFrame, classes: int, fit: Callable[[DataFrame], Any]) -> OneVsRest:
+    return OneVsRest(map_concurrently(lambda at: fit(_against_rest(train, at)), range(classes)))
 
 
 @dataclass(frozen=True)
@@ -167,89 +193,165 @@ def random_forest(
         seed=integer_seed(seed),
         **_weighting(train),
     )
-    return MllibClassifier(forest.fit(_with_classes(train, classes)))
+    return MllibClassifier(_fit(forest, with_classes(train, classes)))
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient-boosted trees.
-
-    Where rows are marked as ``validation``, boosting stops before ``max_rounds`` as soon as a
-    tree lowers their loss by less than the share ``min_gain``.
-    """
+    """Settings of gradient-boosted trees; the last two are those of ``best_step``."""
 
-    max_rounds: int = 100
+    max_rounds: int = 1500
     rate: float = 0.1
     max_depth: int = 5
     min_leaf_rows: int = 20
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
-    min_gain: float = 1e-3
+    patience: int = 5
+    min_gain: float = 0.005
 
 
-def boosted_trees(
-    train: DataFrame, classes: int, settings: Boosting = Boosting(), seed: Seed = 0
-) -> MllibClassifier | OneVsRest:
-    """Gradient-boosted trees; with more than two classes, one model per class."""
-    stopping = {"validationIndicatorCol": "validation"} if "validation" in train.columns else {}
+def _first_trees(model: classification.GBTClassificationModel, count: int) -> Any:
+    """The model as it was after so many rounds. Only the JVM class has a constructor for that."""
+    jvm, full = SparkSession.active()._jvm, model._java_obj
+    trees, weights = full.trees()[:count], full.treeWeights()[:count]
+    kind = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return type(model)(kind(full.uid(), trees, weights, model.numFeatures, model.numClasses))
+
+
+def _boost(train: DataFrame, validation: DataFrame | None, settings: Boosting, seed: Seed) -> Any:
     subset = "all" if settings.feature_fraction == 1 else str(settings.feature_fraction)
+    estimator = classification.GBTClassifier(
+        stepSize=settings.rate,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.row_fraction,
+        featureSubsetStrategy=subset,
+        seed=integer_seed(seed),
+        **_weighting(train),
+    )
+    if validation is None:
+        return _fit(estimator.setMaxIter(settings.max_rounds), train)
+    # MLlib's own stop has no patience and a model cannot be continued, so longer ones are grown.
+    rounds = 3 * settings.patience
+    while True:
+        model = _fit(estimator.setMaxIter(min(rounds, settings.max_rounds)), train)
+        losses = model.evaluateEachIteration(validation)
+        best = best_step(losses, settings.patience, settings.min_gain)
+        if best + settings.patience <= rounds or rounds >= settings.max_rounds:
+            return _first_trees(model, best)
+        rounds *= 2
+
 
-    def estimator() -> classification.GBTClassifier:
-        return classification.GBTClassifier(
-            maxIter=settings.max_rounds,
-            stepSize=settings.rate,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            subsamplingRate=settings.row_fraction,
-            featureSubsetStrategy=subset,
-            validationTol=settings.min_gain,
-            seed=integer_seed(seed),
-            **stopping,
-            **_weighting(train),
-        )
+def boosted_trees(
+    train: DataFrame,
+    classes: int,
+    settings: Boosting = Boosting(),
+    seed: Seed = 0,
+    validation: DataFrame | None = None,
+) -> MllibClassifier | OneVsRest:
+    """Gradient-boosted trees; with more than two classes, one model per class.
 
+    The ``validation`` rows, laid out like ``train``, choose the number of rounds. Without them
+    all ``max_rounds`` are grown.
+    """
     if classes == 2:
-        return MllibClassifier(estimator().fit(train))
-    return _one_vs_rest(train, classes, estimator, scale=2.0)
+        return MllibClassifier(_boost(train, validation, settings, seed))
+
+    def fit(number: int) -> Any:
+        held = None if validation is None else _against_rest(validation, number)
+        return _boost(_against_rest(train, number), held, settings, seed)
+
+    return OneVsRest(map_concurrently(fit, range(classes)), scale=2.0)
 
 
-def logistic_ovr(
-    train: DataFrame, classes: int, penalty: float = 0.2, max_passes: int = 15
-) -> OneVsRest:
+def logistic_ovr(train: DataFrame, classes: int, penalty: float = 0.2) -> OneVsRest:
     """One L2-penalised logistic regression per class against the rest."""
-    settings = {"regParam": penalty, "maxIter": max_passes, "tol": 1e-3, **_weighting(train)}
-    return _one_vs_rest(train, classes, lambda: classification.LogisticRegression(**settings))
+    settings = {"regParam": penalty, **UNTIL_CONVERGED, **_weighting(train)}
+    return _one_vs_rest(
+        train, classes, lambda rows: _fit(classification.LogisticRegression(**settings), rows)
+    )
 
 
-def naive_bayes(train: DataFrame, classes: int, smoothing: float = 1.0) -> Network:
-    """Multinomial naive Bayes on counts or other non-negative weights, as one linear layer."""
-    model = classification.NaiveBayes(smoothing=smoothing, **_weighting(train)).fit(train)
+def naive_bayes(train: DataFrame, classes: int, smoothing: float = 1.0) -> VectorBayes:
+    """Multinomial naive Bayes on counts or other non-negative weights."""
+    model = _fit(classification.NaiveBayes(smoothing=smoothing, **_weighting(train)), train)
     # MLlib numbers only the classes that occur.
     present = sorted(row.label for row in train.select("label").distinct().collect())
     likelihoods = np.zeros((model.numFeatures, classes))
     likelihoods[:, present] = model.theta.toArray().T
     priors = np.full(classes, -np.inf)
     priors[present] = model.pi.toArray()
-    return Network([likelihoods], [priors])
+    return VectorBayes(likelihoods, priors)
 
 
-def mlp(
-    train: DataFrame, classes: int, hidden: Sequence[int], training: Training = Training()
-) -> Network:
-    """A feed-forward classifier with the given hidden layer sizes."""
-    start = Network.random([feature_width(train), *hidden, classes], training.seed)
-    return fit_network(train, start, training)
+def _log_loss(scored: DataFrame) -> float:
+    weight = F.col("weight") if "weight" in scored.columns else F.lit(1)
+    surprise = -F.log(F.greatest(F.get("probs", F.col("label").cast("int")), F.lit(1e-15)))
+    return scored.agg(ratio(F.sum(weight * surprise), F.sum(weight), 0)).first()[0]
 
 
-def linear_svm(
-    train: DataFrame, classes: int, penalty: float = 1e-4, rate: float = 0.02, seed: Seed = 0
-) -> Network:
-    """One linear hinge-loss classifier per class, all fitted in the same passes.
+def mlp(
+    train: DataFrame,
+    validation: DataFrame,
+    classes: int,
+    hidden: Sequence[int],
+    key: str,
+    seed: Seed = 0,
+    stage_iterations: int = 15,
+    patience: int = 2,
+    min_gain: float = 0.005,
+) -> MllibClassifier:
+    """A feed-forward classifier with the given hidden layer sizes.
 
-    Pass it to ``calibrate`` for meaningful probabilities.
+    It is trained in stages, and the ``validation`` rows choose one by ``best_step``. The perceptron
+    takes no weights, so weighted rows are first resampled in proportion to theirs.
     """
-    training = Training("hinge", passes=3, repeats=2, rate=rate, penalty=penalty, seed=seed)
-    return mlp(train, classes, [], training)
+    if "weight" in train.columns:
+        plan = weighted_resample(train.select(key, "weight"), key, "weight", row_count(train), seed)
+        train = training_table(store(expand_copies(train, plan, key)), key, "copy_no")
+    network = classification.MultilayerPerceptronClassifier(
+        layers=[len(first_features(train)), *hidden, classes],
+        maxIter=stage_iterations,
+        seed=integer_seed(seed),
+    )
+    stages, losses = [], []
+    while len(stages) * stage_iterations < UNTIL_CONVERGED["maxIter"]:
+        stages.append(MllibClassifier(_fit(network, train)))
+        losses.append(_log_loss(stages[-1].score(validation)))
+        if best_step(losses, patience, min_gain) + patience <= len(stages):
+            break
+        network.setInitialWeights(stages[-1].model.weights)
+    return stages[best_step(losses, patience, min_gain) - 1]
+
+
+def linear_svm(train: DataFrame, classes: int, penalty: float = 1e-4) -> OneVsRest:
+    """One linear hinge-loss classifier per class; ``calibrate`` gives it meaningful chances."""
+    settings = {"regParam": penalty, "standardization": False, **UNTIL_CONVERGED}
+
+    def fit(rows: DataFrame) -> Any:
+        return _fit(classification.LinearSVC(**settings, **_weighting(rows)), with_classes(rows, 2))
+
+    return _one_vs_rest(train, classes, fit)
+
+
+@dataclass(frozen=True)
+class KernelMachine:
+    """Linear classifiers behind a kernel map."""
+
+    kernel: KernelMap
+    linear: OneVsRest
+
+    def _behind_kernel(self, df: DataFrame, add: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        added = add(self.kernel.transform(df.withColumn("_plain", F.col("features"))))
+        return added.withColumn("features", F.col("_plain")).drop("_plain")
+
+    def margins(self, df: DataFrame) -> DataFrame:
+        """Add ``margins``."""
+        return self._behind_kernel(df, self.linear.margins)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``probs``."""
+        return self._behind_kernel(df, self.linear.score)
 
 
 def kernel_svm(
@@ -261,11 +363,11 @@ def kernel_svm(
     landmarks: int = 512,
     penalty: float = 1e-4,
     seed: Seed = 0,
-) -> Network:
+) -> OneVsRest | KernelMachine:
     """``linear_svm`` behind a kernel that is approximated through ``landmarks`` rows."""
     if kernel == "linear":
-        return linear_svm(train, classes, penalty, seed=seed)
-    features = fit_kernel_map(train, key, feature_width(train), kernel, landmarks, seed, gamma)
-    start = Network.random([features.whitening.shape[1], classes], seed, features)
-    training = Training("hinge", passes=2, repeats=5, rate=0.05, penalty=penalty, seed=seed)
-    return fit_network(train, start, training)
+        return linear_svm(train, classes, penalty)
+    width = len(first_features(train))
+    features = fit_kernel_map(train, key, width, kernel, landmarks, seed, gamma)
+    lifted = checkpoint(features.transform(train))
+    return KernelMachine(features, linear_svm(lifted, classes, penalty))

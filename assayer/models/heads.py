@@ -1,17 +1,40 @@
-"""Independent sigmoid outputs, one per label, on top of stored embeddings."""
+"""Output layers on top of stored embeddings: a sigmoid per label, or one softmax."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assayer.batches import to_matrix
-from assayer.models.newton import logistic_statistics, newton_passes, with_intercept
-from assayer.models.saved import LinearUnits
+from assayer.batches import sum_batches, to_matrix
+from assayer.models.classifiers import LARGEST_MARGIN, UNTIL_CONVERGED, with_classes
+from assayer.models.newton import with_intercept
+from assayer.models.saved import LinearUnits, logistic
 
-# Keeps the bias finite for a label that no row, or every row, has.
-BIAS_PENALTY = 1e-2
+REMEMBERED_STEPS = 10
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first * second).sum(axis=1, keepdims=True)
+
+
+def _descent(
+    gradient: np.ndarray, history: Sequence, first_guess: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The L-BFGS direction of every label, from earlier steps and their changes of gradient."""
+    shares = []
+    for step, change in reversed(history):
+        bend = np.where(_dot(step, change) > 0, _dot(step, change), np.inf)
+        shares.append((_dot(step, gradient) / bend, bend))
+        gradient = gradient - shares[-1][0] * change
+    direction = first_guess(gradient)
+    for (step, change), (share, bend) in zip(history, reversed(shares)):
+        direction += step * (share - _dot(change, direction) / bend)
+    return -direction
 
 
 def label_head_passes(
@@ -20,32 +43,67 @@ def label_head_passes(
     width: int,
     true_weight: float = 0.5,
     penalty: float = 0.1,
-    max_passes: int = 30,
-) -> list[LinearUnits]:
+    max_passes: int = 500,
+    tolerance: float = 1e-4,
+) -> Iterator[LinearUnits]:
     """The head after each pass over a stored table of ``embedding`` and boolean ``truth`` arrays.
 
     True labels weigh ``true_weight`` in the loss and the others one minus that. All labels are
-    fitted in the same passes.
+    fitted in the same passes, each by L-BFGS from the second moments that they share, so a pass
+    sums only one gradient per label. The passes end when no label can gain more than the share
+    ``tolerance`` of its first loss.
     """
-    if not labels:
-        return [LinearUnits([], np.zeros((0, width)), np.zeros(0))]
+    best, size = np.zeros((len(labels), width + 1)), width + 1
+    rows = rows.select("embedding", "truth")
 
-    def statistics(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
-        truth = to_matrix(batch["truth"])
-        weights = np.where(truth > 0, true_weight, 1 - true_weight)
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
         inputs = with_intercept(to_matrix(batch["embedding"]))
-        return logistic_statistics(inputs, truth, weights, coefficients)
+        return inputs.T @ inputs
+
+    def evaluate(at: np.ndarray) -> np.ndarray:
+        """Per label: the loss, the summed curvature of the rows, and the gradient."""
+
+        def sums(batch: pa.RecordBatch) -> np.ndarray:
+            inputs, truth = with_intercept(to_matrix(batch["embedding"])), to_matrix(batch["truth"])
+            weights, margins = np.where(truth > 0, true_weight, 1 - true_weight), inputs @ at.T
+            probs = logistic(margins)
+            loss = (weights * (np.logaddexp(0, margins) - truth * margins)).sum(axis=0)
+            curvature = (weights * probs * (1 - probs)).sum(axis=0)
+            return np.c_[loss, curvature, (weights * (probs - truth)).T @ inputs]
 
-    passes = newton_passes(
-        rows.select("embedding", "truth"),
-        statistics,
-        np.zeros((len(labels), width + 1)),
-        l2=np.r_[np.full(width, penalty), BIAS_PENALTY],
-        max_passes=max_passes,
-    )
-    return [LinearUnits(list(labels), found[:, :-1], found[:, -1]) for found in passes]
+        penalties = penalty * np.c_[_dot(at, at) / 2, np.zeros(len(at)), at]
+        return sum_batches(rows, sums, penalties.shape) + penalties
+
+    products = sum_batches(rows, moments, (size, size))
+    strengths, axes = np.linalg.eigh(products / max(products[-1, -1], 1))
+    state, history, length = evaluate(best), deque(maxlen=REMEMBERED_STEPS), 1.0
+    enough = tolerance * state[:, :1]
+
+    def first_guess(gradient: np.ndarray) -> np.ndarray:
+        return (gradient @ axes / (state[:, 1:2] * strengths + penalty)) @ axes.T
+
+    for _ in range(max_passes):
+        step = length * _descent(state[:, 2:], history, first_guess)
+        is_last = (-_dot(step, state[:, 2:]) <= enough).all()
+        trial = evaluate(best + step)
+        history.append((step, (trial - state)[:, 2:]))
+        better = trial[:, :1] <= state[:, :1]
+        best, state = np.where(better, best + step, best), np.where(better, trial, state)
+        length = np.where(better, 1.0, length / 2)
+        yield LinearUnits(list(labels), best[:, :-1], best[:, -1])
+        if is_last:
+            return
 
 
 def fit_label_heads(rows: DataFrame, labels: Sequence[str], width: int, **settings) -> LinearUnits:
     """The head that ``label_head_passes`` ends with."""
-    return label_head_passes(rows, labels, width, **settings)[-1]
+    return deque(label_head_passes(rows, labels, width, **settings), maxlen=1).pop()
+
+
+def fit_softmax_head(rows: DataFrame, classes: Sequence[str], penalty: float = 0.01) -> LinearUnits:
+    """One softmax for a stored table of ``embedding`` and ``label``, a place in ``classes``."""
+    vectors = rows.select(array_to_vector(F.col("embedding")).alias("features"), "label")
+    estimator = LogisticRegression(family="multinomial", regParam=penalty, **UNTIL_CONVERGED)
+    model = estimator.fit(with_classes(vectors, len(classes)))
+    biases = np.clip(model.interceptVector.toArray(), -LARGEST_MARGIN, LARGEST_MARGIN)
+    return LinearUnits(list(classes), model.coefficientMatrix.toArray(), biases)

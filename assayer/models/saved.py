@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayer.functions.numbers import double_sql, quoted
 from assayer.runtime import collect_bounded
 
-MAX_UNITS = 20_000
+MAX_UNITS = 100_000
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -18,6 +18,12 @@ def logistic(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margins, -80)))
 
 
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis, without overflow."""
+    odds = np.exp(margins - margins.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class LinearUnits:
     """Named units, each with a bias and one row of ``weights``."""
@@ -65,3 +71,10 @@ def load_units(table: DataFrame, *models: str) -> list[LinearUnits]:
         weights = np.array([row.weights for row in units.values()], dtype=np.float64)
         layers.append(LinearUnits(list(units), weights, np.array([r.bias for r in units.values()])))
     return layers
+
+
+def load_layers(table: DataFrame) -> dict[str, LinearUnits]:
+    """All layers of a table ``(layer, unit, bias, weights)``, in name order."""
+    listed = collect_bounded(table.select("layer").distinct(), MAX_UNITS, "layers")
+    names = sorted(row.layer for row in listed)
+    return dict(zip(names, load_units(table.withColumnRenamed("layer", "model"), *names)))

@@ -70,8 +70,21 @@ class FeatureMatrix:
 
     def finished(self, train: DataFrame, scaling: Scaling) -> "FeatureMatrix":
         """The matrix with filling and scaling fitted on the training rows."""
-        fit = scalers.standardise if scaling == "standard" else scalers.impute_and_scale
-        imputer, scaler = fit(self.transform(train), self.names, F.col("features"))
+        features = F.col("features")
+        if scaling == "standard":
+            steps = scalers.standardise(self.transform(train), self.names, features)
+            return replace(self, finishers=list(steps))
+        # Indicators have no gaps, and span 0 to 1 unless their column has a single level.
+        numbers = FeatureMatrix(self.key, self.columns, self.level_encoders).transform(train)
+        imputer, scaler = scalers.impute_and_scale(numbers, self.columns, features)
+        spans = {
+            name: float(len(levels) > 1)
+            for column, levels in self.one_hot.levels.items()
+            for name in self.one_hot.names(column)
+        }
+        zeros = dict.fromkeys(spans, 0.0)
+        imputer = scalers.Imputer(imputer.fills | zeros)
+        scaler = scalers.Scaler(scaler.origins | zeros, scaler.spans | spans)
         return replace(self, finishers=[imputer] if scaling == "none" else [imputer, scaler])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from assayer.batches import batch_udf, slices, to_lists, to_matrix
 from assayer.functions.randomness import Seed, uniform
-from assayer.sources.codecs import decode_pictures
+from assayer.sources.images import decode_contents, pixel_limit, why_unreadable
 
 MEASUREMENTS = {
     "width": "int",
@@ -57,10 +57,11 @@ def map_pictures(
 ) -> DataFrame:
     """Replace ``content`` by an array of doubles: ``convert`` per picture, ``model`` per batch."""
     kept = [field for field in files.schema if field.name != "content"]
+    limit = pixel_limit(files.sparkSession)
 
     def results(contents: pa.Array) -> pa.Array:
         rows, places = [], [None] * len(contents)
-        for at, picture in decode_pictures(contents.fill_null(b"").to_pylist()):
+        for at, picture in decode_contents(contents.fill_null(b"").to_pylist(), limit):
             places[at] = len(rows)
             rows.append(convert(picture))
         matrix = np.array(rows, dtype=np.float64, ndmin=2)
@@ -88,6 +89,17 @@ def measure_pictures(files: DataFrame) -> DataFrame:
     return map_pictures(files, measure, "_measurements").withColumns(columns).drop("_measurements")
 
 
+def explain_failures(files: DataFrame) -> DataFrame:
+    """Replace the ``header`` of unreadable files, their first bytes, by the ``reason``."""
+    limit = pixel_limit(files.sparkSession)
+
+    def reasons(headers: pa.Array) -> pa.Array:
+        found = [h if h is None else why_unreadable(h, limit) for h in headers.to_pylist()]
+        return pa.array(found, pa.string())
+
+    return files.withColumn("reason", batch_udf(reasons, "string")("header")).drop("header")
+
+
 def prepare_images(files: DataFrame, preparation: Preparation) -> DataFrame:
     """The readable pictures as ``pixels``, by row, column and channel."""
     prepared = map_pictures(files, preparation, "pixels").where(F.col("pixels").isNotNull())

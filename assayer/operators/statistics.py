@@ -74,14 +74,6 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: flo
     return df.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
 
 
-def combine_scores(
-    df: DataFrame, key: Sequence[str], score: str, how: Literal["median", "mean"] = "median"
-) -> DataFrame:
-    """Merge one row per ensemble member into one score per key; medians get four places."""
-    combined = {"median": F.round(F.median(score), 4), "mean": F.avg(score)}[how]
-    return df.groupBy(*key).agg(combined.alias(score))
-
-
 def summarize_trials(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the number of finite values and their exact median."""
     return describe(df, value, by, MEDIAN).select(

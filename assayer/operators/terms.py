@@ -20,9 +20,6 @@ from assayer.operators.ordering import with_position
 from assayer.runtime import shuffle_tasks
 from assayer.sizes import row_count, store
 
-# A learner holds one weight per position; a larger vocabulary shares positions.
-MAX_VECTOR_WIDTH = 1 << 20
-
 Variant = Literal["unit", "plain"]
 
 
@@ -73,7 +70,7 @@ class Vocabulary:
 
     def width(self) -> int:
         """How many positions the vectors of a numbered vocabulary have."""
-        return min(max(row_count(self.terms), 1), MAX_VECTOR_WIDTH)
+        return max(row_count(self.terms), 1)
 
 
 def count_vectorize(
@@ -127,10 +124,8 @@ def term_vectors(
     docs: DataFrame, weights: DataFrame, key: str, value: str, width: int, index: str = "index"
 ) -> DataFrame:
     """Replace ``tokens`` by ``features``: each ``value`` at its ``index`` in a sparse vector."""
-    position = (F.col(index) % width).cast("int").alias("index")
+    position = F.col(index).cast("int").alias("index")
     cells = weights.select(key, position, F.col(value).cast("double").alias("value"))
-    if width >= MAX_VECTOR_WIDTH:
-        cells = cells.groupBy(key, "index").agg(F.sum("value").alias("value"))
     ordered = F.sort_array(F.collect_list(F.struct("index", "value")))
     entries = cells.groupBy(key).agg(ordered.alias("_entries"))
     vectors = docs.drop("tokens").join(entries, key, "left")

@@ -1,11 +1,8 @@
 """Rewriting of token arrays through lookup tables: lemmas, stop words and subword pieces."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from assayer.functions.numbers import strings
 from assayer.operators.joins import lookup_join
 from assayer.sizes import is_small, store
 
@@ -28,11 +25,6 @@ def _in_order(value: Column, kept: Column) -> Column:
     return F.sort_array(F.collect_list(placed))["value"]
 
 
-def drop_off_topic(docs: DataFrame, blocked: Collection[str]) -> DataFrame:
-    """The documents whose ``tokens`` hold none of the blocked words."""
-    return docs.where(~F.arrays_overlap("tokens", strings(blocked)))
-
-
 def lemmatize(docs: DataFrame, key: str, lexicon: DataFrame, min_length: int = 3) -> DataFrame:
     """Reduce ``tokens`` to lemmas with a lexicon ``(word, role, lemma)``; add ``off_topic``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.fields import map_codes, parse_amount
-from assayer.operators.relational import stack_splits
+from assayer.operators.relational import exclude_keys, stack_splits
 from assayer.sources.tables import read_table
 
 KEY = "claim_id"
@@ -67,6 +67,11 @@ def labelled(claims: DataFrame) -> DataFrame:
     return valid.withColumns({"label": fraud_label(), "amount": amount})
 
 
+def usable(claims: DataFrame) -> DataFrame:
+    """The ``labelled`` claims without the known bad ones."""
+    return exclude_keys(labelled(claims), KNOWN_BAD_CLAIMS, KEY)
+
+
 def read_labelled(spark: SparkSession, data: str) -> DataFrame:
     """The ``labelled`` training claims."""
     return labelled(read_table(spark, data, "claims"))

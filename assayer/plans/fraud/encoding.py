@@ -14,9 +14,21 @@ from assayer.functions.randomness import Seed
 from assayer.models import density
 from assayer.models.embeddings import pca_project
 from assayer.operators import encoders, scalers
-from assayer.operators.features import FeatureSpec, encode_ids_balanced, prepare_features
-from assayer.operators.relational import align_features, cells, screen_id_overlap
-from assayer.operators.sampling import replicate_and_downsample
+from assayer.operators.features import (
+    FeatureMatrix,
+    FeatureSpec,
+    encode_ids_balanced,
+    prepare_features,
+)
+from assayer.operators.relational import (
+    align_features,
+    cells,
+    screen_id_overlap,
+    stack_splits,
+    union_all,
+)
+from assayer.operators.sampling import expand_copies, replicate_and_downsample
+from assayer.operators.splits import assign_folds
 from assayer.operators.statistics import approximate_quartiles
 from assayer.plans.fraud.claims import (
     KEY,
@@ -27,6 +39,7 @@ from assayer.plans.fraud.claims import (
     labelled,
     of_source,
     read_claims,
+    usable,
 )
 from assayer.plans.fraud.preparation import CATEGORIES
 from assayer.runtime import checkpoint, map_concurrently, spread
@@ -160,16 +173,18 @@ def one_hot_encode(spark: SparkSession, data: str, output: str | None = None) ->
 def claims_aligned_features(spark: SparkSession, data: str) -> DataFrame:
     """Expand each table's categories on its own, then give both tables the same columns.
 
-    A level that a table lacks is 0 there, and a numeric column with a gap in either table is
-    dropped. Returns one row per claim and remaining ``feature``.
+    Gaps in the numeric columns are filled with their training median, and a level that a table
+    lacks is 0 there. Returns one row per claim and ``feature``.
     """
+    tables = read_claims(spark, data)
+    numbers = [name for name, kind in tables[0].dtypes if kind in ("int", "double")]
+    imputer = scalers.impute_median(tables[0], numbers)
 
     def expanded(claims: DataFrame) -> DataFrame:
-        numbers = [name for name, kind in claims.dtypes if kind in ("int", "double")]
         encoder = encoders.one_hot(claims, CATEGORIES)
-        return encoder.transform(claims.select(KEY, *numbers, *CATEGORIES))
+        return encoder.transform(imputer.transform(claims.select(KEY, *numbers, *CATEGORIES)))
 
-    train, test = map_concurrently(expanded, read_claims(spark, data))
+    train, test = map_concurrently(expanded, tables)
     rows = both_sources(**align_features({"train": train, "test": test}))
     values = cells(rows, rows.drop("source", KEY).columns, "double", keep=["source", KEY])
     return values.withColumnRenamed("column_name", "feature")
@@ -242,6 +257,44 @@ def claims_feature_matrix(spark: SparkSession, data: str, output: str | None = N
     return matrix.transform(both_sources(train, test).select("source", KEY, *MATRIX.inputs))
 
 
+def fit_on_copies(rebalanced: DataFrame, spec: FeatureSpec) -> FeatureMatrix:
+    """Fit a matrix on labelled claims, each counted as often as its ``copies`` say."""
+    claims = rebalanced.select(KEY, "label", *spec.inputs)
+    return prepare_features(checkpoint(expand_copies(claims, rebalanced, KEY)), spec, KEY)
+
+
+def claims_fold_features(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    folds: int = 10,
+    spec: FeatureSpec = MATRIX,
+    seed: Seed = 0,
+) -> DataFrame:
+    """Build each cross-validation fold's model input from that fold's rebalanced fitting rows.
+
+    Every fold has a row for each claim, whose ``role`` is ``fit``, ``validation`` or ``test``.
+    The fitted states are saved with their feature names below ``folds``.
+    """
+    out = Delivery(spark, output, "claims_fold_features")
+    claims, new_claims = read_claims(spark, data)
+    train = checkpoint(usable(claims).select(KEY, "label", *spec.inputs))
+    train = assign_folds(train, KEY, folds, seed, "label", name="stratified_fold")
+
+    def encode(fold: int) -> DataFrame:
+        is_held = F.col("stratified_fold") == fold
+        fitted = replicate_and_downsample(train.where(~is_held), KEY, "label", f"{seed}:{fold}")
+        matrix = out.model(f"folds/{fold}", fit_on_copies(fitted, spec))
+        held, test = train.where(is_held), new_claims.select(KEY, *spec.inputs)
+        rows = stack_splits({"fit": fitted, "validation": held, "test": test}, "role")
+        source = F.expr("if(role = 'test', 'test', 'train') as source")
+        columns = F.lit(fold).alias("fold"), source, KEY, "role", "copies", "features"
+        return matrix.transform(rows).select(*columns)
+
+    return union_all(map_concurrently(encode, range(folds)))
+
+
 def claims_principal_components(
     spark: SparkSession, data: str, *, components: int = 8
 ) -> DataFrame:

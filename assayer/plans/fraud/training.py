@@ -1,7 +1,8 @@
 """The main fraud model: its validation on a hold-out, and its use on new claims."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 from assayer.batches import training_table
 from assayer.functions.fields import split_code
 from assayer.functions.randomness import Seed
-from assayer.models.classifiers import Boosting, Classifier, boosted_trees, random_forest
+from assayer.models.classifiers import Boosting, Classifier, boosted_trees, hold_back, random_forest
 from assayer.operators import metrics
 from assayer.operators.features import FeatureMatrix, FeatureSpec, prepare_features, require_columns
 from assayer.operators.ordering import top_k
-from assayer.operators.relational import attach_truth
-from assayer.operators.sampling import class_sizes, expand_copies, rebalance_by_amount
+from assayer.operators.sampling import class_sizes, rebalance_by_amount
 from assayer.operators.splits import stratified_split
 from assayer.plans.fraud.claims import (
     KEY,
@@ -23,24 +23,22 @@ from assayer.plans.fraud.claims import (
     both_sources,
     fraud_label,
     labelled,
-    of_source,
     read_claims,
     score_file,
 )
 from assayer.plans.fraud.preparation import main_features
 from assayer.plans.fraud.scoring import REVIEW_SIZE
 from assayer.runtime import checkpoint, spread, together
-from assayer.sizes import store
 from assayer.sources.delivery import Delivery
+from assayer.sources.models import load_model
 from assayer.sources.tables import read_table
 
-COVERAGE_DIGITS = 9
+# The digits of the coverage code join these, as many as the longest training code has.
 MAIN_FEATURES = FeatureSpec(
     numeric=(
         *("report_days", "vehicle_age", "holder_age", "driver_age", "policy_months"),
         *("vehicle_claims", "holder_claims", "holder_is_driver", "holder_expert", "driver_expert"),
         *("liable", "police", "injured", "sla", "holder_form", "driver_form", "alcohol"),
-        *(f"coverage_{place + 1}" for place in range(COVERAGE_DIGITS)),
         *MEASURES,
     ),
     target=("claim_region", "holder_region", "driver_region"),
@@ -48,26 +46,42 @@ MAIN_FEATURES = FeatureSpec(
     one_hot=("claim_cause", "claim_vehicle_type", "claim_language"),
     scaling="none",
 )
-MAIN_BOOSTING = Boosting(max_rounds=20, rate=0.2, max_depth=3)
+MAIN_BOOSTING = Boosting(rate=0.2, max_depth=3)
 
 
 @dataclass(frozen=True)
 class FraudModel:
     """The fitted encoders together with the classifier behind them."""
 
+    coverage_digits: int
     matrix: FeatureMatrix
     classifier: Classifier
 
     def score(self, prepared: DataFrame) -> DataFrame:
-        """``(source, claim_id, prob)`` for rows of ``model_inputs``."""
-        scored = self.classifier.score(_vectors(self.matrix, prepared))
-        return scored.select("source", KEY, F.col("probs")[1].alias("prob"))
+        """Replace the feature columns of ``model_inputs`` by ``prob``."""
+        rows = _vectors(self.matrix, _with_digits(prepared, self.coverage_digits))
+        scored = self.classifier.score(rows).withColumn("prob", F.col("probs")[1])
+        return scored.drop("features", "probs")
 
 
-def model_inputs(claims: DataFrame, *keep: str) -> DataFrame:
-    """The columns that the main model reads, derived from raw claims with a ``source``."""
-    derived = main_features(spread(claims, KEY), *MEASURES, *MAIN_FEATURES.one_hot, *keep)
-    return derived.withColumns(split_code("coverage", COVERAGE_DIGITS, "coverage")).drop("coverage")
+def model_inputs(claims: DataFrame, source: str, *keep: str) -> DataFrame:
+    """The columns that the main model reads, derived from all raw claims of one source."""
+    sourced = spread(claims, KEY).withColumn("source", F.lit(source))
+    return main_features(sourced, *MEASURES, *MAIN_FEATURES.one_hot, *keep).drop("source")
+
+
+def training_inputs(claims: DataFrame) -> DataFrame:
+    """The stored ``model_inputs`` of the labelled claims, with ``label`` and ``amount``.
+
+    They are derived before any claim is dropped or held out. Frequencies read no labels, and they
+    would otherwise differ from one split to another.
+    """
+    outcome = ("fraud", "claim_amount")
+    return checkpoint(labelled(model_inputs(claims, "train", *outcome)).drop(*outcome))
+
+
+def _with_digits(prepared: DataFrame, digits: int) -> DataFrame:
+    return prepared.withColumns(split_code("coverage", digits, "coverage")).drop("coverage")
 
 
 def _vectors(matrix: FeatureMatrix, prepared: DataFrame) -> DataFrame:
@@ -77,16 +91,25 @@ def _vectors(matrix: FeatureMatrix, prepared: DataFrame) -> DataFrame:
 def fit_fraud_model(
     train: DataFrame, learn: Callable[[DataFrame], Classifier], seed: Seed
 ) -> FraudModel:
-    """Fit the encoders on labelled ``model_inputs``, rebalance them by amount and learn."""
-    matrix, plan = together(
-        lambda: prepare_features(train, MAIN_FEATURES, KEY),
-        lambda: rebalance_by_amount(
-            train.select(KEY, "label", "amount"), KEY, "label", "amount", seed
-        ),
+    """Fit the encoders on ``training_inputs``, rebalance them by amount and learn.
+
+    A claim is one row that weighs its copies.
+    """
+    digits = train.agg(F.max(F.array_size("coverage"))).first()[0] or 0
+    numeric = (*MAIN_FEATURES.numeric, *split_code("coverage", digits, "coverage"))
+    train, spec = _with_digits(train, digits), replace(MAIN_FEATURES, numeric=numeric)
+    matrix, balanced = together(
+        lambda: prepare_features(train, spec, KEY),
+        lambda: rebalance_by_amount(train, KEY, "label", "amount", seed).where("copies > 0"),
     )
-    rows = _vectors(matrix, train).select(KEY, "label", "features")
-    balanced = store(expand_copies(rows, plan, KEY))
-    return FraudModel(matrix, learn(training_table(balanced, KEY, "copy_no", min_task_rows=4_000)))
+    rows = _vectors(matrix, balanced).selectExpr(KEY, "label", "features", "copies as weight")
+    return FraudModel(digits, matrix, learn(training_table(rows, KEY, min_task_rows=4_000)))
+
+
+def fit_fraud_forest(train: DataFrame, seed: Seed, trees: int = 100, depth: int = 5) -> FraudModel:
+    """``fit_fraud_model`` with a random forest."""
+    learn = partial(random_forest, classes=2, trees=trees, depth=depth, seed=seed)
+    return fit_fraud_model(train, learn, seed)
 
 
 def fraud_holdout_validation(
@@ -100,25 +123,24 @@ def fraud_holdout_validation(
 ) -> DataFrame:
     """Find what share of hold-out fraud money lies in the 100 claims that boosted trees rank top.
 
-    Writes the class sizes, the hold-out's ROC points, its confusion matrix and the verdict.
+    A tenth of the training claims chooses the number of trees. Writes the class sizes, the
+    hold-out's ROC points, its confusion matrix and the verdict.
     """
     out = Delivery(spark, output, "fraud_holdout_validation")
     raw = read_table(spark, data, "claims")
-    claims, sizes = together(
-        lambda: stratified_split(labelled(raw), KEY, "label", share, seed),
+    prepared, sizes = together(
+        lambda: stratified_split(training_inputs(raw), KEY, "label", share, seed),
         lambda: class_sizes(raw.select(fraud_label().alias("label")), "label"),
     )
     names = {"frauds": 1, "non_frauds": 0, "dropped_bad_labels": None}
     out.report("classes", {name: sizes.get(label, 0) for name, label in names.items()})
 
-    prepared = checkpoint(
-        model_inputs(claims.withColumnRenamed("split", "source"), "label", "amount")
-    )
-    train = prepared.where("source = 'train'")
-    model = fit_fraud_model(train, lambda rows: boosted_trees(rows, 2, boosting, seed), seed)
-    # The model never sees the outcome of the rows that it scores.
-    blind = model.score(prepared.drop("label", "amount")).withColumnRenamed("source", "split")
-    scored = checkpoint(attach_truth(blind, prepared.select(KEY, "label", "amount"), KEY))
+    def learn(rows: DataFrame) -> Classifier:
+        fitted, validation = hold_back(rows, KEY, seed)
+        return boosted_trees(fitted, 2, boosting, seed, validation)
+
+    model = fit_fraud_model(prepared.where("split = 'train'"), learn, seed)
+    scored = checkpoint(model.score(prepared))
 
     held = scored.where("split = 'holdout'")
     captured = _evaluate_holdout(held, out)
@@ -167,13 +189,23 @@ def fraud_score_new_claims(
     out = Delivery(spark, output, "fraud_score_new_claims")
     claims, new_claims = read_claims(spark, data)
     require_columns(new_claims, claims.drop("fraud", "claim_amount").columns)
-    prepared = checkpoint(
-        model_inputs(both_sources(labelled(claims), new_claims), "label", "amount")
+    train, test = together(
+        lambda: training_inputs(claims), lambda: model_inputs(new_claims, "test")
     )
-    train = prepared.where("source = 'train'")
-    model = fit_fraud_model(
-        train, lambda rows: random_forest(rows, 2, trees, depth, seed=seed), seed
-    )
-    scored = checkpoint(out.model("model", model).score(prepared))
-    out.csv("scores", score_file(of_source(scored, "test"), "prob"))
+    model = out.model("model", fit_fraud_forest(train, seed, trees, depth))
+    new_scores = checkpoint(model.score(test))
+    out.csv("scores", score_file(new_scores, "prob"))
+    return both_sources(model.score(train).select(KEY, "prob"), new_scores)
+
+
+def apply_fraud_model(
+    spark: SparkSession, model: str, claims: str, output: str | None = None, *, source: str = "test"
+) -> DataFrame:
+    """Score a Parquet table of claims with a saved model and write the ``ID,PROB`` file ``scores``.
+
+    Nothing is fitted. ``source`` says in which of the ``SOURCE_YEARS`` the claims were registered.
+    """
+    prepared = model_inputs(spark.read.parquet(claims), source)
+    scored = checkpoint(load_model(spark, model).score(prepared))
+    Delivery(spark, output, "apply_fraud_model").csv("scores", score_file(scored, "prob"))
     return scored

@@ -88,16 +88,20 @@ def grouped(photos: Photos, groups: DataFrame, scheme: str) -> Photos:
     return Photos(tags.merge_tags(photos.rows, mapping, SCHEMES[scheme]), sorted(names))
 
 
-def ingest_recipes(spark: SparkSession, csv: str, output: str | None = None) -> DataFrame:
+def ingest_recipes(
+    spark: SparkSession, csv: str, output: str | None = None, *, multi_line: bool | None = None
+) -> DataFrame:
     """Load the wide recipe file and write ``photos``, with one tag list per photo.
 
-    Rows without a photo id go to ``quarantine``.
+    Rows without a photo id go to ``quarantine`` and the others to ``recipes.parquet``, which makes
+    the output a data folder for the tag jobs. ``multi_line`` is that of ``read_delimited``.
     """
     out = Delivery(spark, output, "recipes_ingest")
     flags = [name for name in read_header(spark, csv, ";") if name.startswith(TAG_PREFIX)]
     schema = ", ".join([POST_FIELDS, *[f"{quoted(name)} int" for name in flags]])
-    posts = checkpoint(read_delimited(spark, csv, ";", schema))
-    return out.tables(photos=photos_of(posts).rows, quarantine=posts.where(F.col(KEY).isNull()))[0]
+    posts = read_delimited(spark, csv, ";", schema, multi_line)
+    judged = out.sort_out("recipes", posts, first_failure({"missing_id": F.col(KEY).isNull()}))
+    return out.table("photos", photos_of(judged.where("status = 'ok'")).rows)
 
 
 def tag_group_merge(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

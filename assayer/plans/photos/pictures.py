@@ -5,18 +5,20 @@ Parquet table given as ``pictures``.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.fields import first_failure
 from assayer.functions.randomness import Seed
 from assayer.functions.text import file_extension, file_stem
-from assayer.models.saved import LinearUnits, load_units
+from assayer.models.saved import LinearUnits, load_layers, load_units
 from assayer.operators import images
 from assayer.runtime import checkpoint, spread
 from assayer.sources.delivery import Delivery
-from assayer.sources.images import read_images
+from assayer.sources.images import HEADER_BYTES, read_images
 from assayer.sources.tables import read_table, table_path
 
 ALLOWED_EXTENSIONS = ("png", "PNG", "jpg", "JPG", "bmp")
@@ -29,10 +31,14 @@ BACKBONE_INPUT = images.Preparation(size=16)
 DISH_INPUT = images.Preparation(16, crop=True, means=CHANNEL_MEANS, deviations=CHANNEL_DEVIATIONS)
 
 
+def pictures_at(spark: SparkSession, location: str) -> DataFrame:
+    """``(file_name, content)`` for every file of a folder or table."""
+    return spread(read_images(spark, location).select("file_name", "content"), "file_name")
+
+
 def read_pictures(spark: SparkSession, data: str, pictures: str | None = None) -> DataFrame:
-    """``(file_name, content)`` for every file."""
-    files = read_images(spark, pictures or table_path(data, "photo_files"))
-    return spread(files.select("file_name", "content"), "file_name")
+    """The files at ``pictures``, by default those of the data folder."""
+    return pictures_at(spark, pictures or table_path(data, "photo_files"))
 
 
 def has_allowed_extension() -> Column:
@@ -53,22 +59,53 @@ def file_status(decoded: str) -> Column:
     return first_failure(checks).alias("status")
 
 
-def load_backbone(spark: SparkSession, data: str) -> LinearUnits:
-    """The pretrained layer that turns a picture into an embedding."""
-    (backbone,) = load_units(read_table(spark, data, "saved_models"), "backbone")
-    return backbone.require_inputs(BACKBONE_INPUT.width)
+@dataclass(frozen=True)
+class Backbone:
+    """The frozen pretrained layers that turn a prepared picture into an embedding."""
+
+    layers: list[LinearUnits]
+    preparation: images.Preparation = BACKBONE_INPUT
+
+    def __post_init__(self):
+        widths = [self.preparation.width, *(len(layer.names) for layer in self.layers)]
+        for layer, inputs in zip(self.layers, widths):
+            layer.require_inputs(inputs)
+
+    @classmethod
+    def load(cls, spark: SparkSession, data: str, deep: bool = False) -> "Backbone":
+        """The first layer from ``saved_models``; if ``deep``, followed by ``backbone_layers``."""
+        layers = load_units(read_table(spark, data, "saved_models"), "backbone")
+        if deep:
+            layers += load_layers(read_table(spark, data, "backbone_layers")).values()
+        return cls(layers)
 
+    @property
+    def width(self) -> int:
+        """The number of values in an embedding."""
+        return len(self.layers[-1].names) if self.layers else self.preparation.width
 
-def embed_pictures(files: DataFrame, backbone: LinearUnits) -> DataFrame:
-    """Replace ``content`` by ``embedding``, which is null for an unreadable file."""
-    return images.map_pictures(files, BACKBONE_INPUT, "embedding", backbone.activations)
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        for layer in self.layers:
+            values = layer.activations(values)
+        return values
+
+    def embed(self, files: DataFrame) -> DataFrame:
+        """Replace ``content`` by ``embedding``, which is null for an unreadable file."""
+        return images.map_pictures(files, self.preparation, "embedding", self)
 
 
 def photo_files_load(
     spark: SparkSession, data: str, output: str | None = None, *, pictures: str | None = None
 ) -> DataFrame:
-    """Check and decode every file; write the usable ones' ``catalogue`` and the ``rejected``."""
-    measured = images.measure_pictures(allowed_content(read_pictures(spark, data, pictures)))
+    """Check and decode every file; write the usable ones' ``catalogue`` and the ``rejected``.
+
+    A rejected file that is unreadable has a ``reason``: it is damaged, too large, or in a format
+    for which the executors have no decoder.
+    """
+    allowed = allowed_content(read_pictures(spark, data, pictures))
+    measured = images.measure_pictures(
+        allowed.withColumn("header", F.substring("content", 1, HEADER_BYTES))
+    )
     files = checkpoint(
         measured.select(
             "file_name",
@@ -76,13 +113,15 @@ def photo_files_load(
             file_extension("file_name").alias("extension"),
             file_status("width"),
             *images.MEASUREMENTS,
+            "header",
         )
     )
+    rejected = files.where("status <> 'ok'").select("file_name", "status", "header")
     Delivery(spark, output, "photo_files_load").tables(
-        catalogue=files.where("status = 'ok'").drop("status"),
-        rejected=files.where("status <> 'ok'").select("file_name", "status"),
+        catalogue=files.where("status = 'ok'").drop("status", "header"),
+        rejected=images.explain_failures(rejected),
     )
-    return files
+    return files.drop("header")
 
 
 def photo_prepare(
@@ -123,6 +162,6 @@ def photo_embed(
     spark: SparkSession, data: str, output: str | None = None, *, pictures: str | None = None
 ) -> DataFrame:
     """Run the frozen backbone over every readable picture once and write the ``embeddings``."""
-    embedded = embed_pictures(read_pictures(spark, data, pictures), load_backbone(spark, data))
+    embedded = Backbone.load(spark, data).embed(read_pictures(spark, data, pictures))
     readable = embedded.where("embedding is not null")
     return Delivery(spark, output, "photo_embed").table("embeddings", readable)

@@ -7,16 +7,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.models.saved import LinearUnits, load_units
+from assayer.models.saved import LinearUnits, load_units, logistic, softmax
 from assayer.operators import multilabel
 from assayer.operators.images import map_pictures
 from assayer.operators.ordering import top_labels
 from assayer.operators.relational import attach_truth
 from assayer.operators.tags import tag_flags
 from assayer.plans.photos.curation import KEY, read_photos, with_file_name
-from assayer.plans.photos.pictures import BACKBONE_INPUT, read_pictures
+from assayer.plans.photos.pictures import Backbone, pictures_at, read_pictures
 from assayer.runtime import checkpoint, together
 from assayer.sources.delivery import Delivery
+from assayer.sources.models import is_saved_model, load_model
 from assayer.sources.tables import table_path
 
 SCORE_PLACES = 6
@@ -24,26 +25,45 @@ SCORE_PLACES = 6
 
 @dataclass(frozen=True)
 class Tagger:
-    """A backbone and, on top of it, one sigmoid unit per tag."""
+    """A backbone and, on top of it, a sigmoid per tag, or one softmax if tags are ``exclusive``."""
 
-    backbone: LinearUnits
+    backbone: Backbone
     head: LinearUnits
+    exclusive: bool = False
 
     def __post_init__(self):
-        self.backbone.require_inputs(BACKBONE_INPUT.width)
-        self.head.require_inputs(len(self.backbone.names))
+        self.head.require_inputs(self.backbone.width)
 
     @classmethod
-    def load(cls, spark: SparkSession, models: str) -> "Tagger":
-        """Read the saved tagger, checking that the sizes of its layers fit."""
-        return cls(*load_units(spark.read.parquet(models), "backbone", "tags"))
+    def load(cls, spark: SparkSession, location: str) -> "Tagger":
+        """Read what a training job saved, or a table of units, checking that the sizes fit."""
+        if is_saved_model(spark, location):
+            return load_model(spark, location)
+        first, head = load_units(spark.read.parquet(location), "backbone", "tags")
+        return cls(Backbone([first]), head)
 
     def __call__(self, pixels: np.ndarray) -> np.ndarray:
-        return self.head.probabilities(self.backbone.activations(pixels)).round(SCORE_PLACES)
+        margins = self.head.margins(self.backbone(pixels))
+        return softmax(margins) if self.exclusive else logistic(margins)
+
+    def predict(self, files: DataFrame) -> DataFrame:
+        """Replace ``content`` by ``probs``, one per tag; null for an unreadable file."""
+        return map_pictures(files, self.backbone.preparation, "probs", self)
 
     def score(self, files: DataFrame) -> DataFrame:
-        """Replace ``content`` by ``scores``, one per tag; null for an unreadable file."""
-        return map_pictures(files, BACKBONE_INPUT, "scores", self)
+        """Like ``predict``, but giving ``scores`` rounded to ``SCORE_PLACES``."""
+        preparation = self.backbone.preparation
+        return map_pictures(files, preparation, "scores", lambda x: self(x).round(SCORE_PLACES))
+
+
+def _rank_tags(model: str, pictures: str, out: Delivery) -> DataFrame:
+    tagger, is_png = Tagger.load(out.spark, model), F.col("file_name").endswith("png")
+    files = pictures_at(out.spark, pictures).withColumn("content", F.when(is_png, F.col("content")))
+    scored = checkpoint(tagger.score(files))
+    reason = F.when(is_png, "unreadable").otherwise("not_png").alias("reason")
+    out.csv("skipped", scored.where("scores is null").select("file_name", reason))
+    ranked = top_labels(scored, "scores", tagger.head.names, name="tag")
+    return ranked.select("file_name", "tag", "score", "position")
 
 
 def photo_folder_scoring(
@@ -56,19 +76,20 @@ def photo_folder_scoring(
 ) -> DataFrame:
     """Rank all tags for each PNG file with the saved tagger, and list the files ``skipped``.
 
-    ``models`` and ``pictures`` name other locations than the data folder's own tables.
+    ``models`` and ``pictures`` name other locations than the data folder's own tables: a model
+    that a training job saved, say, and a folder of image files.
     """
-    tagger = Tagger.load(spark, models or table_path(data, "saved_models"))
-    is_png = F.col("file_name").endswith("png")
-    files = read_pictures(spark, data, pictures).withColumn(
-        "content", F.when(is_png, F.col("content"))
-    )
-    scored = checkpoint(tagger.score(files))
-    reason = F.when(is_png, "unreadable").otherwise("not_png").alias("reason")
-    skipped = scored.where("scores is null").select("file_name", reason)
-    Delivery(spark, output, "photo_folder_scoring").csv("skipped", skipped)
-    ranked = top_labels(scored, "scores", tagger.head.names, name="tag")
-    return ranked.select("file_name", "tag", "score", "position")
+    model = models or table_path(data, "saved_models")
+    out = Delivery(spark, output, "photo_folder_scoring")
+    return _rank_tags(model, pictures or table_path(data, "photo_files"), out)
+
+
+def rank_picture_tags(
+    spark: SparkSession, model: str, pictures: str, output: str | None = None
+) -> DataFrame:
+    """Write the tag ``rankings`` of a saved model for a folder or table of pictures."""
+    out = Delivery(spark, output, "rank_picture_tags")
+    return out.table("rankings", _rank_tags(model, pictures, out))
 
 
 def _scored_photos(spark: SparkSession, data: str) -> tuple[DataFrame, list[str]]:

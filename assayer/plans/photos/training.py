@@ -1,10 +1,10 @@
 """Jobs that train taggers on top of the pretrained backbone.
 
 While the backbone is frozen, each picture is decoded and embedded once, and training only
-passes over the short embeddings.
+passes over the embeddings. With ``deep`` these come from the whole pretrained network instead of
+its first layer. What a job saves can be given to the folder scoring and to the upload stream.
 """
 
-import itertools
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -12,58 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.batches import score_batches, training_table
-from assayer.functions.numbers import sigmoid, strings
+from assayer.functions.numbers import strings
 from assayer.functions.randomness import Seed
 from assayer.functions.vectors import array_sum, best_name
 from assayer.models.heads import fit_label_heads, label_head_passes
-from assayer.models.network import Network, Training, network_passes
 from assayer.models.saved import LinearUnits
 from assayer.operators import images, multilabel
 from assayer.operators.splits import random_split
 from assayer.operators.tags import split_untagged, tag_flags
 from assayer.plans.experiments.records import record_results, result_store
-from assayer.plans.photos.curation import KEY, curate, grouped, read_photos, with_file_name
-from assayer.plans.photos.pictures import (
-    BACKBONE_INPUT,
-    embed_pictures,
-    load_backbone,
-    read_pictures,
-)
+from assayer.plans.photos.curation import KEY, Photos, curate, grouped, read_photos, with_file_name
+from assayer.plans.photos.pictures import BACKBONE_INPUT, Backbone, read_pictures
 from assayer.plans.photos.tagging import Tagger, deliver_photo_metrics
-from assayer.runtime import checkpoint, literal_table, map_concurrently
+from assayer.runtime import checkpoint
 from assayer.sources.delivery import Delivery
 from assayer.sources.tables import read_table
 
 STUDY = "photo_tags"
 RATES = ("auc", "accuracy", "precision", "recall", "f1")
-FINETUNE_SCHEMA = (
-    "run string, trained_layers int, augmented boolean, best_pass int, validation_loss double, "
-    + ", ".join(f"test_{rate} double" for rate in RATES)
-)
+# What a true tag weighs in the loss, against one minus that for the others, when tags are rare.
+RARE_TRUE_WEIGHT = 0.93
 
 
-def _embedded(
-    spark: SparkSession, data: str, photos: DataFrame, names: Sequence[str]
-) -> tuple[DataFrame, LinearUnits]:
+def embedded_photos(photos: Photos, files: DataFrame, backbone: Backbone) -> DataFrame:
     """Store the photos that have a readable picture with ``embedding`` and ``truth``."""
-    backbone = load_backbone(spark, data)
-    embeddings = embed_pictures(read_pictures(spark, data), backbone).where("embedding is not null")
-    rows = with_file_name(photos).join(embeddings, "file_name")
-    return checkpoint(rows.withColumn("truth", tag_flags("tags", names))), backbone
+    embeddings = backbone.embed(files).where("embedding is not null")
+    rows = with_file_name(photos.rows).join(embeddings, "file_name")
+    return checkpoint(rows.withColumn("truth", tag_flags("tags", photos.names)))
 
 
 def _manifest_photos(
-    spark: SparkSession, data: str, decoded: DataFrame, column: str, seed: Seed
+    spark: SparkSession, data: str, embedded: DataFrame, seed: Seed
 ) -> tuple[DataFrame, list[str]]:
-    """Store the manifest's photos with ``truth`` and a column of their decoded file.
+    """Store the manifest's photos with ``truth`` and the ``embedding`` of their file.
 
     Also returns the order of the tags. Originals have the ``copy_no`` 0.
     """
-    readable = decoded.select("file_name", F.col(column).isNotNull().alias("readable"))
+    readable = embedded.selectExpr("file_name", "embedding is not null as readable")
     kept, _, shares = curate(spark, data, readable, seed)
     truth = tag_flags("tags", list(shares)).alias("truth")
     photos = kept.select(KEY, "file_name", "split", truth, F.lit(0).alias("copy_no"))
-    return checkpoint(photos.join(decoded, "file_name")), list(shares)
+    return checkpoint(photos.join(embedded, "file_name")), list(shares)
 
 
 def _head_table(rows: DataFrame) -> DataFrame:
@@ -104,6 +93,7 @@ def photo_group_tagger_training(
     *,
     run_name: str = "frozen_backbone",
     augment: bool = False,
+    deep: bool = False,
     results: str | None = None,
     seed: Seed = 0,
 ) -> DataFrame:
@@ -114,17 +104,16 @@ def photo_group_tagger_training(
     ``results``, by default in the output location.
     """
     out = Delivery(spark, output, "photo_group_tagger_training")
-    files, backbone = read_pictures(spark, data), load_backbone(spark, data)
-    embeddings = checkpoint(embed_pictures(files, backbone))
-    rows, names = _manifest_photos(spark, data, embeddings, "embedding", seed)
+    files, backbone = read_pictures(spark, data), Backbone.load(spark, data, deep)
+    rows, names = _manifest_photos(spark, data, checkpoint(backbone.embed(files)), seed)
 
     train = rows.where("split = 'train'")
     if augment:
         originals = images.prepare_images(files, BACKBONE_INPUT).join(train, "file_name")
         copies = images.augment_images(originals, "file_name", images.Augmentation(), seed)
-        copies = score_batches(copies, "pixels", backbone.activations, "embedding")
+        copies = score_batches(copies, "pixels", backbone, "embedding")
         train = checkpoint(train.union(copies.select(*train.columns)))
-    head = fit_label_heads(training_table(train, KEY, "copy_no"), names, len(backbone.names))
+    head = fit_label_heads(training_table(train, KEY, "copy_no"), names, backbone.width)
 
     scored = _scored(rows, out.model(f"models/{run_name}", Tagger(backbone, head)).head)
     store = results or out.path("results")
@@ -132,12 +121,26 @@ def photo_group_tagger_training(
     return _per_tag(scored, names)
 
 
+def fit_all_tags(
+    photos: Photos,
+    files: DataFrame,
+    backbone: Backbone,
+    seed: Seed,
+    true_weight: float = RARE_TRUE_WEIGHT,
+) -> tuple[DataFrame, Tagger]:
+    """The embedded photos with a 30% ``split`` for testing, and a tagger fitted on the rest."""
+    rows = random_split(embedded_photos(photos, files, backbone), KEY, {"test": 0.3}, seed)
+    head = fit_label_heads(_head_table(rows), photos.names, backbone.width, true_weight=true_weight)
+    return rows, Tagger(backbone, head)
+
+
 def photo_all_tags_training(
     spark: SparkSession,
     data: str,
     output: str | None = None,
     *,
-    true_weight: float = 0.93,
+    true_weight: float = RARE_TRUE_WEIGHT,
+    deep: bool = False,
     seed: Seed = 0,
 ) -> DataFrame:
     """Train a tagger for all raw tags with a loss that favours the rare positives.
@@ -146,13 +149,11 @@ def photo_all_tags_training(
     pooled.
     """
     out = Delivery(spark, output, "photo_all_tags_training")
-    photos, names = read_photos(spark, data)
-    rows, backbone = _embedded(spark, data, photos, names)
-    rows = random_split(rows, KEY, {"test": 0.3}, seed)
-    head = fit_label_heads(_head_table(rows), names, len(backbone.names), true_weight=true_weight)
-    scored = _scored(rows, out.model("model", Tagger(backbone, head)).head)
-    deliver_photo_metrics(out, scored.where("split = 'test'"), names)
-    return _per_tag(scored, names)
+    photos, backbone = read_photos(spark, data), Backbone.load(spark, data, deep)
+    rows, tagger = fit_all_tags(photos, read_pictures(spark, data), backbone, seed, true_weight)
+    scored = _scored(rows, out.model("model", tagger).head)
+    deliver_photo_metrics(out, scored.where("split = 'test'"), photos.names)
+    return _per_tag(scored, photos.names)
 
 
 def _learning_curve(rows: DataFrame, passes: Sequence[LinearUnits]) -> list[dict]:
@@ -181,6 +182,7 @@ def photo_dish_training(
     output: str | None = None,
     *,
     max_passes: int = 50,
+    deep: bool = False,
     seed: Seed = 0,
 ) -> DataFrame:
     """Train a classifier for the dish groups and give each photo its most likely dish.
@@ -194,12 +196,12 @@ def photo_dish_training(
     )
     with_dish, without_dish = split_untagged(checkpoint(photos))
     out.table("without_dish", without_dish.select(KEY))
-    rows, backbone = _embedded(spark, data, with_dish, dishes)
+    backbone = Backbone.load(spark, data, deep)
+    rows = embedded_photos(Photos(with_dish, dishes), read_pictures(spark, data), backbone)
     rows = random_split(rows, KEY, {"validation": 0.2}, seed)
 
-    passes = label_head_passes(
-        _head_table(rows), dishes, len(backbone.names), max_passes=max_passes
-    )
+    train = _head_table(rows)
+    passes = list(label_head_passes(train, dishes, backbone.width, max_passes=max_passes))
     curve = _learning_curve(rows, passes)
     checked = [point for point in curve if point["split"] == "validation"]
     best = max(checked, key=lambda p: (p["r_precision"], p["pass"]), default={"pass": len(passes)})
@@ -212,64 +214,3 @@ def photo_dish_training(
         best_name("scores", dishes).alias("predicted"),
         F.array_max("scores").alias("prob"),
     )
-
-
-def photo_backbone_finetune(
-    spark: SparkSession,
-    data: str,
-    output: str | None = None,
-    *,
-    passes: int = 4,
-    rate: float = 3e-4,
-    results: str | None = None,
-    seed: Seed = 0,
-) -> DataFrame:
-    """Fine-tune the tagger with and without its backbone, and with and without augmentation.
-
-    Every run starts from the pretrained backbone and a head fitted on top of it, and keeps its
-    pass of least validation loss. It is saved below ``models`` and entered in the store at
-    ``results``. Returns one row per run with its test metrics.
-    """
-    out = Delivery(spark, output, "photo_backbone_finetune")
-    backbone = load_backbone(spark, data)
-    decoded = images.map_pictures(read_pictures(spark, data), BACKBONE_INPUT, "pixels")
-    decoded = checkpoint(decoded.withColumn("pixels", F.col("pixels").cast("array<float>")))
-    rows, names = _manifest_photos(spark, data, decoded, "pixels", seed)
-
-    embedded = score_batches(rows, "pixels", backbone.activations, "embedding").drop("pixels")
-    head = fit_label_heads(_head_table(checkpoint(embedded)), names, len(backbone.names))
-    start = Network([backbone.weights.T, head.weights.T], [backbone.biases, head.biases])
-
-    def pixel_table(augmented: bool) -> DataFrame:
-        used = rows.where("split <> 'test'")
-        if augmented:
-            train = rows.where("split = 'train'")
-            copies = images.augment_images(train, "file_name", images.Augmentation(), seed)
-            used = used.union(copies.select(*used.columns))
-        columns = ["pixels as features", "truth as label", "split = 'validation' as validation"]
-        return training_table(used.selectExpr(KEY, "copy_no", *columns), KEY, "copy_no")
-
-    tables = map_concurrently(pixel_table, (False, True))
-
-    def run(variant: tuple[int, bool]) -> tuple[str, dict, dict]:
-        layers, augmented = variant
-        name = f"last_{layers}_layers" + ("_augmented" if augmented else "")
-        training = Training(
-            "sigmoid", passes, rate=rate, frozen=len(start.weights) - layers, seed=seed
-        )
-        outcomes = enumerate(network_passes(tables[augmented], start, training), start=1)
-        number, (network, loss) = min(outcomes, key=lambda outcome: outcome[1].validation_loss)
-        out.model(f"models/{name}", {"tags": names, "network": network})
-        test = network.margins(rows.where("split = 'test'").withColumnRenamed("pixels", "features"))
-        scored = test.select(KEY, "split", "truth", F.transform("margins", sigmoid).alias("scores"))
-        settings = {"trained_layers": layers, "augmented": augmented, "best_pass": number}
-        return name, settings, {"validation_loss": loss} | _test_metrics(checkpoint(scored), names)
-
-    runs = map_concurrently(run, itertools.product(range(1, len(start.weights) + 1), (False, True)))
-    entries = [((STUDY, "pictures", name), settings, found) for name, settings, found in runs]
-    record_results(result_store(spark, results or out.path("results")), entries)
-    summary = [
-        (name, *settings.values(), *[found[figure] for figure in ("validation_loss", *RATES)])
-        for name, settings, found in runs
-    ]
-    return literal_table(spark, summary, FINETUNE_SCHEMA)

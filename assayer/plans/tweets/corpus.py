@@ -42,20 +42,21 @@ def valid_tweets(tweets: DataFrame) -> DataFrame:
     return filter_labelled(tweets, "label", TOPICS, required=["tweet_id", "tweet_text"])
 
 
-def ingest_tweets(spark: SparkSession, csv: str, output: str | None = None) -> DataFrame:
+def ingest_tweets(
+    spark: SparkSession, csv: str, output: str | None = None, *, multi_line: bool | None = None
+) -> DataFrame:
     """Load the collected tweet file, extract each text's words and set unusable rows aside.
 
-    Writes ``tweets`` and ``quarantine``, and reports the accepted rows per label.
+    Writes the accepted rows as ``tweets.parquet``, which makes the output a data folder for the
+    other jobs, and the ``quarantine``, and reports the accepted rows per label. ``multi_line`` is
+    that of ``read_delimited``.
     """
     out = Delivery(spark, output, "tweets_ingest")
     words = F.when(~text.is_missing("tweet_text"), text.extract_words("tweet_text"))
-    tweets = read_delimited(spark, csv, ",", TWEET_SCHEMA)
-    judged = checkpoint(tweets.withColumns({"status": tweet_status(), "words": words}))
+    tweets = read_delimited(spark, csv, ",", TWEET_SCHEMA, multi_line).withColumn("words", words)
+    judged = out.sort_out("tweets", tweets, tweet_status())
     is_ok = F.col("status") == "ok"
-    accepted, _ = out.tables(
-        tweets=judged.where(is_ok).drop("status"), quarantine=judged.where(~is_ok)
-    )
-    out.report("labels", dict(sorted(class_sizes(accepted, "label").items())))
+    out.report("labels", dict(sorted(class_sizes(judged.where(is_ok), "label").items())))
     return judged.select(KEY, "status", F.when(is_ok, F.col("label")).alias("label"), "words")
 
 
@@ -91,10 +92,14 @@ def _on_topic(docs: DataFrame) -> DataFrame:
     return docs.where("not off_topic").select(KEY, "label", "tokens")
 
 
-def read_corpus(spark: SparkSession, data: str) -> DataFrame:
+def corpus_of(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The stored training corpus ``(row_no, label, tokens)``."""
-    docs = _first_copies(read_table(spark, data, "tweets"), read_table(spark, data, "lexicon"))
-    return store(_on_topic(docs))
+    return store(_on_topic(_first_copies(tweets, lexicon)))
+
+
+def read_corpus(spark: SparkSession, data: str) -> DataFrame:
+    """The ``corpus_of`` a data folder."""
+    return corpus_of(read_table(spark, data, "tweets"), read_table(spark, data, "lexicon"))
 
 
 def tweet_corpus_prepare(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -144,13 +144,13 @@ def misleading_reach_per_video(
     graph: str | None = None,
     since: str = RECENT_SINCE,
     grain: float = 2e-5,
-    min_score: float = 1e-3,
+    min_score: float = 0.0,
     seed: Seed = 0,
 ) -> DataFrame:
     """For each misleading video, score the recent harmless videos that it leads to, best first.
 
     Scores are unbiased estimates that get closer as ``grain`` shrinks; 0 makes them exact.
-    Pairs below ``min_score``, whose estimates are the least precise, are not listed.
+    Every pair that was reached is listed, unless ``min_score`` asks for the stronger ones only.
     """
     videos = video_graph(spark, data, graph)
     sources = videos.nodes.where("is_known_misleading")

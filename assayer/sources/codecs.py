@@ -15,8 +15,6 @@ PNG_PALETTE = 3
 PAETH = 4
 # Values per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 PNG_CHANNELS = {0: 1, 2: 3, PNG_PALETTE: 1, 4: 2, 6: 4}
-# A header that claims more than this is taken for damage or a decompression bomb.
-MAX_PIXELS = 1 << 28
 VALUES_AT_ONCE = 1 << 23
 
 
@@ -51,7 +49,7 @@ def _open(content: bytes) -> _Filtered | np.ndarray | None:
             return _open_png(content)
         if content.startswith(b"BM"):
             return _decode_bmp(content)
-    except (ValueError, LookupError, struct.error, zlib.error):
+    except (ValueError, LookupError, OverflowError, struct.error, zlib.error):
         return None
     return _decode_other(content)
 
@@ -74,7 +72,7 @@ def _open_png(content: bytes) -> _Filtered | np.ndarray | None:
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     if depth != 8 or interlaced:
         return _decode_other(content)
-    if not 0 < width * height <= MAX_PIXELS:
+    if width * height == 0:
         raise ValueError("impossible size")
     channels = PNG_CHANNELS[colour]
     stride = 1 + width * channels
@@ -133,7 +131,7 @@ def _decode_bmp(content: bytes) -> np.ndarray | None:
     start, header, width, height, _, bits, packing = struct.unpack_from("<IIiiHHI", content, 10)
     if header < 40 or bits != 24 or packing:
         return _decode_other(content)
-    if not 0 < width * abs(height) <= MAX_PIXELS:
+    if width * abs(height) <= 0:
         raise ValueError("impossible size")
     stride = (3 * width + 3) // 4 * 4
     lines = np.frombuffer(content, np.uint8, stride * abs(height), start).reshape(-1, stride)

@@ -3,6 +3,7 @@
 import csv
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from assayer.functions.numbers import quoted
@@ -41,22 +42,31 @@ def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[st
     return _names(_first_line(spark, path), separator)
 
 
+def _has_quoted_line_break(lines: DataFrame) -> bool:
+    """Whether some line ends inside quotes, which leaves it with an odd number of them."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
     separator: str = ",",
     schema: StructType | str | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV files by column name; without ``schema`` the types are inferred.
 
     A header that lacks a declared column is an error; further columns are ignored. A value
-    that is not of its column's type becomes null. Files whose values may hold line breaks are
-    read whole by one task each, so turn ``multi_line`` off for huge files that have none.
+    that is not of its column's type becomes null. Large files are split among tasks, unless
+    values hold line breaks: then each file is read by one. ``multi_line`` says whether they do;
+    by default a scan of the lines finds out.
     """
     line = _first_line(spark, path)
     # Naming the line ending stops the parser from rewriting line breaks inside values.
     ending = {} if line.endswith("\r") else {"lineSep": "\n"}
+    if multi_line is None:
+        multi_line = _has_quoted_line_break(spark.read.text(path, **ending))
     reader = _reader(spark, separator, multiLine=multi_line, **ending)
     if schema is None:
         return reader.csv(path, inferSchema=True)

@@ -5,7 +5,8 @@ import logging
 import threading
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assayer.runtime import map_concurrently, scratch_path
 from assayer.sources.delimited import write_delimited
@@ -54,6 +55,16 @@ class Delivery:
         """Write several Parquet tables side by side, each under its keyword."""
         return map_concurrently(lambda name: self.table(name, frames[name]), frames)
 
+    def sort_out(self, table: str, rows: DataFrame, status: Column) -> DataFrame:
+        """Write the rows of status ``ok`` as a table of a data folder, the rest as ``quarantine``.
+
+        Returns all rows as stored, with their ``status``.
+        """
+        rejected = rows.where(status != "ok").withColumn("status", status)
+        products = {f"{table}.parquet": rows.where(status == "ok"), "quarantine": rejected}
+        accepted, quarantine = self.tables(**products)
+        return accepted.withColumn("status", F.lit("ok")).unionByName(quarantine)
+
     def csv(self, name: str, df: DataFrame) -> None:
         """Write a folder of headed CSV files."""
         write_delimited(df, self.reserve(name), mode="overwrite")

@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with its contents. It must be one that the caller made in this run."""
+    system, location = _open(spark, folder)
+    system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
     system, location = _open(spark, path)

@@ -1,15 +1,71 @@
-"""Picture files as rows ``(file_name, modified_at, content)``."""
+"""Picture files as rows ``(file_name, modified_at, content)``, and their contents as pixels.
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+The files of a folder are decoded by Spark's ``image`` source, which reads PNG, JPEG, BMP, GIF and
+TIFF. Its pixels travel in ``content`` behind a short header, so that folders and tables take the
+same path from there on. A table holds the files' own bytes, which are decoded in the tasks.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import struct
+from collections.abc import Iterator, Sequence
+from importlib.util import find_spec
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.text import file_extension
-from assayer.runtime import literal_table
+from assayer.sources.codecs import PNG_SIGNATURE, decode_pictures
 
 PICTURE_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
+PIXEL_LIMIT_SETTING = "spark.assayer.maxPixels"
+DEFAULT_PIXEL_LIMIT = 1 << 28
+
+# Decoded pixels follow a mark, their height, their width and their number of channels.
+PIXELS_MARK = b"\0BGR"
+PIXELS_START = 16
+# So many leading bytes tell a file's format and size.
+HEADER_BYTES = 34
+# How the files begin that only Pillow reads from a table: PNG that is not 8-bit or is interlaced,
+# BMP that is not 24-bit, JPEG, GIF, TIFF and WebP.
+OTHER_FORMATS = re.compile(
+    rb"\x89PNG.{20}(?:[^\x08]|.{4}\x01)|BM.{26}[^\x18]"
+    rb"|\xff\xd8\xff|GIF8|II\*\0|MM\0\*|RIFF.{4}WEBP",
+    re.DOTALL,
+)
+
+
+def pixel_limit(spark: SparkSession) -> int:
+    """The size beyond which a picture in a table is taken for a decompression bomb."""
+    return int(spark.conf.get(PIXEL_LIMIT_SETTING, str(DEFAULT_PIXEL_LIMIT)))
+
+
+def _file_name(uri: str) -> Column:
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
+def _empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files of zero length, which Spark lists but does not scan. Names stay in the JVM."""
+    scanned = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark)
+    names = scanned.select(F.substring_index("path", "/", -1).alias("file_name"))
+    empty = listed.select(_file_name("value")).join(names, "file_name", "left_anti")
+    return empty.withColumn("content", F.lit(b""))
+
+
+def _decoded_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    shape = F.format_string("%08x" * 3, "image.height", "image.width", "image.nChannels")
+    pixels = F.concat(F.lit(PIXELS_MARK), F.unhex(shape), "image.data")
+    files = spark.read.format("image").load(folder, pathGlobFilter=pattern)
+    decoded = files.select(
+        _file_name("image.origin"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.when(F.col("image.height") > 0, pixels).otherwise(F.lit(b"")).alias("content"),
+    )
+    return decoded.unionByName(_empty_files(spark, folder, pattern), allowMissingColumns=True)
 
 
 def read_images(
@@ -24,15 +80,44 @@ def read_images(
         files = spark.read.schema(PICTURE_SCHEMA).parquet(str(location))
     else:
         pattern = f"*.{{{','.join(extensions)}}}" if extensions else "*"
-        found = spark.read.format("binaryFile").load(str(location), pathGlobFilter=pattern)
-        files = found.select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "content",
-        )
-        # Spark lists files of zero length but does not scan them.
-        names = ([unquote(uri.rpartition("/")[2])] for uri in found.inputFiles())
-        listed = literal_table(spark, names, "file_name string")
-        empty = listed.join(files.select("file_name"), "file_name", "left_anti")
-        files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+        files = _decoded_folder(spark, str(location), pattern)
     return files.where(file_extension("file_name").isin(*extensions)) if extensions else files
+
+
+def _claimed_pixels(content: bytes) -> int:
+    header = content[:HEADER_BYTES].ljust(HEADER_BYTES, b"\0")
+    for mark, layout, offset in ((PNG_SIGNATURE, ">II", 16), (b"BM", "<ii", 18)):
+        if header.startswith(mark):
+            width, height = struct.unpack_from(layout, header, offset)
+            return abs(width * height)
+    return 0
+
+
+def _from_folder(content: bytes) -> np.ndarray | None:
+    """The RGB values of content that Spark has decoded already."""
+    if not content.startswith(PIXELS_MARK) or len(content) <= PIXELS_START:
+        return None
+    height, width, channels = struct.unpack_from(">III", content, len(PIXELS_MARK))
+    values = np.frombuffer(content, np.uint8, offset=PIXELS_START)
+    if len(values) != height * width * channels:
+        return None
+    return values.reshape(height, width, channels)[..., [2, 1, 0] if channels >= 3 else [0, 0, 0]]
+
+
+def decode_contents(contents: Sequence[bytes], max_pixels: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The place and the RGB values (rows × columns × 3) of each readable ``content``."""
+    encoded = [b""] * len(contents)
+    for place, content in enumerate(contents):
+        if (picture := _from_folder(content)) is not None:
+            yield place, picture
+        elif _claimed_pixels(content) <= max_pixels:
+            encoded[place] = content
+    yield from decode_pictures(encoded)
+
+
+def why_unreadable(header: bytes, max_pixels: int) -> str:
+    """``too_large``, ``unsupported_format`` or ``damaged``, from a file's first bytes."""
+    if _claimed_pixels(header) > max_pixels:
+        return "too_large"
+    lacks_decoder = OTHER_FORMATS.match(header) and not find_spec("PIL")
+    return "unsupported_format" if lacks_decoder else "damaged"

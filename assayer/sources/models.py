@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from assayer.sources.files import child, exists, read_bytes, write_bytes
 
 TRUSTED_PACKAGES = ("assayer.", "pyspark.ml.")
+DESCRIPTION = "model.json"
 
 
 def save_model(spark: SparkSession, model: Any, path: str) -> None:
@@ -51,7 +52,12 @@ def save_model(spark: SparkSession, model: Any, path: str) -> None:
         packed = io.BytesIO()
         np.savez(packed, **arrays)
         write_bytes(spark, child(path, "arrays.npz"), packed.getvalue())
-    write_bytes(spark, child(path, "model.json"), json.dumps(description, indent=1).encode())
+    write_bytes(spark, child(path, DESCRIPTION), json.dumps(description, indent=1).encode())
+
+
+def is_saved_model(spark: SparkSession, path: str) -> bool:
+    """Whether ``save_model`` has written to this location."""
+    return exists(spark, child(path, DESCRIPTION))
 
 
 def load_model(spark: SparkSession, path: str) -> Any:
@@ -75,7 +81,7 @@ def load_model(spark: SparkSession, path: str) -> Any:
                 return _trusted_class(kind)(**{name: restore(v) for name, v in fields.items()})
         return value
 
-    return restore(json.loads(read_bytes(spark, child(path, "model.json"))))
+    return restore(json.loads(read_bytes(spark, child(path, DESCRIPTION))))
 
 
 def _class_name(value: Any) -> str:

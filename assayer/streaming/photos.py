@@ -4,36 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.vectors import best_name
-from assayer.models.saved import LinearUnits, load_units
-from assayer.operators.images import map_pictures
+from assayer.models.saved import load_units
 from assayer.plans.photos.pictures import (
     DISH_INPUT,
+    Backbone,
     allowed_content,
     file_status,
     has_allowed_extension,
 )
+from assayer.plans.photos.tagging import Tagger
 from assayer.runtime import spread
 from assayer.sources.delivery import Delivery
 from assayer.sources.images import PICTURE_SCHEMA
 from assayer.sources.tables import read_table, stream_table
 from assayer.streaming.sinks import FILES_PER_BATCH, append_batches, read_appended
 
-ANSWER_SCHEMA = "file_name string, status string, error_code int, dish string"
+ANSWER_SCHEMA = "file_name string, status string, error_code int, dish string, probs array<double>"
 # The code with which an upload of the wrong file type is turned down.
 BAD_EXTENSION_CODE = 1001
 
 
-def answer_uploads(files: DataFrame, dishes: LinearUnits) -> DataFrame:
-    """Each file's most likely dish, or why it is rejected."""
-    decodable = spread(allowed_content(files), "file_name")
-    return map_pictures(decodable, DISH_INPUT, "margins", dishes.margins).select(
+def answer_uploads(files: DataFrame, tagger: Tagger) -> DataFrame:
+    """Each file's most likely dish and the chances of all, or why it is rejected."""
+    return tagger.predict(spread(allowed_content(files), "file_name")).select(
         "file_name",
-        file_status("margins"),
+        file_status("probs"),
         F.when(~has_allowed_extension(), BAD_EXTENSION_CODE).alias("error_code"),
-        best_name("margins", dishes.names).alias("dish"),
+        best_name("probs", tagger.head.names).alias("dish"),
+        "probs",
     )
 
 
+def _append_answers(
+    tagger: Tagger, data: str, out: Delivery, files_per_batch: int, follow: bool
+) -> DataFrame:
+    def products(files: DataFrame) -> dict[str, DataFrame]:
+        kept = files.where(has_allowed_extension())
+        return {"uploads": kept, "answers": answer_uploads(files, tagger)}
+
+    uploads = stream_table(out.spark, data, "photo_files", PICTURE_SCHEMA, files_per_batch)
+    append_batches(uploads, products, out, follow)
+    return read_appended(out, "answers", ANSWER_SCHEMA)
+
+
 def photo_upload_stream(
     spark: SparkSession,
     data: str,
@@ -45,12 +58,19 @@ def photo_upload_stream(
     """Answer each upload in ``answers``, and keep those of an allowed type in ``uploads``."""
     out = Delivery(spark, output, "photo_upload_stream")
     (dishes,) = load_units(read_table(spark, data, "saved_models"), "dish")
-    dishes.require_inputs(DISH_INPUT.width)
+    supplied = Tagger(Backbone([], DISH_INPUT), dishes, exclusive=True)
+    return _append_answers(supplied, data, out, files_per_batch, follow).drop("probs")
 
-    def products(files: DataFrame) -> dict[str, DataFrame]:
-        kept = files.where(has_allowed_extension())
-        return {"uploads": kept, "answers": answer_uploads(files, dishes)}
 
-    uploads = stream_table(spark, data, "photo_files", PICTURE_SCHEMA, files_per_batch)
-    append_batches(uploads, products, out, follow)
-    return read_appended(out, "answers", ANSWER_SCHEMA)
+def serve_dish_model(
+    spark: SparkSession,
+    model: str,
+    data: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
+    """Answer uploads like ``photo_upload_stream``, with a model that a training job saved."""
+    out = Delivery(spark, output, "serve_dish_model")
+    return _append_answers(Tagger.load(spark, model), data, out, files_per_batch, follow)

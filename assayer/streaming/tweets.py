@@ -1,6 +1,7 @@
 """Classifying and counting of tweets as they are collected."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from assayer.functions.fields import first_failure
 from assayer.functions.text import is_missing
 from assayer.plans.tweets.corpus import KEY, TWEET_SCHEMA, lemma_documents, valid_tweets
-from assayer.plans.tweets.labelling import TopicClassifier
+from assayer.plans.tweets.labelling import TopicClassifier, TopicModel
 from assayer.sources.delivery import Delivery
+from assayer.sources.models import load_model
 from assayer.sources.results import VersionedStore
 from assayer.sources.tables import read_table, stream_table
 from assayer.streaming.sinks import FILES_PER_BATCH, append_batches, read_appended, run_stream
@@ -19,7 +21,12 @@ LABEL_SCHEMA = f"{KEY} bigint, status string, topic string, prob double"
 COUNT_SCHEMA = "label string, n_rows bigint, distinct_texts bigint"
 
 
-def label_tweets(tweets: DataFrame, lexicon: DataFrame, classifier: TopicClassifier) -> DataFrame:
+def label_tweets(
+    tweets: DataFrame,
+    lexicon: DataFrame,
+    classifier: TopicClassifier | TopicModel,
+    without_topic: str = "no_known_word",
+) -> DataFrame:
     """Each tweet's topic with its probability, or in ``status`` the reason why it has none."""
     marked = tweets.withColumn("no_text", is_missing("tweet_text"))
     scored = classifier.score(lemma_documents(marked, lexicon, "no_text"))
@@ -27,14 +34,28 @@ def label_tweets(tweets: DataFrame, lexicon: DataFrame, classifier: TopicClassif
         {
             "missing_text": F.col("no_text"),
             "off_topic": F.col("off_topic"),
-            "no_known_word": F.col("topic").isNull(),
+            without_topic: F.col("topic").isNull(),
         }
     )
     answer = {"topic": F.col("topic"), "prob": F.array_max("probs")}
-    given = [F.when(status == "ok", column).alias(name) for name, column in answer.items()]
+    is_answered = (status == "ok") & F.col("topic").isNotNull()
+    given = [F.when(is_answered, column).alias(name) for name, column in answer.items()]
     return scored.select(KEY, status.alias("status"), *given)
 
 
+def _append_labels(
+    label: Callable[[DataFrame], DataFrame],
+    data: str,
+    out: Delivery,
+    files_per_batch: int,
+    follow: bool,
+) -> DataFrame:
+    tweets = stream_table(out.spark, data, "tweets", TWEET_SCHEMA, files_per_batch)
+    texts = tweets.select(KEY, "tweet_text")
+    append_batches(texts, lambda batch: {"labels": label(batch)}, out, follow)
+    return read_appended(out, "labels", LABEL_SCHEMA)
+
+
 def tweet_label_stream(
     spark: SparkSession,
     data: str,
@@ -46,14 +67,26 @@ def tweet_label_stream(
     """Classify each arriving tweet with the saved model and append the answer to ``labels``."""
     out = Delivery(spark, output, "tweet_label_stream")
     lexicon, classifier = read_table(spark, data, "lexicon"), TopicClassifier.load(spark, data)
-    tweets = stream_table(spark, data, "tweets", TWEET_SCHEMA, files_per_batch)
-    append_batches(
-        tweets.select(KEY, "tweet_text"),
-        lambda batch: {"labels": label_tweets(batch, lexicon, classifier)},
-        out,
-        follow,
-    )
-    return read_appended(out, "labels", LABEL_SCHEMA)
+    label = partial(label_tweets, lexicon=lexicon, classifier=classifier)
+    return _append_labels(label, data, out, files_per_batch, follow)
+
+
+def serve_topic_model(
+    spark: SparkSession,
+    model: str,
+    data: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
+    """Label each arriving tweet with a topic model that a training job saved; fits nothing.
+
+    A text without a known term gets the likeliest topic. The answers are appended to ``labels``.
+    """
+    out, saved = Delivery(spark, output, "serve_topic_model"), load_model(spark, model)
+    label = partial(label_tweets, lexicon=saved.lexicon, classifier=saved, without_topic="ok")
+    return _append_labels(label, data, out, files_per_batch, follow)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,9 +53,9 @@ def test_ingest_keeps_every_value_and_replaces_its_outputs(spark, data, tmp_path
     assert found.amount[9_000_000] == Decimal("12.50")
     statuses = found.status[[45622, 45623, 9_000_001, 9_000_005]].tolist()
     assert statuses == ["ok", "excluded", "bad_amount", "bad_label"]
-    parts = [f"{paths[2]}/train", f"{paths[2]}/quarantine"]
+    parts = [f"{paths[2]}/claims.parquet", f"{paths[2]}/quarantine"]
     assert_same_rows(spark.read.schema(train.schema).parquet(*parts), train)
-    assert_same_rows(spark.read.parquet(f"{paths[2]}/test"), test)
+    assert_same_rows(spark.read.parquet(f"{paths[2]}/new_claims.parquet"), test)
 
 
 def test_a_strict_audit_stops_on_bad_labels(spark, data):
@@ -273,7 +273,28 @@ def test_aligned_features_are_the_same_for_both_tables(spark, data, tmp_path):
     few = variant(data, tmp_path / "data", new_claims=lambda claims: claims.slice(0, 3))
     rows = frame(encoding.claims_aligned_features(spark, few))
     wide = rows.pivot(index=["source", "claim_id"], columns="feature", values="value")
-    assert wide.notna().all(axis=None) and wide.columns.intersection(MEASURES).empty
+    assert wide.notna().all(axis=None) and set(MEASURES) < set(wide.columns)
+    power = table(data, "claims").set_index("claim_id").claim_vehicle_power.sort_index()
+    power = power.where(np.isfinite(power))
+    np.testing.assert_allclose(wide.claim_vehicle_power["train"], power.fillna(power.median()))
     causes = wide.filter(like="claim_cause_")
     assert causes.shape[1] == table(data, "claims").claim_cause.nunique(dropna=False)
     assert (causes.sum(axis=1) == 1).all()
+
+
+def test_fold_features_follow_from_the_copies_of_the_fitting_rows(spark, data):
+    rows = frame(encoding.claims_fold_features(spark, data, folds=2))
+    claims = table(data, "claims").query("fraud in ('Y', 'N') and claim_id != 45622")
+    assert sorted(rows.claim_id[rows.role == "validation"]) == sorted(claims.claim_id)
+    assert (rows.role == "test").sum() == 2 * len(table(data, "new_claims"))
+    assert rows.copies.notna().equals(rows.role == "fit")
+
+    own = rows.query("fold == 1 and source == 'train'").merge(claims, on="claim_id")
+    own = own.assign(y=own.fraud == "Y", cause=own.claim_cause.fillna("null level"))
+    fitted = own.loc[own.index.repeat(own.copies.fillna(0))]
+    assert fitted.y.mean() == 0.5
+    levels = fitted.groupby("cause").y.agg(["sum", "count"])
+    rates = ((levels["sum"] + 0.5) / (levels["count"] + 1)).where(levels["count"] > 1, 0.5)
+    filled = own.cause.map(rates).fillna(fitted.cause.map(rates).median())
+    expected = (filled - rates.min()) / (rates.max() - rates.min())
+    np.testing.assert_allclose(np.stack(own.features)[:, len(MEASURES)], expected, atol=1e-9)

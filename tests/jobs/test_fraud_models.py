@@ -8,9 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from assayer import runtime
 from assayer.models.classifiers import Boosting
-from assayer.plans.fraud import detectors, ensembles, sql, training
-from assayer.plans.fraud.claims import MEASURES
+from assayer.plans.fraud import detectors, ensembles, members, preparation, sql, training
+from assayer.plans.fraud.claims import MEASURES, read_claims
+from assayer.plans.fraud.end_to_end import train_from_claim_files
+from assayer.sources.delimited import write_delimited
 from tests.helpers import csv_rows, frame, json_rows, rank_auc, report, run_sql, table
 from tests.odd_tables import reversed_rows, variant
 
@@ -63,7 +66,53 @@ def test_holdout_verdict_follows_from_blind_scores(spark, data, truth, tmp_path)
     assert again.prob.equals(rows.prob)
 
 
-def test_new_claims_are_scored_without_influencing_the_forest(spark, data, truth, tmp_path):
+def test_holdout_labels_never_reach_the_model(spark, data, tmp_path, monkeypatch):
+    def by_id(rows, *_):
+        return rows.selectExpr("*", "if(claim_id % 3 = 0, 'holdout', 'train') as split")
+
+    def flipped(claims):
+        rows = zip(claims["claim_id"].to_pylist(), claims["fraud"].to_pylist())
+        codes = [code if n % 3 else {"Y": "N", "N": "Y"}.get(code, code) for n, code in rows]
+        return claims.set_column(1, "fraud", pa.array(codes))
+
+    monkeypatch.setattr(training, "stratified_split", by_id)
+    first, second = (
+        frame(training.fraud_holdout_validation(spark, folder, boosting=FEW_TREES), "claim_id")
+        for folder in (data, variant(data, tmp_path / "data", claims=flipped))
+    )
+    assert first.prob.equals(second.prob)
+    assert (first.label != second.label).equals(first.split == "holdout")
+
+
+def test_the_model_reads_the_prepared_features_whatever_the_split(spark, data):
+    prepared = frame(preparation.claims_prepare(spark, data).where("source = 'train'"), "claim_id")
+    inputs = frame(training.training_inputs(read_claims(spark, data)[0]), "claim_id")
+    expected = prepared[prepared.claim_id.isin(inputs.claim_id)].drop(columns="source")
+    pd.testing.assert_frame_equal(inputs[expected.columns], expected.reset_index(drop=True))
+
+
+def test_claim_files_lead_to_a_verdict_and_to_scores_of_the_saved_forest(
+    spark, data, truth, tmp_path
+):
+    files = [str(tmp_path / name) for name in ("train_csv", "test_csv")]
+    for claims, path, separator in zip(read_claims(spark, data), files, ";,"):
+        write_delimited(claims, path, separator)
+    out = tmp_path / "out"
+    rows = frame(train_from_claim_files(spark, *files, str(out)))
+    train = rows.query("source == 'train' and status == 'ok'")
+    held = rows.query("split == 'holdout'")
+    assert len(rows) == len(truth) + len(table(data, "new_claims"))
+    assert rows.prob.notna().equals(rows.status == "ok") and rows.split.count() == len(train)
+    assert rows.holdout_prob.count() == len(held) == len(pd.read_parquet(out / "holdout"))
+    assert set(pd.read_parquet(out / "remaining").claim_id) == {*train.claim_id} - {*held.claim_id}
+    assert set(rows.captured_share) == {report(out / "validation", "holdout")["amount_recall"]}
+    assert auc_of(held, truth, "holdout_prob") > 0.7 and auc_of(train, truth) > 0.8
+    assert len(csv_rows(out / "scoring" / "test" / "scores")) == (rows.source == "test").sum()
+
+
+def test_the_forest_depends_neither_on_new_claims_nor_on_the_cores(
+    spark, data, truth, tmp_path, monkeypatch
+):
     rows = frame(training.fraud_score_new_claims(spark, data, str(tmp_path), trees=20), "claim_id")
     train, test = rows[rows.source == "train"], rows[rows.source == "test"]
     assert rows.prob.between(0, 1).all() and auc_of(train, truth) > 0.8
@@ -74,6 +123,7 @@ def test_new_claims_are_scored_without_influencing_the_forest(spark, data, truth
     )
 
     fewer = variant(data, tmp_path / "data", new_claims=lambda claims: claims.slice(0, 10))
+    monkeypatch.setattr(runtime, "parallelism", lambda _: 2)
     again = frame(
         training.fraud_score_new_claims(spark, fewer, str(tmp_path), trees=20), "claim_id"
     )
@@ -113,10 +163,35 @@ def test_trial_metrics_follow_from_the_holdout_scores(spark, many_frauds, tmp_pa
     assert medians == pytest.approx(trials.groupby("model").auc.median().to_dict())
 
 
-def test_every_family_scores_every_claim(spark, data, truth, tmp_path):
+@pytest.fixture
+def validated(monkeypatch):
+    """Collects, for each boosted member, the claims that it is fitted and validated on."""
+    seen, fit = [], members.boosted_trees
+
+    def spy(train, classes, settings, seed, validation):
+        seen.append([set(frame(rows.select("claim_id")).claim_id) for rows in (train, validation)])
+        return fit(train, classes, settings, seed, validation)
+
+    monkeypatch.setattr(members, "boosted_trees", spy)
+    return seen
+
+
+def test_whole_folds_validate_members_with_their_own_encoding(
+    spark, data, truth, tmp_path, validated
+):
+    settings = {"models": ["boosting"], "trials": 1, "boosting": FEW_TREES, "fold_encoding": True}
+    assert ensembles.fraud_model_comparison(spark, data, str(tmp_path), **settings).count() == 1
+    held = pd.read_parquet(tmp_path / "holdout_scores").claim_id
+    (fitted, first), (other_fitted, second) = validated
+    assert fitted < second and other_fitted < first
+    assert sorted([*first, *second, *held, 45622]) == sorted(truth.y.dropna().index)
+
+
+def test_every_family_scores_every_claim(spark, data, truth, tmp_path, validated):
     rows = frame(
         ensembles.fraud_fold_ensemble(spark, data, str(tmp_path), folds=3, boosting=FEW_TREES)
     )
+    assert sum(len(held - fitted) for fitted, held in validated) == truth.y.count() - 1
     assert rows.score.round(4).equals(rows.score) and np.isfinite(rows.score).all()
     quality = {row["model"]: row["auc"] for row in json_rows(tmp_path / "training_quality")}
     for model in ensembles.FAMILIES:
@@ -143,9 +218,8 @@ def test_bagged_boosting(spark, many_frauds, tmp_path):
 
 def test_the_search_refits_its_best_draw(spark, data, truth, tmp_path):
     short = replace(ensembles.SEARCH_BOOSTING, max_rounds=4)
-    rows = frame(
-        ensembles.fraud_boosting_search(spark, data, str(tmp_path), draws=2, boosting=short)
-    )
+    settings = {"draws": 2, "search_rounds": 3, "boosting": short}
+    rows = frame(ensembles.fraud_boosting_search(spark, data, str(tmp_path), **settings))
     best = max(report(tmp_path, "draws"), key=lambda draw: draw["score"])
     assert all((rows[name] == best[name]).all() for name in ensembles.SEARCH_SPACE)
     assert auc_of(rows, truth) > 0.7

@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 
 from assayer.plans.experiments.records import result_store
-from assayer.plans.photos import curation, pictures, tagging, training
+from assayer.plans.photos import curation, end_to_end, pictures, tagging, training
 from assayer.sources.codecs import decode_pictures
+from assayer.sources.delimited import write_delimited
+from assayer.sources.tables import read_table
 from assayer.streaming.photos import photo_upload_stream
-from tests.helpers import csv_rows, frame, rank_auc, report, table, tuples
+from tests.helpers import assert_same_rows, csv_rows, frame, rank_auc, report, table, tuples
 from tests.odd_tables import variant
 from tests.pictures import noise, png
 
@@ -119,6 +121,14 @@ def test_catalogue_of_a_folder(spark, data, tmp_path):
     ]
 
 
+def test_a_table_decodes_like_its_files_do_in_the_jvm(spark, data_root, tmp_path):
+    plain = str(data_root / "sf0.01")
+    for file in table(plain, "photo_files").itertuples():
+        (tmp_path / file.file_name).write_bytes(file.content)
+    from_table = pictures.photo_files_load(spark, plain).where("file_name not rlike '^[._]'")
+    assert_same_rows(pictures.photo_files_load(spark, plain, pictures=str(tmp_path)), from_table)
+
+
 def test_prepared_pictures_and_embeddings(spark, data, decoded, embeddings):
     prepared = frame(pictures.photo_prepare(spark, data), "file_name")
     np.testing.assert_allclose(
@@ -322,6 +332,11 @@ def test_all_tags_training(spark, data, judged, tmp_path):
     right = ((test.prob >= 0.5) == test.label).mean()
     assert csv_rows(tmp_path / "pooled_metrics").accuracy[0] == pytest.approx(right)
 
+    ranked = frame(tagging.photo_folder_scoring(spark, data, models=str(tmp_path / "model")))
+    both = rows.assign(file_name=rows.photo_id + ".png").merge(ranked)
+    assert len(both) == len(rows)
+    np.testing.assert_allclose(both.score, both.prob, atol=1e-6)
+
 
 def test_dish_training_keeps_its_best_pass(spark, data, tmp_path):
     rows = frame(training.photo_dish_training(spark, data, str(tmp_path)))
@@ -333,12 +348,25 @@ def test_dish_training_keeps_its_best_pass(spark, data, tmp_path):
     assert set(pd.read_parquet(tmp_path / "without_dish").photo_id).isdisjoint(rows.photo_id)
 
 
-def test_finetuning_records_each_run(spark, data, tmp_path):
-    runs = frame(training.photo_backbone_finetune(spark, data, str(tmp_path), passes=2), "run")
-    assert list(zip(runs.trained_layers, runs.augmented)) == list(
-        itertools.product((1, 2), (False, True))
-    )
-    assert runs.test_auc.min() > 0.65 and runs.validation_loss.nunique() == 4
-    assert tuples(
-        result_store(spark, str(tmp_path / "results")).read().select("learner")
-    ) == list(zip(runs.run))
+def test_a_recipe_file_leads_to_rankings_by_a_deep_tagger(spark, data, scores, judged, tmp_path):
+    write_delimited(read_table(spark, data, "recipes"), str(tmp_path / "csv"), ";")
+    out = tmp_path / "out"
+    rows = frame(end_to_end.train_from_recipe_file(spark, str(tmp_path / "csv"), data, str(out)))
+    assert len(rows) == 97 * scores.index.str.endswith("png").sum()
+    assert tagging.Tagger.load(spark, str(out / "model")).head.weights.shape == (97, 512)
+    truth = judged[1].rename(index="{}.png".format).stack()
+    photos = rows.dropna().rename(columns={"score": "prob"})
+    assert len(photos) == len(truth)
+    labels = truth[list(zip(photos.file_name, photos.tag))].to_numpy()
+    assert mean_test_auc(photos.assign(label=labels)) > 0.7
+
+
+def test_uploads_are_answered_by_the_dish_model_just_trained(spark, data, decoded, tmp_path):
+    rows = frame(end_to_end.photo_dish_train_and_serve(spark, data, str(tmp_path)))
+    assert rows.status.tolist() == [status_of(name, decoded) for name in rows.file_name]
+    assert rows.probs.notna().equals(rows.status == "ok")
+    np.testing.assert_allclose(np.stack(rows.probs.dropna()).sum(axis=1), 1)
+    held = rows[rows.split == "validation"]
+    right = (held.dish == held.label).mean()
+    assert report(tmp_path / "training", "validation") == {"accuracy": pytest.approx(right)}
+    assert right > 0.75

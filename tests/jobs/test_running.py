@@ -5,10 +5,12 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 
+from assayer import runtime
 from assayer.__main__ import main
+from assayer.batches import training_table
 from assayer.jobs import JOBS
 from assayer.runtime import CHECKPOINT_SETTING, shared_folder
-from tests.helpers import plan_of
+from tests.helpers import plan_of, tuples
 
 
 def test_the_command_line_runs_a_job_with_settings(spark, data, tmp_path):
@@ -37,6 +39,17 @@ def test_a_cluster_has_to_name_its_shared_folder():
     assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
 
 
+def test_training_rows_are_laid_out_alike_on_any_cluster(spark, monkeypatch):
+    def layout(cores: int) -> list[tuple]:
+        monkeypatch.setattr(runtime, "parallelism", lambda _: cores)
+        rows = training_table(spark.range(600, numPartitions=cores), "id", min_task_rows=100)
+        places = rows.selectExpr("spark_partition_id()", "monotonically_increasing_id()", "id")
+        return tuples(places)
+
+    on_two = layout(2)
+    assert on_two == layout(4) and on_two[-1][0] == 5
+
+
 @pytest.mark.parametrize(
     "name", ["claims_interval_features", "cross_validation_folds", "impute_and_scale"]
 )

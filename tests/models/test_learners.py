@@ -1,10 +1,13 @@
 """Each learner finds planted signal on held-out rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from assayer import batches
@@ -12,7 +15,8 @@ from assayer.batches import sum_batches, to_matrix, training_table
 from assayer.models import anomaly, classifiers
 from assayer.models.bayes import truncated
 from assayer.models.density import density_ratio_features, fans_classifier
-from assayer.models.network import Network, Training, fit_network
+from assayer.models.embeddings import embed_documents
+from assayer.models.heads import fit_label_heads
 from assayer.models.newton import fit_newton, logistic_statistics, with_intercept
 from assayer.models.tuning import Search, draw_settings
 from assayer.models.voting import knn_classify
@@ -27,7 +31,7 @@ LEARNERS = {
     "logistic": lambda train: classifiers.logistic_ovr(train, 4),
     "bayes": lambda train: classifiers.naive_bayes(train, 4),
     "hinge": lambda train: classifiers.calibrate(classifiers.linear_svm(train, 4), train, 4),
-    "network": lambda train: classifiers.mlp(train, 4, [16], Training(rate=0.01, repeats=3)),
+    "network": lambda train: classifiers.mlp(*classifiers.hold_back(train, "id", 0), 4, [16], "id"),
     "neighbours": lambda train: knn_classify(train, 4, "id", recall=None),
 }
 
@@ -75,11 +79,55 @@ def test_kernels_separate_a_ring_from_its_centre(spark, kernel):
     assert held_out(model, rows)[1] > 0.9
 
 
-def test_frozen_layers_keep_their_weights(blobs):
-    start = Network.random([4, 8, 4], seed=0)
-    trained = fit_network(blobs, start, Training(passes=1, frozen=1))
-    np.testing.assert_array_equal(trained.weights[0], start.weights[0])
-    assert np.abs(trained.weights[1]).max() > 0
+def test_validation_looks_past_a_flat_step():
+    losses = [1.0, 0.8, 0.8, 0.81, 0.7, 0.6999, 0.72, 0.75, 0.1]
+    assert classifiers.best_step(losses, patience=3, min_gain=0.01) == 5
+    assert classifiers.best_step(losses, patience=1, min_gain=0.01) == 2
+
+
+def test_boosting_grows_on_until_validation_has_its_best_round(spark):
+    draw = np.random.default_rng(5)
+    inputs = draw.normal(size=(500, 6))
+    labels = 1 * (inputs.sum(axis=1) > draw.normal(size=500))
+    rows = as_vectors(labelled_rows(spark, inputs, labels))
+    train, held = rows.where("id >= 200"), rows.where("id < 200")
+    settings = classifiers.Boosting(rate=0.5, max_depth=1, patience=2, min_gain=0.03)
+    chosen = classifiers.boosted_trees(train, 2, settings, validation=held).model
+    longer = classifiers.boosted_trees(train, 2, replace(settings, max_rounds=24)).model
+    losses = longer.evaluateEachIteration(held)
+    assert 6 < chosen.getNumTrees == classifiers.best_step(losses, 2, 0.03) < 22
+    np.testing.assert_allclose(chosen.evaluateEachIteration(held), losses[: chosen.getNumTrees])
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_exact_votes_use_true_distances_in_wide_vectors(spark, sparse):
+    draw = np.random.default_rng(6)
+    inputs = draw.random((300, 700)) * (draw.random((300, 700)) < 8 / np.arange(700, 0, -1) ** 0.9)
+    labels = draw.integers(0, 50, 300)
+    vectors = [SparseVector(700, {int(at): row[at] for at in row.nonzero()[0]}) for row in inputs]
+    given = zip(range(300), vectors if sparse else inputs.tolist(), labels.tolist())
+    rows = spark.createDataFrame(list(given), ["id", "features", "label"])
+    model = knn_classify(rows.where("id >= 50"), 50, "id", k=3, recall=None)
+    found = frame(model.votes(rows.where("id < 50")).select("id", "votes"), "id")
+    nearest = np.linalg.norm(inputs[:50, None] - inputs[50:], axis=2).argsort()[:, :3]
+    np.testing.assert_array_equal(np.stack(found.votes), labels[50:][nearest])
+
+
+def test_label_heads_agree_with_mllib(spark):
+    draw = np.random.default_rng(7)
+    inputs = draw.normal(3, [1, 10, 0.1], (900, 3))
+    rows = labelled_rows(spark, inputs, 1 * (inputs[:, 0] + draw.logistic(size=900) > 5))
+    table = rows.selectExpr("features as embedding", "array(label = 1, false) as truth")
+    head = fit_label_heads(table, ["some", "none"], 3, penalty=1e-6, tolerance=1e-8)
+    expected = LogisticRegression(tol=1e-9).fit(as_vectors(rows))
+    np.testing.assert_allclose(head.weights[0], expected.coefficients, atol=1e-2)
+    assert head.probabilities(inputs)[:, 1].max() < 1e-3
+
+
+def test_a_vocabulary_too_large_for_word_vectors_is_refused(spark):
+    docs = spark.range(10).selectExpr("id", "array('a', 'b', 'c') as tokens")
+    with pytest.raises(ValueError, match="3 words of 100 values"):
+        embed_documents(docs, "id", max_values=299)
 
 
 def test_truncated_bayes_equals_a_fit_on_fewer_features(blobs):
@@ -87,7 +135,8 @@ def test_truncated_bayes_equals_a_fit_on_fewer_features(blobs):
         as_vectors(blobs.withColumn("features", F.slice("features", 1, 3))), 4
     )
     cut = truncated(classifiers.naive_bayes(as_vectors(blobs), 4), [3])
-    np.testing.assert_allclose(cut.weights[0][:3, [0, 2, 3]], shorter.weights[0][:, [0, 2, 3]])
+    seen = [0, 2, 3]
+    np.testing.assert_allclose(cut.log_likelihoods[:3, seen], shorter.log_likelihoods[:, seen])
 
 
 def test_newton_lasso_agrees_with_mllib(spark):

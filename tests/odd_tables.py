@@ -134,7 +134,14 @@ BUILDERS = {
     "graph_edges": _graph_edges,
     "run_records": _run_records,
 }
-FIXED_TABLES = ("lexicon", "word_vectors", "tag_groups", "saved_models")
+FIXED_TABLES = (
+    "lexicon",
+    "word_vectors",
+    "tag_groups",
+    "saved_models",
+    "backbone_layers",
+    "transformer_layers",
+)
 
 
 def write_odd_tables(source: Path, target: Path) -> None:

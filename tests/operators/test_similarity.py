@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.operators import neighbours
+from assayer.operators import centres, neighbours
 from assayer.operators.pooling import pool_word_vectors
 from assayer.operators.sparse_neighbours import count_vectors, nearest_by_counts
 from assayer.operators.spellings import similar_names
@@ -26,6 +26,7 @@ def as_points(spark, vectors):
 
 def test_exact_search_over_many_cells_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_SIDE", 40)
+    monkeypatch.setattr(centres, "MAX_BRANCHES", 4)
     vectors = np.random.default_rng(0).integers(0, 12, (900, 3)).astype(float)
     vectors[::3], vectors[1] = 5.0, 1e4
     found = frame(neighbours.nearest_others(as_points(spark, vectors), 5, cell_points=30), "id")
@@ -34,7 +35,8 @@ def test_exact_search_over_many_cells_and_blocks(spark, monkeypatch):
     np.testing.assert_allclose(np.stack(found.distances), np.sort(apart)[:, :5])
 
 
-def test_approximate_search_reaches_its_recall(spark):
+def test_approximate_search_reaches_its_recall(spark, monkeypatch):
+    monkeypatch.setattr(centres, "MAX_BRANCHES", 8)
     vectors = np.random.default_rng(1).normal(size=(1500, 12))
     search = neighbours.nearest_others(as_points(spark, vectors), 5, recall=0.8, cell_points=30)
     found = frame(search, "id")

@@ -49,6 +49,39 @@ def bmp(pixels: np.ndarray, top_down: bool = False) -> bytes:
     return b"BM" + struct.pack("<III", 54 + len(body), 0, 54) + info + body
 
 
+def packed_png(rows: list[bytes], width: int, depth: int, colour: int) -> bytes:
+    """A PNG of any bit depth from rows that are packed already."""
+    header = struct.pack(">IIBBBBB", width, len(rows), depth, colour, 0, 0, 0)
+    body = zlib.compress(b"".join(b"\0" + row for row in rows))
+    chunks = _chunk(b"IHDR", header), _chunk(b"IDAT", body), _chunk(b"IEND", b"")
+    return b"".join([b"\x89PNG\r\n\x1a\n", *chunks])
+
+
+def palette_bmp(row: bytes, colours: list[tuple[int, int, int]]) -> bytes:
+    """An 8-bit BMP of one row, whose length is a multiple of four."""
+    palette = b"".join(bytes([blue, green, red, 0]) for red, green, blue in colours)
+    info = struct.pack("<IiiHHIIiiII", 40, len(row), 1, 1, 8, 0, len(row), 0, 0, len(colours), 0)
+    start = 54 + len(palette)
+    return b"BM" + struct.pack("<III", start + len(row), 0, start) + info + palette + row
+
+
+def grey_jpeg() -> bytes:
+    """A JPEG of one 8 × 8 block whose coefficients are all 0, which makes every pixel 128."""
+
+    def segment(marker: int, body: bytes) -> bytes:
+        return struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body
+
+    one_code_for_zero = bytes([1]) + bytes(16)
+    segments = [
+        segment(0xDB, bytes([0] + [1] * 64)),
+        segment(0xC0, struct.pack(">BHHBBBB", 8, 8, 8, 1, 1, 0x11, 0)),
+        segment(0xC4, b"\x00" + one_code_for_zero),
+        segment(0xC4, b"\x10" + one_code_for_zero),
+        segment(0xDA, bytes([1, 1, 0, 0, 63, 0])),
+    ]
+    return b"".join([b"\xff\xd8", *segments, b"\x3f\xff\xd9"])
+
+
 def noise(height: int, width: int, channels: int = 3) -> np.ndarray:
     """Random pixels that depend only on their shape."""
     shape = (height, width, channels)

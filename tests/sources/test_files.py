@@ -3,6 +3,7 @@
 import itertools
 import json
 from datetime import datetime
+from importlib.util import find_spec
 
 import numpy as np
 import pytest
@@ -10,18 +11,36 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from assayer.operators.images import keep_valid_images
+from assayer.plans.photos.pictures import photo_files_load
 from assayer.runtime import literal_table
 from assayer.sources.codecs import decode_pictures
 from assayer.sources.delimited import read_delimited, write_delimited
 from assayer.sources.delivery import Delivery
-from assayer.sources.images import read_images
+from assayer.sources.images import PIXEL_LIMIT_SETTING, read_images
 from assayer.sources.models import load_model
 from assayer.sources.results import VersionedStore, upsert_metrics
 from assayer.sources.word_vectors import read_word_vectors, write_word_vectors
 from tests.helpers import tuples
-from tests.pictures import bmp, noise, png
+from tests.pictures import bmp, grey_jpeg, noise, packed_png, palette_bmp, png
 
 AWKWARD = ["", " ", '"', ";", ",", "\\", "\n", "\r", "\t", "#", "é😀", "None", "\0"]
+RARE_FORMATS = {
+    "bits.png": packed_png([b"\xa0", b"\x40"], width=3, depth=1, colour=0),
+    "deep.png": packed_png([bytes([10, 10, 20, 20, 30, 30])], width=1, depth=16, colour=2),
+    "grey.jpg": grey_jpeg(),
+    "palette.bmp": palette_bmp(bytes([0, 1, 1, 1]), [(1, 2, 3), (10, 20, 30)]),
+}
+
+
+@pytest.fixture
+def setting(spark, request):
+    """Changes a setting of the session until the test ends."""
+
+    def change(name: str, value: int) -> None:
+        request.addfinalizer(lambda: spark.conf.unset(name))
+        spark.conf.set(name, value)
+
+    return change
 
 
 @pytest.mark.parametrize("separator", [",", ";"])
@@ -45,6 +64,18 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
         read_delimited(spark, str(path), schema="a int, c int")
 
 
+@pytest.mark.parametrize(("last_text", "is_split"), [('a;"b"\r', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_values_hold_line_breaks(
+    spark, tmp_path, setting, last_text, is_split
+):
+    rows = [*((n, ["", None, f'"{n}", é '][n % 3]) for n in range(9999)), (9999, last_text)]
+    df = literal_table(spark, rows, "id int, text string")
+    write_delimited(df.coalesce(1), str(tmp_path / "csv"))
+    setting("spark.sql.files.maxPartitionBytes", 20_000)
+    loaded = read_delimited(spark, str(tmp_path / "csv"), schema=df.schema)
+    assert (loaded.rdd.getNumPartitions() > 1, tuples(loaded)) == (is_split, rows)
+
+
 def test_word_vectors_keep_every_bit(spark, tmp_path):
     values = np.float32([[1e-30, -0.1, 3e38], [1 / 3, 0, 7]]).tolist()
     df = literal_table(spark, zip(["Straße", "12"], values), "word string, vector array<float>")
@@ -68,6 +99,15 @@ def test_an_interrupted_save_leaves_the_store_readable(spark, tmp_path):
         assert tuples(store.read()) == [("A", 0, 0.0), ("a", 2, 1.0), ("b", 2, None)]
 
 
+def test_a_store_expires_only_versions_that_it_wrote_itself(spark, tmp_path):
+    VersionedStore(spark, str(tmp_path), "id long").save(spark.range(1))
+    store = VersionedStore(spark, str(tmp_path), "id long", kept_versions=2)
+    for rows in (2, 3, 4):
+        store.save(spark.range(rows))
+    assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [1, 3, 4]
+    assert store.read().count() == 4
+
+
 def test_a_delivery_replaces_only_its_own_products(spark, tmp_path):
     for rows in (3, 2):
         assert Delivery(spark, str(tmp_path), "job").table("own", spark.range(rows)).count() == rows
@@ -124,3 +164,28 @@ def test_a_folder_of_pictures(spark, tmp_path):
     assert tuples(pictures.select("file_name")) == [("a+é b%20.png",), ("junk.png",)]
     manifest = literal_table(spark, [[name] for name in [*files, "absent.png"]], "file_name string")
     assert tuples(keep_valid_images(manifest, pictures)) == [("a+é b%20.png",)]
+
+
+def test_a_folder_may_hold_rare_formats(spark, tmp_path):
+    for name, content in {**RARE_FORMATS, "void +1.png": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    found = photo_files_load(spark, "unused", pictures=str(tmp_path)).drop("stem", "extension")
+    assert tuples(found) == [
+        ("bits.png", "ok", 3, 2, 765, 765, 765),
+        ("deep.png", "ok", 1, 1, 10, 20, 30),
+        ("grey.jpg", "ok", 8, 8, 8192, 8192, 8192),
+        ("palette.bmp", "ok", 4, 1, 31, 62, 93),
+        ("void +1.png", "unreadable", *[None] * 5),
+    ]
+
+
+@pytest.mark.skipif(bool(find_spec("PIL")), reason="with Pillow a table may hold any format")
+def test_a_table_tells_why_a_file_is_unreadable(spark, tmp_path, setting):
+    files = {**RARE_FORMATS, "cut.png": png(noise(2, 2))[:-20], "large.png": png(noise(9, 9))}
+    location = str(tmp_path / "files.parquet")
+    literal_table(spark, files.items(), "file_name string, content binary").write.parquet(location)
+    setting(PIXEL_LIMIT_SETTING, 80)
+    photo_files_load(spark, "unused", str(tmp_path), pictures=location)
+    rejected = spark.read.parquet(str(tmp_path / "rejected")).select("file_name", "reason")
+    reasons = dict.fromkeys(RARE_FORMATS, "unsupported_format")
+    assert dict(tuples(rejected)) == reasons | {"cut.png": "damaged", "large.png": "too_large"}
