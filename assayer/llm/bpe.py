@@ -8,11 +8,10 @@ Nothing is shuffled.
 
 import base64
 import os
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, count, islice
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -31,54 +30,72 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The vocabulary travels with the tasks.
 MAX_TOKENS = 1 << 20
 MAX_REMEMBERED_WORDS = 500_000
-LONG_WORD_BYTES = 64
+# A recursive query has a fixed cost per step, so it gets the words of much text at once.
+BYTES_ENCODED_AT_ONCE = 4 << 20
+TOKENS_DECODED_AT_ONCE = 1 << 18
 TEXTS_DECODED_AT_ONCE = 256
+LONG_WORD_BYTES = 64
+
+# A row is a token between the byte positions ``start`` and ``stop``, and knows the ``next`` token.
+# When a pair contracts, its second row takes over the place of both and its first row goes.
+CONTRACT_LEFTMOST_SQL = """
+WITH RECURSIVE state AS (
+    SELECT word, start, start + 1 AS stop, token, next, false AS settled FROM symbols
+    UNION ALL (
+        WITH lowest AS (
+            SELECT word, min(merged::BIGINT << 32 | start) AS choice,
+                arg_min(stop, merged::BIGINT << 32 | start) AS middle
+            FROM state JOIN merges ON head = token AND tail = next GROUP BY word
+        ),
+        chosen AS (
+            SELECT word, (choice >> 32)::INT AS merged, (choice & 4294967295)::INT AS first, middle
+            FROM lowest
+        )
+        SELECT word, if(start = middle, first, start), stop, if(start = middle, merged, token),
+            if(stop = first, merged, next), merged IS NULL
+        FROM state LEFT JOIN chosen USING (word)
+        WHERE NOT settled AND start IS DISTINCT FROM first
+    )
+)
+SELECT start, token FROM state WHERE settled
+"""
 
 # A token outranks the two it is made of, so once a pair is the lowest, its occurrences are the
 # next to contract, from left to right. A long word takes those steps in one, skipping every second
 # of overlapping pairs; its time would otherwise grow with the square of its length.
-CONTRACT_PAIRS_SQL = """
+CONTRACT_REPEATS_SQL = """
 WITH RECURSIVE state AS (
-    SELECT word, is_long, start, start + 1 AS stop, token, false AS settled FROM symbols
+    SELECT word, start, start + 1 AS stop, token, false AS settled FROM symbols
     UNION ALL (
-        WITH active AS MATERIALIZED (FROM state WHERE NOT settled),
-        pairs AS MATERIALIZED (
-            SELECT a.word, a.is_long, a.start, b.start AS middle, b.stop, merged
-            FROM active a
-            JOIN active b ON b.start = a.stop AND b.word = a.word
+        WITH pairs AS MATERIALIZED (
+            SELECT a.word, a.start, b.start AS middle, b.stop, merged
+            FROM state a
+            JOIN state b ON b.start = a.stop AND b.word = a.word
             JOIN merges ON head = a.token AND tail = b.token
         ),
-        lowest AS MATERIALIZED (
-            SELECT word, min(merged) AS merged, min(merged::BIGINT << 32 | start) AS leftmost
-            FROM pairs GROUP BY word
-        ),
-        ties AS MATERIALIZED (FROM pairs JOIN lowest USING (word, merged)),
+        lowest AS MATERIALIZED (SELECT word, min(merged) AS merged FROM pairs GROUP BY word),
         repeats AS (
             SELECT *, row_number() OVER along AS nth,
                 start IS DISTINCT FROM lag(middle) OVER along AS is_apart
-            FROM ties WHERE is_long WINDOW along AS (ORDER BY start)
+            FROM pairs JOIN lowest USING (word, merged) WINDOW along AS (ORDER BY start)
         ),
         chosen AS MATERIALIZED (
-            SELECT start, middle, stop, merged FROM ties
-            WHERE NOT is_long AND (merged::BIGINT << 32 | start) = leftmost
-            UNION ALL
-            SELECT start, middle, stop, merged FROM repeats
-            QUALIFY (nth - max(nth) FILTER (is_apart) OVER (ORDER BY start)) % 2 = 0
+            FROM repeats QUALIFY (nth - max(nth) FILTER (is_apart) OVER (ORDER BY start)) % 2 = 0
         )
-        SELECT active.word, is_long, active.start, coalesce(chosen.stop, active.stop),
+        SELECT state.word, state.start, coalesce(chosen.stop, state.stop),
             coalesce(chosen.merged, token), lowest.word IS NULL
-        FROM active
-        LEFT JOIN lowest ON lowest.word = active.word
-        LEFT JOIN chosen ON chosen.start = active.start
-        ANTI JOIN chosen absorbed ON absorbed.middle = active.start
+        FROM state
+        LEFT JOIN lowest ON lowest.word = state.word
+        LEFT JOIN chosen ON chosen.start = state.start
+        ANTI JOIN chosen absorbed ON absorbed.middle = state.start
+        WHERE NOT settled
     )
 )
-SELECT start, token FROM state WHERE settled ORDER BY start
+SELECT start, token FROM state WHERE settled
 """
 
 JOIN_TOKENS_SQL = """
-SELECT owner, unhex(string_agg(spelling, '' ORDER BY position)) AS bytes
-FROM encoded JOIN vocabulary USING (token) GROUP BY owner
+SELECT unhex(string_agg(spelling, '' ORDER BY position)) FROM encoded JOIN vocabulary USING (token)
 """
 
 
@@ -126,11 +143,15 @@ class Coder:
         tokens = vocabulary.tokens
         self._pattern, self._merges = regex.compile(vocabulary.pattern), vocabulary.merges()
         self._spellings = pa.array([token.hex() for token in tokens])
+        self._sizes = np.array([len(token) for token in tokens], np.int32)
         self._byte_tokens = np.array([tokens.index(bytes([byte])) for byte in range(256)], np.int32)
         self._inside_token = np.zeros((256, 256), bool)
         for pair in {pair for token in tokens for pair in zip(token, token[1:])}:
             self._inside_token[pair] = True
-        self._words, self._encoded = {}, None
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._encoded = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:
@@ -147,49 +168,60 @@ class Coder:
         # Two bytes that are neighbours in no token can never merge, so a word is cut there too.
         begins = ~self._inside_token[np.roll(data, 1), data]
         begins[bounds[:-1]] = True
-        word = np.cumsum(begins, dtype=np.int32)
+        word, tokens = np.cumsum(begins, dtype=np.int32), self._byte_tokens[data]
         symbols = {
             "word": word,
-            "is_long": np.bincount(word)[word] > LONG_WORD_BYTES,
             "start": np.arange(len(data), dtype=np.int32),
-            "token": self._byte_tokens[data],
+            "token": tokens,
+            "next": np.roll(np.where(begins, -1, tokens), -1),
         }
-        self._database.register("symbols", pa.table(symbols))
-        found = self._database.execute(CONTRACT_PAIRS_SQL).fetchnumpy()
-        offsets = np.searchsorted(found["start"], bounds).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, found["token"])
+        is_long, token_at = np.bincount(word)[word] > LONG_WORD_BYTES, np.full_like(tokens, -1)
+        for statement, rows in ((CONTRACT_LEFTMOST_SQL, ~is_long), (CONTRACT_REPEATS_SQL, is_long)):
+            if rows.any():
+                self._database.register("symbols", pa.table(symbols).filter(rows))
+                found = self._database.execute(statement).fetchnumpy()
+                token_at[found["start"]] = found["token"]
+        starts = np.flatnonzero(token_at >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), token_at[starts])
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text."""
-        if not 0 < len(self._words) <= MAX_REMEMBERED_WORDS:
-            self._words = defaultdict(count().__next__)
-            self._encoded = pa.array([], pa.list_(pa.int32()))
-        words = [self._pattern.findall(text) for text in texts]
-        numbers = np.fromiter(map(self._words.__getitem__, chain.from_iterable(words)), np.int32)
-        if unseen := len(self._words) - len(self._encoded):
-            new = [word.encode() for word in islice(reversed(self._words), unseen)][::-1]
-            self._encoded = pa.concat_arrays([self._encoded, self._contract(new)])
-        ids = self._encoded.take(numbers)
-        offsets = ids.offsets.take(np.cumsum([0, *map(len, words)]))
+        split = [pa.array(self._pattern.findall(t, concurrent=False), pa.binary()) for t in texts]
+        if len(self._words) > MAX_REMEMBERED_WORDS:
+            self._forget()
+        # Words are numbered as they first appear, so the remembered ones keep their numbers.
+        known, words = len(self._words), pa.concat_arrays([self._words, *split]).dictionary_encode()
+        new = self._contract(words.dictionary[known:].to_numpy(zero_copy_only=False))
+        self._words, self._encoded = words.dictionary, pa.concat_arrays([self._encoded, new])
+        ids = self._encoded.take(words.indices[known:])
+        offsets = ids.offsets.take(np.cumsum([0, *map(len, split)]))
         return pa.ListArray.from_arrays(offsets, ids.values)
 
+    def _join(self, tokens: np.ndarray) -> bytes:
+        positions = np.arange(len(tokens), dtype=np.int32)
+        self._database.register("encoded", pa.table({"position": positions, "token": tokens}))
+        return self._database.execute(JOIN_TOKENS_SQL).fetchall()[0][0]
+
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes that each list of token ids stands for."""
         tokens = ids.flatten().fill_null(-1).to_numpy()
-        if ((tokens < 0) | (tokens >= len(self._spellings))).any():
+        if ((tokens < 0) | (tokens >= len(self._sizes))).any():
             raise ValueError("a token id is not in the vocabulary")
-        owner = np.repeat(np.arange(len(ids), dtype=np.int32), ids.value_lengths().to_numpy())
-        rows = {"owner": owner, "position": np.arange(len(tokens), dtype=np.int32), "token": tokens}
-        self._database.register("encoded", pa.table(rows))
-        found = dict(self._database.execute(JOIN_TOKENS_SQL).fetchall())
-        return [found.get(owner, b"") for owner in range(len(ids))]
+        parts = slices(len(tokens), TOKENS_DECODED_AT_ONCE)
+        joined = b"".join(self._join(tokens[part]) for part in parts)
+        firsts = np.cumsum([0, *ids.value_lengths().to_numpy()])
+        bounds = np.append(0, np.cumsum(self._sizes[tokens]))[firsts]
+        return [joined[begin:end] for begin, end in pairwise(bounds)]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """Encode each whole text, without special tokens, to the ids that tiktoken gives.
 
-    Returns one row per input row: ``doc_id`` and ``ids``. With ``decode`` the same task also turns
-    the ids back into the bytes ``decoded``.
+    Returns one row per input row: ``doc_id`` and ``ids``, an array or, if ``packed``, the bytes of
+    little-endian unsigned 32-bit integers that training shards hold. With ``decode`` the same task
+    also turns the ids back into the bytes ``decoded``.
 
     Null and empty texts have no ids, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows
     are each encoded, and no rows give no rows.
@@ -198,10 +230,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = Fals
 
     def encode(texts: pa.Array) -> list:
         ids = coder.encode(texts.to_pylist())
-        return [ids, coder.decode(ids)] if decode else [ids]
+        given = [row.values.to_numpy().astype("<u4").tobytes() for row in ids] if packed else ids
+        return [given, coder.decode(ids)] if decode else [given]
 
-    columns = "ids array<int>, decoded binary" if decode else "ids array<int>"
-    return map_texts(docs.select(doc_id(), text_string()), encode, columns)
+    columns = ("ids binary" if packed else "ids array<int>") + ", decoded binary" * decode
+    return map_texts(docs.select(doc_id(), text_string()), encode, columns, BYTES_ENCODED_AT_ONCE)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

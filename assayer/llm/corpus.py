@@ -49,22 +49,29 @@ def row_key() -> Column:
     return F.struct("doc_id", "text_hash").alias("row_key")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that working memory follows ``SLICE_BYTES`` plus one text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that working memory follows ``slice_bytes`` plus one text."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
-        starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
         for begin, end in pairwise([*starts, len(batch)]):
             yield batch.slice(begin, end - begin)
 
 
-def map_texts(texts: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
+def map_texts(
+    texts: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    columns: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """Replace ``text`` by the ``columns`` that ``compute`` returns for each slice of texts."""
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(columns)])
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes):
             carried = batch.drop_columns("text").columns
             yield pa.record_batch([*carried, *compute(batch["text"])], schema=layout)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.batches import batch_udf, slices
+from assayer.batches import slices
 from assayer.llm.bpe import Vocabulary, encode_texts
 from assayer.llm.chat import PARTS_PER_BATCH, ChatTemplate, format_conversations
 from assayer.llm.corpus import text_bytes
@@ -82,7 +82,7 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data: str) -> DataFrame:
-    """For each document, the first of those that word pairs at a similarity of 0.8 connect it to."""
+    """For each document, the first of its group of texts whose word pairs are 80% alike."""
     similarity = Similarity(words=2, threshold=0.8)
     return find_near_copies(_documents(spark, data), similarity).drop("text_hash")
 
@@ -104,7 +104,9 @@ def _read_back(parts: Iterable[dict], template: ChatTemplate) -> Iterator[tuple]
         yield conv_id, n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), chars, status
 
 
-def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate(), **settings) -> DataFrame:
+def chat_digests(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), **settings
+) -> DataFrame:
     """Format conversations, then read each one's turns and learned text back from the output.
 
     A digest cannot be split, so the parts of a long conversation stream through one task.
@@ -130,7 +132,8 @@ def document_secrets(spark: SparkSession, data: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     tagger = fit_corpus_tagger(read_table(spark, data, "documents"))
     return find_secrets(_documents(spark, data), tagger).select(
@@ -154,15 +157,11 @@ def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data: str, *, ranks: str | None = None) -> DataFrame:
-    """For each document, digests of its token ids, as little-endian words, and of their decoding."""
-
-    def digests(ids: pa.Array) -> pa.Array:
-        words = (row.values.to_numpy().astype("<u4") for row in ids)
-        return pa.array([hashlib.sha256(row).hexdigest() for row in words], pa.string())
-
-    return encode_texts(_documents(spark, data), Vocabulary.read(ranks), decode=True).select(
+    """For each document, digests of its token ids and of the bytes that they decode to."""
+    vocabulary = Vocabulary.read(ranks)
+    return encode_texts(_documents(spark, data), vocabulary, packed=True, decode=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        batch_udf(digests, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "octet_length(ids) div 4 as n_tokens",
+        "sha2(ids, 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
     )
