@@ -68,7 +68,9 @@ def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
     """For each document, the benchmark items that it quotes or re-parameterises."""
     benchmark = read_table(spark, data, "benchmark")
-    return find_contamination(_documents(spark, data), benchmark).drop("text_hash")
+    return find_contamination(_documents(spark, data), benchmark).selectExpr(
+        "doc_id", "contaminated", "size(item_ids) as n_items", "item_ids", "matches"
+    )
 
 
 def document_languages(spark: SparkSession, data: str) -> DataFrame:
