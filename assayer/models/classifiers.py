@@ -30,8 +30,9 @@ from assayer.sizes import row_count, store
 
 # A class that training never saw has an infinite margin, which is cut off here.
 LARGEST_MARGIN = 1e3
-# The tolerance ends a fit; the limit only guards against one that never settles.
-UNTIL_CONVERGED = {"tol": 1e-3, "maxIter": 1000}
+# A fit ends once twenty iterations together gain less than the share ``tol`` of its first loss.
+# The limit only guards against one that never settles.
+UNTIL_CONVERGED = {"tol": 1e-2, "maxIter": 1000}
 
 # Searches, folds and classes multiply, and every running fit caches its own copy of the rows.
 _running_fits = threading.Semaphore(CONCURRENT_JOBS)
@@ -324,7 +325,7 @@ def mlp(
     return stages[best_step(losses, patience, min_gain) - 1]
 
 
-def linear_svm(train: DataFrame, classes: int, penalty: float = 1e-4) -> OneVsRest:
+def linear_svm(train: DataFrame, classes: int, penalty: float = 1e-3) -> OneVsRest:
     """One linear hinge-loss classifier per class; ``calibrate`` gives it meaningful chances."""
     settings = {"regParam": penalty, "standardization": False, **UNTIL_CONVERGED}
 
@@ -361,7 +362,7 @@ def kernel_svm(
     kernel: Literal["linear", "polynomial", "gaussian"] = "gaussian",
     gamma: float | None = None,
     landmarks: int = 512,
-    penalty: float = 1e-4,
+    penalty: float = 1e-3,
     seed: Seed = 0,
 ) -> OneVsRest | KernelMachine:
     """``linear_svm`` behind a kernel that is approximated through ``landmarks`` rows."""
