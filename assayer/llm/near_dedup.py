@@ -26,10 +26,7 @@ from assayer.llm.corpus import (
 )
 from assayer.llm.minhash import SIGNATURE, Similarity
 from assayer.operators.joins import HotKeys, lookup_join
-from assayer.runtime import shuffle_tasks
-from assayer.sizes import is_small, row_count, size_of, store_compact
-
-MIN_TASK_PAIRS = 1000
+from assayer.sizes import is_small, row_count, store_compact
 
 
 def _nodes(signatures: DataFrame) -> DataFrame:
@@ -108,11 +105,8 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             linked = [similarity.are_linked(one.as_py(), other.as_py()) for one, other in both]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs, small = store_compact(pairs.select("a", "b")), is_small(texts)
-    if small:
-        tasks = min(row_count(pairs) // MIN_TASK_PAIRS + 1, shuffle_tasks(pairs.sparkSession))
-        pairs = pairs.repartition(tasks)
-    return store_compact(_with_both(pairs, texts, small).mapInArrow(confirm, "a bigint, b bigint"))
+    with_texts = _with_both(store_compact(pairs.select("a", "b")), texts, small=False)
+    return store_compact(with_texts.mapInArrow(confirm, "a bigint, b bigint"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -176,7 +170,7 @@ def _candidate_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Dat
     holders = store_compact(nodes.join(paired, "node", "left_semi").select("node", "row_key"))
     rows = docs.select(F.struct(doc_id(), text_hash()).alias("row_key"), text_bytes())
     texts = write_shared(rows.join(measured(holders), "row_key").drop("row_key"), "texts")
-    if size_of(texts).rows == row_count(holders):
+    if texts.count() == row_count(holders):
         return texts
     return write_shared(texts.dropDuplicates(["node"]), "texts")
 
