@@ -17,10 +17,24 @@ from assayer.llm.quality import drop_low_quality
 from assayer.runtime import spread
 from assayer.sources.tables import read_table
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
+
+def _for_python(docs: DataFrame) -> DataFrame:
+    """Spread the documents over the cores, and have the session hand them over in small batches.
+
+    An executor keeps much of the memory that its largest batches took outside the heap, and over
+    several stages that adds up. A batch size that the user has set is left alone.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(docs, "doc_id")
+
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that resemble those labelled good."""
-    return drop_low_quality(spread(docs, "doc_id"), read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(_for_python(docs), read_table(spark, sf_dir, "labels"))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,17 +44,17 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document per group of texts whose five-word shingles are 80% alike."""
-    return drop_near_copies(spread(docs, "doc_id"), Similarity(words=5, threshold=0.8))
+    return drop_near_copies(_for_python(docs), Similarity(words=5, threshold=0.8))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return drop_contaminated(spread(docs, "doc_id"), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_for_python(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the digest of the text that they decode to."""
-    return encode_texts(spread(docs, "doc_id"), Vocabulary.read(), decode=True).select(
+    return encode_texts(_for_python(docs), Vocabulary.read(), decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
