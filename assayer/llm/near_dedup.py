@@ -2,8 +2,9 @@
 
 Documents with equal sets become one *node*. Each pair of a node's halves is its key in one hash
 table. The members of a bucket are compared with its most typical member only, which settles a
-group of near copies in linear time. Where that leaves a bucket divided, its members are matched
-exactly through their rarest shingles, so no bucket is capped and none is expanded into all pairs.
+group of near copies in linear time. Where that leaves the members around one such pivot divided,
+they are matched exactly through their rarest shingles, so no bucket is capped and none is expanded
+into all pairs.
 """
 
 from collections.abc import Iterator
@@ -63,8 +64,11 @@ def _table_entries(sharing: DataFrame) -> DataFrame:
     return pairs.select("node", "typical", F.xxhash64("first", "second").alias("bucket"))
 
 
-def _stars(sharing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each bucket's pivot with its other members, and the members of large buckets."""
+def _stars(sharing: DataFrame) -> DataFrame:
+    """Each bucket's pivot ``b`` with its other members ``a``, once however many buckets they share.
+
+    A pair is ``crowded`` if one of those buckets has further members.
+    """
     entries = _table_entries(sharing)
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("members"),
@@ -80,9 +84,10 @@ def _stars(sharing: DataFrame) -> tuple[DataFrame, DataFrame]:
     brief = store_compact(brief.distinct())
     crowded = brief.where("bucket is not null").drop("node")
     members = lookup_join(entries, crowded, ["bucket"], ["node"], "inner", small=is_small(brief))
-    members = store_compact(members.where("node != pivot").select("bucket", "pivot", "node"))
+    members = members.where("node != pivot").drop("typical")
     pairs = brief.where("node is not null").unionByName(members)
-    return store_compact(pairs.selectExpr("node as a", "pivot as b").distinct()), members
+    pairs = pairs.groupBy(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    return store_compact(pairs.agg(F.expr("bool_or(bucket is not null) as crowded")))
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, small: bool) -> DataFrame:
@@ -113,11 +118,16 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(measured(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _unsettled(summaries: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The nodes of buckets whose members, the pivot aside, still lie in different components."""
-    spread = _with_roots(members, roots).groupBy("bucket")
-    divided = spread.agg(F.expr("min(root) < max(root) as divided")).where("divided")
-    left = lookup_join(members, store_compact(divided), ["bucket"], ["node"], "left_semi")
+def _unsettled(summaries: DataFrame, pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of each pivot's crowded buckets, if they still lie in different components.
+
+    Near copies meet in hundreds of buckets but under few pivots, so a pivot's buckets are judged
+    together. That can only add nodes to those of the buckets that are divided themselves.
+    """
+    members = pairs.where("crowded").selectExpr("a as node", "b as pivot")
+    stars = _with_roots(members, roots).groupBy("pivot")
+    divided = stars.agg(F.expr("min(root) < max(root) as divided")).where("divided")
+    left = lookup_join(members, store_compact(divided), ["pivot"], ["node"], "left_semi")
     return store_compact(_with_roots(summaries.join(left.select("node").distinct(), "node"), roots))
 
 
@@ -178,12 +188,12 @@ def _candidate_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Dat
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every node that is linked to a smaller one, directly or not."""
     sharing = _sharing_halves(nodes)
-    pairs, members = _stars(sharing)
+    pairs = _stars(sharing)
     summaries = sharing.select("node", "size", "parity")
     texts = _candidate_texts(docs, nodes, pairs)
     likely = _with_both(pairs, summaries, is_small(sharing)).where(similarity.may_be_linked())
     roots = connected_components(_confirm(likely, texts, similarity))
-    unsettled = _unsettled(summaries, members, roots)
+    unsettled = _unsettled(summaries, pairs, roots)
     if not row_count(unsettled):
         return roots
     links = _confirm(_remaining_pairs(unsettled, texts, similarity), texts, similarity)
