@@ -1,30 +1,31 @@
 """Conversations as training text, with a loss flag on every segment.
 
-A template declares how a turn is written and which orders of roles are valid. The turns are
-sorted into ranges, so a conversation of any length is spread over as many tasks as it fills. A
-task does not know in which state its stretch of a conversation begins; it runs the state machine
-from every state, and the outcomes of consecutive stretches are composed afterwards.
+A template declares how a turn is written and which orders of roles are valid. A short conversation
+is written and validated by one task, after a single shuffle. The turns of long ones are sorted into
+ranges, so each is spread over as many tasks as it fills. A task does not know in which state its
+stretch of a conversation begins; it runs the state machine from every state, and the outcomes of
+consecutive stretches are composed afterwards.
 """
 
 import re
 import string
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import accumulate, batched, groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assayer.llm.corpus import text_slices, text_string, write_shared
 from assayer.operators.joins import lookup_join
-from assayer.sizes import store
+from assayer.sizes import row_count, store
 
 PARTS_PER_BATCH = 64
 PART = (
@@ -139,23 +140,56 @@ def _parts(turns: Iterable[dict], template: ChatTemplate, part_turns: int) -> It
             yield conv_id, part, len(chunk), "".join(texts), spans, exits
 
 
-def _format(
-    batches: Iterator[pa.RecordBatch], template: ChatTemplate, part_turns: int, layout: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    turns = (turn for batch in text_slices(batches) for turn in batch.to_pylist())
-    for parts in batched(_parts(turns, template, part_turns), PARTS_PER_BATCH):
-        yield pa.record_batch(list(zip(*parts)), schema=layout)
+def _turn_order() -> list[Column]:
+    return [F.asc("conv_id"), F.asc_nulls_last("turn"), F.asc("role")]
 
 
-def _long_conversations(parts: DataFrame) -> DataFrame:
-    """The number of parts and the last state of the conversations that have several parts."""
+def _format(dealt: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """The ``PART`` rows of the turns that each partition holds."""
+    layout = to_arrow_schema(StructType.fromDDL(PART))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = (turn for batch in text_slices(batches) for turn in batch.to_pylist())
+        for parts in batched(_parts(turns, template, part_turns), PARTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*parts)), schema=layout)
+
+    ordered = dealt.sortWithinPartitions(*_turn_order(), "text")
+    return ordered.select("conv_id", "role", "text").mapInArrow(write, PART)
+
+
+def _conversation() -> Column:
+    """The key of a conversation. As a struct it also joins the one whose id is null."""
+    return F.struct("conv_id").alias("conversation")
+
+
+def _format_whole(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """The only part of each short conversation, with ``n_parts`` and its last ``state``."""
+    parts = _format(turns.repartition("conv_id"), template, part_turns)
+    only = {"part": F.expr("0L"), "n_parts": F.expr("1L"), "state": F.get("exits", 0)}
+    return parts.withColumns(only)
+
+
+def _format_in_ranges(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """The parts of long conversations, with ``n_parts`` and the last ``state`` of each."""
+    ranges = turns.repartitionByRange(*_turn_order())
+    parts = write_shared(_format(ranges, template, part_turns), "conversations")
+    parts = parts.select("*", _conversation())
     stretches = parts.groupBy("conversation", F.shiftright("part", 32).alias("task")).agg(
         F.count("*").alias("n_parts"), F.max_by("exits", "part").alias("exits")
     )
     in_order = F.sort_array(F.collect_list(F.struct("task", "exits")))
     state = F.aggregate(in_order, F.lit(0), lambda state, stretch: F.get(stretch.exits, state))
     whole = stretches.groupBy("conversation")
-    return whole.agg(F.sum("n_parts").alias("n_parts"), state.alias("state")).where("n_parts > 1")
+    outcomes = store(whole.agg(F.sum("n_parts").alias("n_parts"), state.alias("state")))
+    return lookup_join(parts, outcomes, ["conversation"], ["part"], "inner").drop("conversation")
+
+
+def _short_and_long(turns: DataFrame, long_ones: DataFrame) -> list[DataFrame]:
+    keyed = turns.select("*", _conversation())
+    return [
+        lookup_join(keyed, long_ones, ["conversation"], ["turn", "text"], how).drop("conversation")
+        for how in ("left_anti", "left_semi")
+    ]
 
 
 def format_conversations(
@@ -163,7 +197,7 @@ def format_conversations(
 ) -> DataFrame:
     """Write the turns ``(conv_id, turn, role, text)`` of each conversation, ordered by ``turn``.
 
-    Returns parts of at most ``part_turns`` whole turns; nearly every conversation is a single one.
+    Returns parts of at most ``part_turns`` whole turns; only a conversation of more has several.
     The columns are ``conv_id``, ``part`` (ascending within the conversation), ``n_parts``, the
     conversation's ``status`` (``complete``, ``unfinished`` or ``invalid``), and the part's
     ``n_turns``, ``formatted`` text and ``segments``, each with ``start`` and ``end`` in code points
@@ -175,21 +209,13 @@ def format_conversations(
     """
     role = F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role")
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", role, text_string())
-    order = ["conv_id", F.asc_nulls_last("turn"), "role"]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text").drop("turn")
-    layout = to_arrow_schema(StructType.fromDDL(PART))
-    write = partial(_format, template=template, part_turns=part_turns, layout=layout)
-    parts = write_shared(ordered.mapInArrow(write, PART), "conversations")
-
-    parts = parts.withColumn("conversation", F.struct("conv_id"))
-    joined = lookup_join(parts, store(_long_conversations(parts)), ["conversation"], ["part"])
+    long_ones = store(rows.groupBy(_conversation()).count().where(F.col("count") > part_turns))
+    if row_count(long_ones):
+        short, long = _short_and_long(rows, long_ones)
+        parts = _format_in_ranges(long, template, part_turns)
+        parts = parts.unionByName(_format_whole(short, template, part_turns))
+    else:
+        parts = _format_whole(rows, template, part_turns)
     statuses = F.lit([template.status(state) for state in template.states])
-    return joined.select(
-        "conv_id",
-        "part",
-        F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
-        F.get(statuses, F.coalesce("state", F.get("exits", 0))).alias("status"),
-        "n_turns",
-        "formatted",
-        "segments",
-    )
+    status = F.get(statuses, F.col("state")).alias("status")
+    return parts.select("conv_id", "part", "n_parts", status, "n_turns", "formatted", "segments")

@@ -69,6 +69,19 @@ def test_turn_order_is_validated_across_parts_and_tasks(spark, either_size):
         assert found[conv_id][1:5] == (len(roles), digest(spoken), len(learned), digest(learned))
 
 
+def test_only_long_conversations_are_cut_and_spread_over_tasks(spark, as_if_huge):
+    lengths, roles = {None: 400, 1: 5, **dict.fromkeys(range(2, 200), 4)}, ("user", "assistant")
+    rows = [(key, n, roles[n % 2], f"text {n}") for key in lengths for n in range(lengths[key])]
+    parts = format_conversations(turns(spark, rows), part_turns=4).collect()
+    short = [part[:5] for part in parts if part.conv_id not in (None, 1)]
+    assert sorted(short) == [(key, 0, 1, "complete", 4) for key in range(2, 200)]
+    assert {part.status for part in parts if part.conv_id == 1} == {"unfinished"}
+    hot = [part for part in parts if part.conv_id is None]
+    assert {(part.n_parts, part.status) for part in hot} == {(len(hot), "complete")}
+    assert sum(part.n_turns for part in hot) == 400
+    assert len({part.part >> 32 for part in hot}) > 4
+
+
 def test_odd_rows(spark):
     long = prose(200_000, 1)
     rows = [
