@@ -20,7 +20,7 @@ from assayer.functions.randomness import Seed, random_bits
 from assayer.llm.corpus import doc_id, map_texts, text_hash, text_string
 from assayer.llm.tokens import Characters
 from assayer.operators.ordering import top_k
-from assayer.runtime import collect_bounded
+from assayer.runtime import collect_bounded, literal_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -85,6 +85,17 @@ class LanguageModel:
         return list(zip(*rows))
 
 
+def _draw_floors(drawn: DataFrame, passages: int) -> dict[str, int]:
+    """Per language, commonest first, a draw that comfortably more than ``passages`` rows reach.
+
+    Only those rows are shuffled, so the task of a language gets no more as the corpus grows.
+    """
+    counted = drawn.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw"), F.max("draw"))
+    ranges = collect_bounded(counted.orderBy(F.desc("rows"), "lang"), MAX_LANGUAGES, "languages")
+    wanted = 2 * passages + 32
+    return {lang: high - (high - low) * min(wanted, n) // n for lang, n, low, high in ranges}
+
+
 def fit_languages(labelled: DataFrame, *, passages: int = 512, seed: Seed = 0) -> LanguageModel:
     """Build a dictionary for each ``lang`` of the documents; commoner languages come first.
 
@@ -93,12 +104,11 @@ def fit_languages(labelled: DataFrame, *, passages: int = 512, seed: Seed = 0) -
     More than ``MAX_LANGUAGES`` languages are an error.
     """
     texts = labelled.select(doc_id(), F.col("lang").cast("string"), text_string())
-    texts = texts.where(F.col("lang").isNotNull())
-    counted = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in collect_bounded(counted, MAX_LANGUAGES, "languages")]
-
-    drawn = texts.where(F.col("text").rlike(r"\p{L}"))
+    drawn = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = drawn.withColumn("draw", random_bits(f"passage {seed}", "text", "doc_id"))
+    languages = _draw_floors(drawn, passages)
+    floors = literal_table(labelled.sparkSession, languages.items(), "lang string, lowest bigint")
+    drawn = drawn.join(F.broadcast(floors), "lang").where("draw >= lowest")
     room = F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
     passage = F.substring("text", (F.pmod("draw", room) + 1).cast("int"), PASSAGE_CHARS)
     drawn = drawn.select("lang", "draw", passage.alias("passage"))
