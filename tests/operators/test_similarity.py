@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.operators import centres, neighbours
+from assayer.operators import centres, neighbours, sparse_neighbours
 from assayer.operators.pooling import pool_word_vectors
 from assayer.operators.sparse_neighbours import count_vectors, nearest_by_counts
 from assayer.operators.spellings import similar_names
@@ -56,7 +56,9 @@ def test_fewer_points_than_neighbours(spark, count):
 
 
 @pytest.mark.parametrize("density", [0.1, 0.9])
-def test_sparse_search_is_exact(spark, density, request):
+def test_sparse_search_is_exact(spark, density, request, monkeypatch):
+    monkeypatch.setattr(sparse_neighbours, "MIN_BAND_POINTS", 10)
+    monkeypatch.setattr(sparse_neighbours, "BAND_GROWTH", 3)
     if density > 0.5:
         request.getfixturevalue("as_if_huge")
     draw = np.random.default_rng(2)
