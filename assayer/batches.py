@@ -1,8 +1,9 @@
 """NumPy work inside Spark tasks: Arrow conversions and sums over partitions."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from assayer.functions.randomness import random_bits
 from assayer.runtime import checkpoint
@@ -74,6 +76,13 @@ class FeatureRows:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the column and the value of everything that is not 0."""
+        rows = np.repeat(np.arange(len(self)), np.diff(self.offsets))
+        kept = np.flatnonzero(self.values)
+        columns = kept - self.offsets[rows[kept]] if self.columns is None else self.columns[kept]
+        return rows[kept], columns, self.values[kept]
+
     def block(self, picks: np.ndarray | slice) -> Block:
         """The picked rows."""
         if self.columns is None:
@@ -97,7 +106,7 @@ def feature_column(df: DataFrame, name: str = "features") -> Column:
     return (F.unwrap_udt(name) if is_vector else F.col(name)).alias(name)
 
 
-def batch_udf(function: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
+def batch_udf(function: Callable[..., pa.Array], kind: DataType | str) -> Callable[..., Column]:
     """An Arrow UDF that runs once per row, however often its result is used."""
     return F.arrow_udf(lambda *columns: function(*columns), kind).asNondeterministic()
 
@@ -125,40 +134,45 @@ def training_table(df: DataFrame, *keys: str, min_task_rows: int = MIN_TASK_ROWS
     return checkpoint(df.repartition(tasks, order).sortWithinPartitions(order))
 
 
-def sum_partitions(
-    df: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+def reduce_batches(
+    df: DataFrame,
+    summarise: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    merge: np.ufunc,
+    dtype: type,
 ) -> np.ndarray:
-    """Add up one vector of ``size`` values per partition of a stored table.
+    """Merge one array of the given shape per Arrow batch of a stored table, starting from zeros.
 
-    The vectors are merged in a tree and in a fixed order, so at most ``FAN_IN`` of them meet in
-    any one place and the sum is the same in every run.
+    The arrays are merged in a tree and in a fixed order, so at most ``FAN_IN`` of them meet in
+    any one place and the result is the same in every run.
     """
     schema = "part int, total binary"
 
-    def packed(part: int, total: np.ndarray) -> pa.Table:
-        content = np.broadcast_to(np.ravel(total), size).astype(np.float64).tobytes()
-        return pa.table({"part": pa.array([part], pa.int32()), "total": [content]})
+    def merged(arrays: Iterable[np.ndarray]) -> np.ndarray:
+        return reduce(merge, map(np.ravel, arrays), np.zeros(math.prod(shape), dtype))
+
+    def packed(part: int, arrays: Iterable[np.ndarray]) -> pa.Table:
+        return pa.table({"part": pa.array([part], pa.int32()), "total": [merged(arrays).tobytes()]})
 
-    def added(partials: pa.Table) -> np.ndarray:
+    def unpacked(partials: pa.Table) -> Iterator[np.ndarray]:
         totals = partials.sort_by("part")["total"]
-        return sum((np.frombuffer(total.as_buffer()) for total in totals), np.zeros(size))
+        return (np.frombuffer(total.as_buffer(), dtype) for total in totals)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from packed(TaskContext.get().partitionId(), summarise(batches)).to_batches()
+        yield from packed(TaskContext.get().partitionId(), map(summarise, batches)).to_batches()
 
     def per_branch(branch: tuple, partials: pa.Table) -> pa.Table:
-        return packed(branch[0].as_py(), added(partials))
+        return packed(branch[0].as_py(), unpacked(partials))
 
     partials, count = df.mapInArrow(per_partition, schema), df.rdd.getNumPartitions()
     while count > FAN_IN:
         branches = partials.selectExpr("*", f"part div {FAN_IN} as branch").groupBy("branch")
         partials, count = branches.applyInArrow(per_branch, schema), math.ceil(count / FAN_IN)
-    return added(partials.toArrow())
+    return merged(unpacked(partials.toArrow())).reshape(shape)
 
 
 def sum_batches(
     df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up one array of the given shape per Arrow batch of a stored table."""
-    total = sum_partitions(df, lambda batches: sum(map(summarise, batches)), math.prod(shape))
-    return total.reshape(shape)
+    return reduce_batches(df, summarise, shape, np.add, np.float64)

@@ -2,7 +2,7 @@
 
 Every function takes a stored table, ideally a ``training_table``, with ``features``, ``label``
 and optionally ``weight``. Every result has a ``score`` method that adds ``probs``. Linear models
-are fitted until they converge, and boosted trees and networks until validation rows stop gaining.
+are fitted until they converge, and networks until validation rows stop gaining.
 """
 
 import threading
@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.batches import to_matrix, training_table
@@ -52,6 +53,17 @@ def first_features(rows: DataFrame) -> Any:
     return first.features
 
 
+def is_sparse(features: Any) -> bool:
+    """Whether a row's features are a sparse MLlib vector."""
+    return isinstance(features, SparseVector)
+
+
+def behind(mapping: Any, df: DataFrame, add: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``add`` see the features as a fitted ``mapping`` transforms them; then put them back."""
+    added = add(mapping.transform(df.withColumn("_plain", F.col("features"))))
+    return added.withColumn("features", F.col("_plain")).drop("_plain")
+
+
 def hold_back(rows: DataFrame, key: str, seed: Seed, share: float = 0.1) -> list[DataFrame]:
     """The rows to fit on, and a random share of validation rows that decide when to stop."""
     is_held = uniform(f"validation:{seed}", key) < share
@@ -73,7 +85,8 @@ def best_step(losses: Sequence[float], patience: int, min_gain: float) -> int:
     return best + 1
 
 
-def _fit(estimator: Any, rows: DataFrame) -> Any:
+def fit_estimator(estimator: Any, rows: DataFrame) -> Any:
+    """Fit an MLlib estimator as soon as few enough others are running."""
     with _running_fits:
         return estimator.fit(rows)
 
@@ -83,7 +96,8 @@ def with_classes(rows: DataFrame, classes: int) -> DataFrame:
     return rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
 
 
-def _weighting(rows: DataFrame) -> dict[str, str]:
+def weighting(rows: DataFrame) -> dict[str, str]:
+    """The setting by which an estimator uses the rows' ``weight``, if they have one."""
     return {"weightCol": "weight"} if "weight" in rows.columns else {}
 
 
@@ -113,10 +127,6 @@ class MllibClassifier:
         scored = self.model.transform(df)
         return scored.select(*df.columns, vector_to_array(F.col("probability")).alias("probs"))
 
-    def importances(self) -> list[float]:
-        """A tree model's share of impurity reduction per feature."""
-        return self.model.featureImportances.toArray().tolist()
-
 
 @dataclass(frozen=True)
 class OneVsRest:
@@ -137,12 +147,13 @@ class OneVsRest:
         return self.margins(df).withColumn("probs", probs).drop("margins")
 
 
-def _against_rest(rows: DataFrame, number: int) -> DataFrame:
+def against_rest(rows: DataFrame, number: int) -> DataFrame:
+    """The rows with the label 1 for one class and 0 for all others."""
     return rows.withColumn("label", (F.col("label") == number).cast("int"))
 
 
 def _one_vs_rest(train: DataFrame, classes: int, fit: Callable[[DataFrame], Any]) -> OneVsRest:
-    return OneVsRest(map_concurrently(lambda at: fit(_against_rest(train, at)), range(classes)))
+    return OneVsRest(map_concurrently(lambda at: fit(against_rest(train, at)), range(classes)))
 
 
 @dataclass(frozen=True)
@@ -178,104 +189,20 @@ def calibrate(base: Any, train: DataFrame, classes: int) -> Calibrated:
     return Calibrated(base, fitted[:, 0], fitted[:, 1])
 
 
-def random_forest(
-    train: DataFrame,
-    classes: int,
-    trees: int = 100,
-    depth: int = 5,
-    impurity: Literal["gini", "entropy"] = "gini",
-    seed: Seed = 0,
-) -> MllibClassifier:
-    """A random forest."""
-    forest = classification.RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=depth,
-        impurity=impurity,
-        seed=integer_seed(seed),
-        **_weighting(train),
-    )
-    return MllibClassifier(_fit(forest, with_classes(train, classes)))
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of gradient-boosted trees; the last two are those of ``best_step``."""
-
-    max_rounds: int = 1500
-    rate: float = 0.1
-    max_depth: int = 5
-    min_leaf_rows: int = 20
-    row_fraction: float = 1.0
-    feature_fraction: float = 1.0
-    patience: int = 5
-    min_gain: float = 0.005
-
-
-def _first_trees(model: classification.GBTClassificationModel, count: int) -> Any:
-    """The model as it was after so many rounds. Only the JVM class has a constructor for that."""
-    jvm, full = SparkSession.active()._jvm, model._java_obj
-    trees, weights = full.trees()[:count], full.treeWeights()[:count]
-    kind = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return type(model)(kind(full.uid(), trees, weights, model.numFeatures, model.numClasses))
-
-
-def _boost(train: DataFrame, validation: DataFrame | None, settings: Boosting, seed: Seed) -> Any:
-    subset = "all" if settings.feature_fraction == 1 else str(settings.feature_fraction)
-    estimator = classification.GBTClassifier(
-        stepSize=settings.rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=subset,
-        seed=integer_seed(seed),
-        **_weighting(train),
-    )
-    if validation is None:
-        return _fit(estimator.setMaxIter(settings.max_rounds), train)
-    # MLlib's own stop has no patience and a model cannot be continued, so longer ones are grown.
-    rounds = 3 * settings.patience
-    while True:
-        model = _fit(estimator.setMaxIter(min(rounds, settings.max_rounds)), train)
-        losses = model.evaluateEachIteration(validation)
-        best = best_step(losses, settings.patience, settings.min_gain)
-        if best + settings.patience <= rounds or rounds >= settings.max_rounds:
-            return _first_trees(model, best)
-        rounds *= 2
-
-
-def boosted_trees(
-    train: DataFrame,
-    classes: int,
-    settings: Boosting = Boosting(),
-    seed: Seed = 0,
-    validation: DataFrame | None = None,
-) -> MllibClassifier | OneVsRest:
-    """Gradient-boosted trees; with more than two classes, one model per class.
-
-    The ``validation`` rows, laid out like ``train``, choose the number of rounds. Without them
-    all ``max_rounds`` are grown.
-    """
-    if classes == 2:
-        return MllibClassifier(_boost(train, validation, settings, seed))
-
-    def fit(number: int) -> Any:
-        held = None if validation is None else _against_rest(validation, number)
-        return _boost(_against_rest(train, number), held, settings, seed)
-
-    return OneVsRest(map_concurrently(fit, range(classes)), scale=2.0)
-
-
 def logistic_ovr(train: DataFrame, classes: int, penalty: float = 0.2) -> OneVsRest:
     """One L2-penalised logistic regression per class against the rest."""
-    settings = {"regParam": penalty, **UNTIL_CONVERGED, **_weighting(train)}
-    return _one_vs_rest(
-        train, classes, lambda rows: _fit(classification.LogisticRegression(**settings), rows)
-    )
+    settings = {"regParam": penalty, **UNTIL_CONVERGED, **weighting(train)}
+
+    def fit(rows: DataFrame) -> Any:
+        return fit_estimator(classification.LogisticRegression(**settings), rows)
+
+    return _one_vs_rest(train, classes, fit)
 
 
 def naive_bayes(train: DataFrame, classes: int, smoothing: float = 1.0) -> VectorBayes:
     """Multinomial naive Bayes on counts or other non-negative weights."""
-    model = _fit(classification.NaiveBayes(smoothing=smoothing, **_weighting(train)), train)
+    bayes = classification.NaiveBayes(smoothing=smoothing, **weighting(train))
+    model = fit_estimator(bayes, train)
     # MLlib numbers only the classes that occur.
     present = sorted(row.label for row in train.select("label").distinct().collect())
     likelihoods = np.zeros((model.numFeatures, classes))
@@ -317,7 +244,7 @@ def mlp(
     )
     stages, losses = [], []
     while len(stages) * stage_iterations < UNTIL_CONVERGED["maxIter"]:
-        stages.append(MllibClassifier(_fit(network, train)))
+        stages.append(MllibClassifier(fit_estimator(network, train)))
         losses.append(_log_loss(stages[-1].score(validation)))
         if best_step(losses, patience, min_gain) + patience <= len(stages):
             break
@@ -330,7 +257,8 @@ def linear_svm(train: DataFrame, classes: int, penalty: float = 1e-3) -> OneVsRe
     settings = {"regParam": penalty, "standardization": False, **UNTIL_CONVERGED}
 
     def fit(rows: DataFrame) -> Any:
-        return _fit(classification.LinearSVC(**settings, **_weighting(rows)), with_classes(rows, 2))
+        machine = classification.LinearSVC(**settings, **weighting(rows))
+        return fit_estimator(machine, with_classes(rows, 2))
 
     return _one_vs_rest(train, classes, fit)
 
@@ -342,17 +270,13 @@ class KernelMachine:
     kernel: KernelMap
     linear: OneVsRest
 
-    def _behind_kernel(self, df: DataFrame, add: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        added = add(self.kernel.transform(df.withColumn("_plain", F.col("features"))))
-        return added.withColumn("features", F.col("_plain")).drop("_plain")
-
     def margins(self, df: DataFrame) -> DataFrame:
         """Add ``margins``."""
-        return self._behind_kernel(df, self.linear.margins)
+        return behind(self.kernel, df, self.linear.margins)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probs``."""
-        return self._behind_kernel(df, self.linear.score)
+        return behind(self.kernel, df, self.linear.score)
 
 
 def kernel_svm(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from assayer.batches import training_table
 from assayer.functions.fields import split_code
 from assayer.functions.randomness import Seed
-from assayer.models.classifiers import Boosting, Classifier, boosted_trees, hold_back, random_forest
+from assayer.models.classifiers import Classifier, hold_back
+from assayer.models.trees import Boosting, boosted_trees, random_forest
 from assayer.operators import metrics
 from assayer.operators.features import FeatureMatrix, FeatureSpec, prepare_features, require_columns
 from assayer.operators.ordering import top_k

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 
 from assayer import runtime
-from assayer.models.classifiers import Boosting
+from assayer.models.trees import Boosting
 from assayer.plans.fraud import detectors, ensembles, members, preparation, sql, training
 from assayer.plans.fraud.claims import MEASURES, read_claims
 from assayer.plans.fraud.end_to_end import train_from_claim_files

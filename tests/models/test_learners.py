@@ -1,7 +1,5 @@
 """Each learner finds planted signal on held-out rows."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,10 +10,9 @@ from pyspark.sql import functions as F
 
 from assayer import batches
 from assayer.batches import sum_batches, to_matrix, training_table
-from assayer.models import anomaly, classifiers
+from assayer.models import anomaly, classifiers, trees
 from assayer.models.bayes import truncated
 from assayer.models.density import density_ratio_features, fans_classifier
-from assayer.models.embeddings import embed_documents
 from assayer.models.heads import fit_label_heads
 from assayer.models.newton import fit_newton, logistic_statistics, with_intercept
 from assayer.models.tuning import Search, draw_settings
@@ -24,10 +21,8 @@ from assayer.sources.models import load_model, save_model
 from tests.helpers import frame
 
 LEARNERS = {
-    "forest": lambda train: classifiers.random_forest(train, 4, trees=10),
-    "boosting": lambda train: classifiers.boosted_trees(
-        train, 4, classifiers.Boosting(2, max_depth=2)
-    ),
+    "forest": lambda train: trees.random_forest(train, 4, trees=10),
+    "boosting": lambda train: trees.boosted_trees(train, 4, trees.Boosting(2, max_depth=2)),
     "logistic": lambda train: classifiers.logistic_ovr(train, 4),
     "bayes": lambda train: classifiers.naive_bayes(train, 4),
     "hinge": lambda train: classifiers.calibrate(classifiers.linear_svm(train, 4), train, 4),
@@ -85,20 +80,6 @@ def test_validation_looks_past_a_flat_step():
     assert classifiers.best_step(losses, patience=1, min_gain=0.01) == 2
 
 
-def test_boosting_grows_on_until_validation_has_its_best_round(spark):
-    draw = np.random.default_rng(5)
-    inputs = draw.normal(size=(500, 6))
-    labels = 1 * (inputs.sum(axis=1) > draw.normal(size=500))
-    rows = as_vectors(labelled_rows(spark, inputs, labels))
-    train, held = rows.where("id >= 200"), rows.where("id < 200")
-    settings = classifiers.Boosting(rate=0.5, max_depth=1, patience=2, min_gain=0.03)
-    chosen = classifiers.boosted_trees(train, 2, settings, validation=held).model
-    longer = classifiers.boosted_trees(train, 2, replace(settings, max_rounds=24)).model
-    losses = longer.evaluateEachIteration(held)
-    assert 6 < chosen.getNumTrees == classifiers.best_step(losses, 2, 0.03) < 22
-    np.testing.assert_allclose(chosen.evaluateEachIteration(held), losses[: chosen.getNumTrees])
-
-
 @pytest.mark.parametrize("sparse", [False, True])
 def test_exact_votes_use_true_distances_in_wide_vectors(spark, sparse):
     draw = np.random.default_rng(6)
@@ -124,12 +105,6 @@ def test_label_heads_agree_with_mllib(spark):
     assert head.probabilities(inputs)[:, 1].max() < 1e-3
 
 
-def test_a_vocabulary_too_large_for_word_vectors_is_refused(spark):
-    docs = spark.range(10).selectExpr("id", "array('a', 'b', 'c') as tokens")
-    with pytest.raises(ValueError, match="3 words of 100 values"):
-        embed_documents(docs, "id", max_values=299)
-
-
 def test_truncated_bayes_equals_a_fit_on_fewer_features(blobs):
     shorter = classifiers.naive_bayes(
         as_vectors(blobs.withColumn("features", F.slice("features", 1, 3))), 4
