@@ -80,6 +80,14 @@ def dedupe_first(df: DataFrame, on: Sequence[str], order_by: str) -> DataFrame:
     return groups.select(*on, "_first.*", "removed").select(*df.columns, "removed")
 
 
+def with_first_copy(df: DataFrame, on: Sequence[str], key: str, name: str) -> DataFrame:
+    """Add the lowest ``key`` among the rows that have the same values in ``on``, nulls included."""
+    rows = df.withColumn("_values", F.struct(*on))
+    groups = rows.groupBy("_values").agg(F.min(key).alias(name), F.count("*").alias("_rows"))
+    matched = lookup_join(rows, store(groups.where("_rows > 1").drop("_rows")), ["_values"], [key])
+    return matched.select(*df.columns, F.coalesce(name, key).alias(name))
+
+
 def attach_truth(scores: DataFrame, truth: DataFrame, on: str | list[str]) -> DataFrame:
     """Pair scores with labels by key, never by position."""
     return scores.join(truth, on)

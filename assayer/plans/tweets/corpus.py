@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions import text
 from assayer.functions.fields import first_failure
-from assayer.operators.relational import dedupe_first, filter_labelled
+from assayer.operators.relational import dedupe_first, filter_labelled, with_first_copy
 from assayer.operators.sampling import class_sizes
 from assayer.operators.terms import by_document
 from assayer.operators.tokens import lemmatize
@@ -21,7 +21,8 @@ from assayer.sources.tables import read_table
 
 KEY = "row_no"
 TOPICS = ("#energy", "#festival", "#harvest", "#housing", "#transit", "#weather")
-TWEET_SCHEMA = f"{KEY} bigint, tweet_id string, tweet_text string, label string"
+RAW_SCHEMA = "tweet_id string, tweet_text string, label string"
+TWEET_SCHEMA = f"{KEY} bigint, {RAW_SCHEMA}"
 MAX_STOP_WORDS = 100_000
 
 
@@ -60,6 +61,22 @@ def ingest_tweets(
     return judged.select(KEY, "status", F.when(is_ok, F.col("label")).alias("label"), "words")
 
 
+def load_raw_tweets(spark: SparkSession, csv: str, output: str | None = None) -> DataFrame:
+    """Load a tweet file without keys, numbering its records in file order.
+
+    Writes them all as ``tweets.parquet``, with their number as the key, which makes the output a
+    data folder for the other jobs. Each returned record names the ``first_copy`` of its text. The
+    report ``records`` counts them, the later copies, and the different texts that have any.
+    """
+    out = Delivery(spark, output, "load_raw_tweets")
+    tweets = out.table("tweets.parquet", read_delimited(spark, csv, ",", RAW_SCHEMA, number=KEY))
+    traced = with_first_copy(tweets, ["tweet_text"], KEY, "first_copy")
+    copy_of = F.nullif("first_copy", KEY)
+    counts = traced.agg(F.count("*"), F.count(copy_of), F.count_distinct(copy_of)).first()
+    out.report("records", dict(zip(("records", "later_copies", "repeated_texts"), counts)))
+    return traced.withColumnRenamed(KEY, "record_no")
+
+
 def plain_documents(tweets: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
     """The key and ``tokens`` of each tweet: its words as written, without stop words."""
     listed = lexicon.where("role = 'stop'").select("word")

@@ -4,9 +4,11 @@ import csv
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from assayer.functions.numbers import quoted
+from assayer.operators.ordering import with_position
+from assayer.sources.records import split_records
 
 # RFC 4180 quoting, with white space around values kept.
 DIALECT = {
@@ -19,6 +21,7 @@ DIALECT = {
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 BYTE_ORDER_MARK = chr(0xFEFF)
+NUMBER = "_record_no"
 
 # With a null marker that no text holds, only an unquoted empty field is read as null.
 UNUSED_NULL_MARKER = chr(0xFFFE) + chr(0xFFFF)
@@ -48,37 +51,68 @@ def _has_quoted_line_break(lines: DataFrame) -> bool:
     return not lines.where(quotes % 2 == 1).isEmpty()
 
 
+def _parse(
+    records: DataFrame, first_line: str, separator: str, layout: StructType | None
+) -> DataFrame:
+    """Let Spark parse records as the lines of a file, each led by its number."""
+    spark, record = records.sparkSession, F.col("record")
+    if first_line.endswith("\r"):
+        record = F.regexp_replace(record, r"\r\n\z", "\n")
+    lines = records.select(F.concat_ws(separator, "number", record))
+    reader = _reader(spark, separator, lineSep="\n", inferSchema=not layout).option("header", False)
+    if layout:
+        reader = reader.schema(StructType([StructField(NUMBER, LongType()), *layout]))
+    # Only the JVM's reader takes a table of lines without sending them through Python.
+    strings = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    parsed = DataFrame(reader._jreader.csv(strings), spark)
+    return parsed.toDF(NUMBER, *_names(first_line, separator))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number rows that were read with one task per file."""
+    order = {"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()}
+    return with_position(rows.withColumns(order), list(order), name=NUMBER).drop(*order)
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
     separator: str = ",",
     schema: StructType | str | None = None,
     multi_line: bool | None = None,
+    number: str | None = None,
 ) -> DataFrame:
     """Read CSV files by column name; without ``schema`` the types are inferred.
 
     A header that lacks a declared column is an error; further columns are ignored. A value
-    that is not of its column's type becomes null. Large files are split among tasks, unless
-    values hold line breaks: then each file is read by one. ``multi_line`` says whether they do;
-    by default a scan of the lines finds out.
+    that is not of its column's type becomes null. With ``number``, a first column of that name
+    counts the records from 1 in file order.
+
+    Large files are split among tasks, also where values hold line breaks. ``multi_line`` says
+    whether they do; by default a scan of the lines finds out. Only files whose quotes do not pair
+    up, as with an inch mark in an unquoted value, are then read by one task each.
     """
     line = _first_line(spark, path)
+    header, layout = _names(line, separator), None
+    if declared := StructType.fromDDL(schema) if isinstance(schema, str) else schema:
+        if absent := [name for name in declared.names if name not in header]:
+            raise ValueError(f"the header of {path} lacks the columns {', '.join(absent)}")
+        types = {field.name: field.dataType for field in declared}
+        layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
+
     # Naming the line ending stops the parser from rewriting line breaks inside values.
     ending = {} if line.endswith("\r") else {"lineSep": "\n"}
-    if multi_line is None:
+    if multi_line is None and not number:
         multi_line = _has_quoted_line_break(spark.read.text(path, **ending))
-    reader = _reader(spark, separator, multiLine=multi_line, **ending)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-
-    header = _names(line, separator)
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    absent = [name for name in declared.names if name not in header]
-    if absent:
-        raise ValueError(f"the header of {path} lacks the columns {', '.join(absent)}")
-    types = {field.name: field.dataType for field in declared}
-    layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    return reader.csv(path, layout, enforceSchema=False).selectExpr(*map(quoted, declared.names))
+    by_record = bool(multi_line or number)
+    if by_record and (records := split_records(spark, path, line, separator)) is not None:
+        rows = _parse(records, line, separator, layout)
+    else:
+        reader = _reader(spark, separator, multiLine=by_record, **ending)
+        rows = reader.csv(path, layout, enforceSchema=not layout, inferSchema=not layout)
+        rows = _numbered(rows) if number else rows
+    columns = map(quoted, declared.names if declared else rows.drop(NUMBER).columns)
+    return rows.selectExpr(*([f"{NUMBER} as {quoted(number)}"] if number else []), *columns)
 
 
 def write_delimited(df: DataFrame, path: str, separator: str = ",", mode: str = "error") -> None:

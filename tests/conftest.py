@@ -2,7 +2,7 @@
 
 import contextlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -41,6 +41,17 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def setting(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, int], None]:
+    """Changes a setting of the session until the test ends."""
+
+    def change(name: str, value: int) -> None:
+        request.addfinalizer(lambda: spark.conf.unset(name))
+        spark.conf.set(name, value)
+
+    return change
+
+
 @pytest.fixture(params=["small", "huge"])
 def either_size(request: pytest.FixtureRequest) -> None:
     """Run a test once on the paths for small tables and once on those for huge ones."""
