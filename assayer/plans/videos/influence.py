@@ -24,20 +24,17 @@ from assayer.sources.tables import read_table
 RECENT_SINCE = "2019-01-01"
 
 
-def _nodes(spark: SparkSession, data: str, kind: str) -> DataFrame:
-    return read_table(spark, data, "graph_nodes").where(F.col("kind") == kind)
+def _tables(spark: SparkSession, data: str) -> list[DataFrame]:
+    return [read_table(spark, data, name) for name in ("graph_nodes", "graph_edges")]
 
 
-def _edges(spark: SparkSession, data: str, relation: str) -> DataFrame:
-    return read_table(spark, data, "graph_edges").where(F.col("rel") == relation)
-
-
-def _recent(since: str) -> Column:
+def is_recent(since: str) -> Column:
+    """Whether a video was uploaded on that day or later."""
     return F.col("upload_date") >= F.lit(since).cast("date")
 
 
 def _recent_titles(videos: DataFrame, since: str, misleading: bool) -> DataFrame:
-    wanted = _recent(since) & (F.col("is_known_misleading") == misleading)
+    wanted = is_recent(since) & (F.col("is_known_misleading") == misleading)
     return videos.where(wanted).select("node_id", "title")
 
 
@@ -45,11 +42,77 @@ def _by_score(ranking: DataFrame, *keys: str) -> DataFrame:
     return ranking.orderBy(F.desc("score"), F.asc_nulls_last("title"), *keys)
 
 
-def video_graph(spark: SparkSession, data: str, stored: str | None = None) -> Graph:
+def graph_of(nodes: DataFrame, edges: DataFrame) -> Graph:
     """All videos and the recommendations between them."""
-    if stored:
-        return Graph(*[spark.read.parquet(child(stored, part)) for part in ("nodes", "edges")])
-    return project_graph(_nodes(spark, data, "VIDEO"), _edges(spark, data, "RECOMMENDS"))
+    return project_graph(nodes.where("kind = 'VIDEO'"), edges.where("rel = 'RECOMMENDS'"))
+
+
+def store_graph(out: Delivery, name: str, graph: Graph) -> Graph:
+    """Deliver a graph under a name and return it as stored."""
+    return Graph(*out.tables(**{f"{name}/nodes": graph.nodes, f"{name}/edges": graph.edges}))
+
+
+def read_graph(spark: SparkSession, location: str) -> Graph:
+    """What ``store_graph`` has delivered."""
+    return Graph(*[spark.read.parquet(child(location, part)) for part in ("nodes", "edges")])
+
+
+def video_graph(spark: SparkSession, data: str, stored: str | None = None) -> Graph:
+    """The stored graph if one is named, or else the ``graph_of`` a data folder."""
+    return read_graph(spark, stored) if stored else graph_of(*_tables(spark, data))
+
+
+def recommended_videos(nodes: DataFrame, edges: DataFrame, since: str) -> DataFrame:
+    """The links from recent misleading videos to recent videos."""
+    videos = nodes.where("kind = 'VIDEO'")
+    targets = videos.where(is_recent(since)).select(
+        "node_id", "title", F.col("is_known_misleading").alias("misleading")
+    )
+    sources = _recent_titles(videos, since, misleading=True)
+    return match_edges(edges.where("rel = 'RECOMMENDS'"), sources, targets).select(
+        "src", "dst", "links", "src_title", "dst_title", "dst_misleading"
+    )
+
+
+def found_videos(nodes: DataFrame, edges: DataFrame, since: str) -> DataFrame:
+    """The links from misleading searches to recent misleading videos."""
+    searches = nodes.where("kind = 'QUERY' and is_misleading").select("node_id", "title")
+    videos = nodes.where("kind = 'VIDEO' and is_known_misleading").where(is_recent(since))
+    targets = videos.select("node_id", "title", "upload_date")
+    return match_edges(edges.where("rel = 'RESULTS'"), searches, targets).selectExpr(
+        "src as query_id",
+        "dst as video_id",
+        "links",
+        "src_title as query_text",
+        "dst_title as video_title",
+        "dst_upload_date as upload_date",
+    )
+
+
+def centrality(videos: Graph) -> DataFrame:
+    """The PageRank of every video."""
+    return pagerank(videos, tolerance=1e-7)
+
+
+def central_misleading_videos(videos: Graph, scores: DataFrame, since: str) -> DataFrame:
+    """The recent misleading videos with their scores, highest first and then by title."""
+    wanted = _recent_titles(videos.nodes, since, misleading=True)
+    return _by_score(wanted.join(scores, "node_id"), "node_id")
+
+
+def total_reach(videos: Graph) -> DataFrame:
+    """The PageRank that all misleading videos give together, wherever it is positive."""
+    return pagerank(videos, videos.nodes.where("is_known_misleading"))
+
+
+def reach_per_video(videos: Graph, since: str, min_score: float = 0.0, **settings) -> DataFrame:
+    """Each misleading video's own PageRank on the recent harmless videos, best first."""
+    scores = personalized_pagerank(videos, videos.nodes.where("is_known_misleading"), **settings)
+    scores = scores.where(F.col("score") >= min_score)
+    harmless = _recent_titles(videos.nodes, since, misleading=False)
+    pairs = lookup_join(scores, harmless, ["node_id"], ["source_id"], "inner")
+    stored = checkpoint(pairs.select("source_id", "node_id", "title", "score"))
+    return _by_score(stored, "source_id", "node_id")
 
 
 def video_graph_projection(
@@ -57,9 +120,7 @@ def video_graph_projection(
 ) -> DataFrame:
     """Store the video-to-video graph under ``name``, report its size and return its degrees."""
     out = Delivery(spark, output, "video_graph_projection")
-    graph = video_graph(spark, data)
-    stored = Graph(*out.tables(**{f"{name}/nodes": graph.nodes, f"{name}/edges": graph.edges}))
-    degrees = checkpoint(stored.degrees())
+    degrees = checkpoint(store_graph(out, name, video_graph(spark, data)).degrees())
     nodes, edges = degrees.agg(F.count("*"), F.sum("out_degree")).first()
     out.report(f"{name}/size", {"nodes": nodes, "edges": edges or 0})
     return degrees
@@ -74,16 +135,7 @@ def misleading_recommendations(
     preview: int = 50,
 ) -> DataFrame:
     """List the recent videos that recent misleading videos recommend, and write a ``preview``."""
-    videos = _nodes(spark, data, "VIDEO")
-    targets = videos.where(_recent(since)).select(
-        "node_id", "title", F.col("is_known_misleading").alias("misleading")
-    )
-    sources = _recent_titles(videos, since, misleading=True)
-    matches = checkpoint(
-        match_edges(_edges(spark, data, "RECOMMENDS"), sources, targets).select(
-            "src", "dst", "links", "src_title", "dst_title", "dst_misleading"
-        )
-    )
+    matches = checkpoint(recommended_videos(*_tables(spark, data), since))
     first = matches.orderBy("src", "dst").limit(preview)
     Delivery(spark, output, "misleading_recommendations").csv("preview", first)
     return matches
@@ -98,21 +150,7 @@ def misleading_search_results(
     preview: int = 100,
 ) -> DataFrame:
     """List the recent misleading videos that misleading searches return; write a ``preview``."""
-    searches = _nodes(spark, data, "QUERY").where("is_misleading").select("node_id", "title")
-    videos = _nodes(spark, data, "VIDEO").where(_recent(since) & F.col("is_known_misleading"))
-    found = match_edges(
-        _edges(spark, data, "RESULTS"), searches, videos.select("node_id", "title", "upload_date")
-    )
-    matches = checkpoint(
-        found.selectExpr(
-            "src as query_id",
-            "dst as video_id",
-            "links",
-            "src_title as query_text",
-            "dst_title as video_title",
-            "dst_upload_date as upload_date",
-        )
-    )
+    matches = checkpoint(found_videos(*_tables(spark, data), since))
     first = matches.orderBy("query_id", "video_id").limit(preview)
     Delivery(spark, output, "misleading_search_results").csv("preview", first)
     return matches
@@ -123,8 +161,7 @@ def misleading_video_pagerank(
 ) -> DataFrame:
     """Rank the recent misleading videos by their PageRank, highest first and then by title."""
     videos = video_graph(spark, data, graph)
-    wanted = _recent_titles(videos.nodes, since, misleading=True)
-    return _by_score(wanted.join(pagerank(videos, tolerance=1e-7), "node_id"), "node_id")
+    return central_misleading_videos(videos, centrality(videos), since)
 
 
 def misleading_reach_total(
@@ -132,9 +169,8 @@ def misleading_reach_total(
 ) -> DataFrame:
     """Score each recent harmless video by how strongly all misleading videos lead to it."""
     videos = video_graph(spark, data, graph)
-    scores = pagerank(videos, videos.nodes.where("is_known_misleading"))
     harmless = _recent_titles(videos.nodes, since, misleading=False)
-    return harmless.join(scores, "node_id", "left").fillna(0.0, ["score"])
+    return harmless.join(total_reach(videos), "node_id", "left").fillna(0.0, ["score"])
 
 
 def misleading_reach_per_video(
@@ -153,10 +189,4 @@ def misleading_reach_per_video(
     Every pair that was reached is listed, unless ``min_score`` asks for the stronger ones only.
     """
     videos = video_graph(spark, data, graph)
-    sources = videos.nodes.where("is_known_misleading")
-    scores = personalized_pagerank(videos, sources, grain=grain, seed=seed)
-    scores = scores.where(F.col("score") >= min_score)
-    harmless = _recent_titles(videos.nodes, since, misleading=False)
-    pairs = lookup_join(scores, harmless, ["node_id"], ["source_id"], "inner")
-    stored = checkpoint(pairs.select("source_id", "node_id", "title", "score"))
-    return _by_score(stored, "source_id", "node_id")
+    return reach_per_video(videos, since, min_score, grain=grain, seed=seed)

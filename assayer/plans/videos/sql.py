@@ -62,3 +62,20 @@ WITH {_scores("SELECT node_id AS source_id, node_id FROM videos WHERE is_known_m
 SELECT source_id, node_id, title, score FROM videos JOIN scores USING (node_id)
 WHERE recent AND NOT is_known_misleading
 """
+
+BOTH_RANKINGS = """SELECT 'centrality' AS source_id, node_id FROM videos
+    UNION ALL SELECT 'reach', node_id FROM videos WHERE is_known_misleading"""
+
+MISLEADING_INFLUENCE_STUDY_SQL = f"""
+WITH {_scores(BOTH_RANKINGS)},
+recommended AS ({MISLEADING_RECOMMENDATIONS_SQL}),
+found AS ({MISLEADING_SEARCH_RESULTS_SQL}),
+ranked AS (
+    SELECT node_id, sum(score) FILTER (source_id = 'centrality') AS centrality,
+        coalesce(sum(score) FILTER (source_id = 'reach'), 0) AS reach
+    FROM scores GROUP BY node_id)
+SELECT node_id, title, is_known_misleading AS misleading,
+    (SELECT count(*) FROM recommended WHERE dst = node_id) AS recommended_by,
+    (SELECT count(*) FROM found WHERE video_id = node_id) AS found_by, centrality, reach
+FROM videos JOIN ranked USING (node_id) WHERE recent
+"""
