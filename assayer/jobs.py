@@ -32,7 +32,7 @@ from assayer.plans.tweets import (
     transfer,
     vector_classifiers,
 )
-from assayer.plans.videos import influence
+from assayer.plans.videos import influence, study
 from assayer.streaming import (
     claims as claim_streams,
     photos as photo_streams,
@@ -91,6 +91,7 @@ WORKLOADS: dict[str, list[Job]] = {
     ],
     "tweets": [
         corpus.ingest_tweets,
+        corpus.load_raw_tweets,
         corpus.tweet_corpus_prepare,
         corpus.tweet_dedupe,
         corpus.tweet_expand_contractions,
@@ -132,6 +133,8 @@ WORKLOADS: dict[str, list[Job]] = {
         pictures.photo_embed,
         tagging.photo_folder_scoring,
         tagging.rank_picture_tags,
+        tagging.import_tagger,
+        tagging.score_picture_files,
         tagging.photo_tag_metrics,
         tagging.photo_multilabel_summary,
         tagging.photo_item_metrics,
@@ -150,6 +153,9 @@ WORKLOADS: dict[str, list[Job]] = {
         influence.misleading_video_pagerank,
         influence.misleading_reach_total,
         influence.misleading_reach_per_video,
+        study.rank_stored_graph,
+        study.study_influence,
+        study.misleading_influence_study,
     ],
     "experiments": [
         records.upsert_run_records,
@@ -161,6 +167,7 @@ WORKLOADS: dict[str, list[Job]] = {
         claim_streams.claims_review_queue_stream,
         photo_streams.photo_upload_stream,
         photo_streams.serve_dish_model,
+        photo_streams.watch_drop_folder,
         tweet_streams.tweet_label_stream,
         tweet_streams.serve_topic_model,
         tweet_streams.tweet_label_counts_stream,

@@ -1,4 +1,8 @@
-"""Supplied linear layers, as stored in a table ``(model, unit, bias, weights)``."""
+"""Supplied linear layers, as stored in a table ``(model, unit, bias, weights)``.
+
+Only the names and biases of units are collected. Their weights go from the table to the shared
+folder, and from there to the workers that apply them.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,10 +11,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.batches import slices
 from assayer.functions.numbers import double_sql, quoted
 from assayer.runtime import collect_bounded
+from assayer.sources.matrices import SharedMatrix, share_matrices
 
 MAX_UNITS = 100_000
+# Wide layers are applied in strips of so many inputs, whose weights stay in the processor's cache.
+INPUTS_AT_ONCE = 2048
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -29,9 +37,14 @@ class LinearUnits:
     """Named units, each with a bias and one row of ``weights``."""
 
     names: list[str]
-    weights: np.ndarray
+    weights: np.ndarray | SharedMatrix
     biases: np.ndarray
 
+    @property
+    def matrix(self) -> np.ndarray:
+        """The weights in this process's memory."""
+        return np.asarray(self.weights)
+
     def require_inputs(self, count: int) -> "LinearUnits":
         """Fail unless the units take this many inputs."""
         if self.weights.shape[1] != count:
@@ -40,7 +53,10 @@ class LinearUnits:
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """Each unit's margin for each row; unlike BLAS, equal rows give exactly equal results."""
-        return np.einsum("ni,ui->nu", inputs, self.weights) + self.biases
+        weights = self.require_inputs(inputs.shape[1]).matrix
+        strips = slices(max(weights.shape[1], 1), INPUTS_AT_ONCE)
+        products = (np.einsum("ni,ui->nu", inputs[:, at], weights[:, at]) for at in strips)
+        return sum(products) + self.biases
 
     def activations(self, inputs: np.ndarray) -> np.ndarray:
         """Each unit's margin for each row, or 0 where that is negative."""
@@ -54,7 +70,7 @@ class LinearUnits:
         """The sigmoid outputs as a SQL array, for models with a few input columns."""
         self.require_inputs(len(columns))
         outputs = []
-        for weights, bias in zip(self.weights, self.biases):
+        for weights, bias in zip(self.matrix, self.biases):
             dot = " + ".join(f"{double_sql(w)} * {quoted(c)}" for w, c in zip(weights, columns))
             outputs.append(f"1D / (1D + exp(-({double_sql(bias)} + ({dot}))))")
         return F.expr(f"array({', '.join(outputs)})")
@@ -62,15 +78,18 @@ class LinearUnits:
 
 def load_units(table: DataFrame, *models: str) -> list[LinearUnits]:
     """The named models, each with its units in ascending name order."""
-    rows = collect_bounded(table.where(F.col("model").isin(*models)), MAX_UNITS, "saved units")
-    layers = []
+    named = table.where(F.col("model").isin(*models))
+    described = named.selectExpr("model", "unit", "bias", "size(weights) as width")
+    rows = collect_bounded(described, MAX_UNITS, "saved units")
+    layouts, biases = {}, []
     for model in models:
         units = dict(sorted((row.unit, row) for row in rows if row.model == model))
-        if len({len(row.weights) for row in units.values()}) != 1:
+        if len(widths := {row.width for row in units.values()}) != 1:
             raise ValueError(f"the saved model {model!r} is absent or has units of unequal size")
-        weights = np.array([row.weights for row in units.values()], dtype=np.float64)
-        layers.append(LinearUnits(list(units), weights, np.array([r.bias for r in units.values()])))
-    return layers
+        layouts[model] = (list(units), *widths)
+        biases.append(np.array([row.bias for row in units.values()]))
+    matrices = share_matrices(table, layouts)
+    return [LinearUnits(matrix.units, matrix, bias) for matrix, bias in zip(matrices, biases)]
 
 
 def load_layers(table: DataFrame) -> dict[str, LinearUnits]:

@@ -17,7 +17,7 @@ PIECES_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class Transformer:
-    """Named layers, and the vector of each of the ascending ``token_ids``.
+    """Named layers, and the unit of ``piece`` for each of the ascending ``token_ids``.
 
     The layers ``piece``, ``position`` and ``input_norm`` make the input. Block n has the prefix
     ``bn_`` and the layers ``query``, ``key``, ``value``, ``mix``, ``mix_norm``, ``up``, ``down``
@@ -26,7 +26,7 @@ class Transformer:
 
     layers: dict[str, LinearUnits]
     token_ids: np.ndarray
-    token_vectors: np.ndarray
+    token_units: np.ndarray
     heads: int
 
     @classmethod
@@ -35,19 +35,18 @@ class Transformer:
         layers = load_layers(table)
         numbered = vocabulary.where("token_id is not null").select("token_id", "word")
         ids, words = zip(*sorted(collect_bounded(numbered, MAX_UNITS, "pieces")))
-        pieces = layers.pop("piece")
-        vectors = dict(zip(pieces.names, pieces.weights))
-        if absent := set(words) - set(vectors):
+        units = {word: at for at, word in enumerate(layers["piece"].names)}
+        if absent := set(words) - set(units):
             raise ValueError(f"the transformer has no vector for the piece {min(absent)!r}")
-        return cls(layers, np.array(ids), np.array([vectors[word] for word in words]), heads)
+        return cls(layers, np.array(ids), np.array([units[word] for word in words]), heads)
 
     def _apply(self, name: str, values: np.ndarray) -> np.ndarray:
-        return values @ self.layers[name].weights.T + self.layers[name].biases
+        return values @ self.layers[name].matrix.T + self.layers[name].biases
 
     def _normalise(self, name: str, values: np.ndarray) -> np.ndarray:
         centred = values - values.mean(axis=-1, keepdims=True)
         standard = centred / np.sqrt(values.var(axis=-1, keepdims=True) + 1e-12)
-        return standard * self.layers[name].weights[:, 0] + self.layers[name].biases
+        return standard * self.layers[name].matrix[:, 0] + self.layers[name].biases
 
     def _attend(self, block: str, values: np.ndarray) -> np.ndarray:
         by_head = (*values.shape[:2], self.heads, -1)
@@ -60,8 +59,8 @@ class Transformer:
 
     def pooled(self, ids: np.ndarray) -> np.ndarray:
         """The pooled output of each row of token ids."""
-        x = self.token_vectors[np.searchsorted(self.token_ids, ids)]
-        x = self._normalise("input_norm", x + self.layers["position"].weights[: ids.shape[1]])
+        x = self.layers["piece"].matrix[self.token_units[np.searchsorted(self.token_ids, ids)]]
+        x = self._normalise("input_norm", x + self.layers["position"].matrix[: ids.shape[1]])
         blocks = sum(bool(re.fullmatch(r"b\d+_query", name)) for name in self.layers)
         for block in (f"b{number + 1}_" for number in range(blocks)):
             mixed = self._apply(block + "mix", self._attend(block, x))

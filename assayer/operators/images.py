@@ -6,6 +6,7 @@ pixels never leave the task. Unreadable files give null.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,11 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from assayer.batches import batch_udf, slices, to_lists, to_matrix
 from assayer.functions.randomness import Seed, uniform
+from assayer.runtime import checkpoint
 from assayer.sources.images import decode_contents, pixel_limit, why_unreadable
 
+# A model gets about so many input values at once, whatever the size of its pictures.
+VALUES_AT_ONCE = 1 << 22
 MEASUREMENTS = {
     "width": "int",
     "height": "int",
@@ -45,8 +49,15 @@ class Preparation:
             side = min(picture.shape[:2]) if self.crop else length
             return (length - side) // 2 + (2 * np.arange(self.size) + 1) * side // (2 * self.size)
 
-        resized = picture[sources(picture.shape[0])][:, sources(picture.shape[1])]
-        return ((resized / 255 - self.means) / self.deviations).ravel()
+        def resized(values: np.ndarray) -> np.ndarray:
+            return values.take(sources(picture.shape[1]), 1).take(sources(picture.shape[0]), 0)
+
+        def normalised(values: np.ndarray) -> np.ndarray:
+            return (values / 255 - self.means) / self.deviations
+
+        # Both orders give the same values; the arithmetic is done on the smaller picture.
+        grows = picture.size < self.width
+        return (resized(normalised(picture)) if grows else normalised(resized(picture))).ravel()
 
 
 def map_pictures(
@@ -59,14 +70,20 @@ def map_pictures(
     kept = [field for field in files.schema if field.name != "content"]
     limit = pixel_limit(files.sparkSession)
 
+    def apply(rows: list[np.ndarray]) -> pa.Array:
+        matrix = np.array(rows, dtype=np.float64, ndmin=2)
+        return to_lists(model(matrix) if model and rows else matrix)
+
     def results(contents: pa.Array) -> pa.Array:
-        rows, places = [], [None] * len(contents)
-        for at, picture in decode_contents(contents.fill_null(b"").to_pylist(), limit):
-            places[at] = len(rows)
+        done, rows, places = [], [], [None] * len(contents)
+        pictures = decode_contents(contents.fill_null(b"").to_pylist(), limit)
+        for number, (at, picture) in enumerate(pictures):
+            places[at] = number
             rows.append(convert(picture))
-        matrix = np.array(rows, dtype=np.float64, ndmin=2)
-        readable = to_lists(model(matrix) if model and rows else matrix)
-        return readable.take(pa.array(places, pa.int32()))
+            if len(rows) * rows[0].size >= VALUES_AT_ONCE:
+                done.append(apply(rows))
+                rows = []
+        return pa.concat_arrays([*done, apply(rows)]).take(pa.array(places, pa.int32()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,9 +129,26 @@ def picture_status(files: DataFrame) -> DataFrame:
     return measured.select("file_name", F.col("width").isNotNull().alias("readable"))
 
 
-def keep_valid_images(manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """The manifest's rows whose file exists and decodes completely."""
-    return manifest.join(picture_status(files).where("readable"), "file_name", "left_semi")
+class Screened(NamedTuple):
+    """The usable rows of a manifest, and the others with their ``status``."""
+
+    kept: DataFrame
+    lost: DataFrame
+
+
+def keep_valid_images(manifest: DataFrame, files: DataFrame) -> Screened:
+    """Keep the manifest's rows whose file exists and decodes completely.
+
+    The others are lost as ``no_file`` or ``unreadable``. Files that have been decoded already may
+    come with the flag ``readable`` instead of their ``content``.
+    """
+    status = picture_status(files) if "content" in files.columns else files
+    matched = checkpoint(manifest.join(status.select("file_name", "readable"), "file_name", "left"))
+    why = F.when(F.col("readable").isNull(), "no_file").otherwise("unreadable").alias("status")
+    return Screened(
+        matched.where("readable").select(*manifest.columns),
+        matched.where("readable is not true").select(*manifest.columns, why),
+    )
 
 
 @dataclass(frozen=True)

@@ -15,13 +15,13 @@ from assayer.functions.numbers import quoted
 from assayer.functions.randomness import Seed
 from assayer.functions.text import ascii_lower
 from assayer.operators import tags
-from assayer.operators.images import picture_status
+from assayer.operators.images import keep_valid_images
 from assayer.operators.relational import is_complete, stack_splits
 from assayer.operators.sampling import class_sizes
 from assayer.operators.spellings import similar_names
 from assayer.operators.splits import random_split
 from assayer.plans.photos.pictures import read_pictures
-from assayer.runtime import checkpoint, collect_bounded
+from assayer.runtime import checkpoint, collect_bounded, together
 from assayer.sources.delimited import read_delimited, read_header
 from assayer.sources.delivery import Delivery
 from assayer.sources.tables import read_table
@@ -156,40 +156,42 @@ class Manifest(NamedTuple):
     shares: dict[str, float]
 
 
-def curate(spark: SparkSession, data: str, readable: DataFrame, seed: Seed) -> Manifest:
-    """Decide which photos to train on, given ``(file_name, readable)`` for every picture file."""
+def curate(spark: SparkSession, data: str, files: DataFrame, seed: Seed) -> Manifest:
+    """Decide which photos to train on, given the picture files as for ``keep_valid_images``."""
     photos = photos_of(read_table(spark, data, "recipes"), complete_only=True)
     rows, names = grouped(photos, read_table(spark, data, "tag_groups"), "broad")
-    status = first_failure(
-        {
-            "incomplete": F.col("complete_rows") == 0,
-            "untagged": F.size("tags") == 0,
-            "no_file": F.col("readable").isNull(),
-            "unreadable": ~F.col("readable"),
-        },
-        otherwise="kept",
+    checks = {"incomplete": F.col("complete_rows") == 0, "untagged": F.size("tags") == 0}
+    status = first_failure(checks, otherwise="kept").alias("status")
+    judged = checkpoint(with_file_name(rows).select(KEY, "file_name", status, "tags"))
+    tagged = judged.where("status = 'kept'").drop("status")
+    shares, pictured = together(
+        lambda: checkpoint(tags.tag_shares(judged, names)), lambda: keep_valid_images(tagged, files)
     )
-    matched = with_file_name(rows).join(readable, "file_name", "left")
-    judged = checkpoint(matched.select(KEY, "file_name", status.alias("status"), "tags"))
-    shares = checkpoint(tags.tag_shares(judged, names))
-    kept = tags.prune_rare_tags(judged.where("status = 'kept'"), shares)
+    kept = pictured.kept.selectExpr(KEY, "file_name", "'kept' as status", "tags")
+    lost = judged.where("status <> 'kept'").unionByName(pictured.lost)
     return Manifest(
-        random_split(kept, KEY, SPLIT_SHARES, seed),
-        judged.where("status <> 'kept'").select(KEY, "status"),
+        random_split(tags.prune_rare_tags(kept, shares), KEY, SPLIT_SHARES, seed),
+        lost.select(KEY, "status"),
         dict(sorted(shares.where("kept").select("tag", "share").collect())),
     )
 
 
 def photo_training_manifest(
-    spark: SparkSession, data: str, output: str | None = None, *, seed: Seed = 0
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    pictures: str | None = None,
+    seed: Seed = 0,
 ) -> DataFrame:
     """Curate the posts into ``train``, ``validation`` and ``test`` manifests.
 
     Only complete rows count, tags are merged into broad groups, rare tags are dropped, and a
-    photo needs a readable picture. Reports the kept ``tags`` and the photos ``lost``.
+    photo needs a readable picture, in the data folder or else in the folder or table ``pictures``.
+    Reports the kept ``tags`` and the photos ``lost``.
     """
     out = Delivery(spark, output, "photo_training_manifest")
-    kept, lost, shares = curate(spark, data, picture_status(read_pictures(spark, data)), seed)
+    kept, lost, shares = curate(spark, data, read_pictures(spark, data, pictures), seed)
     out.tables(
         **{
             split: kept.where(F.col("split") == split).select("file_name", "tags")

@@ -46,10 +46,10 @@ def has_allowed_extension() -> Column:
     return F.coalesce(file_extension("file_name").isin(*ALLOWED_EXTENSIONS), F.lit(False))
 
 
-def allowed_content(files: DataFrame) -> DataFrame:
+def allowed_content(files: DataFrame, *keep: str) -> DataFrame:
     """The files with null for the content of those that are not even to be decoded."""
     return files.select(
-        "file_name", F.when(has_allowed_extension(), F.col("content")).alias("content")
+        "file_name", *keep, F.when(has_allowed_extension(), F.col("content")).alias("content")
     )
 
 

@@ -4,20 +4,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.functions.fields import first_failure
 from assayer.models.saved import LinearUnits, load_units, logistic, softmax
 from assayer.operators import multilabel
-from assayer.operators.images import map_pictures
+from assayer.operators.images import Preparation, map_pictures
 from assayer.operators.ordering import top_labels
 from assayer.operators.relational import attach_truth
 from assayer.operators.tags import tag_flags
 from assayer.plans.photos.curation import KEY, read_photos, with_file_name
-from assayer.plans.photos.pictures import Backbone, pictures_at, read_pictures
-from assayer.runtime import checkpoint, together
+from assayer.plans.photos.pictures import BACKBONE_INPUT, Backbone, pictures_at, read_pictures
+from assayer.runtime import checkpoint, literal_table, together
 from assayer.sources.delivery import Delivery
-from assayer.sources.models import is_saved_model, load_model
+from assayer.sources.models import is_saved_model, load_model, save_model
 from assayer.sources.tables import table_path
 
 SCORE_PLACES = 6
@@ -39,8 +40,13 @@ class Tagger:
         """Read what a training job saved, or a table of units, checking that the sizes fit."""
         if is_saved_model(spark, location):
             return load_model(spark, location)
-        first, head = load_units(spark.read.parquet(location), "backbone", "tags")
-        return cls(Backbone([first]), head)
+        return cls.of_units(spark.read.parquet(location))
+
+    @classmethod
+    def of_units(cls, units: DataFrame, size: int = BACKBONE_INPUT.size) -> "Tagger":
+        """The ``backbone`` and ``tags`` of a table of units, for square pictures of that size."""
+        first, head = load_units(units, "backbone", "tags")
+        return cls(Backbone([first], Preparation(size)), head)
 
     def __call__(self, pixels: np.ndarray) -> np.ndarray:
         margins = self.head.margins(self.backbone(pixels))
@@ -56,11 +62,19 @@ class Tagger:
         return map_pictures(files, preparation, "scores", lambda x: self(x).round(SCORE_PLACES))
 
 
+def _is_png() -> Column:
+    return F.col("file_name").endswith("png")
+
+
+def _png_contents(spark: SparkSession, pictures: str) -> DataFrame:
+    """All files, with null for the content of those that are not even to be decoded."""
+    return pictures_at(spark, pictures).withColumn("content", F.when(_is_png(), F.col("content")))
+
+
 def _rank_tags(model: str, pictures: str, out: Delivery) -> DataFrame:
-    tagger, is_png = Tagger.load(out.spark, model), F.col("file_name").endswith("png")
-    files = pictures_at(out.spark, pictures).withColumn("content", F.when(is_png, F.col("content")))
-    scored = checkpoint(tagger.score(files))
-    reason = F.when(is_png, "unreadable").otherwise("not_png").alias("reason")
+    tagger = Tagger.load(out.spark, model)
+    scored = checkpoint(tagger.score(_png_contents(out.spark, pictures)))
+    reason = F.when(_is_png(), "unreadable").otherwise("not_png").alias("reason")
     out.csv("skipped", scored.where("scores is null").select("file_name", reason))
     ranked = top_labels(scored, "scores", tagger.head.names, name="tag")
     return ranked.select("file_name", "tag", "score", "position")
@@ -92,6 +106,36 @@ def rank_picture_tags(
     return out.table("rankings", _rank_tags(model, pictures, out))
 
 
+def import_tagger(
+    spark: SparkSession, units: str, output: str | None = None, *, size: int = 224
+) -> DataFrame:
+    """Store a supplied network as a ``model``, with its weights, input size and tag order.
+
+    ``units`` is a Parquet table laid out like ``saved_models``. Returns the size of each layer.
+    """
+    tagger = Tagger.of_units(spark.read.parquet(units), size)
+    save_model(spark, tagger, Delivery(spark, output, "import_tagger").reserve("model"))
+    layers = enumerate([*tagger.backbone.layers, tagger.head], start=1)
+    sizes = [(number, *layer.weights.shape) for number, layer in layers]
+    return literal_table(spark, sizes, "layer int, units int, inputs int")
+
+
+def score_picture_files(
+    spark: SparkSession, model: str, pictures: str, output: str | None = None
+) -> DataFrame:
+    """Apply a stored tagger of any size to every file of a folder or table of pictures.
+
+    ``files`` has each one's status and, if that is ``ok``, its unrounded ``scores`` in the model's
+    tag order. ``rankings`` lists each picture's tags from best to worst.
+    """
+    out, tagger = Delivery(spark, output, "score_picture_files"), Tagger.load(spark, model)
+    status = first_failure({"skipped": ~_is_png(), "unreadable": F.col("probs").isNull()})
+    scored = tagger.predict(_png_contents(spark, pictures)).withColumn("status", status)
+    files = out.table("files", scored.selectExpr("file_name", "status", "probs as scores"))
+    out.table("rankings", top_labels(files.drop("status"), "scores", tagger.head.names, name="tag"))
+    return files
+
+
 def _scored_photos(spark: SparkSession, data: str) -> tuple[DataFrame, list[str]]:
     """Each photo with a readable picture as ``(photo_id, scores, truth)``, and the tag order."""
     tagger = Tagger.load(spark, table_path(data, "saved_models"))

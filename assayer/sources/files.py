@@ -1,7 +1,12 @@
 """Small files and folder listings on whatever file system a path names."""
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
+# File systems that Arrow knows under another name than Hadoop.
+ARROW_SCHEMES = {"s3a": "s3"}
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -13,6 +18,14 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The full address under which Python code in a task opens a path, through ``pyarrow.fs``."""
+    system, location = _open(spark, str(path))
+    uri = system.makeQualified(location).toUri()
+    scheme = ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _open(spark, path)
@@ -33,6 +46,12 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file or folder a new path, and tell whether the file system did so."""
+    system, location = _open(spark, source)
+    return system.rename(location, _open(spark, target)[1])
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
     system, location = _open(spark, path)

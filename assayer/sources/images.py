@@ -1,10 +1,11 @@
 """Picture files as rows ``(file_name, modified_at, content)``, and their contents as pixels.
 
-The files of a folder are decoded by Spark's ``image`` source, which reads PNG, JPEG, BMP, GIF and
-TIFF. Its pixels travel in ``content`` behind a short header, so that folders and tables take the
-same path from there on. A table holds the files' own bytes, which are decoded in the tasks.
+``content`` holds a file's own bytes, which are decoded in the tasks. If a folder has formats for
+which Python lacks a decoder, such as JPEG without Pillow, Spark's ``image`` source decodes those
+files. Its pixels travel in ``content`` behind a short header, and take the same path from there on.
 """
 
+import math
 import re
 import struct
 from collections.abc import Iterator, Sequence
@@ -15,57 +16,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.text import file_extension
+from assayer.operators.joins import lookup_join
+from assayer.runtime import checkpoint, scratch_path
+from assayer.sizes import store
 from assayer.sources.codecs import PNG_SIGNATURE, decode_pictures
+from assayer.sources.folders import list_files, read_files, write_files
 
 PICTURE_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 PIXEL_LIMIT_SETTING = "spark.assayer.maxPixels"
-DEFAULT_PIXEL_LIMIT = 1 << 28
 
 # Decoded pixels follow a mark, their height, their width and their number of channels.
 PIXELS_MARK = b"\0BGR"
 PIXELS_START = 16
 # So many leading bytes tell a file's format and size.
 HEADER_BYTES = 34
-# How the files begin that only Pillow reads from a table: PNG that is not 8-bit or is interlaced,
+# How the files begin that Python reads only with Pillow: PNG that is not 8-bit or is interlaced,
 # BMP that is not 24-bit, JPEG, GIF, TIFF and WebP.
-OTHER_FORMATS = re.compile(
-    rb"\x89PNG.{20}(?:[^\x08]|.{4}\x01)|BM.{26}[^\x18]"
-    rb"|\xff\xd8\xff|GIF8|II\*\0|MM\0\*|RIFF.{4}WEBP",
-    re.DOTALL,
+OTHER_FORMATS = (
+    r"(?s)^(?:\x89PNG.{20}(?:[^\x08]|.{4}\x01)|BM.{26}[^\x18]"
+    r"|\xff\xd8\xff|GIF8|II\*\x00|MM\x00\*|RIFF.{4}WEBP)"
 )
+# 16-bit grey PNG, of which Spark's decoder would keep the wrong byte.
+DEEP_GREY = r"(?s)^\x89PNG.{20}\x10[\x00\x04]"
 
 
-def pixel_limit(spark: SparkSession) -> int:
-    """The size beyond which a picture in a table is taken for a decompression bomb."""
-    return int(spark.conf.get(PIXEL_LIMIT_SETTING, str(DEFAULT_PIXEL_LIMIT)))
+def pixel_limit(spark: SparkSession) -> float:
+    """The size beyond which a picture is taken for a decompression bomb; none by default."""
+    return float(spark.conf.get(PIXEL_LIMIT_SETTING, None) or math.inf)
 
 
-def _file_name(uri: str) -> Column:
-    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+def _needs_spark() -> Column:
+    """Whether only Spark's decoder can read ``content``, going by its first bytes."""
+    if find_spec("PIL"):
+        return F.lit(False)
+    header = F.decode(F.substring("content", 1, HEADER_BYTES), "ISO-8859-1")
+    return F.coalesce(header.rlike(OTHER_FORMATS) & ~header.rlike(DEEP_GREY), F.lit(False))
 
 
-def _empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files of zero length, which Spark lists but does not scan. Names stay in the JVM."""
-    scanned = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark)
-    names = scanned.select(F.substring_index("path", "/", -1).alias("file_name"))
-    empty = listed.select(_file_name("value")).join(names, "file_name", "left_anti")
-    return empty.withColumn("content", F.lit(b""))
-
-
-def _decoded_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def _decoded_by_spark(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by pixels. Spark hides some names, so it gets renamed copies."""
+    spark, folder = files.sparkSession, scratch_path(files.sparkSession, "pictures")
+    named = files.withColumn("copy", F.sha2("file_name", 256))
+    write_files(named.selectExpr("copy as file_name", "content"), folder)
     shape = F.format_string("%08x" * 3, "image.height", "image.width", "image.nChannels")
     pixels = F.concat(F.lit(PIXELS_MARK), F.unhex(shape), "image.data")
-    files = spark.read.format("image").load(folder, pathGlobFilter=pattern)
-    decoded = files.select(
-        _file_name("image.origin"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+    images = spark.read.load(folder, "image").select(
+        F.substring_index("image.origin", "/", -1).alias("copy"),
         F.when(F.col("image.height") > 0, pixels).otherwise(F.lit(b"")).alias("content"),
     )
-    return decoded.unionByName(_empty_files(spark, folder, pattern), allowMissingColumns=True)
+    originals = store(named.drop("content"))
+    return lookup_join(images, originals, ["copy"], ["copy"], "inner").select(*files.columns)
+
+
+def decodable(files: DataFrame) -> DataFrame:
+    """A stored table of files, with pixels for the content of those that only Spark can read."""
+    rare = files.where(_needs_spark())
+    return files if rare.isEmpty() else files.where(~_needs_spark()).union(_decoded_by_spark(rare))
 
 
 def read_images(
@@ -73,27 +79,31 @@ def read_images(
 ) -> DataFrame:
     """Read a Parquet table of pictures (a path ending in ``.parquet``) or a folder of files.
 
-    With ``extensions``, a folder's other files are not even opened. Spark holds a folder's
-    listing in memory, so keep many millions of pictures in a table instead.
+    Every file that lies directly in a folder gets a row, whatever its name or size. With
+    ``extensions``, other files are not even opened.
     """
-    if str(location).rstrip("/").endswith(".parquet"):
-        files = spark.read.schema(PICTURE_SCHEMA).parquet(str(location))
-    else:
-        pattern = f"*.{{{','.join(extensions)}}}" if extensions else "*"
-        files = _decoded_folder(spark, str(location), pattern)
-    return files.where(file_extension("file_name").isin(*extensions)) if extensions else files
+    location = str(location)
+    wanted = file_extension("file_name").isin(*extensions) if extensions else F.lit(True)
+    if location.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(PICTURE_SCHEMA).parquet(location).where(wanted)
+    headers = read_files(list_files(spark, location).where(wanted), location, HEADER_BYTES)
+    names = checkpoint(headers.select("file_name", _needs_spark().alias("is_rare")))
+    files = read_files(names.where("not is_rare"), location)
+    if not (rare := names.where("is_rare")).isEmpty():
+        files = files.union(_decoded_by_spark(read_files(rare, location)))
+    return files.drop("size_bytes")
 
 
 def _claimed_pixels(content: bytes) -> int:
     header = content[:HEADER_BYTES].ljust(HEADER_BYTES, b"\0")
-    for mark, layout, offset in ((PNG_SIGNATURE, ">II", 16), (b"BM", "<ii", 18)):
+    sides = ((PNG_SIGNATURE, ">II", 16), (b"BM", "<ii", 18), (PIXELS_MARK, ">II", 4))
+    for mark, layout, offset in sides:
         if header.startswith(mark):
-            width, height = struct.unpack_from(layout, header, offset)
-            return abs(width * height)
+            return abs(math.prod(struct.unpack_from(layout, header, offset)))
     return 0
 
 
-def _from_folder(content: bytes) -> np.ndarray | None:
+def _from_pixels(content: bytes) -> np.ndarray | None:
     """The RGB values of content that Spark has decoded already."""
     if not content.startswith(PIXELS_MARK) or len(content) <= PIXELS_START:
         return None
@@ -104,20 +114,22 @@ def _from_folder(content: bytes) -> np.ndarray | None:
     return values.reshape(height, width, channels)[..., [2, 1, 0] if channels >= 3 else [0, 0, 0]]
 
 
-def decode_contents(contents: Sequence[bytes], max_pixels: int) -> Iterator[tuple[int, np.ndarray]]:
+def decode_contents(contents: Sequence[bytes], limit: float) -> Iterator[tuple[int, np.ndarray]]:
     """The place and the RGB values (rows × columns × 3) of each readable ``content``."""
     encoded = [b""] * len(contents)
     for place, content in enumerate(contents):
-        if (picture := _from_folder(content)) is not None:
+        if _claimed_pixels(content) > limit:
+            continue
+        if (picture := _from_pixels(content)) is not None:
             yield place, picture
-        elif _claimed_pixels(content) <= max_pixels:
+        else:
             encoded[place] = content
     yield from decode_pictures(encoded)
 
 
-def why_unreadable(header: bytes, max_pixels: int) -> str:
+def why_unreadable(header: bytes, limit: float) -> str:
     """``too_large``, ``unsupported_format`` or ``damaged``, from a file's first bytes."""
-    if _claimed_pixels(header) > max_pixels:
+    if _claimed_pixels(header) > limit:
         return "too_large"
-    lacks_decoder = OTHER_FORMATS.match(header) and not find_spec("PIL")
+    lacks_decoder = re.match(OTHER_FORMATS, header.decode("latin-1")) and not find_spec("PIL")
     return "unsupported_format" if lacks_decoder else "damaged"

@@ -1,8 +1,8 @@
 """Saving and loading of fitted state.
 
 A fitted object is a dataclass. Its plain values go to ``model.json``, its arrays to
-``arrays.npz``, its mapping tables to Parquet and its MLlib models to their own format.
-Nothing is pickled, so loading a model runs no code from the folder.
+``arrays.npz``, its mapping tables and shared weights to Parquet and its MLlib models to their own
+format. Nothing is pickled, so loading a model runs no code from the folder.
 """
 
 import dataclasses
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from assayer.sources.files import child, exists, read_bytes, write_bytes
+from assayer.sources.matrices import ROW_SCHEMA, SharedMatrix, share_matrices
 
 TRUSTED_PACKAGES = ("assayer.", "pyspark.ml.")
 DESCRIPTION = "model.json"
@@ -39,6 +40,9 @@ def save_model(spark: SparkSession, model: Any, path: str) -> None:
         if isinstance(value, DataFrame):
             value.write.parquet(child(path, name := next(names)), mode="overwrite")
             return {"kind": "table", "name": name, "schema": value.schema.jsonValue()}
+        if isinstance(value, SharedMatrix):
+            value.rows(spark).write.parquet(child(path, name := next(names)), mode="overwrite")
+            return {"kind": "matrix", "name": name, "units": value.units, "width": value.shape[1]}
         if isinstance(value, MLWritable):
             value.write().overwrite().save(child(path, name := next(names)))
             return {"kind": "mllib", "name": name, "class": _class_name(value)}
@@ -75,6 +79,9 @@ def load_model(spark: SparkSession, path: str) -> Any:
                 return arrays[name]
             case {"kind": "table", "name": name, "schema": schema}:
                 return spark.read.schema(StructType.fromJson(schema)).parquet(child(path, name))
+            case {"kind": "matrix", "name": name, "units": units, "width": width}:
+                rows = spark.read.schema(ROW_SCHEMA).parquet(child(path, name))
+                return share_matrices(rows.selectExpr("'' as model", "*"), {"": (units, width)})[0]
             case {"kind": "mllib", "name": name, "class": kind}:
                 return _trusted_class(kind).load(child(path, name))
             case {"kind": "object", "class": kind, "fields": fields}:

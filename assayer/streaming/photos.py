@@ -15,8 +15,10 @@ from assayer.plans.photos.pictures import (
 from assayer.plans.photos.tagging import Tagger
 from assayer.runtime import spread
 from assayer.sources.delivery import Delivery
-from assayer.sources.images import PICTURE_SCHEMA
-from assayer.sources.tables import read_table, stream_table
+from assayer.sources.images import PICTURE_SCHEMA, decodable
+from assayer.sources.models import is_saved_model
+from assayer.sources.tables import stream_table, table_path
+from assayer.streaming.folders import handle_dropped_files, read_record
 from assayer.streaming.sinks import FILES_PER_BATCH, append_batches, read_appended
 
 ANSWER_SCHEMA = "file_name string, status string, error_code int, dish string, probs array<double>"
@@ -24,10 +26,19 @@ ANSWER_SCHEMA = "file_name string, status string, error_code int, dish string, p
 BAD_EXTENSION_CODE = 1001
 
 
-def answer_uploads(files: DataFrame, tagger: Tagger) -> DataFrame:
+def load_dish_model(spark: SparkSession, location: str) -> Tagger:
+    """What a training job saved, or the ``dish`` units of a table like ``saved_models``."""
+    if is_saved_model(spark, location):
+        return Tagger.load(spark, location)
+    (dishes,) = load_units(spark.read.parquet(location), "dish")
+    return Tagger(Backbone([], DISH_INPUT), dishes, exclusive=True)
+
+
+def answer_uploads(files: DataFrame, tagger: Tagger, *keep: str) -> DataFrame:
     """Each file's most likely dish and the chances of all, or why it is rejected."""
-    return tagger.predict(spread(allowed_content(files), "file_name")).select(
+    return tagger.predict(spread(allowed_content(files, *keep), "file_name")).select(
         "file_name",
+        *keep,
         file_status("probs"),
         F.when(~has_allowed_extension(), BAD_EXTENSION_CODE).alias("error_code"),
         best_name("probs", tagger.head.names).alias("dish"),
@@ -57,8 +68,7 @@ def photo_upload_stream(
 ) -> DataFrame:
     """Answer each upload in ``answers``, and keep those of an allowed type in ``uploads``."""
     out = Delivery(spark, output, "photo_upload_stream")
-    (dishes,) = load_units(read_table(spark, data, "saved_models"), "dish")
-    supplied = Tagger(Backbone([], DISH_INPUT), dishes, exclusive=True)
+    supplied = load_dish_model(spark, table_path(data, "saved_models"))
     return _append_answers(supplied, data, out, files_per_batch, follow).drop("probs")
 
 
@@ -74,3 +84,28 @@ def serve_dish_model(
     """Answer uploads like ``photo_upload_stream``, with a model that a training job saved."""
     out = Delivery(spark, output, "serve_dish_model")
     return _append_answers(Tagger.load(spark, model), data, out, files_per_batch, follow)
+
+
+def watch_drop_folder(
+    spark: SparkSession,
+    folder: str,
+    model: str,
+    output: str | None = None,
+    *,
+    follow: bool = False,
+    poll_seconds: int = 10,
+) -> DataFrame:
+    """Answer every picture file that is dropped into a folder exactly once, across restarts.
+
+    Appends each file's dish or rejection to ``answers``, and keeps the files of an allowed type in
+    ``uploads``. Files have to arrive whole, and may be removed once they are answered.
+    """
+    out, tagger = Delivery(spark, output, "watch_drop_folder"), load_dish_model(spark, model)
+
+    def products(files: DataFrame) -> dict[str, DataFrame]:
+        answers = answer_uploads(decodable(files), tagger, "size_bytes")
+        return {"uploads": files.where(has_allowed_extension()), "answers": answers}
+
+    handle_dropped_files(folder, products, "answers", out, follow, poll_seconds)
+    answers = read_record(out, "answers", f"{ANSWER_SCHEMA}, size_bytes bigint")
+    return answers.select("file_name", "size_bytes", "status", "error_code", "dish")

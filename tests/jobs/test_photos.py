@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -9,13 +10,14 @@ import pytest
 
 from assayer.plans.experiments.records import result_store
 from assayer.plans.photos import curation, end_to_end, pictures, tagging, training
+from assayer.sources import images
 from assayer.sources.codecs import decode_pictures
 from assayer.sources.delimited import write_delimited
 from assayer.sources.tables import read_table
-from assayer.streaming.photos import photo_upload_stream
+from assayer.streaming.photos import photo_upload_stream, watch_drop_folder
 from tests.helpers import assert_same_rows, csv_rows, frame, rank_auc, report, table, tuples
 from tests.odd_tables import variant
-from tests.pictures import noise, png
+from tests.pictures import grey_jpeg, noise, png
 
 
 @pytest.fixture(scope="module")
@@ -121,7 +123,8 @@ def test_catalogue_of_a_folder(spark, data, tmp_path):
     ]
 
 
-def test_a_table_decodes_like_its_files_do_in_the_jvm(spark, data_root, tmp_path):
+def test_a_table_decodes_like_its_files_do_in_the_jvm(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(images, "OTHER_FORMATS", "(?s).")
     plain = str(data_root / "sf0.01")
     for file in table(plain, "photo_files").itertuples():
         (tmp_path / file.file_name).write_bytes(file.content)
@@ -173,6 +176,80 @@ def test_uploads_get_their_dish_or_a_rejection(spark, data, decoded, tmp_path):
     assert len(pd.read_parquet(tmp_path / "uploads")) == sum(row.error_code is None for row in rows)
 
 
+def test_dropped_files_are_answered_once_across_restarts(spark, data, tmp_path):
+    (folder := tmp_path / "dropped").mkdir()
+    output, drawn = tmp_path / "out", {f"_DSC {n}%é.png": noise(12 + n, 20) for n in range(6)}
+    contents = {name: png(picture) for name, picture in drawn.items()}
+    contents |= {".grey.jpg": grey_jpeg(), "empty.png": b"", "notes.txt": b"no picture"}
+    drawn[".grey.jpg"] = np.full((8, 8, 3), 128)
+
+    def drop_and_run(names):
+        for name in names:
+            (folder / name).write_bytes(contents[name])
+            os.utime(folder / name, (1e9 / len(name),) * 2)
+        model = f"{data}/saved_models.parquet"
+        return tuples(watch_drop_folder(spark, str(folder), model, str(output)))
+
+    def answer(name):
+        status, dish = status_of(name, drawn), None
+        if status == "ok":
+            dish = margins(data, "dish", pd.DataFrame([normalised(drawn[name])])).iloc[0].idxmax()
+        return name, len(contents[name]), status, 1001 if status == "bad_extension" else None, dish
+
+    names = sorted(contents)
+    assert drop_and_run([]) == []
+    assert drop_and_run(names[:3]) == [*map(answer, names[:3])]
+    (folder / names[0]).unlink()
+    assert drop_and_run(names[3:5]) == [*map(answer, names[:5])]
+    # As after a crash: the last batch is written, but not marked as complete.
+    (output / "answers" / "batch=1" / "_COMPLETE").unlink()
+    for mark in (output / "progress" / "commits").glob("*2*"):
+        mark.unlink()
+    assert drop_and_run(names[5:]) == [*map(answer, names)]
+    kept = pd.read_parquet(output / "uploads")
+    assert sorted(zip(kept.file_name, kept.content)) == sorted(contents.items())[:-1]
+
+
+def test_a_stored_network_of_full_size_accounts_for_every_file(spark, tmp_path):
+    draw, size = np.random.default_rng(0), 224
+    first, second = draw.normal(size=(8, 3 * size**2)) / 200, draw.normal(size=(2, 8))
+    units = [("backbone", f"e{n}", 0.5, weights) for n, weights in enumerate(first)]
+    units += [("tags", "tag_b", 1.0, second[1]), ("tags", "tag_a", 1.0, second[0])]
+    location = str(tmp_path / "units.parquet")
+    pd.DataFrame(units, columns=["model", "unit", "bias", "weights"]).to_parquet(location)
+    with pytest.raises(ValueError, match="takes 150528 inputs but gets 768"):
+        tagging.import_tagger(spark, location, size=16)
+    layers = tagging.import_tagger(spark, location, str(tmp_path))
+    assert tuples(layers) == [(1, 8, 150528), (2, 2, 8)]
+
+    (folder := tmp_path / "pictures").mkdir()
+    drawn = {"_small.png": noise(13, 30), ".large.png": noise(240, 331)}
+    for name, content in {"empty.png": b"", "other.PNG": png(noise(2, 2))}.items():
+        (folder / name).write_bytes(content)
+    for name, picture in drawn.items():
+        (folder / name).write_bytes(png(picture))
+    scored = tagging.score_picture_files(spark, str(tmp_path / "model"), str(folder), str(tmp_path))
+    found = {row.file_name: row[1:] for row in scored.collect()}
+    assert found.pop("empty.png") == ("unreadable", None)
+    assert found.pop("other.PNG") == ("skipped", None)
+    best = pd.read_parquet(tmp_path / "rankings").query("position == 1").set_index("file_name").tag
+    for name, picture in drawn.items():
+        places = ((2 * np.arange(size) + 1) * side // (2 * size) for side in picture.shape[:2])
+        hidden = np.maximum(first @ (picture[np.ix_(*places)].ravel() / 255) + 0.5, 0)
+        expected = 1 / (1 + np.exp(-(second @ hidden + 1)))
+        assert found[name] == ("ok", pytest.approx(expected.tolist(), abs=1e-9))
+        assert best[name] == ("tag_a", "tag_b")[expected.argmax()]
+
+
+def test_the_manifest_of_a_folder_equals_that_of_its_table(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.01")
+    for file in table(data, "photo_files").itertuples():
+        (tmp_path / file.file_name).write_bytes(file.content)
+    of_folder = curation.photo_training_manifest(spark, data, pictures=str(tmp_path)).toArrow()
+    assert {"kept", "no_file", "unreadable"} <= set(of_folder["status"].to_pylist())
+    assert_same_rows(of_folder, curation.photo_training_manifest(spark, data))
+
+
 def test_folder_scoring_ranks_every_tag(spark, data, scores, tmp_path):
     rows = frame(tagging.photo_folder_scoring(spark, data, str(tmp_path)), "file_name", "position")
     expected = scores[scores.index.str.endswith("png")]

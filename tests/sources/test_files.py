@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 
 from assayer.operators.images import keep_valid_images
 from assayer.plans.photos.pictures import photo_files_load
-from assayer.runtime import literal_table
+from assayer.runtime import literal_table, map_concurrently
+from assayer.sources import files as file_system
+from assayer.sources import folders
 from assayer.sources.codecs import decode_pictures
 from assayer.sources.delimited import read_delimited, write_delimited
 from assayer.sources.delivery import Delivery
@@ -32,17 +34,6 @@ RARE_FORMATS = {
 }
 
 
-@pytest.fixture
-def setting(spark, request):
-    """Changes a setting of the session until the test ends."""
-
-    def change(name: str, value: int) -> None:
-        request.addfinalizer(lambda: spark.conf.unset(name))
-        spark.conf.set(name, value)
-
-    return change
-
-
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_any_text_survives_csv(spark, tmp_path, separator):
     texts = [None, "x" * 100_000, *map("".join, itertools.product(AWKWARD, repeat=3))]
@@ -64,16 +55,15 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
         read_delimited(spark, str(path), schema="a int, c int")
 
 
-@pytest.mark.parametrize(("last_text", "is_split"), [('a;"b"\r', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_values_hold_line_breaks(
-    spark, tmp_path, setting, last_text, is_split
-):
+@pytest.mark.parametrize("last_text", ['a;"b"\r', "two\nlines"])
+def test_a_large_file_is_split(spark, tmp_path, setting, last_text):
     rows = [*((n, ["", None, f'"{n}", é '][n % 3]) for n in range(9999)), (9999, last_text)]
     df = literal_table(spark, rows, "id int, text string")
     write_delimited(df.coalesce(1), str(tmp_path / "csv"))
     setting("spark.sql.files.maxPartitionBytes", 20_000)
     loaded = read_delimited(spark, str(tmp_path / "csv"), schema=df.schema)
-    assert (loaded.rdd.getNumPartitions() > 1, tuples(loaded)) == (is_split, rows)
+    assert loaded.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert tuples(loaded) == rows
 
 
 def test_word_vectors_keep_every_bit(spark, tmp_path):
@@ -99,6 +89,29 @@ def test_an_interrupted_save_leaves_the_store_readable(spark, tmp_path):
         assert tuples(store.read()) == [("A", 0, 0.0), ("a", 2, 1.0), ("b", 2, None)]
 
 
+def enter(spark, path, key):
+    store = VersionedStore(spark, str(path), "key string, version int")
+    upsert_metrics(store, literal_table(spark, [(key, 1)], store.schema), ["key"], ["version"])
+    return store
+
+
+def test_concurrent_writers_all_keep_their_entries(spark, tmp_path):
+    stores = map_concurrently(lambda key: enter(spark, tmp_path, key), "abcd")
+    assert tuples(stores[0].read()) == [(key, 1) for key in "abcd"]
+    assert not list(tmp_path.rglob("_draft*"))
+
+
+def test_a_writer_that_is_overtaken_at_the_last_moment_starts_again(spark, tmp_path, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        enter(spark, tmp_path, "fast")
+        return file_system.rename(*arguments)
+
+    monkeypatch.setattr(file_system, "rename", overtaken)
+    assert tuples(enter(spark, tmp_path, "slow").read()) == [("fast", 1), ("slow", 1)]
+    assert not list(tmp_path.rglob("_draft*"))
+
+
 def test_a_store_expires_only_versions_that_it_wrote_itself(spark, tmp_path):
     VersionedStore(spark, str(tmp_path), "id long").save(spark.range(1))
     store = VersionedStore(spark, str(tmp_path), "id long", kept_versions=2)
@@ -163,14 +176,34 @@ def test_a_folder_of_pictures(spark, tmp_path):
     pictures = read_images(spark, str(tmp_path), ["png"])
     assert tuples(pictures.select("file_name")) == [("a+é b%20.png",), ("junk.png",)]
     manifest = literal_table(spark, [[name] for name in [*files, "absent.png"]], "file_name string")
-    assert tuples(keep_valid_images(manifest, pictures)) == [("a+é b%20.png",)]
+    kept, lost = keep_valid_images(manifest, pictures)
+    assert tuples(kept) == [("a+é b%20.png",)]
+    reasons = {"absent.png": "no_file", "c.gif": "no_file", "junk.png": "unreadable"}
+    assert dict(tuples(lost)) == reasons
+
+
+def test_every_file_of_a_folder_is_listed_read_and_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "BYTES_AT_ONCE", 10)
+    names = ["_DSC1.png", ".hidden", "a.gz", "x:y*[1]{2}?.png", "50% é\n#", "b._COPYING_", " "]
+    rows = [(name, n, datetime(1999, 1, n + 1), b"\0" * n) for n, name in enumerate(names)]
+    files, folder = literal_table(spark, rows, folders.FILE_SCHEMA), tmp_path / "_in %41 #box"
+    folders.write_files(files, str(folder))
+    (folder / "subfolder").mkdir()
+    listed = folders.list_files(spark, str(folder))
+    assert tuples(folders.read_files(listed, str(folder))) == tuples(files)
+    (folder / "a.gz").unlink()
+    gone = folders.read_files(listed, str(folder)).where("content is null")
+    assert tuples(gone.select("file_name")) == [("a.gz",)]
+    with pytest.raises(FileNotFoundError):
+        folders.list_files(spark, str(tmp_path / "absent"))
 
 
 def test_a_folder_may_hold_rare_formats(spark, tmp_path):
-    for name, content in {**RARE_FORMATS, "void +1.png": b""}.items():
+    for name, content in {**RARE_FORMATS, "_DSC1.JPG": grey_jpeg(), "void +1.png": b""}.items():
         (tmp_path / name).write_bytes(content)
     found = photo_files_load(spark, "unused", pictures=str(tmp_path)).drop("stem", "extension")
     assert tuples(found) == [
+        ("_DSC1.JPG", "ok", 8, 8, 8192, 8192, 8192),
         ("bits.png", "ok", 3, 2, 765, 765, 765),
         ("deep.png", "ok", 1, 1, 10, 20, 30),
         ("grey.jpg", "ok", 8, 8, 8192, 8192, 8192),
@@ -189,3 +222,18 @@ def test_a_table_tells_why_a_file_is_unreadable(spark, tmp_path, setting):
     rejected = spark.read.parquet(str(tmp_path / "rejected")).select("file_name", "reason")
     reasons = dict.fromkeys(RARE_FORMATS, "unsupported_format")
     assert dict(tuples(rejected)) == reasons | {"cut.png": "damaged", "large.png": "too_large"}
+
+
+@pytest.mark.skipif(bool(find_spec("PIL")), reason="with Pillow a folder may hold any format")
+def test_a_folder_tells_why_a_file_is_unreadable(spark, tmp_path, setting):
+    (folder := tmp_path / "pictures").mkdir()
+    (folder / "deep grey.png").write_bytes(packed_png([b"\xff\0"], width=1, depth=16, colour=0))
+    (folder / "large.jpg").write_bytes(grey_jpeg())
+    (folder / "large.png").write_bytes(png(noise(9, 9)))
+    setting(PIXEL_LIMIT_SETTING, 60)
+    photo_files_load(spark, "unused", str(tmp_path), pictures=str(folder))
+    assert tuples(spark.read.parquet(str(tmp_path / "rejected")).select("file_name", "reason")) == [
+        ("deep grey.png", "unsupported_format"),
+        ("large.jpg", "too_large"),
+        ("large.png", "too_large"),
+    ]
