@@ -6,7 +6,7 @@ row by ``doc_id`` and ``text_hash`` together, and rows that agree in both get th
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from assayer.batches import slices
 from assayer.runtime import scratch_path
 from assayer.sizes import is_small, store
 
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 64
+ROWS_AT_ONCE = 128
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -78,6 +80,21 @@ def map_texts(
     return texts.mapInArrow(run, schema)
 
 
+def map_rows(
+    df: DataFrame, transform: Callable[[Iterator[dict]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """Stream each partition's rows through a generator of tuples, holding only a few at a time."""
+    layout = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few = (batch[part] for batch in batches for part in slices(len(batch), ROWS_AT_ONCE))
+        rows = (row for batch in few for row in batch.to_pylist())
+        for done in batched(transform(rows), ROWS_AT_ONCE):
+            yield pa.record_batch(list(zip(*done)), schema=layout)
+
+    return df.mapInArrow(run, columns)
+
+
 def write_shared(df: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage through Parquet in the shared folder, and free the shuffles that led to it."""
     spark = df.sparkSession

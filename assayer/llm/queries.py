@@ -18,13 +18,15 @@ from pyspark.sql.types import StructType
 from assayer.batches import slices
 from assayer.llm.bpe import Vocabulary, encode_texts
 from assayer.llm.chat import PARTS_PER_BATCH, ChatTemplate, format_conversations
-from assayer.llm.corpus import text_bytes
+from assayer.llm.corpus import map_rows, text_bytes
 from assayer.llm.decontamination import find_contamination
 from assayer.llm.exact_dedup import find_copies
 from assayer.llm.language import fit_languages, identify_languages
+from assayer.llm.licenses import scan_licenses
 from assayer.llm.minhash import Similarity
 from assayer.llm.near_dedup import find_near_copies
 from assayer.llm.quality import resample_by_quality
+from assayer.llm.repair import FINDINGS, repair_conversations
 from assayer.llm.secret_scan import PATTERNS, find_secrets, fit_corpus_tagger
 from assayer.llm.suffix_dedup import remove_repeats
 from assayer.llm.urls import filter_urls, mentions_spam, rule_table
@@ -42,6 +44,7 @@ CHAT_DIGEST = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint, status string"
 )
+REPAIR_FIGURES = (*FINDINGS, "cost")
 
 
 def _documents(spark: SparkSession, data: str) -> DataFrame:
@@ -167,3 +170,55 @@ def token_round_trip(spark: SparkSession, data: str, *, ranks: str | None = None
         "sha2(ids, 256) as ids_sha256",
         "sha2(decoded, 256) as decoded_sha256",
     )
+
+
+def document_licenses(spark: SparkSession, data: str) -> DataFrame:
+    """For each document, where it names a licence, and all licences that it names or quotes."""
+    return scan_licenses(_documents(spark, data)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) as n_base",
+        "array_min(mentions.word) as first_word",
+        "array_max(mentions.word) as last_word",
+        "array_join(sort_array(array_distinct(mentions.label)), ',') as base_labels",
+        "array_join(labels, ',') as labels",
+        "score",
+        "spans",
+    )
+
+
+def _add_up(parts: Iterable[dict]) -> Iterator[tuple]:
+    """One row of ``repair_digests`` per conversation, from its sorted parts."""
+    for conv_id, own in groupby(parts, itemgetter("conv_id")):
+        totals, audits, digest, glue = [0] * len(REPAIR_FIGURES), [], hashlib.sha256(), b""
+        for part in own:
+            totals = [total + part[name] for total, name in zip(totals, REPAIR_FIGURES)]
+            audits.append(part["audit"])
+            if part["lines"]:
+                digest.update(glue + part["lines"])
+                glue = b"\n"
+        yield conv_id, *totals, "".join(audits), digest.hexdigest()
+
+
+def repair_digests(turns: DataFrame, expected: DataFrame | None = None, **settings) -> DataFrame:
+    """For each conversation, its faults, its cheapest repair and a digest of the repaired turns.
+
+    The digest is that of the lines ``role:text``. A ``conv_id`` of ``expected`` that has no turns
+    is reported as an empty conversation. A digest cannot be split, so the parts of a long
+    conversation stream through one task.
+    """
+    lines = "binary(array_join(transform(turns, turn -> turn.role || ':' || turn.text), '\\n'))"
+    parts = repair_conversations(turns, **settings).withColumn("lines", F.expr(lines)).drop("turns")
+    digests = parts.where("is_whole").select(
+        "conv_id", *REPAIR_FIGURES, "audit", F.sha2("lines", 256).alias("repaired_sha256")
+    )
+    long = parts.where("not is_whole").repartition("conv_id")
+    in_order = long.sortWithinPartitions("conv_id", "part")
+    digests = digests.union(map_rows(in_order, _add_up, ", ".join(map(" ".join, digests.dtypes))))
+    if expected is None:
+        return digests
+    listed = expected.selectExpr("bigint(conv_id)", "false as has_turns")
+    known = listed.union(turns.selectExpr("bigint(conv_id)", "true")).groupBy("conv_id")
+    absent = known.agg(F.bool_or("has_turns").alias("has_turns")).where("not has_turns")
+    nothing = [*["0L"] * len(REPAIR_FIGURES), "''", "sha2('', 256)"]
+    return digests.union(absent.selectExpr("conv_id", *nothing))
