@@ -1,4 +1,4 @@
-"""Benchmark items in a corpus, also where their numbers, names and units were changed.
+"""Benchmark items in a corpus, also where their numbers, names, units and pronouns were changed.
 
 Items and documents are cut into windows, word for word and as templates, and joined on the hashes
 of the windows. A Bloom filter of bounded size keeps nearly all windows of the corpus from leaving
@@ -23,7 +23,7 @@ from assayer.llm.corpus import (
     text_string,
     write_shared,
 )
-from assayer.llm.templates import NAME, WORD, Canonicaliser, Reading
+from assayer.llm.templates import NAME, PRONOUN, TYPE_BITS, WORD, Canonicaliser, Reading
 from assayer.operators.joins import lookup_join
 from assayer.sizes import row_count, store
 
@@ -35,18 +35,17 @@ WINDOWS = (
     " start: int, end: int, slots: array<bigint>>>"
 )
 
-# Picks, from the hashes of all windows of one length, the first tokens of those worth keeping.
-Chooser = Callable[[Reading, int, np.ndarray], np.ndarray]
+# Picks, from the hashes of all windows of one kind and length, the first tokens of those to keep.
+Chooser = Callable[[Reading, int, int, np.ndarray], np.ndarray]
 
 
 def _describe(
     reading: Reading, is_template: bool, length: int, firsts: np.ndarray, hashes: np.ndarray
 ) -> pa.StructArray:
-    """The chosen windows and the values in their slots, whose two low bits are the type."""
-    tokens = firsts[:, None] + np.arange(length)
-    is_slot = reading.types[tokens] != WORD
-    offsets = np.cumsum([0, *is_slot.sum(axis=1)], dtype=np.int32)
-    slots = reading.values[tokens[is_slot]] << 2 | reading.types[tokens[is_slot]]
+    """The chosen windows, with a slot's value above its type for each token, or 0 for a word."""
+    tokens = (firsts[:, None] + np.arange(length)).ravel()
+    offsets, types = np.arange(len(firsts) + 1, dtype=np.int32) * length, reading.types[tokens]
+    slots = (reading.values[tokens] << TYPE_BITS | types) * (types != WORD)
     fields = {
         "hash": hashes[firsts].view(np.int64),
         "is_template": np.full(len(firsts), is_template),
@@ -66,7 +65,7 @@ def _windows(
     owners, found = [], []
     for is_template, reading in enumerate(canonicaliser.read(texts.to_pylist())):
         for length, hashes in reading.windows(lengths[is_template]):
-            firsts = choose(reading, length, hashes)
+            firsts = choose(reading, is_template, length, hashes)
             firsts = firsts[reading.text[firsts] == reading.text[firsts + length - 1]]
             owners.append(reading.text[firsts])
             found.append(_describe(reading, bool(is_template), length, firsts, hashes))
@@ -77,27 +76,30 @@ def _windows(
 
 
 def _item_windows(
-    benchmark: DataFrame, canonicaliser: Canonicaliser, window: int, min_tokens: int
+    benchmark: DataFrame, canonicaliser: Canonicaliser, longest: tuple[int, int]
 ) -> DataFrame:
-    """The windows of all items; an item shorter than ``window`` is a single one."""
+    """The plain and the template windows of all items; a shorter item is a single window."""
 
-    def fitting(reading: Reading, length: int, hashes: np.ndarray) -> np.ndarray:
-        own_length = np.minimum(np.bincount(reading.text), window)
+    def fitting(reading: Reading, is_template: int, length: int, hashes: np.ndarray) -> np.ndarray:
+        own_length = np.minimum(np.bincount(reading.text), longest[is_template])
         return np.flatnonzero(own_length[reading.text[: len(hashes)]] == length)
 
-    lengths = [range(min_tokens, window + 1)] * 2
+    lengths = [range(1, length + 1) for length in longest]
     cut = partial(_windows, canonicaliser=canonicaliser, lengths=lengths, choose=fitting)
     items = benchmark.select(F.col("item_id").cast("bigint"), text_hash(), text_string()).distinct()
-    windows = map_texts(items, cut, WINDOWS).select("item_id", "text_hash", F.inline("windows"))
-    # A template of mostly blanks, such as a row of figures, would fit unrelated texts.
-    telling = windows.where("not is_template or size(slots) between 1 and length div 2")
+    windows = map_texts(items, cut, WINDOWS).selectExpr(
+        "*", "size(filter(windows, one -> one.is_template)) as in_template"
+    )
+    # Nothing but placeholders, such as a lone figure, says nothing about where it came from.
+    worded = windows.selectExpr("*", "inline(windows)").where(F.array_contains("slots", WORD))
     return store(
-        telling.selectExpr(
+        worded.selectExpr(
             "hash",
             "is_template",
             "length",
             "item_id",
             "text_hash as item_hash",
+            "in_template + length - 1 as item_tokens",
             "position as item_position",
             "slots as item_slots",
         )
@@ -113,7 +115,7 @@ def _bloom_filter(items: DataFrame) -> Chooser:
     words = np.zeros(1 << depth, np.uint64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
 
-    def choose(_reading: Reading, _length: int, hashes: np.ndarray) -> np.ndarray:
+    def choose(_reading: Reading, _kind: int, _length: int, hashes: np.ndarray) -> np.ndarray:
         seen, passes = words.take((hashes >> 64 - depth).view(np.int64)), np.uint64(1)
         for by in FILTER_SHIFTS:
             passes = passes & seen >> (hashes >> by & 63)
@@ -122,25 +124,40 @@ def _bloom_filter(items: DataFrame) -> Chooser:
     return choose
 
 
-def _matches(hits: DataFrame, min_consistency: float) -> DataFrame:
+def _matches(hits: DataFrame, needed: Column, min_tokens: int, min_consistency: float) -> DataFrame:
     """Join the windows that lay an item over a document at one offset, and check their slots."""
     offset = (F.col("position") - F.col("item_position")).alias("offset")
-    fillings = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
-    aligned = hits.groupBy("row_key", "item_id", "item_hash", "is_template", offset).agg(
+    places = F.expr("sequence(position, position + length - 1) as places")
+    tokens = F.flatten(F.collect_set(F.arrays_zip(places, "item_slots", "slots")))
+    aligned = hits.groupBy("row_key", "item_id", "item_hash", "item_tokens", "is_template", offset)
+    aligned = aligned.agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.array_distinct(fillings).alias("fillings"),
+        F.array_distinct(tokens).alias("tokens"),
     )
 
-    def is_consistent(pairs: Column) -> Column:
-        values = [F.size(F.array_distinct(pairs[side])) for side in ("item_slots", "slots")]
-        return F.least(*values) >= min_consistency * F.size(pairs)
-
-    names = F.filter("fillings", lambda pair: pair.slots.bitwiseAND(3) == NAME)
-    consistent = is_consistent(F.col("fillings")) & is_consistent(names)
-    # A template whose slots are all unchanged has been found word for word as well.
-    changed = F.exists("fillings", lambda pair: pair.item_slots != pair.slots)
-    return aligned.where(~F.col("is_template") | consistent & changed)
+    def of_types(wanted: Callable[[Column], Column]) -> Column:
+        return F.filter("tokens", lambda token: wanted(token.slots.bitwiseAND(2**TYPE_BITS - 1)))
+
+    def is_consistent(slots: Column) -> Column:
+        old, new = slots["item_slots"], slots["slots"]
+        *values, pairs = (F.size(F.array_distinct(c)) for c in (old, new, F.arrays_zip(old, new)))
+        return F.least(*values) >= min_consistency * pairs
+
+    # Pronouns need not correspond one to one: "her" stands for both "him" and "his".
+    parameters = of_types(lambda kind: ~kind.isin(WORD, PRONOUN))
+    consistent = is_consistent(parameters) & is_consistent(of_types(lambda kind: kind == NAME))
+    fitting = aligned.where(~F.col("is_template") | (F.size("tokens") >= needed) & consistent)
+    weak = (F.size(of_types(lambda kind: kind == WORD)) < min_tokens).alias("weak")
+    match = F.struct("start", "end", "item_id", F.col("is_template").alias("reparameterised"), weak)
+    is_news = F.expr("not is_template or tokens.item_slots != tokens.slots")
+    found = fitting.groupBy("row_key").agg(
+        F.collect_set(F.when(is_news, match)).alias("news"),
+        F.collect_set(F.when(~is_news, match)).alias("same_slots"),
+    )
+    # A template whose slots are all unchanged only matters if the item was found in no other way.
+    reworded = F.expr("filter(same_slots, one -> not exists(news, n -> n.item_id <=> one.item_id))")
+    return found.select("row_key", F.sort_array(F.concat("news", reworded)).alias("matches"))
 
 
 def find_contamination(
@@ -148,27 +165,32 @@ def find_contamination(
     benchmark: DataFrame,
     *,
     window: int = 13,
-    min_tokens: int = 6,
+    template_window: int = 4,
+    min_coverage: float = 0.7,
     min_consistency: float = 0.75,
+    min_tokens: int = 6,
     canonicaliser: Canonicaliser = Canonicaliser(),
 ) -> DataFrame:
     """Find the documents that share ``window`` tokens with a benchmark item ``(item_id, text)``.
 
-    A shorter item has to occur whole; one of fewer than ``min_tokens`` cannot be told from
-    ordinary prose and matches nothing. A template counts if its slots are filled consistently:
-    among the distinct pairs of old and new value, and among those of names alone, each side must
-    have the share ``min_consistency`` of distinct values. At 1 they correspond one to one.
+    Word for word, those tokens are consecutive, and a shorter item has to occur whole. A template
+    is laid over a document in runs of ``template_window`` tokens, so single words may differ. The
+    runs must cover ``window`` tokens or the share ``min_coverage`` of the item, and fill its slots
+    consistently: among the distinct pairs of old and new value, and among those of names alone,
+    each side must have the share ``min_consistency`` of distinct values.
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``contaminated``, the sorted
-    ``item_ids`` and ``matches`` with ``start`` and ``end`` in code points, ``item_id`` and whether
-    the passage is ``reparameterised``.
+    ``item_ids`` and all ``matches``. A match has ``start`` and ``end`` in code points, ``item_id``,
+    and whether it is ``reparameterised``. It is ``weak`` if fewer than ``min_tokens`` words agree.
+    One that is both could well be chance; it is listed, but contaminates nothing.
 
-    Null and empty texts match nothing, on either side. Repeated items count once and repeated
-    documents share their result. Without items all is clean, and no documents give no rows.
+    Null and empty texts match nothing, on either side. A very long text is tokenised in blocks and
+    searched whole. Repeated items count once and repeated documents share their result. Other
+    columns are ignored. Without items all is clean, and no documents give no rows.
     """
-    items = _item_windows(benchmark, canonicaliser, window, min(min_tokens, window))
+    items = _item_windows(benchmark, canonicaliser, (window, template_window))
     used = items.select("is_template", "length").distinct().collect()
-    lengths = [{window, *(n for kind, n in used if kind == wanted)} for wanted in (False, True)]
+    lengths = [{n for kind, n in used if kind == wanted} or {window} for wanted in (False, True)]
     cut = partial(
         _windows, canonicaliser=canonicaliser, lengths=lengths, choose=_bloom_filter(items)
     )
@@ -177,16 +199,16 @@ def find_contamination(
 
     windows = scanned.select(row_key(), F.inline("windows"))
     hits = lookup_join(windows, items, ["hash", "is_template", "length"], ["row_key"], "inner")
-    match = F.struct("start", "end", "item_id", F.col("is_template").alias("reparameterised"))
-    found = _matches(hits, min_consistency).groupBy("row_key")
-    found = store(found.agg(F.sort_array(F.collect_set(match)).alias("matches")))
+    needed = F.least(F.lit(window), min_coverage * F.col("item_tokens"))
+    found = store(_matches(hits, needed, min_tokens, min_consistency))
     rows = scanned.select("doc_id", "text_hash", row_key()).join(measured(found), "row_key", "left")
     rows = rows.withColumn("matches", F.coalesce("matches", F.array()))
+    telling = F.expr("filter(matches, one -> not (one.weak and one.reparameterised)).item_id")
     return rows.select(
         "doc_id",
         "text_hash",
-        F.expr("size(matches) > 0 as contaminated"),
-        F.sort_array(F.array_distinct("matches.item_id")).alias("item_ids"),
+        (F.size(telling) > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(telling)).alias("item_ids"),
         "matches",
     )
 

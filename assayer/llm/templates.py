@@ -1,5 +1,6 @@
-"""Texts as templates: numbers, names and units give way to typed placeholders."""
+"""Texts as templates: numbers, names, units and pronouns give way to typed placeholders."""
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,7 +22,11 @@ from assayer.llm.tokens import (
 )
 
 # What a token is. All but a WORD are slots, and their number is their placeholder.
-WORD, NUMBER, NAME, UNIT = range(4)
+WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
+TYPE_BITS = 3
+# A longer text is tokenised in blocks, which end at the next white space.
+BLOCK_CHARS = 1 << 19
+WHITE_SPACE = re.compile(r"\s|\Z")
 
 # English numerals.
 NUMERALS = """
@@ -38,6 +43,8 @@ UNITS = """
     second seconds minute minutes hour hours day days week weeks month months year years
     mph kph cent cents dollar dollars euro euros yen rupees $ € £ ¥ percent % degree degrees °
 """.split()
+# English pronouns that change along with a name.
+PRONOUNS = "he him his himself she her hers herself".split()
 # Common English words that open sentences, and are no names although they have a capital there.
 SENTENCE_OPENERS = """
     a after all an and as at before but by calculate compute determine do does each every find for
@@ -69,17 +76,18 @@ class Canonicaliser:
     """The words that decide what is a slot.
 
     A number is a run of digits and numerals, a name a run of capitalised words other than the
-    ``openers``, and a unit one of the ``units`` after a number, or such a symbol before one.
-    Case, white space and all other symbols are ignored.
+    ``openers``, and a unit or pronoun any word or symbol on those lists. Case, white space and all
+    other symbols are ignored.
     """
 
     numerals: Sequence[str] = tuple(NUMERALS)
     units: Sequence[str] = tuple(UNITS)
     openers: Sequence[str] = tuple(SENTENCE_OPENERS)
+    pronouns: Sequence[str] = tuple(PRONOUNS)
 
     @cached_property
     def _listed(self) -> list[np.ndarray]:
-        return [word_hashes(words) for words in (self.numerals, self.units, self.openers)]
+        return [*map(word_hashes, (self.numerals, self.units, self.openers, self.pronouns))]
 
     def _membership(self, values: np.ndarray) -> np.ndarray:
         """For each list, which values are on it. A table of their low bits rules out most."""
@@ -90,23 +98,41 @@ class Canonicaliser:
         member[:, picks] = [np.isin(values[picks], listed) for listed in self._listed]
         return member
 
-    def read(self, texts: Sequence[str]) -> tuple[Reading, Reading]:
-        """The texts word for word, and as templates."""
+    def _tokens(self, texts: Sequence[str], first_text: int, skipped: int) -> list[np.ndarray]:
+        """The columns of a ``Reading``, and whether each token is a symbol that is a unit."""
         tokens = Tokens(texts, split_digits=True)
         values, is_symbol = tokens.hashes(ignore_case=True), tokens.kinds == SYMBOL
-        is_numeral, is_unit, is_opener = self._membership(values)
-        is_number = is_numeral | (tokens.kinds == DIGIT)
-        is_unit &= tokens.earlier(is_number, 1) | is_symbol & np.roll(is_number, -1)
+        is_numeral, is_unit, is_opener, is_pronoun = self._membership(values)
         is_name = (tokens.classes[tokens.starts] == UPPER) & (tokens.kinds & LOWER > 0) & ~is_opener
-        types = np.select([is_number, is_unit, is_name], [NUMBER, UNIT, NAME]).astype(np.uint8)
+        slots = [is_numeral | (tokens.kinds == DIGIT), is_unit, is_pronoun, is_name]
+        types = np.select(slots, [NUMBER, UNIT, PRONOUN, NAME]).astype(np.uint8)
+        offset = tokens.bounds[tokens.text] - skipped
+        places = tokens.text + first_text, tokens.starts - offset, tokens.ends - offset
+        columns = *(place.astype(np.int32) for place in places), types, values, is_symbol
+        return [column[~is_symbol | is_unit] for column in columns]
 
-        offset = tokens.bounds[tokens.text]
-        columns = tokens.text, tokens.starts - offset, tokens.ends - offset, types, values
-        plain = Reading(*(column[~is_symbol] for column in columns))
-        typed = Reading(*(column[~is_symbol | is_unit] for column in columns))
+    def read(self, texts: Sequence[str]) -> tuple[Reading, Reading]:
+        """The texts word for word, and as templates."""
+        parts = (self._tokens(*block) for block in _blocks(texts))
+        *columns, is_symbol = map(np.concatenate, zip(*parts))
+        plain, typed = Reading(*(column[~is_symbol] for column in columns)), Reading(*columns)
         return plain._replace(types=np.zeros_like(plain.types)), _join_slots(typed)
 
 
+def _blocks(texts: Sequence[str]) -> Iterator[tuple[Sequence[str], int, int]]:
+    """What to tokenise at once, with the number of its first text and the characters before it."""
+    first = 0
+    for at, text in enumerate(texts):
+        if len(text) > BLOCK_CHARS:
+            yield texts[first:at], first, 0
+            first, start = at + 1, 0
+            while start < len(text):
+                end = WHITE_SPACE.search(text, start + BLOCK_CHARS).start()
+                yield [text[start:end]], at, start
+                start = end
+    yield texts[first:], first, 0
+
+
 def _join_slots(reading: Reading) -> Reading:
     """Make one slot of neighbours of the same type, as in "3.5" or "Mary Ann"."""
     text, starts, ends, types, values = reading

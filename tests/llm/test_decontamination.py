@@ -1,10 +1,15 @@
 """Benchmark items in documents. The questions are made up for the tests."""
 
+import random
 import re
+from collections import defaultdict
 
+import numpy as np
+
+from assayer.llm import templates
 from assayer.llm.decontamination import drop_contaminated, find_contamination
 from assayer.llm.queries import benchmark_leaks
-from assayer.llm.templates import NAME, NUMBER, UNIT, WORD, Canonicaliser
+from assayer.llm.templates import NAME, NUMBER, PRONOUN, UNIT, WORD, Canonicaliser
 from assayer.runtime import literal_table
 from tests.helpers import table, tuples
 from tests.llm.corpora import by_id, documents, prose, with_clashes
@@ -22,9 +27,89 @@ def benchmark(spark, rows=ITEMS):
     return with_clashes(literal_table(spark, rows, "item_id bigint, text string"))
 
 
-def test_numbers_names_and_units_become_slots():
-    _, typed = Canonicaliser().read(["If Mary Ann pays $3.50 for twenty five kg, m is what?"])
-    assert typed.types.tolist() == [WORD, NAME, WORD, UNIT, NUMBER, WORD, NUMBER, UNIT, *[WORD] * 3]
+def test_numbers_names_units_and_pronouns_become_slots():
+    _, typed = Canonicaliser().read(["If Mary Ann pays $3.50 for twenty five kg, is her m so?"])
+    assert typed.types.tolist()[:8] == [WORD, NAME, WORD, UNIT, NUMBER, WORD, NUMBER, UNIT]
+    assert typed.types.tolist()[8:] == [WORD, PRONOUN, UNIT, WORD]
+
+
+def test_reading_in_blocks_changes_nothing(monkeypatch):
+    texts = [ITEM * 3, "", "a b", "Mary Ann Lee " * 9, "x" * 50]
+    whole = Canonicaliser().read(texts)
+    monkeypatch.setattr(templates, "BLOCK_CHARS", 10)
+    np.testing.assert_equal(Canonicaliser().read(texts), whole)
+
+
+FORMS = [
+    "{a} buys {x} {u} of {thing} and {he} uses {y} {u}. How many {u} does {he} have left?",
+    "A tank holds {x} {u} and leaks for {y} {v}. How many {u} are lost per {w}?",
+    "{a} gives {b} {x} {u} of {his} {thing}. What share is that if {a} started with {y} {u}?",
+    "It takes {a} {x} {v} to carry {y} {u} of {thing}. How many {v} would {he} need for {z} {u}?",
+    "If {a} is {x} {v} older than {b}, how old will {he} be when {b} turns {y}?",
+    "The price of {x} {u} of {thing} rose from ${y} to ${z}. By what share did it rise per {w}?",
+]
+
+
+def question(form: str, seed: int) -> str:
+    draw = random.Random(f"{form}{seed}")
+    values = dict(zip("ab", draw.sample(["Tom", "Mary", "Li Wei", "Omar", "Ines", "Jo Ann"], 2)))
+    values |= zip("xyz", draw.sample([*range(2, 90), "twenty five", "seven", "3.5", "1,200"], 3))
+    values |= zip(("he", "his"), draw.choice([("he", "his"), ("she", "her")]))
+    values |= zip("vw", draw.choice([("hours", "hour"), ("days", "day"), ("weeks", "week")]))
+    units, things = ["liters", "gallons", "kg", "pounds"], ["milk", "sand", "paint", "rice"]
+    return form.format(u=draw.choice(units), thing=draw.choice(things), **values)
+
+
+def fits_template(item: str, text: str) -> bool:
+    """Lay the item over the text at every offset, as ``find_contamination`` describes."""
+    typed = (Canonicaliser().read([one])[1] for one in (item, text))
+    old, new = ([*zip(reading.types, reading.values)] for reading in typed)
+    blank_old, blank_new = ([kind or value for kind, value in tokens] for tokens in (old, new))
+    covered = defaultdict(set)
+    for at in range(len(old) - 3):
+        for place in range(len(new) - 3):
+            has_word = any(kind == WORD for kind, _ in old[at : at + 4])
+            if has_word and blank_old[at : at + 4] == blank_new[place : place + 4]:
+                covered[place - at] |= {*range(at, at + 4)}
+
+    def is_consistent(offset: int, kinds: tuple) -> bool:
+        pairs = {(old[at], new[at + offset]) for at in covered[offset] if old[at][0] in kinds}
+        return all(len(set(side)) >= 0.75 * len(pairs) for side in zip(*pairs))
+
+    return any(
+        is_consistent(offset, (NAME,)) and is_consistent(offset, (NUMBER, NAME, UNIT))
+        for offset, tokens in covered.items()
+        if len(tokens) >= min(13, 0.7 * len(old))
+    )
+
+
+def test_planted_questions_are_found_like_a_plain_template_search_does(spark):
+    items, draw = [question(form, 0) for form in FORMS], random.Random(0)
+    planted = [question(FORMS[n % 6], n) for n in range(6, 246)]
+    jumbled = [" ".join(draw.sample(text.split(), len(text.split()))) for text in planted]
+    scraps = [" ".join(text.split()[n % 12 :][:7]) for n, text in enumerate(planted)]
+    texts = [f"{prose(9, n)}. {t} {prose(9, -n)}" for n, t in enumerate(planted + jumbled + scraps)]
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
+    found = [row for _, row in sorted(by_id(found).items())]
+    assert np.mean([n % 6 in found[n].item_ids for n in range(240)]) >= 0.95
+    assert not any(row.contaminated for row in found[240:])
+    for row, text in list(zip(found, texts))[::5]:
+        expected = {n for n, item in enumerate(items) if fits_template(item, text)}
+        assert {match.item_id for match in row.matches} == expected
+
+
+def test_short_items_are_found_whole_as_weak_evidence(spark):
+    texts = ["so convert 5 km to miles now", "convert 7 kg to pounds", "convert 5 km", "41", "42"]
+    items = benchmark(spark, [(1, "convert 5 km to miles."), (2, "42")])
+    found = find_contamination(documents(spark, enumerate(texts)), items)
+    assert tuples(found.select("doc_id", "contaminated", "matches.weak")) == [
+        (0, True, [True]),
+        (1, False, [True]),
+        (2, False, []),
+        (3, False, []),
+        (4, True, [True]),
+    ]
 
 
 def test_the_query_finds_what_shares_thirteen_words_and_nothing_else(spark, data_root):
@@ -50,7 +135,7 @@ def test_changed_parameters_count_only_if_they_are_consistent(spark, either_size
     rows = [(1, f"é {ITEM} more"), (2, f"{prose(30, 1)}. {changed}")]
     rows += [(3, muddled), (4, ITEM.upper())]
     found = by_id(find_contamination(documents(spark, rows), benchmark(spark)))
-    assert [tuple(match) for match in found[1].matches] == [(2, len(ITEM) + 1, 1, False)]
+    assert [tuple(match) for match in found[1].matches] == [(2, len(ITEM) + 1, 1, False, False)]
     assert [match.reparameterised for match in found[2].matches] == [True]
     assert [found[n].contaminated for n in (3, 4)] == [False, True]
 
@@ -65,7 +150,7 @@ def test_odd_rows(spark):
     docs = documents(spark, rows)
     clean = drop_contaminated(docs, benchmark(spark))
     assert clean.columns == docs.columns
-    assert tuples(clean.select("doc_id", "text")) == [(None, "?!"), *rows[:7]]
+    assert tuples(clean.select("doc_id", "text")) == [(None, "?!"), *rows[:2], *rows[3:7]]
 
 
 def test_empty_tables(spark):
