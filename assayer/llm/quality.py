@@ -17,12 +17,14 @@ from assayer.functions.randomness import Seed, random_bits, uniform
 from assayer.llm.corpus import doc_id, drop_rows, map_texts, text_hash, text_slices, text_string
 from assayer.llm.tokens import Tokens, mix
 from assayer.operators.ordering import with_position
+from assayer.operators.splits import random_rows
 from assayer.runtime import checkpoint
 
 # One in so many good documents is left out of the target model, to judge its weights fairly.
 HOLD_OUT_EVERY = 4
 # The target model follows the raw one in buckets where it expects fewer n-grams than this.
 PRIOR_COUNT = 10
+WEIGHTS = "n_tokens bigint, log_ratio double, log_weight double"
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +45,7 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
 def _labelled_sample(labels: DataFrame, max_labelled: int, seed: Seed) -> DataFrame:
     known = labels.select(doc_id(), (F.col("quality").cast("int") > 0).alias("good")).dropna()
     agreed = known.groupBy("doc_id").agg(F.bool_and("good").alias("good"))
-    sample = agreed.orderBy(random_bits(f"labelled {seed}", "doc_id")).limit(max_labelled)
+    sample = random_rows(agreed, "doc_id", max_labelled, f"labelled {seed}")
     held_out = F.pmod(random_bits(f"hold out {seed}", "doc_id"), F.lit(HOLD_OUT_EVERY)) == 0
     return checkpoint(sample.withColumn("is_target", F.col("good") & ~held_out))
 
@@ -98,24 +100,28 @@ def resample_by_quality(
     k: int | None = None,
     *,
     buckets: int = 1 << 14,
-    passage_tokens: int = 128,
+    passage_tokens: float = 128,
     max_labelled: int = 100_000,
     seed: Seed = 0,
 ) -> DataFrame:
     """Draw ``k`` documents so that they resemble those with ``quality`` 1 in ``labels``.
 
     The raw model counts every token of every document. The target model is fitted to a sample of
-    at most ``max_labelled`` labelled ids. A text longer than ``passage_tokens`` weighs as much as
-    its average passage of that length, so that length alone decides nothing. Without ``k``, as many
-    documents are drawn as seem good, judged by labelled ones that the target model has not seen.
+    at most ``max_labelled`` labelled ids. Without ``k``, as many documents are drawn as seem good,
+    judged by labelled ones that the target model has not seen.
 
-    Returns one row per input row: ``doc_id``, ``text_hash``, ``n_tokens``, ``log_weight``, the
+    A text's ``log_ratio`` between the models grows with its n tokens, and would let length alone
+    decide. Its ``log_weight`` is that divided by 1 + n / ``passage_tokens``, which tends to the
+    ratio of an average passage. With ``passage_tokens=math.inf`` the two are the same.
+
+    Returns one row per input row: ``doc_id``, ``text_hash``, ``n_tokens``, both figures, the
     ``draw`` at which the row comes up, from 1, and whether that is early enough to be ``kept``.
 
-    Null and blank texts have no tokens, come last and are never kept. Null labels are ignored and
-    an id labelled both ways is bad. Without labels of both kinds and without ``k``, all other texts
-    are kept. Repeated rows take consecutive draws and share the verdict of the first. No rows give
-    no rows.
+    Null and blank texts have no tokens, come last and are never kept. A very long text is scored
+    whole. Null labels are ignored and an id labelled both ways is bad. Without labels of both kinds
+    and without ``k``, all other texts are kept. Rows with equal keys, such as repeated ones, are
+    drawn in the order of their ids and share the verdict of the first. Other columns are ignored,
+    and no rows give no rows.
     """
     sample = _labelled_sample(labels, max_labelled, seed)
     texts = docs.select(doc_id(), text_hash(), text_string())
@@ -126,9 +132,9 @@ def resample_by_quality(
         owner, grams = hashed_ngrams(batch, buckets)
         counts = np.bincount(owner, minlength=len(batch))
         sums = np.bincount(owner, ratios[grams].sum(axis=0), len(batch))
-        return [counts, sums / np.maximum(counts / passage_tokens, 1)]
+        return [counts, sums, sums / (1 + counts / passage_tokens)]
 
-    weighted = checkpoint(map_texts(texts, weigh, "n_tokens bigint, log_weight double"))
+    weighted = checkpoint(map_texts(texts, weigh, WEIGHTS))
     k = _good_count(weighted, sample) if k is None else k
     noise = -F.log(-F.log(uniform(f"gumbel {seed}", "doc_id", "text_hash", low=2.0**-60)))
     keyed = weighted.withColumn("key", F.when(F.col("n_tokens") > 0, F.col("log_weight") + noise))

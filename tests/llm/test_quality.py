@@ -4,12 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from assayer.functions.randomness import random_bits, uniform
+from assayer.llm.corpus import text_hash
 from assayer.llm.quality import (
     drop_low_quality,
     hashed_ngrams,
     resample_by_quality,
     separating_weight,
 )
+from assayer.llm.queries import quality_sample
 from assayer.runtime import literal_table
 from assayer.sources.tables import read_table
 from tests.helpers import frame, table, tuples
@@ -29,6 +32,29 @@ def test_documents_whose_labels_were_withheld_are_judged_right(spark, data_root)
     assert judged.query("quality == 0").kept.mean() < 0.1
 
 
+def test_the_query_equals_a_plain_calculation(spark, data_root):
+    data, buckets = str(data_root / "sf0.01"), 1 << 14
+    lot = uniform("gumbel 0", "doc_id", text_hash(), low=2.0**-60).alias("lot")
+    is_held = (random_bits("hold out 0", "doc_id") % 4 == 0).alias("is_held")
+    docs = frame(read_table(spark, data, "documents").select("*", lot, is_held), "doc_id")
+    quality = docs.merge(table(data, "labels"), "left").quality
+    is_target = (quality == 1) & ~docs.is_held
+
+    grams = [hashed_ngrams(pa.array([text]), buckets)[1].ravel() for text in docs.text]
+    counts = np.array([np.bincount(own, minlength=buckets) for own in grams], np.int32)
+    raw, seen = (counts.sum(axis=0) + 1 / buckets) / (counts.sum() + 1), counts[is_target].sum(0)
+    target = raw * (seen + 10) / (seen.sum() * raw + 10)
+    ratios = counts @ np.log(target / target.sum() / raw)
+    weights = ratios * 128 / (128 + counts.sum(axis=1) / 2)
+    draws = (weights - np.log(-np.log(docs.lot))).rank(ascending=False)
+    judged = (quality.notna() & ~is_target).to_numpy()
+    k = (weights >= separating_weight(weights[judged], quality.to_numpy()[judged] == 1)).sum()
+
+    found = frame(quality_sample(spark, data), "doc_id")
+    np.testing.assert_allclose([found.log_ratio, found.log_weight], [ratios, weights])
+    assert found.draw.tolist() == draws.tolist() and found.kept.tolist() == (draws <= k).tolist()
+
+
 def test_draws_follow_the_weights_whatever_the_partitioning(spark, either_size):
     docs = documents(spark, [(n, "fine" if n % 2 else "poor") for n in range(6000)])
     good = labels(spark, [(n, 1) for n in range(6000) if n % 2 or n % 6 == 0])
