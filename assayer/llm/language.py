@@ -24,7 +24,6 @@ from assayer.runtime import collect_bounded, literal_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-PASSAGE_CHARS = 256
 # Texts are compressed in blocks, or a long one would mostly be compressed against itself.
 BLOCK_BYTES = 4096
 # Zstandard stores a block as it is unless that saves something. This ending always does.
@@ -96,21 +95,25 @@ def _draw_floors(drawn: DataFrame, passages: int) -> dict[str, int]:
     return {lang: high - (high - low) * min(wanted, n) // n for lang, n, low, high in ranges}
 
 
-def fit_languages(labelled: DataFrame, *, passages: int = 512, seed: Seed = 0) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, *, dictionary_chars: int = 1 << 17, passages: int = 512, seed: Seed = 0
+) -> LanguageModel:
     """Build a dictionary for each ``lang`` of the documents; commoner languages come first.
 
-    The sample is bounded: one passage of ``PASSAGE_CHARS`` characters from each of at most
-    ``passages`` random documents per language. Rows without a language or a letter are ignored.
-    More than ``MAX_LANGUAGES`` languages are an error.
+    A dictionary has at most ``dictionary_chars`` characters. They are shared evenly among
+    ``passages`` random documents of its language, each of which gives a passage from a random
+    place. Rows without a language or a letter are ignored. More than ``MAX_LANGUAGES`` languages
+    are an error.
     """
+    passage_chars = max(dictionary_chars // passages, 1)
     texts = labelled.select(doc_id(), F.col("lang").cast("string"), text_string())
     drawn = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = drawn.withColumn("draw", random_bits(f"passage {seed}", "text", "doc_id"))
     languages = _draw_floors(drawn, passages)
     floors = literal_table(labelled.sparkSession, languages.items(), "lang string, lowest bigint")
     drawn = drawn.join(F.broadcast(floors), "lang").where("draw >= lowest")
-    room = F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
-    passage = F.substring("text", (F.pmod("draw", room) + 1).cast("int"), PASSAGE_CHARS)
+    room = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
+    passage = F.substring("text", (F.pmod("draw", room) + 1).cast("int"), passage_chars)
     drawn = drawn.select("lang", "draw", passage.alias("passage"))
     samples = defaultdict(set)
     for row in top_k(drawn, "draw", "passage", passages, ["lang"]).collect():
@@ -130,8 +133,9 @@ def identify_languages(
     margin is below ``min_margin``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. A tie goes to the commoner language and is not accepted. Repeated rows get
-    the same result, and no rows give no rows.
+    knows no language. A tie goes to the commoner language and is not accepted. Every block of a
+    very long text counts. Repeated rows get the same result, other columns are ignored, and no rows
+    give no rows.
     """
     texts = docs.select(doc_id(), text_hash(), text_string())
     accepted = F.when(F.col("margin") >= min_margin, F.col("lang_pred")).otherwise(UNDETERMINED)

@@ -1,7 +1,10 @@
 """Language identification, by held-out accuracy and on made-up languages."""
 
+import re
 import zlib
 
+import zstandard
+
 from assayer.llm.language import fit_languages, identify_languages, letters_only
 from assayer.llm.queries import document_languages
 from assayer.runtime import literal_table
@@ -31,6 +34,29 @@ def test_held_out_documents_are_named_right_and_teach_nothing(spark, data_root,
     assert frame(document_languages(spark, str(tmp_path)), "doc_id").equals(found)
 
 
+def test_the_query_names_the_dictionary_that_compresses_best(spark, data_root):
+    data = data_root / "sf0.001"
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    learned = docs.where("crc32(string(doc_id)) % 3 != 1")
+    contents, compressors = fit_languages(learned).dictionaries, {}
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=4096, dict_size=max(map(len, contents.values())), min_match=4
+    )
+    for lang, content in contents.items():
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressors[lang] = zstandard.ZstdCompressor(5, dictionary).compress
+    found = by_id(document_languages(spark, str(data)))
+    for doc in table(data, "documents").itertuples():
+        letters = re.sub(r"[\W\d_]+", " ", doc.text.lower()).encode()
+        blocks = [b" %b " % part.strip() + bytes(32) for part in re.findall(b".{1,4096}", letters)]
+        sizes = {lang: sum(map(len, map(pack, blocks))) for lang, pack in compressors.items()}
+        expected = min(sizes, key=sizes.get) if letters.strip() else "und"
+        assert found[doc.doc_id].lang_pred == expected
+    small = fit_languages(learned, dictionary_chars=200, passages=4).dictionaries
+    assert all(100 < len(content.decode()) <= 205 for content in small.values())
+
+
 def test_odd_rows(spark):
     examples = [(n, "north", prose(80, n, NORTH)) for n in range(30)]
     examples += [(n, "south", prose(80, n, SOUTH)) for n in range(20)]
