@@ -34,6 +34,7 @@ MAX_REMEMBERED_WORDS = 500_000
 BYTES_ENCODED_AT_ONCE = 4 << 20
 TOKENS_DECODED_AT_ONCE = 1 << 18
 TEXTS_DECODED_AT_ONCE = 256
+# Both statements below give the same tokens. From this length on, the second is the faster.
 LONG_WORD_BYTES = 64
 
 # A row is a token between the byte positions ``start`` and ``stop``, and knows the ``next`` token.
@@ -60,9 +61,9 @@ WITH RECURSIVE state AS (
 SELECT start, token FROM state WHERE settled
 """
 
-# A token outranks the two it is made of, so once a pair is the lowest, its occurrences are the
-# next to contract, from left to right. A long word takes those steps in one, skipping every second
-# of overlapping pairs; its time would otherwise grow with the square of its length.
+# The same contractions in fewer steps, without which the time of a word would grow with the square
+# of its length. The occurrences of the lowest pair are next from left to right, skipping every
+# second of overlapping ones, until one of them makes a pair of still lower rank with a neighbour.
 CONTRACT_REPEATS_SQL = """
 WITH RECURSIVE state AS (
     SELECT word, start, start + 1 AS stop, token, false AS settled FROM symbols
@@ -79,8 +80,25 @@ WITH RECURSIVE state AS (
                 start IS DISTINCT FROM lag(middle) OVER along AS is_apart
             FROM pairs JOIN lowest USING (word, merged) WINDOW along AS (ORDER BY start)
         ),
-        chosen AS MATERIALIZED (
+        due AS MATERIALIZED (
             FROM repeats QUALIFY (nth - max(nth) FILTER (is_apart) OVER (ORDER BY start)) % 2 = 0
+        ),
+        made AS (
+            SELECT due.word, due.start, due.merged AS rank,
+                coalesce(twin.merged, earlier.token) AS head, due.merged AS tail
+            FROM due
+            JOIN state earlier ON earlier.stop = due.start AND earlier.word = due.word
+            LEFT JOIN due twin ON twin.stop = due.start
+            UNION ALL
+            SELECT due.word, due.start, merged, merged, later.token
+            FROM due JOIN state later ON later.start = due.stop AND later.word = due.word
+        ),
+        halts AS (
+            SELECT word, min(start) AS halt
+            FROM made JOIN undercuts USING (head, tail) WHERE merged < rank GROUP BY word
+        ),
+        chosen AS MATERIALIZED (
+            FROM due LEFT JOIN halts USING (word) WHERE halt IS NULL OR start <= halt
         )
         SELECT state.word, state.start, coalesce(chosen.stop, state.stop),
             coalesce(chosen.merged, token), lowest.word IS NULL
@@ -160,6 +178,7 @@ class Coder:
         vocabulary = pa.table({"token": ranks, "spelling": self._spellings})
         database.from_arrow(vocabulary).create("vocabulary")
         database.from_arrow(self._merges).create("merges")
+        database.sql("FROM merges WHERE merged < greatest(head, tail)").create("undercuts")
         return database
 
     def _contract(self, words: Sequence[bytes]) -> pa.ListArray:
@@ -223,8 +242,9 @@ def encode_texts(
     little-endian unsigned 32-bit integers that training shards hold. With ``decode`` the same task
     also turns the ids back into the bytes ``decoded``.
 
-    Null and empty texts have no ids, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows
-    are each encoded, and no rows give no rows.
+    Null and empty texts have no ids, and bytes that are not UTF-8 are read as U+FFFD. Very long
+    texts and words are encoded whole, and of equal pairs the leftmost contracts first. Repeated
+    rows are each encoded, other columns are ignored, and no rows give no rows.
     """
     coder = Coder(vocabulary)
 

@@ -1,6 +1,7 @@
 """Byte-level BPE, against tiktoken and by round trips."""
 
 import hashlib
+import itertools
 import os
 import random
 import string
@@ -68,6 +69,17 @@ def test_very_long_words_and_all_white_space(name):
     assert Coder(vocabulary).encode(texts).to_pylist() == list(map(tiktoken_for(vocabulary), texts))
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_any_ranks_give_the_same_ids_at_every_word_length(seed):
+    draw = random.Random(seed)
+    longer = [bytes(run) for size in (2, 3, 4, 5) for run in itertools.product(b"ab", repeat=size)]
+    merged = draw.sample(longer, 45) if seed else [b"aba", b"ab"]
+    vocabulary = Vocabulary((*(bytes([byte]) for byte in range(256)), *merged))
+    texts = ["ab" * 32, "ab" * 33, "a" * 99]
+    texts += ["".join(draw.choices("ab", k=draw.randint(6, 130))) for _ in range(40)]
+    assert Coder(vocabulary).encode(texts).to_pylist() == list(map(tiktoken_for(vocabulary), texts))
+
+
 def test_forgetting_words_changes_nothing(coder, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_REMEMBERED_WORDS", 10)
     for text in (prose(30, 1), prose(5, 2), prose(40, 1)):
