@@ -155,10 +155,15 @@ def quality_sample(spark: SparkSession, data: str) -> DataFrame:
     return resample_by_quality(_documents(spark, data), labels).drop("text_hash")
 
 
-def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
-    """Allow or block each page by the standing rules, or else by how much spam its host serves."""
+def url_verdicts(spark: SparkSession, data: str, *, outcomes: str | None = None) -> DataFrame:
+    """Allow or block each page by the standing rules, or else by the reputation of its host.
+
+    Reputations are learned from the Parquet table of judged pages ``(url, bad)`` at ``outcomes``.
+    Without one, a page counts as bad if it holds a spam word.
+    """
     pages, rules = read_table(spark, data, "pages"), rule_table(spark, URL_RULES)
-    return filter_urls(pages, rules, bad=mentions_spam(F.col("html")))
+    bad = spark.read.parquet(outcomes) if outcomes else mentions_spam(F.col("html"))
+    return filter_urls(pages, rules, bad)
 
 
 def token_round_trip(spark: SparkSession, data: str, *, ranks: str | None = None) -> DataFrame:

@@ -107,11 +107,14 @@ def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
     above = _posteriors(store(parents), higher).selectExpr(
         higher[0], "alpha as parent_alpha", "total as parent_total"
     )
-    prior_mean = (F.col("parent_alpha") - bad) / (F.col("parent_total") - pages)
+    from_others = F.col("parent_total") - pages
+    prior_mean = (F.col("parent_alpha") - bad) / from_others
+    # A prior is only as sure as its mean, which rests on what the parent knows without this node.
+    prior_pages = 1 / (1 / strength + 1 / from_others)
     return lookup_join(nodes, store(above), higher[:1], [own]).select(
         *nodes.columns,
-        (F.col("bad") + strength * prior_mean).alias("alpha"),
-        (F.col("pages") + strength).alias("total"),
+        (F.col("bad") + prior_pages * prior_mean).alias("alpha"),
+        (F.col("pages") + prior_pages).alias("total"),
     )
 
 
@@ -149,25 +152,36 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_urls(
-    pages: DataFrame, rules: DataFrame, bad: Column, *, max_bad_share: float = 0.5, **settings
+    pages: DataFrame,
+    rules: DataFrame,
+    bad: DataFrame | Column,
+    *,
+    max_bad_share: float = 0.5,
+    **settings,
 ) -> DataFrame:
     """Allow or block each of the pages ``(page_id, url)``.
 
     A rule ``(action, host, path)`` fits its host and all subdomains if the page's path starts with
     its own. The longest fitting rule decides, and of equally long ones a block. Otherwise a page is
-    blocked if its host's share of ``bad`` pages is credibly above ``max_bad_share``; ``bad`` is a
-    boolean expression over ``pages``, and ``settings`` go to ``host_reputation``.
+    blocked if its host's share of ``bad`` pages is credibly above ``max_bad_share``. ``bad`` is a
+    table of judged pages ``(url, bad)``, from this crawl or any other, or else a boolean expression
+    over ``pages``. The ``settings`` go to ``host_reputation``.
 
     Returns one row per input row: ``page_id``, ``host``, ``path``, the deciding ``rule`` or null,
     ``verdict``, ``domain``, ``bad_share`` and ``bad_bound``.
 
     Null and malformed URLs share the empty host, which is judged like any other. Rules with a null
-    are ignored. Repeated pages each count as evidence, and no rows give no rows.
+    are ignored. Very long URLs are read whole. Repeated pages each count as evidence, other columns
+    are ignored, and no rows give no rows.
     """
-    located = pages.select("page_id", *host_and_path(F.col("url")), bad.alias("bad"))
-    reputation = store(host_reputation(located, **settings))
+    host, path = host_and_path(F.col("url"))
+    if isinstance(bad, DataFrame):
+        outcomes = bad.select(host, "bad").union(pages.select(host, F.lit(None)))
+    else:
+        outcomes = pages.select(host, bad.alias("bad"))
+    reputation = store(host_reputation(outcomes, **settings))
     hosts = store(reputation.join(_rules_by_host(reputation, rules), "host", "left"))
-    judged = lookup_join(located.drop("bad"), hosts, ["host"], ["page_id", "path"])
+    judged = lookup_join(pages.select("page_id", host, path), hosts, ["host"], ["page_id", "path"])
     rule = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule.path)), 0)
     by_reputation = F.when(F.col("bad_bound") > max_bad_share, "block").otherwise("allow")
     return judged.select(
