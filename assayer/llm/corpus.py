@@ -6,6 +6,7 @@ row by ``doc_id`` and ``text_hash`` together, and rows that agree in both get th
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import ContextVar
 from itertools import batched, pairwise
 
 import numpy as np
@@ -19,12 +20,16 @@ from pyspark.sql.types import StructType
 from assayer.batches import slices
 from assayer.runtime import scratch_path
 from assayer.sizes import is_small, store
+from assayer.sources.files import remove_folder
 
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 64
 ROWS_AT_ONCE = 128
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Within ``run_stages``, the folders that ``write_shared`` has made.
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
+
 
 def doc_id() -> Column:
     """The document's id as a long."""
@@ -104,9 +109,29 @@ def write_shared(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    _own_folders.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def run_stages(
+    rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named stages in turn, each to the written result of the one before.
+
+    Once a result is written, the earlier tables that this run made with ``write_shared`` are
+    removed, so the shared folder does not gather a copy of the corpus per stage.
+    """
+    token = _own_folders.set(folders := [])
+    try:
+        for name, stage in stages:
+            rows = write_shared(stage(rows), name)
+            while len(folders) > 1:
+                remove_folder(rows.sparkSession, folders.pop(0))
+    finally:
+        _own_folders.reset(token)
+    return rows
+
+
 def measured(table: DataFrame) -> DataFrame:
     """A stored table as the side of a join: broadcast if it measures small, else shuffled."""
     return F.broadcast(table) if is_small(table) else table.hint("merge")

@@ -3,8 +3,8 @@
 Documents with equal sets become one *node*. Each pair of a node's halves is its key in one hash
 table. The members of a bucket are compared with its most typical member only, which settles a
 group of near copies in linear time. Where that leaves the members around one such pivot divided,
-they are matched exactly through their rarest shingles, so no bucket is capped and none is expanded
-into all pairs.
+they are matched exactly through their rarest shingles, so no bucket is capped. That step meets a
+share of all pairs where many texts fill one template and have no rare shingle.
 """
 
 from collections.abc import Iterator

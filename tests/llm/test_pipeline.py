@@ -2,12 +2,14 @@
 
 import hashlib
 import shutil
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from assayer.llm.corpus import write_shared
+from assayer.runtime import shared_folder
 from assayer.sources.tables import read_table
 from tests.helpers import frame, table
 from tests.llm.corpora import CLASHING
@@ -27,7 +29,7 @@ def test_each_stage_removes_its_planted_case(spark, data_root, folder):
     item = table(folder, "benchmark").text[0]
     planted = [
         *[(-1, "spam### " * 200), (-2, None), (-3, first), (-3, first), (-4, first), (-5, second)],
-        *[(-6, second + " more"), (-7, f"{third} {item}"), (-8, fourth)],
+        *[(-6, second + " more"), (-7, f"{third} {item}"), (-8, f"{fourth} " * 300)],
     ]
     docs = pd.concat([docs, pd.DataFrame(planted, columns=["doc_id", "text"])], ignore_index=True)
     docs.assign(**dict.fromkeys(CLASHING, "other")).to_parquet(folder / "documents.parquet")
@@ -46,7 +48,13 @@ def test_each_stage_removes_its_planted_case(spark, data_root, folder):
     assert encoded.decoded_sha256.tolist() == digests
 
 
-def test_an_empty_corpus_passes_through(spark, data_root, folder):
+def test_an_empty_corpus_passes_through_and_leaves_only_its_result(spark, data_root, folder):
     docs = read_table(spark, str(data_root / "sf0.01"), "documents")
     docs.limit(0).write.parquet(str(folder / "documents.parquet"))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
     assert corpus_pipeline.run(spark, str(folder)).count() == 0
+    tables = [path.name for path in set(shared.iterdir()) - before if any(path.glob("*.parquet"))]
+    assert [name.partition("-")[0] for name in tables] == ["tokenization"]
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
