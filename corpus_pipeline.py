@@ -2,13 +2,18 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet to the
 shared folder and read back, so a lost executor never sends a later stage back to an earlier one.
+
+All stages read whole texts, however long, take a null text for an empty one, and give no rows for
+no rows. All but the last pass on every column of the rows that they keep, whatever its name.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm.bpe import Vocabulary, encode_texts
-from assayer.llm.corpus import write_shared
+from assayer.llm.corpus import run_stages
 from assayer.llm.decontamination import drop_contaminated
 from assayer.llm.exact_dedup import drop_copies
 from assayer.llm.minhash import Similarity
@@ -25,7 +30,8 @@ def _for_python(docs: DataFrame) -> DataFrame:
     """Spread the documents over the cores, and have the session hand them over in small batches.
 
     An executor keeps much of the memory that its largest batches took outside the heap, and over
-    several stages that adds up. A batch size that the user has set is left alone.
+    several stages that adds up. A batch size that the user has set is left alone, and ``run``
+    takes this one back when it is done.
     """
     if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
         docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
@@ -33,27 +39,39 @@ def _for_python(docs: DataFrame) -> DataFrame:
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that resemble those labelled good."""
+    """The documents that resemble those labelled good.
+
+    Texts without a token go. Repeated rows stay or go together.
+    """
     return drop_low_quality(_for_python(docs), read_table(spark, sf_dir, "labels"))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document per text."""
+    """One row per text, the empty one included: that with the largest ``doc_id``, once."""
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document per group of texts whose five-word shingles are 80% alike."""
+    """One document per group of texts whose five-word shingles are 80% alike.
+
+    The smallest ``doc_id`` stays, once. Texts without a word are like no other, and stay.
+    """
     return drop_near_copies(_for_python(docs), Similarity(words=5, threshold=0.8))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item.
+
+    Empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(_for_python(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and the digest of the text that they decode to."""
+    """Each document's token ids, and the digest of the text that they decode to.
+
+    An empty text has no ids. Repeated rows are each encoded.
+    """
     return encode_texts(_for_python(docs), Vocabulary.read(), decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -73,7 +91,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_shared(stage(spark, docs, sf_dir), name)
-    return docs
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    was_set = spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        return run_stages(read_table(spark, sf_dir, "documents"), stages)
+    finally:
+        if not was_set:
+            spark.conf.unset(BATCH_SETTING)
