@@ -6,13 +6,14 @@ row by ``doc_id`` and ``text_hash`` together, and rows that agree in both get th
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ from assayer.sources.files import remove_folder
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 64
 ROWS_AT_ONCE = 128
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Within ``run_stages``, the folders that ``write_shared`` has made.
@@ -100,6 +102,21 @@ def map_rows(
     return df.mapInArrow(run, columns)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python in small batches meanwhile, unless the user has chosen a size.
+
+    An executor keeps much of the memory that its largest batches took outside the heap.
+    """
+    if is_unset := spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(BATCH_SETTING)
+
+
 def write_shared(df: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage through Parquet in the shared folder, and free the shuffles that led to it."""
     spark = df.sparkSession

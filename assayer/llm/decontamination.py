@@ -19,6 +19,7 @@ from assayer.llm.corpus import (
     map_texts,
     measured,
     row_key,
+    small_batches,
     text_hash,
     text_string,
     write_shared,
@@ -195,7 +196,8 @@ def find_contamination(
         _windows, canonicaliser=canonicaliser, lengths=lengths, choose=_bloom_filter(items)
     )
     texts = docs.select(doc_id(), text_hash(), text_string())
-    scanned = write_shared(map_texts(texts, cut, WINDOWS), "windows")
+    with small_batches(docs.sparkSession):
+        scanned = write_shared(map_texts(texts, cut, WINDOWS), "windows")
 
     windows = scanned.select(row_key(), F.inline("windows"))
     hits = lookup_join(windows, items, ["hash", "is_template", "length"], ["row_key"], "inner")
