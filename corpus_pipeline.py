@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm.bpe import Vocabulary, encode_texts
-from assayer.llm.corpus import run_stages
+from assayer.llm.corpus import BATCH_BYTES, BATCH_SETTING, run_stages, small_batches
 from assayer.llm.decontamination import drop_contaminated
 from assayer.llm.exact_dedup import drop_copies
 from assayer.llm.minhash import Similarity
@@ -22,16 +22,12 @@ from assayer.llm.quality import drop_low_quality
 from assayer.runtime import spread
 from assayer.sources.tables import read_table
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 1 << 20
-
 
 def _for_python(docs: DataFrame) -> DataFrame:
     """Spread the documents over the cores, and have the session hand them over in small batches.
 
-    An executor keeps much of the memory that its largest batches took outside the heap, and over
-    several stages that adds up. A batch size that the user has set is left alone, and ``run``
-    takes this one back when it is done.
+    A stage's result may be computed only when its caller writes it, so the setting has to outlast
+    the stage; ``run`` takes it back. A batch size that the user has set is left alone.
     """
     if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
         docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
@@ -92,9 +88,5 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
     stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
-    was_set = spark.conf.get(BATCH_SETTING, None) is not None
-    try:
+    with small_batches(spark):
         return run_stages(read_table(spark, sf_dir, "documents"), stages)
-    finally:
-        if not was_set:
-            spark.conf.unset(BATCH_SETTING)
