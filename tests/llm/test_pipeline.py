@@ -26,10 +26,11 @@ def test_each_stage_removes_its_planted_case(spark, data_root, folder):
     docs = table(data_root / "sf0.01", "documents")
     good = docs.merge(table(folder, "labels").query("quality == 1")).query("n_chars > 3000")
     first, second, third, fourth = (" ".join(reversed(text.split())) for text in good.text[:4])
+    long = " ".join(reversed(" ".join(good.text[4:]).split()))
     item = table(folder, "benchmark").text[0]
     planted = [
         *[(-1, "spam### " * 200), (-2, None), (-3, first), (-3, first), (-4, first), (-5, second)],
-        *[(-6, second + " more"), (-7, f"{third} {item}"), (-8, f"{fourth} " * 300)],
+        *[(-6, second + " more"), (-7, f"{third} {item}"), (-8, fourth), (-9, long)],
     ]
     docs = pd.concat([docs, pd.DataFrame(planted, columns=["doc_id", "text"])], ignore_index=True)
     docs.assign(**dict.fromkeys(CLASHING, "other")).to_parquet(folder / "documents.parquet")
@@ -40,7 +41,8 @@ def test_each_stage_removes_its_planted_case(spark, data_root, folder):
         assert rows.columns == columns
         rows = write_shared(stage(spark, rows, str(folder)), name)
         left.append(sorted(-row.doc_id for row in rows.where("doc_id < 0").collect()))
-    assert left == [[3, 3, 4, 5, 6, 7, 8], [3, 5, 6, 7, 8], [3, 6, 7, 8], [3, 6, 8], [3, 6, 8]]
+    expected = [[3, 3, 4, 5, 6, 7, 8], [3, 5, 6, 7, 8], [3, 6, 7, 8], [3, 6, 8], [3, 6, 8]]
+    assert left == [[*ids, 9] for ids in expected]
 
     encoded = frame(rows).merge(docs.drop_duplicates("doc_id"))
     assert len(encoded) > 0.7 * len(docs)
