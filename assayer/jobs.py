@@ -29,6 +29,7 @@ from assayer.plans.tweets import (
     features,
     labelling,
     term_classifiers,
+    topic_map,
     transfer,
     vector_classifiers,
 )
@@ -103,6 +104,7 @@ WORKLOADS: dict[str, list[Job]] = {
         features.tweet_pooled_vectors,
         features.tweet_document_vectors,
         features.tweet_sequence_encode,
+        topic_map.tweet_topic_map,
         labelling.tweet_classification_report,
         labelling.tweet_multiclass_auc,
         labelling.tweet_naive_bayes,

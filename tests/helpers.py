@@ -93,6 +93,17 @@ def rank_auc(scores, truth) -> float:
     return (ranks[truth].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def nearest_rows(matrix: np.ndarray, k: int) -> np.ndarray:
+    """The numbers of each row's ``k`` nearest other rows, the nearest first."""
+    norms, found = (matrix**2).sum(axis=1), []
+    for rows in np.array_split(np.arange(len(matrix)), len(matrix) // 512 + 1):
+        squares = norms - 2 * matrix[rows] @ matrix.T
+        squares[np.arange(len(rows)), rows] = np.inf
+        near = np.argpartition(squares, k, axis=1)[:, :k]
+        found.append(np.take_along_axis(near, np.take_along_axis(squares, near, 1).argsort(), 1))
+    return np.concatenate(found)
+
+
 def tuples(df: DataFrame) -> list[tuple]:
     """A small result as sorted tuples, nulls first."""
     rows = [tuple(row) for row in df.collect()]
