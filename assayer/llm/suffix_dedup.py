@@ -4,11 +4,18 @@ Splitters drawn from a sample cut the suffix order into buckets of equal size; e
 one passage are spread over as many buckets as they fill. A task sorts one bucket and settles the
 strings within it. A string that could also lie beyond one of the bucket's two boundaries is
 passed on, and those few are compared across the buckets by a grouped minimum.
+
+Suffixes travel in compressed blocks, one per destination. To keep blocks large, a task deals to a
+bounded number of *ranges* of buckets, and ranges are dealt again until they are single buckets. The
+splitters within a range travel with its blocks, so no process holds them all, and a bucket has the
+same size however large the corpus is.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +27,17 @@ from pyspark.sql.types import StructType
 
 from assayer.llm.corpus import doc_id, measured, text_bytes, text_hash, text_slices, write_shared
 from assayer.llm.suffixes import Layout, SortedStrings, Suffixes, common_prefix
-from assayer.runtime import shuffle_tasks
+from assayer.operators.ordering import with_position
+from assayer.runtime import collect_bounded, shuffle_tasks
 from assayer.sizes import row_count, store
 
 SAMPLES_PER_BUCKET = 64
-# Bounds the splitters that every task receives. Beyond it the buckets grow.
-MAX_BUCKETS = 1 << 20
 BUFFERED_SUFFIXES = 400_000
+# A range is dealt again by one task for every so many of its buckets.
+BUCKETS_PER_LANE = 16
+# Beyond this, a task takes several buckets or lanes, one after the other.
+MAX_TASKS = 1 << 17
+BLOCKS = "range bigint, heads binary, text binary"
 # ``string`` is null for a span that is known to repeat, and otherwise the bytes still in doubt.
 FINDINGS = "doc_id bigint, variant bigint, start int, end int, string binary"
 RESULT = (
@@ -50,8 +61,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Suf
         yield from layout.cut(data, bounds, batch["doc_id"].to_numpy(), batch["variant"].to_numpy())
 
 
-def _splitters(texts: DataFrame, layout: Layout, bucket_suffixes: int) -> np.ndarray:
-    """The keys at which one bucket ends and the next begins."""
+def _splitters(texts: DataFrame, layout: Layout, bucket_suffixes: int) -> DataFrame:
+    """A stored table of the ``key`` at which each ``bucket`` from 1 on begins."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = 2 * total // (layout.before + 2)
     size = min(bucket_suffixes, expected // shuffle_tasks(texts.sparkSession))
@@ -63,28 +74,25 @@ def _splitters(texts: DataFrame, layout: Layout, bucket_suffixes: int) -> np.nda
             drawn = suffixes.take(random.random(len(suffixes.heads)) < chance)
             yield pa.record_batch({"key": pa.array(layout.keys(drawn).tolist(), pa.binary())})
 
-    sample = store(texts.mapInArrow(draw, "key binary"))
-    step = max(SAMPLES_PER_BUCKET, math.ceil(row_count(sample) / MAX_BUCKETS))
-    ordered = sample.orderBy("key").withColumn("serial", F.monotonically_increasing_id())
-    # The low 33 bits of the serial count the rows of one sorted range.
-    chosen = ordered.where(f"serial % {1 << 33} % {step} = 0").collect()
-    return np.unique(np.array([bytes(row.key) for row in chosen], f"S{layout.length + 8}"))[1:]
+    sample = with_position(texts.mapInArrow(draw, "key binary").distinct(), ["key"])
+    chosen = sample.where(f"position % {SAMPLES_PER_BUCKET} = 0")
+    return store(chosen.selectExpr(f"position div {SAMPLES_PER_BUCKET} as bucket", "key"))
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], layout: Layout, splitters: np.ndarray
+    pieces: Iterable[Suffixes], layout: Layout, splitters: np.ndarray, first: int = 0
 ) -> Iterator[pa.RecordBatch]:
-    """Pack the suffixes of a partition into blocks, each for one bucket."""
+    """Pack suffixes into ``BLOCKS`` for the ranges around the splitters, counted from ``first``."""
 
     def blocks(suffixes: Suffixes) -> pa.RecordBatch:
-        buckets = np.searchsorted(splitters, layout.keys(suffixes), "right").astype(np.int32)
-        order = np.argsort(buckets, kind="stable")
-        filled, starts = np.unique(buckets[order], return_index=True)
+        ranges = first + np.searchsorted(splitters, layout.keys(suffixes), "right")
+        order = np.argsort(ranges, kind="stable")
+        filled, starts = np.unique(ranges[order], return_index=True)
         heads, text = zip(*(layout.pack(suffixes.take(p)) for p in np.split(order, starts[1:])))
-        return pa.record_batch({"bucket": filled, "heads": heads, "text": text})
+        return pa.record_batch({"range": filled, "heads": heads, "text": text})
 
     held, count = [], 0
-    for suffixes in _suffixes(batches, layout):
+    for suffixes in pieces:
         held.append(suffixes)
         count += len(suffixes.heads)
         if count >= BUFFERED_SUFFIXES:
@@ -94,6 +102,56 @@ def _deal(
         yield blocks(Suffixes.concatenate(held))
 
 
+def _send(blocks: DataFrame, keys: DataFrame, ranges: int, lanes: int = 1) -> DataFrame:
+    """Shuffle each block to one lane of its ``range``, behind all the ``keys`` of that range."""
+    # A task that is run again may cut its blocks differently, but keeps its lane.
+    in_one = blocks.withColumn("lane", F.spark_partition_id() % lanes)
+    in_all = keys.selectExpr("*", f"explode(sequence(0, {lanes - 1})) as lane")
+    tasks = min(ranges * lanes, MAX_TASKS)
+    task = F.expr(f"int((range * {lanes} + lane) % {tasks})")
+    sent = in_one.unionByName(in_all, allowMissingColumns=True).repartitionById(tasks, task)
+    return sent.sortWithinPartitions("range", "lane", F.asc_nulls_last("key"))
+
+
+def _receive(
+    batches: Iterator[pa.RecordBatch], layout: Layout
+) -> Iterator[tuple[int, np.ndarray, Iterator[Suffixes]]]:
+    """For each lane that was sent blocks: its range, its keys and a stream of its suffixes."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (number, _), lane in groupby(rows, itemgetter("range", "lane")):
+        keys = []
+        while (row := next(lane, None)) and row["key"] is not None:
+            keys.append(row["key"])
+        if row:
+            pieces = (layout.unpack(block["heads"], block["text"]) for block in chain([row], lane))
+            yield number, np.array(keys, layout.key_type), pieces
+
+
+def _deal_again(
+    batches: Iterator[pa.RecordBatch], layout: Layout, fan_out: int
+) -> Iterator[pa.RecordBatch]:
+    for number, keys, pieces in _receive(batches, layout):
+        yield from _deal(pieces, layout, keys, number * fan_out)
+
+
+def _buckets(texts: DataFrame, splitters: DataFrame, layout: Layout, fan_out: int) -> DataFrame:
+    """All suffixes as sent to their buckets, each with the keys at its boundaries."""
+    count, span = row_count(splitters) + 1, 1
+    while span * fan_out < count:
+        span *= fan_out
+    coarsest = collect_bounded(splitters.where(f"bucket % {span} = 0"), fan_out, "splitters")
+    keys = np.sort(np.array([bytes(row.key) for row in coarsest], layout.key_type))
+    blocks = texts.mapInArrow(lambda rows: _deal(_suffixes(rows, layout), layout, keys), BLOCKS)
+    while span > 1:
+        within = splitters.where(f"bucket % {span // fan_out} = 0 and bucket % {span} > 0")
+        within = within.selectExpr(f"bucket div {span} as range", "key")
+        sent = _send(blocks, within, math.ceil(count / span), math.ceil(span / BUCKETS_PER_LANE))
+        blocks = sent.mapInArrow(partial(_deal_again, layout=layout, fan_out=fan_out), BLOCKS)
+        span //= fan_out
+    boundaries = splitters.selectExpr("explode(array(bucket - 1, bucket)) as range", "key")
+    return _send(blocks, boundaries, count)
+
+
 def _findings(
     heads: np.ndarray, start: np.ndarray, end: np.ndarray, strings: list[bytes] | None = None
 ) -> pa.RecordBatch:
@@ -150,14 +208,10 @@ def _search_bucket(
     yield _findings(heads[found], -farthest[found], length - nearest[found])
 
 
-def _search(
-    batches: Iterator[pa.RecordBatch], layout: Layout, splitters: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Search the one bucket that a task owns."""
-    if blocks := [block for batch in batches for block in batch.to_pylist()]:
-        bucket = blocks[0]["bucket"]
-        suffixes = Suffixes.concatenate([layout.unpack(b["heads"], b["text"]) for b in blocks])
-        yield from _search_bucket(suffixes, splitters[max(bucket - 1, 0) : bucket + 1], layout)
+def _search(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Search the buckets that a task owns, holding one at a time."""
+    for _, boundaries, pieces in _receive(batches, layout):
+        yield from _search_bucket(Suffixes.concatenate(list(pieces)), boundaries, layout)
 
 
 def _across_boundaries(findings: DataFrame) -> DataFrame:
@@ -198,7 +252,7 @@ def _remove(texts: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, *, bucket_suffixes: int = 250_000
+    docs: DataFrame, length: int = 50, *, bucket_suffixes: int = 250_000, fan_out: int = 1024
 ) -> DataFrame:
     """Remove each byte under a string of ``length`` bytes that a smaller ``doc_id`` also holds.
 
@@ -206,17 +260,20 @@ def remove_repeats(
     stays in the first document that has it, however often it occurs there. Returns one row per
     input row: ``doc_id``, ``text_hash``, ``n_bytes``, the maximal removed ``spans`` as byte offsets
     and the ``kept`` bytes, which may be cut within a character. A task sorts about
-    ``bucket_suffixes`` suffixes, at some 500 bytes of memory each.
+    ``bucket_suffixes`` suffixes, at some 500 bytes of memory each. Suffixes are shuffled once for
+    up to ``fan_out`` buckets, twice for up to its square, and so on.
 
     A null text is empty, and a text shorter than ``length`` is kept whole. Rows of equal id do not
-    take from each other, and a row with a null id neither loses nor takes. No rows give no rows.
+    take from each other, and a row with a null id neither loses nor takes. A very long text is cut
+    into suffixes a slab at a time. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < length < 1 << 14:
         raise ValueError("length must be between 1 and 16383 bytes")
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     layout, texts = Layout(length), _with_variants(docs)
     ranked = texts.where("doc_id is not null")
-    shared = {"layout": layout, "splitters": _splitters(ranked, layout, bucket_suffixes)}
-    blocks = ranked.mapInArrow(partial(_deal, **shared), "bucket int, heads binary, text binary")
-    buckets = blocks.repartitionById(len(shared["splitters"]) + 1, "bucket")
-    findings = write_shared(buckets.mapInArrow(partial(_search, **shared), FINDINGS), "repeats")
+    buckets = _buckets(ranked, _splitters(ranked, layout, bucket_suffixes), layout, fan_out)
+    searched = buckets.mapInArrow(partial(_search, layout=layout), FINDINGS)
+    findings = write_shared(searched, "repeats")
     return _remove(texts, _across_boundaries(findings))

@@ -56,6 +56,11 @@ class Layout:
         """How many bytes of a string can lie before its anchor."""
         return self.length - self.lead
 
+    @property
+    def key_type(self) -> str:
+        """The NumPy type of ``keys``."""
+        return f"S{self.length + 8}"
+
     def _anchors(self, slab: np.ndarray) -> np.ndarray:
         """The anchor of the string at each position; the leftmost wins a tie."""
         hashes, span = slab.astype(np.uint32), 1
@@ -101,7 +106,7 @@ class Layout:
         place = (place ^ suffixes.heads["position"].astype(np.uint64)) * MIX_64
         tail = place.astype(">u8").view(np.uint8).reshape(-1, 8)
         keys = np.hstack([suffixes.text[:, self.before :], tail])
-        return keys.view(f"S{self.length + 8}").ravel()
+        return keys.view(self.key_type).ravel()
 
     def pack(self, suffixes: Suffixes) -> tuple[bytes, bytes]:
         """Heads and text, compressed for the shuffle."""

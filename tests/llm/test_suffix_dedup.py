@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from assayer.llm import suffix_dedup
 from assayer.llm.queries import repeated_passages
 from assayer.llm.suffix_dedup import remove_repeats
 from assayer.llm.suffixes import multikey_quicksort
@@ -50,16 +51,31 @@ def test_the_query_matches_brute_force(spark, data_root):
     assert tuples(repeated_passages(spark, str(data_root / "sf0.01"))) == expected
 
 
-@pytest.mark.parametrize("length", [1, 7, 16, 50])
-def test_strings_are_compared_across_bucket_boundaries(spark, length):
-    draw = random.Random(length)
+def patchwork(seed: int) -> list[tuple]:
+    draw = random.Random(seed)
     pieces = ["a" * 30, "ab" * 12, "\0" * 20, "é" * 9, prose(8, 1), prose(3, 2), "b", "c", "d"]
     rows = [(n - 50, "".join(draw.choices(pieces, k=draw.randint(0, 14)))) for n in range(150)]
     draw.shuffle(rows)
-    size = 150 if length == 50 else 1200
+    return rows
+
+
+@pytest.mark.parametrize("length", [1, 7, 16, 50])
+def test_strings_are_compared_across_bucket_boundaries(spark, length):
+    rows, size = patchwork(length), 150 if length == 50 else 1200
     assert found(spark, rows, length, bucket_suffixes=size) == brute_force(rows, length)
 
 
+@pytest.mark.parametrize("fan_out", [2, 5])
+def test_dealing_in_several_levels_loses_nothing(spark, as_if_huge, monkeypatch, fan_out):
+    monkeypatch.setattr(suffix_dedup, "BUCKETS_PER_LANE", 2)
+    monkeypatch.setattr(suffix_dedup, "MAX_TASKS", 7)
+    levels, send = [], suffix_dedup._send
+    monkeypatch.setattr(suffix_dedup, "_send", lambda *given: levels.append(1) or send(*given))
+    rows = patchwork(fan_out) + [(200 + n, prose(30, 3)) for n in range(75)]
+    assert found(spark, rows, 50, bucket_suffixes=64, fan_out=fan_out) == brute_force(rows, 50)
+    assert len(levels) >= 3
+
+
 def test_odd_rows(spark, either_size):
     passage, long = prose(30, 1), prose(60_000, 2)
     rows = [
