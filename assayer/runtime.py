@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     # A lock of this module would make classes that call here unfit to travel with tasks.
-    with context._lock:
+    with SparkContext._lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
             if not _is_local(spark):
