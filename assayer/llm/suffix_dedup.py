@@ -12,6 +12,7 @@ same size however large the corpus is.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
@@ -134,11 +135,19 @@ def _deal_again(
         yield from _deal(pieces, layout, keys, number * fan_out)
 
 
-def _buckets(texts: DataFrame, splitters: DataFrame, layout: Layout, fan_out: int) -> DataFrame:
+def _levels(buckets: int, max_fan_out: int) -> tuple[int, int]:
+    """The fewest levels that reach all buckets, and the least fan-out with which they do."""
+    levels = 1
+    while max_fan_out**levels < buckets:
+        levels += 1
+    return levels, bisect_left(range(max_fan_out), buckets, key=lambda fan_out: fan_out**levels)
+
+
+def _buckets(texts: DataFrame, splitters: DataFrame, layout: Layout, max_fan_out: int) -> DataFrame:
     """All suffixes as sent to their buckets, each with the keys at its boundaries."""
-    count, span = row_count(splitters) + 1, 1
-    while span * fan_out < count:
-        span *= fan_out
+    count = row_count(splitters) + 1
+    levels, fan_out = _levels(count, max_fan_out)
+    span = fan_out ** (levels - 1)
     coarsest = collect_bounded(splitters.where(f"bucket % {span} = 0"), fan_out, "splitters")
     keys = np.sort(np.array([bytes(row.key) for row in coarsest], layout.key_type))
     blocks = texts.mapInArrow(lambda rows: _deal(_suffixes(rows, layout), layout, keys), BLOCKS)
@@ -252,7 +261,7 @@ def _remove(texts: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, *, bucket_suffixes: int = 250_000, fan_out: int = 1024
+    docs: DataFrame, length: int = 50, *, bucket_suffixes: int = 250_000, fan_out: int = 1 << 17
 ) -> DataFrame:
     """Remove each byte under a string of ``length`` bytes that a smaller ``doc_id`` also holds.
 
@@ -261,7 +270,8 @@ def remove_repeats(
     input row: ``doc_id``, ``text_hash``, ``n_bytes``, the maximal removed ``spans`` as byte offsets
     and the ``kept`` bytes, which may be cut within a character. A task sorts about
     ``bucket_suffixes`` suffixes, at some 500 bytes of memory each. Suffixes are shuffled once for
-    up to ``fan_out`` buckets, twice for up to its square, and so on.
+    up to ``fan_out`` buckets, twice for up to its square, and so on. A further shuffle pays only
+    where blocks would otherwise shrink to a few suffixes.
 
     A null text is empty, and a text shorter than ``length`` is kept whole. Rows of equal id do not
     take from each other, and a row with a null id neither loses nor takes. A very long text is cut

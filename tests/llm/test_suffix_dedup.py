@@ -76,6 +76,11 @@ def test_dealing_in_several_levels_loses_nothing(spark, as_if_huge, monkeypatch,
     assert len(levels) >= 3
 
 
+def test_levels_are_few_and_equally_wide():
+    plans = [suffix_dedup._levels(buckets, 100) for buckets in (1, 100, 101, 10_000, 10_001)]
+    assert plans == [(1, 1), (1, 100), (2, 11), (2, 100), (3, 22)]
+
+
 def test_odd_rows(spark, either_size):
     passage, long = prose(30, 1), prose(60_000, 2)
     rows = [
