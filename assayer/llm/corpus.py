@@ -29,7 +29,7 @@ ROWS_AT_ONCE = 128
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Within ``run_stages``, the folders that ``write_shared`` has made.
+# Within ``run_stages``, the folders that ``write_folder`` has made.
 _own_folders: ContextVar[list[str]] = ContextVar("own_folders")
 
 
@@ -117,17 +117,22 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(BATCH_SETTING)
 
 
-def write_shared(df: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage through Parquet in the shared folder, and free the shuffles that led to it."""
+def write_folder(df: DataFrame, purpose: str, by: str | None = None) -> str:
+    """Write Parquet to a new path in the shared folder, and free the shuffles that led to it."""
     spark = df.sparkSession
     path, before = scratch_path(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=by)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     _own_folders.get([]).append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def write_shared(df: DataFrame, purpose: str) -> DataFrame:
+    """Cut lineage through ``write_folder``."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_folder(df, purpose))
 
 
 def run_stages(
@@ -135,7 +140,7 @@ def run_stages(
 ) -> DataFrame:
     """Apply named stages in turn, each to the written result of the one before.
 
-    Once a result is written, the earlier tables that this run made with ``write_shared`` are
+    Once a result is written, the earlier tables that this run made with ``write_folder`` are
     removed, so the shared folder does not gather a copy of the corpus per stage.
     """
     token = _own_folders.set(folders := [])

@@ -3,8 +3,8 @@
 Documents with equal sets become one *node*. Each pair of a node's halves is its key in one hash
 table. The members of a bucket are compared with its most typical member only, which settles a
 group of near copies in linear time. Where that leaves the members around one such pivot divided,
-they are matched exactly through their rarest shingles, so no bucket is capped. That step meets a
-share of all pairs where many texts fill one template and have no rare shingle.
+they are matched exactly through their rarest shingles, so no bucket is capped. Texts that fill one
+template have no rare shingle; ``assayer.llm.crowds`` takes their pairs out of that join.
 """
 
 from collections.abc import Iterator
@@ -25,10 +25,14 @@ from assayer.llm.corpus import (
     text_hash,
     write_shared,
 )
+from assayer.llm.crowds import find_crowds, link_crowds
 from assayer.llm.minhash import SIGNATURE, Similarity
 from assayer.operators.joins import HotKeys, lookup_join
 from assayer.sizes import is_small, row_count, store_compact
 
+# With more holders than this outside its largest component, a shingle may belong to a crowd.
+COMMON_SHINGLE = 64
+
 
 def _nodes(signatures: DataFrame) -> DataFrame:
     """One numbered row per distinct set, with a row that holds its text."""
@@ -131,18 +135,22 @@ def _unsettled(summaries: DataFrame, pairs: DataFrame, roots: DataFrame) -> Data
     return store_compact(_with_roots(summaries.join(left.select("node").distinct(), "node"), roots))
 
 
-def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The hashed ``shingles`` of each node."""
+
+    def hashes(batch: pa.Array) -> list[list]:
+        return [[similarity.hashes(text)[:, 0].view("i8") for text in batch.to_pylist()]]
+
+    return write_shared(map_texts(texts, hashes, "shingles array<bigint>"), "shingles")
+
+
+def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The rarest shingles of each node: just so many that linked nodes have one in common.
 
     ``rest`` counts the node's shingles from this one on, rare to common. It bounds the overlap
     with any node for which this is the first common shingle.
     """
-
-    def hashes(batch: pa.Array) -> list[list]:
-        return [[similarity.hashes(text)[:, 0].view("i8") for text in batch.to_pylist()]]
-
-    listed = write_shared(map_texts(texts, hashes, "shingles array<bigint>"), "shingles")
-    shingles = listed.selectExpr("node", "size(shingles) as size", "explode(shingles) as shingle")
+    shingles = sets.selectExpr("node", "size(shingles) as size", "explode(shingles) as shingle")
     shared = store_compact(shingles.groupBy("shingle").count().where("count > 1"))
     common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     ranked = lookup_join(shingles, shared, ["shingle"], ["node"], "inner").withColumn(
@@ -152,25 +160,52 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.where(f"rest * {whole} >= size * {part}L").select("node", "shingle", "rest")
 
 
-def _remaining_pairs(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of the nodes that could link two of their components."""
-    rarest = _rarest_shingles(texts.join(measured(nodes), "node", "left_semi"), similarity)
-    rarest = store_compact(rarest.join(measured(nodes).select("node", "root"), "node"))
-    per_root = rarest.groupBy("shingle", "root").count().groupBy("shingle")
-    lists = per_root.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-    mixed = store_compact(lists.where("roots > 1").drop("roots"))
+def _mixed_shingles(rarest: DataFrame) -> DataFrame:
+    """The shingles that have ``outsiders`` beside their ``main`` component or crowd."""
+    groups = rarest.selectExpr("shingle", "explode(array_distinct(array(root, crowd))) as group")
+    sizes = groups.groupBy("shingle", "group").count().groupBy("shingle")
+    outsiders = F.expr("sum(count) filter (where group >= 0) - max(count) as outsiders")
+    listed = sizes.agg(F.max_by("group", "count").alias("main"), outsiders)
+    return store_compact(listed.where("outsiders > 0"))
+
+
+def _meetings(rarest: DataFrame, mixed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join nodes on their rarest shingles; those of a shingle's ``main`` need not meet."""
     entries = lookup_join(rarest, mixed, ["shingle"], ["node"], "inner")
     entries = entries.join(measured(nodes), ["node", "root"])
+    entries = entries.withColumn("main", F.expr("main in (root, crowd)"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        own = [f"{column} as {column}_{name}" for column in ("root", "rest", "size", "parity")]
-        return rows.selectExpr("shingle", f"node as {name}", f"root = main as main_{name}", *own)
+        columns = "main", "root", "crowd", "rest", "size", "parity"
+        own = [f"{column} as {column}_{name}" for column in columns]
+        return rows.selectExpr("shingle", f"node as {name}", *own)
+
+    outsiders = store_compact(side(entries.where("not main"), "b"))
+    return lookup_join(side(entries, "a"), outsiders, ["shingle"], ["a"], "inner")
+
+
+def _remaining_pairs(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of the nodes, among which are links between all components that have any."""
+    sets = _shingle_sets(texts.join(measured(nodes), "node", "left_semi"), similarity)
+    rarest = _rarest_shingles(sets, similarity)
+    rarest = store_compact(rarest.join(measured(nodes).select("node", "root"), "node"))
+
+    def likely_pairs(entries: DataFrame, mixed: DataFrame) -> DataFrame:
+        new = F.expr("root_a != root_b and crowd_a != crowd_b and (main_a or a < b)")
+        likely = new & similarity.may_be_linked("rest_a", "rest_b")
+        return _meetings(entries, mixed, nodes).where(likely).select("a", "b").distinct()
 
-    # The members of a shingle's largest component need not meet each other.
-    outsiders = store_compact(side(entries.where("root != main"), "b"))
-    met = lookup_join(side(entries, "a"), outsiders, ["shingle"], ["a"], "inner")
-    new = F.expr("root_a != root_b and (main_a or a < b)")
-    return met.where(new & similarity.may_be_linked("rest_a", "rest_b")).select("a", "b").distinct()
+    # For a node outside all crowds, its component stands in.
+    entries = rarest.withColumn("crowd", F.col("root"))
+    mixed = _mixed_shingles(entries)
+    common = store_compact(mixed.where(F.col("outsiders") > COMMON_SHINGLE))
+    if not row_count(common):
+        return likely_pairs(entries, mixed)
+    crowds = find_crowds(lookup_join(rarest, common, ["shingle"], ["node"], "left_semi"), nodes)
+    entries = rarest.join(measured(crowds).select("node", "crowd"), "node", "left")
+    entries = entries.withColumn("crowd", F.coalesce("crowd", "root"))
+    between = likely_pairs(entries, _mixed_shingles(entries))
+    return between.union(link_crowds(crowds, sets, similarity.ratio))
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -219,7 +254,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     A text that is null or has no words is linked with nothing. Rows that share an id are judged
     each by its own text, and repeated rows share their verdict. A null id stays only in a group
-    that has no other. No rows give no rows.
+    that has no other. A very long text is shingled whole by one task. Other columns are ignored,
+    and no rows give no rows.
     """
     texts = docs.select(doc_id(), text_hash(), text_bytes())
     signatures = write_shared(map_texts(texts, similarity.signatures, SIGNATURE), "signatures")

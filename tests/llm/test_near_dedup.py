@@ -3,11 +3,13 @@
 import random
 import re
 import string
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
 
+from assayer.llm import crowds, near_dedup
 from assayer.llm.components import connected_components
 from assayer.llm.minhash import Similarity
 from assayer.llm.near_dedup import drop_near_copies, find_near_copies
@@ -47,6 +49,33 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+def templated(pages: int, seed: int, words: int = 200, slots: int = 30) -> list[str]:
+    """Pages of one template, each of whose slots holds one of four words."""
+    draw, template = random.Random(seed), prose(words, seed).split()
+    places = range(1, words, words // slots)[:slots]
+    return [
+        " ".join(f"{w}{draw.randrange(4)}" if at in places else w for at, w in enumerate(template))
+        for _ in range(pages)
+    ]
+
+
+@pytest.fixture
+def rows_of(monkeypatch):
+    """Records the number of rows that a step of the search returns, call by call."""
+
+    def watch(name: str) -> list[int]:
+        step, counts = getattr(near_dedup, name), []
+
+        def counted(*given):
+            counts.append((rows := step(*given)).count())
+            return rows
+
+        monkeypatch.setattr(near_dedup, name, counted)
+        return counts
+
+    return watch
+
+
 def test_the_query_matches_its_sql(spark, data_root):
     data = str(data_root / "sf0.01")
     assert_same_rows(near_copies(spark, data), run_sql(NEAR_COPIES_SQL, data))
@@ -65,6 +94,48 @@ def test_crowded_buckets_lose_no_link(spark, as_if_huge):
     assert tuples(found.drop("text_hash")) == brute_force(texts, 2)
 
 
+def test_pages_of_one_template_make_no_row_per_pair(spark, rows_of):
+    texts, meetings, links = templated(1000, 5), rows_of("_meetings"), rows_of("link_crowds")
+    found = find_near_copies(documents(spark, enumerate(texts)), Similarity(words=2))
+    assert tuples(found.drop("text_hash")) == brute_force(texts, 2)
+    assert sum(meetings) <= len(texts) and 0 < sum(links) < len(texts)
+
+
+def test_crowds_over_many_blocks_lose_no_link(spark, as_if_huge, monkeypatch, rows_of):
+    monkeypatch.setattr(near_dedup, "COMMON_SHINGLE", 20)
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 70 * crowds.MIN_NODE_SHINGLES)
+    # A single vote leaves each template in several crowds, so that links also run between them.
+    monkeypatch.setattr(crowds, "VOTING_ROUNDS", 1)
+    texts = [*templated(300, 6, 100, 14), *templated(150, 7, 60, 8), *templated(20, 8, 60, 6)]
+    texts += [edited(texts[0], 1, n) for n in range(160)]
+    random.Random(0).shuffle(texts)
+    meetings, links = rows_of("_meetings"), rows_of("link_crowds")
+    found = find_near_copies(documents(spark, enumerate(texts)), Similarity(words=2))
+    assert tuples(found.drop("text_hash")) == brute_force(texts, 2)
+    assert sum(meetings) > 0 and sum(links) > 0
+
+
+@pytest.mark.parametrize(("cells", "cut"), [*product([1, 2000, 1 << 20], [1, 280])])
+def test_blocks_give_a_spanning_forest_however_few_columns_they_get(monkeypatch, cells, cut):
+    monkeypatch.setattr(crowds, "MATRIX_CELLS", cells)
+    draw, nodes = random.Random(3), range(300)
+    sets = [{-1, *draw.sample(range(16), draw.randint(6, 12)), *[50 + n][: n % 2]} for n in nodes]
+    known = [(n, n - 1) for n in nodes if n % 50 == 1]
+    roots = smallest_reachable(nodes, known)
+    rows = pa.table({"node": nodes, "root": [*roots.values()], "shingles": [*map(list, sets)]})
+    pairs = combinations(enumerate(sets), 2)
+    links = {(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)}
+    expected = smallest_reachable(nodes, [*known, *links])
+
+    forest = [*crowds.joining_links([rows], Fraction(4, 5))]
+    assert 0 < len(forest) == len({*roots.values()}) - len({*expected.values()})
+    tiles = [rows[:cut]], [rows[cut:]], [rows[:cut], rows[cut:]]
+    tiled = [link for tile in tiles for link in crowds.joining_links(tile, Fraction(4, 5))]
+    for found in (forest, tiled):
+        assert {tuple(sorted(link)) for link in found} <= links
+        assert smallest_reachable(nodes, [*known, *found]) == expected
+
+
 def test_odd_rows(spark):
     long, ten = prose(100_000, 1), " ".join("abcdefghijklmn")
     rows = [
