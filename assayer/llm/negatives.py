@@ -1,12 +1,13 @@
 """Hard negatives for contrastive training: rows of another label that score just below a positive.
 
-Every question is a *window*: an anchor asks for its best rows with scores between two limits. A
-task answers the windows of a bounded number of anchors on one shelf of a ``BlockIndex``. It reads a
-block only if the zone map leaves room for a score inside some window, and a window narrows as it
-fills. The result is exact; how many blocks are spared depends on how clustered the vectors are.
+Every question is a *window*: an anchor asks for its best rows with scores between two limits. Zone
+maps prune twice. An anchor is sent only to the shelves of a ``BlockIndex`` whose box leaves room
+for a score inside one of its windows. There a task reads only the blocks whose box does, and a
+window narrows as it fills. The result is exact; the more clustered the vectors, the more is spared.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,14 +19,22 @@ from pyspark.sql.types import StructType
 
 from assayer.batches import to_matrix
 from assayer.llm.corpus import measured
-from assayer.llm.vector_blocks import SCORE_LIMIT, Block, BlockIndex, Shelf, products, score_bounds
+from assayer.llm.vector_blocks import (
+    SCORE_LIMIT,
+    Block,
+    BlockIndex,
+    Shelf,
+    products,
+    score_bounds,
+    shelf_maps,
+)
 from assayer.operators.joins import lookup_join
 from assayer.operators.ordering import top_k, with_position
 from assayer.runtime import shuffle_tasks
 from assayer.sizes import row_count, store
 
-# A task takes about so many anchors.
-TILE_ANCHORS = 1024
+# A task takes a *lane* of so many anchors, and either one shelf or the maps of a *rack* of so many.
+TILE_ANCHORS, RACK_SHELVES = 1024, 1024
 NOTHING = np.iinfo(np.int64).min + 1
 HITS = "anchor_id bigint, window bigint, id bigint, score bigint"
 
@@ -81,32 +90,86 @@ class Windows:
         return [self.anchor_ids[self.owner[window]], self.names[window], *found]
 
 
-def search_shelf(shelf: Shelf, zone_maps: pa.Table, windows: Windows) -> int:
-    """Fill the windows from a shelf, the most promising blocks first. Returns how many it read."""
+def _bounded_zones(zone_maps: pa.Table, windows: Windows) -> list[tuple]:
+    """Each zone with the least and the greatest score that every anchor can have in it."""
     boxes = (to_matrix(zone_maps[corner], np.int64) for corner in ("lows", "highs"))
     least, greatest = score_bounds(windows.vectors, *boxes)
-    zones, blocks_read = zone_maps.drop_columns(["lows", "highs"]).to_pylist(), 0
-    for at in np.argsort(-greatest.mean(axis=0)):
-        if len(needing := windows.needing(zones[at], least[:, at], greatest[:, at])):
-            windows.offer(shelf.read(zones[at]["block"]), needing)
+    return [*zip(zone_maps.drop_columns(["lows", "highs"]).to_pylist(), least.T, greatest.T)]
+
+
+def search_shelf(shelf: Shelf, zone_maps: pa.Table, windows: Windows) -> int:
+    """Fill the windows from a shelf, the most promising blocks first. Returns how many it read."""
+    blocks_read = 0
+    for zone, *bounds in sorted(_bounded_zones(zone_maps, windows), key=lambda z: -z[2].mean()):
+        if len(needing := windows.needing(zone, *bounds)):
+            windows.offer(shelf.read(zone["block"]), needing)
             blocks_read += 1
     return blocks_read
 
 
+def _needed_shelves(rack: pa.Table, windows: Windows) -> pa.Array:
+    """For each anchor, the ``shelf_no`` of every shelf that could add to one of its windows."""
+    needed = np.zeros((len(windows.vectors), len(rack)), bool)
+    for at, bounded in enumerate(_bounded_zones(rack, windows)):
+        needed[windows.owner[windows.needing(*bounded)], at] = True
+    numbers = rack["shelf_no"].to_numpy()
+    return pa.array([numbers[row] for row in needed], pa.list_(pa.int64()))
+
+
+def _in_tiles(
+    zone_maps: DataFrame,
+    anchors: DataFrame,
+    place: str,
+    tiles: int,
+    work: Callable[[pa.Table, pa.Table], list],
+    schema: StructType,
+) -> DataFrame:
+    """Let ``work`` turn the zone maps of a ``place`` and a lane of anchors there into columns."""
+    layout = to_arrow_schema(schema)
+
+    def run(maps: pa.Table, lane: pa.Table) -> pa.Table:
+        return pa.table(work(maps, lane), schema=layout)
+
+    anchors = anchors.withColumn("lane", F.expr(f"position div {TILE_ANCHORS}"))
+    asked = zone_maps.join(anchors.select(place, "lane").distinct().hint("merge"), place)
+    tasks = max(min(tiles, shuffle_tasks(anchors.sparkSession)), 1)
+    columns = f"* except (lane, {place})", f"shiftleft(lane, 32) + {place} as tile"
+    maps, lanes = (
+        side.selectExpr(*columns).repartition(tasks, "tile").groupBy("tile")
+        for side in (asked, anchors)
+    )
+    return maps.cogroup(lanes).applyInArrow(run, schema)
+
+
 class Searcher:
     """Deals anchors and the zone maps of an index out to tasks."""
 
     def __init__(self, index: BlockIndex):
         zone_maps = store(index.zone_maps())
-        names = zone_maps.select("shelf").distinct()
-        shelves = store(with_position(names, ["shelf"], name="shelf_no", start=0))
-        self._uri, self._shelves = index.uri, row_count(shelves)
-        self._zone_maps = zone_maps.join(measured(shelves), "shelf")
+        numbered = with_position(shelf_maps(zone_maps), ["shelf"], name="shelf_no", start=0)
+        self._shelves = store(numbered.withColumn("shelf_no", F.col("shelf_no").cast("bigint")))
+        shelves = store(self._shelves.select("shelf", "shelf_no"))
+        self._uri, self._zone_maps = index.uri, zone_maps.join(measured(shelves), "shelf")
         homes = lookup_join(index.marked_rows(), shelves, ["shelf"], ["id"], "inner")
         once = homes.groupBy("id").agg(F.min(F.struct("label", "vector", "shelf_no")).alias("row"))
         anchors = once.selectExpr("id as anchor_id", "row.label", "row.vector", "row.shelf_no home")
         # Anchors of the same shelves share a task, so that they want the same blocks.
         self.anchors = store(with_position(anchors, ["home", "anchor_id"], start=0))
+        self._lanes = math.ceil(row_count(self.anchors) / TILE_ANCHORS)
+
+    def route(self, asking: DataFrame, same_label: bool) -> DataFrame:
+        """Anchors with ``windows``, once for each ``shelf_no`` that could add to one of them."""
+        racks, columns = max(math.ceil(row_count(self._shelves) / RACK_SHELVES), 1), asking.columns
+
+        def choose(rack: pa.Table, lane: pa.Table) -> list:
+            needed = _needed_shelves(rack, Windows(lane, 1, same_label))
+            return [*lane.select(columns).columns, needed]
+
+        maps = self._shelves.withColumn("rack", F.expr(f"shelf_no div {RACK_SHELVES}"))
+        anchors = asking.withColumn("rack", F.expr(f"explode(sequence(0L, {racks - 1}L))"))
+        schema = StructType([*asking.schema, *StructType.fromDDL("needed array<bigint>")])
+        routes = store(_in_tiles(maps, anchors, "rack", racks * self._lanes, choose, schema))
+        return routes.select(*columns, F.explode("needed").alias("shelf_no"))
 
     def search(
         self, asking: DataFrame, k: int, same_label: bool, at_home: bool = False
@@ -115,34 +178,19 @@ class Searcher:
 
         With ``at_home`` an anchor searches only its own shelf.
         """
-        uri, layout = self._uri, to_arrow_schema(StructType.fromDDL(HITS))
+        uri, shelves = self._uri, row_count(self._shelves)
 
-        def search_tile(zone_maps: pa.Table, anchors: pa.Table) -> pa.Table:
-            if not len(zone_maps) or not len(anchors):
-                return layout.empty_table()
-            windows = Windows(anchors, k, same_label)
+        def search_tile(zone_maps: pa.Table, lane: pa.Table) -> list:
+            windows = Windows(lane, k, same_label)
             search_shelf(Shelf(uri, zone_maps["shelf"][0].as_py()), zone_maps, windows)
-            return pa.table(windows.hits(), schema=layout)
-
-        def every(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(count - 1, 0))))
+            return windows.hits()
 
-        lanes = math.ceil(row_count(self.anchors) / TILE_ANCHORS)
-        asking = asking.withColumn("lane", F.expr(f"position div {TILE_ANCHORS}"))
-        asking = asking.withColumn("shelf_no", F.col("home") if at_home else every(self._shelves))
         if at_home:
-            wanted = asking.select("shelf_no", "lane").distinct().hint("merge")
-            zone_maps, tiles = self._zone_maps.join(wanted, "shelf_no"), self._shelves + lanes
+            sent, tiles = asking.withColumn("shelf_no", F.col("home")), shelves + self._lanes
         else:
-            zone_maps = self._zone_maps.withColumn("lane", every(lanes))
-            tiles = self._shelves * lanes
-        tasks = max(min(tiles, shuffle_tasks(asking.sparkSession)), 1)
-        columns = "* except (lane, shelf_no)", f"lane * {self._shelves} + shelf_no as tile"
-        maps, anchors = (
-            side.selectExpr(*columns).repartition(tasks, "tile").groupBy("tile")
-            for side in (zone_maps, asking)
-        )
-        hits = maps.cogroup(anchors).applyInArrow(search_tile, HITS)
+            sent, tiles = self.route(asking, same_label), shelves * self._lanes
+        schema = StructType.fromDDL(HITS)
+        hits = _in_tiles(self._zone_maps, sent, "shelf_no", tiles, search_tile, schema)
         return top_k(hits, "score", "id", k, ["anchor_id", "window"])
 
 
@@ -203,7 +251,7 @@ def mine_hard_negatives(
     limits = F.ceil(hundredth * percent[0]), F.floor(hundredth * percent[1])
     window = _window(F.col("window"), *limits)
     windows = pairs.groupBy("anchor_id").agg(F.collect_list(window).alias("windows"))
-    found = searcher.search(anchors.join(windows, "anchor_id"), negatives, same_label=False)
+    found = searcher.search(store(anchors.join(windows, "anchor_id")), negatives, same_label=False)
     return found.join(measured(pairs), ["anchor_id", "window"]).selectExpr(
         "anchor_id",
         "window as positive_id",

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.batches import batch_udf, slices, to_matrix
@@ -52,6 +52,23 @@ def score_bounds(vectors: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> li
     return [products(signed, np.hstack(corners)) for corners in ((lows, highs), (highs, lows))]
 
 
+def shelf_maps(zone_maps: DataFrame) -> DataFrame:
+    """Each ``shelf`` with the ``ZONE_MAP`` that encloses those of its bounded number of blocks."""
+
+    def corner(name: str, pick: str) -> Column:
+        corners = f"collect_list({name})"
+        widened = f"(box, other) -> zip_with(box, other, (x, y) -> {pick}(x, y))"
+        return F.expr(f"aggregate({corners}, {corners}[0], {widened}) as {name}")
+
+    return zone_maps.groupBy("shelf").agg(
+        corner("lows", "least"),
+        corner("highs", "greatest"),
+        F.min("least_id").alias("least_id"),
+        F.min("least_label").alias("least_label"),
+        F.max("greatest_label").alias("greatest_label"),
+    )
+
+
 class Block(NamedTuple):
     """The rows of a block."""
 

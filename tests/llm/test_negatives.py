@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm import negatives, vector_blocks
 from assayer.llm.hilbert import hilbert_keys
-from assayer.llm.negatives import Windows, mine_hard_negatives, search_shelf
+from assayer.llm.negatives import Searcher, Windows, mine_hard_negatives, search_shelf
 from assayer.llm.vector_blocks import BlockIndex, Shelf, products, score_bounds
 from assayer.runtime import literal_table
 from tests.helpers import tuples
@@ -63,6 +63,7 @@ def test_bounds_are_met_at_the_corners_and_products_are_exact():
 def test_mining_equals_scoring_every_pair(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(vector_blocks, "SHELF_VALUES", 1200)
     monkeypatch.setattr(negatives, "TILE_ANCHORS", 40)
+    monkeypatch.setattr(negatives, "RACK_SHELVES", 3)
     draw = np.random.default_rng(1)
     vectors = (draw.integers(-12, 12, (900, 4)) / 64).tolist()
     vectors[::3] = [vectors[1]] * 300
@@ -91,6 +92,26 @@ def test_a_window_reads_few_blocks_of_clustered_vectors(spark):
     assert read < len(zone_maps) / 3
 
 
+def test_anchors_go_to_just_the_shelves_whose_box_reaches_their_window(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "SHELF_VALUES", 250)
+    monkeypatch.setattr(negatives, "RACK_SHELVES", 5)
+    angles = np.random.default_rng(3).uniform(0, 2 * np.pi, 2000)
+    vectors = (200 * np.c_[np.cos(angles), np.sin(angles)]).astype(int)
+    rows = [(at, at % 3, vector, at < 50) for at, vector in enumerate(vectors.tolist())]
+    table = literal_table(spark, rows, "id long, label long, vector array<long>, marked boolean")
+    searcher = Searcher(index := BlockIndex.build(table, block_rows=25))
+    window = "array(struct(0L as name, 38000L as low, 40000L as high)) as windows"
+    sent = searcher.route(searcher.anchors.selectExpr("*", window), same_label=False)
+
+    blocks, expected = index.blocks.collect(), []
+    for number, shelf in enumerate(shelves := sorted({block.shelf for block in blocks})):
+        held = vectors[[at for block in blocks if block.shelf == shelf for at in block.ids]]
+        corners = np.array([*itertools.product(*zip(held.min(axis=0), held.max(axis=0)))])
+        expected += [(at, number) for at in range(50) if max(corners @ vectors[at]) >= 38000]
+    assert tuples(sent.select("anchor_id", "shelf_no")) == sorted(expected)
+    assert len(expected) < 50 * len(shelves) / 3
+
+
 def test_no_rows_and_overflowing_scores(spark):
     assert mine_hard_negatives(embeddings(spark, []), F.lit(True)).collect() == []
     with pytest.raises(ValueError, match="overflow"):
