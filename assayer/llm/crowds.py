@@ -51,13 +51,15 @@ def find_crowds(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     crowd only if the join would meet its average pair at least once anyway. Crowds have negative
     numbers, which no root has.
     """
-    entries = store_compact(entries)
+    own, shingle = F.collect_list("shingle").alias("own"), F.explode("own").alias("shingle")
+    held = store_compact(entries.groupBy("node", "root").agg(own))
+    entries = held.select("node", "root", shingle)
     labelled = entries.withColumn("crowd", -1 - F.col("root"))
     for _ in range(VOTING_ROUNDS):
         of_shingles = _commonest_crowd(labelled, "shingle")
         offers = lookup_join(entries, of_shingles, ["shingle"], ["node"], "inner")
         of_nodes = measured(_commonest_crowd(offers, "node"))
-        labelled = entries.join(of_nodes, "node")
+        labelled = held.join(of_nodes, "node").select("node", "root", "crowd", shingle)
     members = nodes.select("node", "root", "size").join(of_nodes, "node")
     per_shingle = _open_pairs(labelled, "crowd", "shingle")
     joined = per_shingle.groupBy("crowd").agg(F.sum("pairs").alias("meetings"))

@@ -145,7 +145,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rarest shingles of each node: just so many that linked nodes have one in common.
+    """Per node, its ``rarest`` shingles: just so many that linked nodes have one in common.
 
     ``rest`` counts the node's shingles from this one on, rare to common. It bounds the overlap
     with any node for which this is the first common shingle.
@@ -157,7 +157,8 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         "rest", F.row_number().over(common_first).cast("bigint")
     )
     part, whole = similarity.ratio.as_integer_ratio()
-    return ranked.where(f"rest * {whole} >= size * {part}L").select("node", "shingle", "rest")
+    rare = ranked.where(f"rest * {whole} >= size * {part}L").groupBy("node")
+    return rare.agg(F.collect_list(F.struct("shingle", "rest")).alias("rarest"))
 
 
 def _mixed_shingles(rarest: DataFrame) -> DataFrame:
@@ -195,15 +196,19 @@ def _remaining_pairs(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
         likely = new & similarity.may_be_linked("rest_a", "rest_b")
         return _meetings(entries, mixed, nodes).where(likely).select("a", "b").distinct()
 
-    # For a node outside all crowds, its component stands in.
-    entries = rarest.withColumn("crowd", F.col("root"))
+    def listed(placed: DataFrame, *crowd: str) -> DataFrame:
+        # For a node outside all crowds, its component stands in.
+        label = F.coalesce(*crowd, "root").alias("crowd")
+        return placed.select("node", "root", label, F.inline("rarest"))
+
+    entries = listed(rarest)
     mixed = _mixed_shingles(entries)
     common = store_compact(mixed.where(F.col("outsiders") > COMMON_SHINGLE))
     if not row_count(common):
         return likely_pairs(entries, mixed)
-    crowds = find_crowds(lookup_join(rarest, common, ["shingle"], ["node"], "left_semi"), nodes)
-    entries = rarest.join(measured(crowds).select("node", "crowd"), "node", "left")
-    entries = entries.withColumn("crowd", F.coalesce("crowd", "root"))
+    crowds = find_crowds(lookup_join(entries, common, ["shingle"], ["node"], "left_semi"), nodes)
+    placed = rarest.join(measured(crowds).select("node", "crowd"), "node", "left")
+    entries = store_compact(listed(placed, "crowd"))
     between = likely_pairs(entries, _mixed_shingles(entries))
     return between.union(link_crowds(crowds, sets, similarity.ratio))
 

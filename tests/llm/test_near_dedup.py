@@ -101,6 +101,24 @@ def test_pages_of_one_template_make_no_row_per_pair(spark, rows_of):
     assert sum(meetings) <= len(texts) and 0 < sum(links) < len(texts)
 
 
+def test_a_page_is_joined_to_its_crowd_once_and_not_per_shingle(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "COMMON_SHINGLE", 20)
+    texts, labelled = templated(200, 6, 100, 14), []
+    docs = documents(spark, enumerate(texts))
+    join = type(docs).join
+
+    def watched(rows, other, on=None, how=None):
+        joined = join(rows, other, on, how)
+        if on == "node" and "crowd" in other.columns:
+            labelled.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(docs), "join", watched)
+    found = find_near_copies(docs, Similarity(words=2))
+    assert tuples(found.drop("text_hash")) == brute_force(texts, 2)
+    assert 0 < max(labelled) <= len(texts)
+
+
 def test_crowds_over_many_blocks_lose_no_link(spark, as_if_huge, monkeypatch, rows_of):
     monkeypatch.setattr(near_dedup, "COMMON_SHINGLE", 20)
     monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 70 * crowds.MIN_NODE_SHINGLES)
