@@ -46,6 +46,19 @@ def test_approximate_search_reaches_its_recall(spark, monkeypatch):
     assert 0.75 < (listed <= np.sort(apart)[:, 4:5]).mean() < 0.95
 
 
+def test_a_query_is_not_copied_to_the_cells_that_it_searches(spark, monkeypatch, setting):
+    vectors = np.random.default_rng(4).normal(size=(600, 40)).astype(np.float32)
+    index = neighbours.CellIndex.build(as_points(spark, vectors), 4, cell_points=20)
+    monkeypatch.setattr(neighbours, "SHARE_BYTES", 50_000)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    search = index.probe(index.points, index.tree.cells)
+    assert "Generate" not in search._jdf.queryExecution().optimizedPlan().toString()
+    apart = distances_between(vectors.astype(float), vectors.astype(float))
+    found = frame(search, "id")
+    np.testing.assert_array_equal(np.stack(found.neighbours), apart.argsort()[:, :4])
+    np.testing.assert_allclose(np.stack(found.distances), np.sort(apart)[:, :4])
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_points_than_neighbours(spark, count):
     points = literal_table(
