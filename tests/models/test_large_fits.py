@@ -1,12 +1,16 @@
 """Wide models and large tables do not multiply what a fit holds."""
 
 import time
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import SparseVector
 
 from assayer.models import classifiers
+from tests.models.test_learners import labelled_rows
 
 
 @pytest.fixture
@@ -37,3 +41,18 @@ def one_hot_rows(spark, count, width):
 def test_very_wide_models_are_fitted_one_after_another(spark, fits_at_once):
     assert fits_at_once(one_hot_rows(spark, 9, 10)) > 1
     assert fits_at_once(one_hot_rows(spark, 9, 1_000_000)) == 1
+
+
+def test_a_large_table_is_cached_for_one_class_at_a_time(spark, fits_at_once, monkeypatch):
+    monkeypatch.setattr(classifiers, "VALUES_PER_FIT", 10)
+    assert fits_at_once(one_hot_rows(spark, 90, 10)) == 1
+
+
+def test_kernel_features_are_stored_in_four_bytes_each(spark, monkeypatch):
+    rows = labelled_rows(spark, np.random.default_rng(0).normal(size=(400, 30)), 0)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = {*folder.glob("rdd-*/part-*")}
+    monkeypatch.setattr(classifiers, "linear_svm", lambda lifted, *_: lifted)
+    lifted = classifiers.kernel_svm(rows, 2, "id", landmarks=256).linear
+    written = sum(part.stat().st_size for part in {*folder.glob("rdd-*/part-*")} - before)
+    assert len(lifted.first().features) == 256 and 4 <= written / (400 * 256) < 5
