@@ -6,7 +6,7 @@ outgoing edges passes nothing on.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.randomness import Seed, uniform
@@ -14,8 +14,8 @@ from assayer.operators.joins import HotKeys, lookup_join
 from assayer.operators.ordering import with_position
 from assayer.operators.relational import union_all
 from assayer.operators.sampling import repeat_rows
-from assayer.runtime import checkpoint, shuffle_tasks
-from assayer.sizes import is_small, store
+from assayer.runtime import bucketed_table, checkpoint, checkpoint_columns, shuffle_tasks
+from assayer.sizes import is_small, row_count, store
 
 STEPS_PER_CHECKPOINT = 5
 EDGES_PER_BLOCK = 64
@@ -113,29 +113,39 @@ def pagerank(
         links.unpersist()
 
 
-def _edge_blocks(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Each node's edges in numbered blocks, as ``targets`` with their own out-degree."""
+def _edge_blocks(edges: DataFrame) -> DataFrame:
+    """Each node's edges as ``targets``, in numbered blocks."""
     single = repeat_rows(edges, "links", edges.agg(F.max("links")).first()[0] or 0, ["src", "dst"])
     numbered = with_position(single, ["dst", "copy_no"], ["src"], "slot", start=0)
-    onward = numbered.selectExpr("src", "dst as node_id", f"slot div {EDGES_PER_BLOCK} as block")
-    targets = F.sort_array(F.collect_list(F.struct("node_id", "degree")))
-    return (
-        lookup_join(onward, degrees, ["node_id"], ["src", "block"])
-        .groupBy("src", "block")
-        .agg(targets["node_id"].alias("targets"), targets["degree"].alias("degrees"))
-        .withColumnRenamed("src", "node_id")
+    onward = numbered.selectExpr("src as node_id", "dst", f"slot div {EDGES_PER_BLOCK} as block")
+    return onward.groupBy("node_id", "block").agg(
+        F.sort_array(F.collect_list("dst")).alias("targets")
+    )
+
+
+def _outlets(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each node's ``degree`` and ``targets``, or else its ``_edge_blocks`` if it needs several."""
+    degrees = edges.groupBy("src").agg(F.sum("links").alias("degree"))
+    wide, blocks = store(degrees.where(F.col("degree") > EDGES_PER_BLOCK)), None
+    if row_count(wide):
+        blocks = store(_edge_blocks(lookup_join(edges, wide, ["src"], ["dst"], "semi")))
+        edges = lookup_join(edges, wide, ["src"], ["dst"], "anti")
+    single = edges.selectExpr("src", "explode(array_repeat(dst, int(links))) as dst")
+    narrow = single.groupBy("src").agg(
+        F.count("*").alias("degree"), F.sort_array(F.collect_list("dst")).alias("targets")
     )
+    every = narrow.unionByName(wide, allowMissingColumns=True)
+    return every.withColumnRenamed("src", "node_id"), blocks
 
 
 def _parcels(wave: DataFrame, damping: float, grain: float, seed: Seed) -> DataFrame:
-    """What each ``(source_id, node_id)`` sends along the edge at ``place`` in ``block``."""
+    """The rows once per ``score`` that they send along the edge at ``place`` in ``block``."""
     amount, degree = damping * F.col("score"), F.col("degree")
     exact = amount >= grain * degree
     spacing = F.when(exact, 1.0).otherwise(grain * degree / amount)
     shift = F.when(exact, 0.0).otherwise(uniform(seed, "source_id", "node_id"))
     senders = wave.select(
-        "source_id",
-        "node_id",
+        *wave.drop("score").columns,
         F.when(exact, amount / degree).otherwise(grain).alias("score"),
         spacing.alias("spacing"),
         shift.alias("shift"),
@@ -144,12 +154,23 @@ def _parcels(wave: DataFrame, damping: float, grain: float, seed: Seed) -> DataF
     return (
         senders.where("parcels > 0")
         .selectExpr("*", "explode(sequence(0, parcels - 1)) as parcel")
-        .selectExpr("source_id", "node_id", "score", "floor((parcel + shift) * spacing) as slot")
+        .selectExpr(*wave.columns, "floor((parcel + shift) * spacing) as slot")
         .withColumn("block", F.expr(f"slot div {EDGES_PER_BLOCK}"))
         .withColumn("place", F.expr(f"int(slot % {EDGES_PER_BLOCK})"))
     )
 
 
+def _arrivals(sent: DataFrame, blocks: DataFrame | None) -> DataFrame:
+    """``(source_id, node_id, score)`` with the node at which each of the ``_parcels`` arrives."""
+    message = "source_id", "get(targets, place) as node_id", "score"
+    direct = sent.where(F.col("degree") <= EDGES_PER_BLOCK).selectExpr(*message)
+    if blocks is None:
+        return direct
+    wide = sent.where(F.col("degree") > EDGES_PER_BLOCK).drop("targets")
+    routed = lookup_join(wide, blocks, ["node_id", "block"], ["source_id"], "inner")
+    return direct.union(routed.selectExpr(*message))
+
+
 def personalized_pagerank(
     graph: Graph,
     sources: DataFrame,
@@ -165,17 +186,34 @@ def personalized_pagerank(
     parcels of ``grain`` along evenly spaced edges from a random start. That keeps every score
     unbiased, with a variance of the order of ``grain`` times the score, and the work per source
     below about ``1 / grain`` messages whatever the graph's size. ``grain=0`` is exact.
+
+    Edges and waves of messages are stored by node. So a message is shuffled once, to its target,
+    unless it leaves a node with very many edges, and the other edges stay where they are.
     """
-    edges = checkpoint(graph.edges)
-    degrees = store(edges.groupBy("src").sum("links").toDF("node_id", "degree"))
-    blocks = store(_edge_blocks(edges, degrees))
-
-    start = sources.selectExpr("node_id as source_id", "node_id").join(degrees, "node_id", "left")
-    waves = [start.withColumn("score", F.lit(1 - damping))]
-    target, degree = F.get("targets", "place"), F.get("degrees", "place")
-    for step in range(iterations):
-        sent = _parcels(waves[-1], damping, grain, f"wave:{step}:{seed}")
-        arrived = lookup_join(sent, blocks, ["node_id", "block"], ["source_id"], "inner")
-        wave = arrived.groupBy("source_id", target, degree).sum("score")
-        waves.append(checkpoint(wave.toDF("source_id", "node_id", "degree", "score")))
-    return union_all(waves).groupBy("source_id", "node_id").agg(F.sum("score").alias("score"))
+    spark, edges = sources.sparkSession, checkpoint(graph.edges)
+    (outlets, blocks), tasks = _outlets(edges), shuffle_tasks(spark)
+    # What arrives at a very popular node is divided among several tasks by its source.
+    popular, keys = HotKeys.find(edges, ["dst"]), ["node_id", "shard"]
+    own_shard = popular.one_shard(["node_id"], ["source_id"])
+
+    def by_node(rows: DataFrame, shard: Column = own_shard) -> DataFrame:
+        return rows.withColumn("shard", shard).repartition(tasks, *keys)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "source_id").agg(F.sum("score").alias("score"))
+
+    # All waves share one table: Spark 4.1 takes a union of bucketed tables for partitioned
+    # although it does not run it so, and a grouping of that union would come out split.
+    with (
+        bucketed_table(spark, tasks, keys) as add_outlets,
+        bucketed_table(spark, tasks, keys, ["step"]) as add_wave,
+    ):
+        outlets = add_outlets(by_node(outlets, popular.every_shard(["node_id"])))
+        start = by_node(sources.selectExpr("node_id as source_id", "node_id"))
+        waves = add_wave(start.withColumns({"score": F.lit(1.0 - damping), "step": F.lit(0)}))
+        for step in range(iterations):
+            senders = waves.where(F.col("step") == step).join(outlets.hint("shuffle_hash"), keys)
+            arrived = _arrivals(_parcels(senders, damping, grain, f"wave:{step}:{seed}"), blocks)
+            waves = add_wave(totals(by_node(arrived)).withColumn("step", F.lit(step + 1)))
+        scores = totals(waves).select("source_id", "node_id", "score")
+        return checkpoint_columns(scores.sortWithinPartitions("node_id"))

@@ -111,8 +111,7 @@ def reach_per_video(videos: Graph, since: str, min_score: float = 0.0, **setting
     scores = scores.where(F.col("score") >= min_score)
     harmless = _recent_titles(videos.nodes, since, misleading=False)
     pairs = lookup_join(scores, harmless, ["node_id"], ["source_id"], "inner")
-    stored = checkpoint(pairs.select("source_id", "node_id", "title", "score"))
-    return _by_score(stored, "source_id", "node_id")
+    return _by_score(pairs.select("source_id", "node_id", "title", "score"), "source_id", "node_id")
 
 
 def video_graph_projection(

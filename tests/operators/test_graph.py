@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from assayer.operators.graph import pagerank, personalized_pagerank, project_graph
+from assayer.operators.graph import Graph, pagerank, personalized_pagerank, project_graph
 from assayer.runtime import literal_table
-from tests.helpers import frame
+from tests.helpers import frame, shuffle_files, shuffled_since
 
 # Node 0 is the source of most links; there are repeated links, a self-link and dead ends.
 EDGES = [(0, n) for n in range(1, 60)] + [(0, 1), (1, 2), (2, 2), (2, 0), (3, 0), (3, 4)]
@@ -41,3 +41,29 @@ def test_scores_per_source_are_exact_without_a_grain(spark, as_if_huge):
     found = np.zeros((60, 60))
     found[pairs.source_id, pairs.node_id] = pairs.score
     np.testing.assert_allclose(found, true_scores())
+
+
+def test_waves_do_not_shuffle_the_edges_again(spark, as_if_huge):
+    nodes = spark.range(20_000).toDF("node_id")
+    edges = nodes.selectExpr("node_id as src", "pmod(xxhash64(node_id), 20000) dst", "1L as links")
+    tables = spark.catalog.listTables()
+
+    def shuffled(waves):
+        before = shuffle_files(spark)
+        personalized_pagerank(Graph(nodes, edges), nodes.where("node_id = 0"), iterations=waves)
+        return shuffled_since(spark, before)
+
+    assert shuffled(4) < 1.5 * max(shuffled(1), shuffled(1))
+    assert spark.catalog.listTables() == tables
+
+
+def test_scores_per_source_pass_through_wide_and_popular_nodes(spark, monkeypatch):
+    monkeypatch.setattr("assayer.operators.graph.EDGES_PER_BLOCK", 8)
+    edges = [*EDGES, *[(n, 0) for n in range(10, 50)]]
+    graph, links = graph_of(spark, 60, edges), np.zeros((60, 60))
+    np.add.at(links, tuple(zip(*edges)), 1)
+    step = 0.85 * links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    pairs = frame(personalized_pagerank(graph, graph.nodes, iterations=2, grain=0))
+    found = np.zeros((60, 60))
+    found[pairs.source_id, pairs.node_id] = pairs.score
+    np.testing.assert_allclose(found, 0.15 * (np.eye(60) + step + step @ step))
