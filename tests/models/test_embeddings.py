@@ -11,7 +11,8 @@ from assayer.batches import score_batches
 from assayer.models import embeddings
 from assayer.models.saved import load_units
 from assayer.runtime import literal_table
-from tests.helpers import frame, tuples
+from assayer.sizes import SMALL_TABLE_SETTING, store
+from tests.helpers import frame, shuffle_files, shuffled_since, tuples
 
 
 def token_table(spark, texts):
@@ -68,3 +69,26 @@ def test_saved_weights_reach_the_workers_without_travelling_in_the_task(spark):
     assert layer.matrix is layer.matrix
     with pytest.raises(ValueError, match="takes 50000 inputs"):
         layer.margins(np.zeros((1, 3)))
+
+
+def test_pairs_counted_in_tasks_are_the_same_for_a_part_of_the_shuffle(spark, setting, monkeypatch):
+    monkeypatch.setattr(embeddings, "TASK_PAIRS", 40_000)
+    draw, names = random.Random(2), [f"word{n}" for n in range(300)]
+    texts = [None, [], *[draw.choices([*names, "unknown"], k=20) for _ in range(500)]]
+    docs = store(token_table(spark, texts).coalesce(1))
+    words = store(literal_table(spark, zip(names), "word string"))
+
+    def counted():
+        before = shuffle_files(spark)
+        pairs = Counter(map(tuple, embeddings.co_occurrences(docs, words, 10).collect()))
+        return pairs, shuffled_since(spark, before)
+
+    in_place, few = counted()
+    setting(SMALL_TABLE_SETTING, 0)
+    by_join, many = counted()
+    assert in_place == by_join and few < many and few < 4 * len(in_place)
+
+
+def test_more_pairs_of_the_same_words_do_not_multiply_the_copies_of_their_vectors():
+    assert embeddings._block_count(30_000_000, 100_000) == embeddings._block_count(1000, 100)
+    assert 10**9 / embeddings._block_count(10**9, 10**8) <= embeddings.BLOCK_VECTORS
