@@ -5,7 +5,7 @@ import math
 import pytest
 
 from assayer.operators import encoders, scalers
-from assayer.operators.features import FeatureSpec, prepare_features
+from assayer.operators.features import FeatureMatrix, FeatureSpec, prepare_features
 from assayer.runtime import literal_table
 from tests.helpers import tuples
 
@@ -59,3 +59,18 @@ def test_a_matrix_names_the_columns_that_a_table_lacks(train):
     matrix = prepare_features(train, FeatureSpec(count=["c"], scaling="standard"), "id")
     with pytest.raises(ValueError, match="lacks the feature columns c"):
         matrix.transform(train.drop("c"))
+
+
+def test_a_matrix_fills_and_scales_without_a_lambda_per_step(spark):
+    one_hot = encoders.OneHotEncoder({"kind": [None, "a"]})
+    names = ["x", "flat", *one_hot.names("kind")]
+    fills, origins, spans = (
+        dict(zip(names, values)) for values in ((5, 0, 0, 0), (1, 7, 0.5, 0), (2, 0, 0.5, 4))
+    )
+    steps = [scalers.Imputer(fills), scalers.Scaler(origins, spans)]
+    rows = [(0, 3.0, 1, "a"), (1, None, None, None), (2, math.nan, 2, "b"), (3, -math.inf, 2, "a")]
+    table = literal_table(spark, rows, "id int, x double, flat int, kind string")
+    encoded = FeatureMatrix("id", names[:2], [], one_hot, steps).transform(table)
+    found = [row.features for row in encoded.orderBy("id").collect()]
+    assert found == [[1, 0, -1, 0.25], [2, 0, 1, 0], [2, 0, -1, 0], [2, 0, -1, 0.25]]
+    assert encoded._jdf.queryExecution().analyzed().toString().count("lambdafunction") == 1
