@@ -10,9 +10,9 @@ import pytest
 from assayer.batches import score_batches
 from assayer.models import embeddings
 from assayer.models.saved import load_units
-from assayer.runtime import literal_table
+from assayer.runtime import checkpoint, literal_table
 from assayer.sizes import SMALL_TABLE_SETTING, store
-from tests.helpers import frame, shuffle_files, shuffled_since, tuples
+from tests.helpers import frame, tuples
 
 
 def token_table(spark, texts):
@@ -75,13 +75,16 @@ def test_pairs_counted_in_tasks_are_the_same_for_a_part_of_the_shuffle(spark, se
     monkeypatch.setattr(embeddings, "TASK_PAIRS", 40_000)
     draw, names = random.Random(2), [f"word{n}" for n in range(300)]
     texts = [None, [], *[draw.choices([*names, "unknown"], k=20) for _ in range(500)]]
-    docs = store(token_table(spark, texts).coalesce(1))
+    docs = store(token_table(spark, texts).repartition(2))
     words = store(literal_table(spark, zip(names), "word string"))
 
     def counted():
-        before = shuffle_files(spark)
+        stored = []
+        monkeypatch.setattr(embeddings, "checkpoint", lambda d: stored.append(d) or checkpoint(d))
         pairs = Counter(map(tuple, embeddings.co_occurrences(docs, words, 10).collect()))
-        return pairs, shuffled_since(spark, before)
+        plan = stored[0]._jdf.queryExecution().executedPlan().executedPlan().plan()
+        shuffle = plan.collectLeaves().head().plan()
+        return pairs, shuffle.metrics().apply("shuffleBytesWritten").value()
 
     in_place, few = counted()
     setting(SMALL_TABLE_SETTING, 0)
@@ -92,3 +95,7 @@ def test_pairs_counted_in_tasks_are_the_same_for_a_part_of_the_shuffle(spark, se
 def test_more_pairs_of_the_same_words_do_not_multiply_the_copies_of_their_vectors():
     assert embeddings._block_count(30_000_000, 100_000) == embeddings._block_count(1000, 100)
     assert 10**9 / embeddings._block_count(10**9, 10**8) <= embeddings.BLOCK_VECTORS
+
+
+def test_texts_without_a_frequent_word_give_no_vectors(spark):
+    assert embeddings.embed_documents(token_table(spark, [["a", "b"], None])).vectors.isEmpty()
