@@ -1,6 +1,5 @@
 """Comparison of results, and small brute-force calculations that several tests share."""
 
-import contextlib
 import contextlib
 import io
 import json
@@ -116,20 +115,3 @@ def plan_of(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
-
-
-def shuffle_files(spark) -> dict[Path, int]:
-    """The sizes of the shuffle files that a local session holds."""
-    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
-    sizes = {}
-    for folder in manager.localDirsString():
-        for file in Path(folder).glob("*/shuffle_*.data"):
-            # Spark drops the files of earlier queries at any time.
-            with contextlib.suppress(FileNotFoundError):
-                sizes[file] = file.stat().st_size
-    return sizes
-
-
-def shuffled_since(spark, before: dict[Path, int]) -> int:
-    """The bytes of the ``shuffle_files`` that were not there ``before``."""
-    return sum(size for file, size in shuffle_files(spark).items() if file not in before)

@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from assayer.operators.graph import Graph, pagerank, personalized_pagerank, project_graph
+from assayer.operators.graph import Graph, _arrivals, pagerank, personalized_pagerank, project_graph
 from assayer.runtime import literal_table
-from tests.helpers import frame, shuffle_files, shuffled_since
+from tests.helpers import frame
 
 # Node 0 is the source of most links; there are repeated links, a self-link and dead ends.
 EDGES = [(0, n) for n in range(1, 60)] + [(0, 1), (1, 2), (2, 2), (2, 0), (3, 0), (3, 4)]
@@ -43,17 +43,19 @@ def test_scores_per_source_are_exact_without_a_grain(spark, as_if_huge):
     np.testing.assert_allclose(found, true_scores())
 
 
-def test_waves_do_not_shuffle_the_edges_again(spark, as_if_huge):
+def test_waves_do_not_shuffle_the_edges_again(spark, as_if_huge, monkeypatch):
     nodes = spark.range(20_000).toDF("node_id")
     edges = nodes.selectExpr("node_id as src", "pmod(xxhash64(node_id), 20000) dst", "1L as links")
-    tables = spark.catalog.listTables()
+    tables, plans = spark.catalog.listTables(), []
 
-    def shuffled(waves):
-        before = shuffle_files(spark)
-        personalized_pagerank(Graph(nodes, edges), nodes.where("node_id = 0"), iterations=waves)
-        return shuffled_since(spark, before)
+    def watched(*given):
+        arrived = _arrivals(*given)
+        plans.append(arrived._jdf.queryExecution().executedPlan().toString())
+        return arrived
 
-    assert shuffled(4) < 1.5 * max(shuffled(1), shuffled(1))
+    monkeypatch.setattr("assayer.operators.graph._arrivals", watched)
+    personalized_pagerank(Graph(nodes, edges), nodes.where("node_id = 0"), iterations=4)
+    assert len(plans) == 4 and not any("Exchange" in plan for plan in plans)
     assert spark.catalog.listTables() == tables
 
 
@@ -67,3 +69,8 @@ def test_scores_per_source_pass_through_wide_and_popular_nodes(spark, monkeypatc
     found = np.zeros((60, 60))
     found[pairs.source_id, pairs.node_id] = pairs.score
     np.testing.assert_allclose(found, 0.15 * (np.eye(60) + step + step @ step))
+
+
+def test_no_sources_give_no_scores(spark):
+    graph = graph_of(spark, 3, [(0, 1)])
+    assert personalized_pagerank(graph, graph.nodes.where("node_id < 0"), iterations=1).isEmpty()
