@@ -4,21 +4,40 @@ Repeated edges and self-links each count. Scores are not normalised, and a node
 outgoing edges passes nothing on.
 """
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from assayer.functions.randomness import Seed, uniform
-from assayer.operators.joins import HotKeys, lookup_join
+from assayer.operators.joins import HotKeys, join_nulls, lookup_join
 from assayer.operators.ordering import with_position
 from assayer.operators.relational import union_all
 from assayer.operators.sampling import repeat_rows
-from assayer.runtime import bucketed_table, checkpoint, checkpoint_columns, shuffle_tasks
+from assayer.parcels import Parts, Records, store_parts
+from assayer.runtime import (
+    bucketed_table,
+    checkpoint,
+    checkpoint_columns,
+    parallelism,
+    shuffle_tasks,
+)
 from assayer.sizes import is_small, row_count, store
 
 STEPS_PER_CHECKPOINT = 5
 EDGES_PER_BLOCK = 64
+# A part of the nodes has at least and at most about so many outgoing edges.
+MIN_PART_EDGES, MAX_PART_EDGES = 100_000, 8_000_000
+# The target, the source and the source's share of an edge; a node and its score.
+EDGES, SCORES = Records(np.int64, np.int64, np.float64), Records(np.int64, np.float64)
+# Scores for nodes whose edges lie in so many ``shards``: the parts from ``home`` on.
+PARCELS = "home int, shards int, scores binary, total double"
 
 
 @dataclass(frozen=True)
@@ -64,6 +83,118 @@ def project_graph(nodes: DataFrame, edges: DataFrame) -> Graph:
     return Graph(nodes, match_edges(edges, ids, ids).select("src", "dst", "links"))
 
 
+def _summed(nodes: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes, distinct = pd.factorize(nodes, sort=True)
+    return distinct, np.bincount(codes, scores, len(distinct))
+
+
+def _addressed(rows: pa.Table | pa.RecordBatch, **values) -> pa.Table:
+    """One row with the ``home`` and ``shards`` that the rows share."""
+    address = {name: rows[name][:1] for name in ("home", "shards")}
+    return pa.table(address | {name: [value] for name, value in values.items()})
+
+
+def _score_parcel(to: pa.Table | pa.RecordBatch, nodes: np.ndarray, scores: np.ndarray) -> pa.Table:
+    return _addressed(to, scores=SCORES.pack(*_summed(nodes, scores)), total=float(scores.sum()))
+
+
+def _pack_scores(rows: pa.Table) -> pa.Table:
+    return _score_parcel(rows, rows["node_id"].to_numpy(), rows["score"].to_numpy())
+
+
+def _merge_parcels(parcels: pa.Table) -> pa.Table:
+    return _score_parcel(parcels, *SCORES.unpack(*parcels["scores"].to_pylist()))
+
+
+def _unpack_scores(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    for parcel in (parcel for batch in batches for parcel in batch["scores"]):
+        yield pa.record_batch(SCORES.unpack(parcel.as_py()), ["node_id", "score"])
+
+
+def _tile(edges: pa.Table) -> pa.Table:
+    columns = [edges[name].to_numpy() for name in ("dst", "src", "share")]
+    order = np.argsort(columns[0])
+    packed = EDGES.pack(*[column[order] for column in columns])
+    return _addressed(edges, part=edges["part"][0].as_py(), edges=packed)
+
+
+def _pass_on(stored: Parts, received: pa.Table, damping: float) -> pa.Table:
+    """The ``PARCELS`` that one part sends after receiving these, reading one tile at a time."""
+    nodes, scores = _summed(*SCORES.unpack(*received["scores"].to_pylist()))
+    places, sent = pd.Index(nodes), [_score_parcel(received, nodes[:0], scores[:0])[:0]]
+    for tile in stored.batches(received["part"][0].as_py(), 1):
+        dst, src, share = EDGES.unpack(tile["edges"][0].as_py())
+        at = places.get_indexer(src)
+        if (is_reached := at >= 0).any():
+            passed = scores[at] * (damping * share)
+            sent.append(_score_parcel(tile, dst[is_reached], passed[is_reached]))
+    return pa.concat_tables(sent).combine_chunks()
+
+
+def _address(node: str, parts: int, hubs: HotKeys) -> dict[str, Column]:
+    home = F.pmod(F.xxhash64(node), F.lit(parts)).cast("int")
+    return {"home": home, "shards": F.least(hubs.count([node]), F.lit(parts))}
+
+
+@dataclass(frozen=True)
+class Tiles:
+    """Edges between integer ids, stored by the part of their source and the address of the target.
+
+    The edges of a hub are spread over several parts, each of which is sent its score.
+    """
+
+    stored: Parts
+    parts: int
+    hubs: HotKeys
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "Tiles":
+        """Store the edges of a ``Graph``."""
+        edges = store(edges.selectExpr("bigint(src) as src", "bigint(dst) as dst", "links"))
+        count, cores = row_count(edges), parallelism(edges.sparkSession)
+        parts = max(math.ceil(count / MAX_PART_EDGES), min(count // MIN_PART_EDGES, cores), 2)
+        hubs = HotKeys({}) if is_small(edges) else HotKeys.find(edges, ["src"])
+        degrees = store(edges.groupBy("src").agg(F.sum("links").alias("degree")))
+        shares = lookup_join(edges, degrees, ["src"], ["dst"], "inner", hot=hubs)
+        shares = shares.selectExpr("src", "dst", "links / degree as share").dropna()
+        home, shards = _address("src", parts, hubs).values()
+        part = (home + F.pmod(F.hash("dst"), shards)) % parts
+        placed = shares.withColumns({"part": part, **_address("dst", parts, hubs)})
+        tiles = placed.repartitionById(parts, "part").groupBy("part", "home", "shards")
+        fields = "home int, shards int, part bigint, edges binary"
+        return cls(store_parts(tiles.applyInArrow(_tile, fields))[0], parts, hubs)
+
+    def parcels(self, scores: DataFrame) -> DataFrame:
+        """Rows ``(node_id, score)`` as ``PARCELS``."""
+        rows = scores.selectExpr("bigint(node_id) as node_id", "double(score) as score")
+        rows = rows.withColumns(_address("node_id", self.parts, self.hubs))
+        return rows.groupBy("home", "shards").applyInArrow(_pack_scores, PARCELS)
+
+    def passed(self, parcels: DataFrame, damping: float) -> DataFrame:
+        """What the scores in some ``PARCELS`` pass along the edges."""
+        stored = self.stored
+        copies = parcels.selectExpr("*", "explode(sequence(home, home + shards - 1)) as part")
+        routed = copies.withColumn("part", F.col("part") % self.parts)
+        by_part = routed.repartitionById(self.parts, "part").groupBy("part")
+        return by_part.applyInArrow(lambda own: _pass_on(stored, own, damping), PARCELS)
+
+
+def _has_integer_ids(graph: Graph) -> bool:
+    return isinstance(graph.nodes.schema["node_id"].dataType, IntegralType)
+
+
+def _pagerank_by_numbers(edges: DataFrame, origins: DataFrame, *settings) -> DataFrame:
+    """``pagerank`` for ids of any type, which are numbered for it."""
+    ids = origins.select("node_id").union(edges.selectExpr("stack(2, src, dst)")).distinct()
+    numbers = store(ids.withColumn("number", F.monotonically_increasing_id()))
+    for end, other in (("src", "dst"), ("dst", "src")):
+        edges = lookup_join(edges, numbers.toDF(end, "number"), [end], [other])
+        edges = edges.withColumn(end, F.col("number")).drop("number")
+    origins = join_nulls(origins.select("node_id"), numbers, ["node_id"])
+    scores = pagerank(Graph(origins.selectExpr("number as node_id"), edges), None, *settings)
+    return scores.toDF("number", "score").join(numbers, "number").select("node_id", "score")
+
+
 def pagerank(
     graph: Graph,
     sources: DataFrame | None = None,
@@ -74,43 +205,30 @@ def pagerank(
     """``(node_id, score)`` for every node with a positive score.
 
     Every node in ``sources``, by default every node, starts with ``1 - damping`` and gets that
-    again in each iteration. The links are partitioned once; an iteration shuffles only sums per
-    target, and the links of a node with very many are spread over several tasks. With
-    ``tolerance`` the loop ends early once all scores together have moved no more than that.
+    again in each iteration. The edges are stored once as ``Tiles``; an iteration shuffles only
+    sums per target, as one parcel from each part of the nodes to each other. With ``tolerance``
+    the loop ends early once all scores together have moved no more than that.
     """
     origins = graph.nodes if sources is None else sources
-    base = checkpoint(origins.select("node_id", F.lit(1 - damping).alias("score")))
-
-    counted = store(graph.edges)
-    hubs = HotKeys({}) if is_small(counted) else HotKeys.find(counted, ["src"])
-    degrees = store(counted.groupBy("src").agg(F.sum("links").alias("degree")))
-    share = damping * F.col("links") / F.col("degree")
-    links = lookup_join(counted, degrees, ["src"], ["dst"], "inner", hot=hubs).select(
-        F.col("src").alias("node_id"), "dst", share.alias("share")
-    )
-    keys = ["node_id"]
-    if hubs.shards:
-        links, keys = links.withColumn("shard", hubs.one_shard(keys, ["dst"])), [*keys, "shard"]
-    links = links.repartition(shuffle_tasks(links.sparkSession), *keys).persist()
-
-    try:
-        scores, total = base, 0.0
-        for step in range(1, iterations + 1):
-            if hubs.shards:
-                scores = scores.withColumn("shard", hubs.every_shard(["node_id"]))
-            passed = links.join(scores.hint("shuffle_hash"), keys)
-            passed = passed.selectExpr("dst as node_id", "score * share as score")
-            scores = base.union(passed).groupBy("node_id").agg(F.sum("score").alias("score"))
-            if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
-                scores = checkpoint(scores)
-                if tolerance is not None and step < iterations:
-                    # Scores only ever grow, so the growth of their sum bounds every move.
-                    before, total = total, scores.agg(F.sum("score")).first()[0] or 0.0
-                    if total - before <= tolerance:
-                        break
-        return scores
-    finally:
-        links.unpersist()
+    if not _has_integer_ids(graph):
+        return _pagerank_by_numbers(graph.edges, origins, damping, iterations, tolerance)
+    start = checkpoint(origins.select("node_id", F.lit(1.0 - damping).alias("score")))
+    tiles = Tiles.of(graph.edges)
+    base = checkpoint(tiles.parcels(start.dropna()))
+    scores, total = base, 0.0
+    for step in range(1, iterations + 1):
+        scores = base.union(tiles.passed(scores, damping))
+        if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
+            by_address = scores.repartitionById(tiles.parts, "home").groupBy("home", "shards")
+            scores = checkpoint(by_address.applyInArrow(_merge_parcels, PARCELS))
+            if tolerance is not None and step < iterations:
+                # Scores only ever grow, so the growth of their sum bounds every move.
+                before, total = total, scores.agg(F.sum("total")).first()[0] or 0.0
+                if total - before <= tolerance:
+                    break
+    unnamed = start.where("node_id is null").groupBy("node_id").sum("score")
+    rows = scores.mapInArrow(_unpack_scores, "node_id bigint, score double").union(unnamed)
+    return checkpoint_columns(rows.select(F.col("node_id").cast(start.dtypes[0][1]), "score"))
 
 
 def _edge_blocks(edges: DataFrame) -> DataFrame:

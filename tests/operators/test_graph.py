@@ -3,7 +3,14 @@
 import numpy as np
 import pytest
 
-from assayer.operators.graph import Graph, _arrivals, pagerank, personalized_pagerank, project_graph
+from assayer.operators.graph import (
+    Graph,
+    Tiles,
+    _arrivals,
+    pagerank,
+    personalized_pagerank,
+    project_graph,
+)
 from assayer.runtime import literal_table
 from tests.helpers import frame
 
@@ -74,3 +81,19 @@ def test_scores_per_source_pass_through_wide_and_popular_nodes(spark, monkeypatc
 def test_no_sources_give_no_scores(spark):
     graph = graph_of(spark, 3, [(0, 1)])
     assert personalized_pagerank(graph, graph.nodes.where("node_id < 0"), iterations=1).isEmpty()
+
+
+def test_an_iteration_shuffles_parcels_and_not_a_row_per_target(spark):
+    nodes = spark.range(5_000).toDF("node_id")
+    edges = nodes.selectExpr("node_id as src", "(node_id + 1) % 5000 as dst", "1L as links")
+    tiles = Tiles.of(edges)
+    sent = tiles.passed(tiles.parcels(nodes.selectExpr("*", "1D as score")), 0.5).collect()
+    assert len(sent) <= tiles.parts**2 and sum(parcel.total for parcel in sent) == 2_500
+
+
+def test_ids_may_be_texts_and_sources_repeated_or_null(spark):
+    nodes = literal_table(spark, [["a"], ["a"], ["b"], [None]], "node_id string")
+    edges = [("a", "b", 1), ("a", "c", 3)]
+    edges = literal_table(spark, edges, "src string, dst string, links int")
+    scores = dict(pagerank(Graph(nodes, edges), damping=0.5, iterations=1).collect())
+    assert scores == {"a": 1.0, "b": 0.625, "c": 0.375, None: 0.5}
