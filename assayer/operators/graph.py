@@ -6,7 +6,7 @@ outgoing edges passes nothing on.
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -46,6 +46,11 @@ class Graph:
 
     nodes: DataFrame
     edges: DataFrame
+    tiles: "Tiles | None" = None
+
+    def tiled(self) -> "Graph":
+        """The graph with its edges laid out once for any number of ``pagerank`` runs."""
+        return replace(self, tiles=Tiles.of(self.edges)) if _has_integer_ids(self) else self
 
     def degrees(self) -> DataFrame:
         """Every node's ``out_degree`` and ``in_degree``."""
@@ -150,10 +155,11 @@ class Tiles:
     @classmethod
     def of(cls, edges: DataFrame) -> "Tiles":
         """Store the edges of a ``Graph``."""
-        edges = store(edges.selectExpr("bigint(src) as src", "bigint(dst) as dst", "links"))
-        count, cores = row_count(edges), parallelism(edges.sparkSession)
+        stored = store(edges)
+        edges = stored.selectExpr("bigint(src) as src", "bigint(dst) as dst", "links")
+        count, cores = row_count(stored), parallelism(edges.sparkSession)
         parts = max(math.ceil(count / MAX_PART_EDGES), min(count // MIN_PART_EDGES, cores), 2)
-        hubs = HotKeys({}) if is_small(edges) else HotKeys.find(edges, ["src"])
+        hubs = HotKeys({}) if is_small(stored) else HotKeys.find(edges, ["src"])
         degrees = store(edges.groupBy("src").agg(F.sum("links").alias("degree")))
         shares = lookup_join(edges, degrees, ["src"], ["dst"], "inner", hot=hubs)
         shares = shares.selectExpr("src", "dst", "links / degree as share").dropna()
@@ -213,7 +219,7 @@ def pagerank(
     if not _has_integer_ids(graph):
         return _pagerank_by_numbers(graph.edges, origins, damping, iterations, tolerance)
     start = checkpoint(origins.select("node_id", F.lit(1.0 - damping).alias("score")))
-    tiles = Tiles.of(graph.edges)
+    tiles = graph.tiles or Tiles.of(graph.edges)
     base = checkpoint(tiles.parcels(start.dropna()))
     scores, total = base, 0.0
     for step in range(1, iterations + 1):
@@ -308,7 +314,7 @@ def personalized_pagerank(
     Edges and waves of messages are stored by node. So a message is shuffled once, to its target,
     unless it leaves a node with very many edges, and the other edges stay where they are.
     """
-    spark, edges = sources.sparkSession, checkpoint(graph.edges)
+    spark, edges = sources.sparkSession, store(graph.edges)
     (outlets, blocks), tasks = _outlets(edges), shuffle_tasks(spark)
     # What arrives at a very popular node is divided among several tasks by its source.
     popular, keys = HotKeys.find(edges, ["dst"]), ["node_id", "shard"]

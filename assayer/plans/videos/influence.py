@@ -17,6 +17,7 @@ from assayer.operators.graph import (
 )
 from assayer.operators.joins import lookup_join
 from assayer.runtime import checkpoint
+from assayer.sizes import as_stored
 from assayer.sources.delivery import Delivery
 from assayer.sources.files import child
 from assayer.sources.tables import read_table
@@ -54,7 +55,8 @@ def store_graph(out: Delivery, name: str, graph: Graph) -> Graph:
 
 def read_graph(spark: SparkSession, location: str) -> Graph:
     """What ``store_graph`` has delivered."""
-    return Graph(*[spark.read.parquet(child(location, part)) for part in ("nodes", "edges")])
+    nodes, edges = (spark.read.parquet(child(location, part)) for part in ("nodes", "edges"))
+    return Graph(nodes, as_stored(edges))
 
 
 def video_graph(spark: SparkSession, data: str, stored: str | None = None) -> Graph:

@@ -26,9 +26,13 @@ def rank_stored_graph(
     """
     out = Delivery(spark, output, "rank_stored_graph")
     videos = influence.read_graph(spark, graph)
-    centrality, reach, _ = together(
-        lambda: influence.centrality(videos),
-        lambda: influence.total_reach(videos),
+
+    def overall_scores() -> list[DataFrame]:
+        tiled = videos.tiled()
+        return together(lambda: influence.centrality(tiled), lambda: influence.total_reach(tiled))
+
+    (centrality, reach), _ = together(
+        overall_scores,
         lambda: out.table("reach_per_video", influence.reach_per_video(videos, since, seed=seed)),
     )
     recent = videos.nodes.where(influence.is_recent(since))
