@@ -89,3 +89,10 @@ def test_impossible_samples_are_errors(rows):
         sampling.oversample_by_amount(
             rows.withColumn("amount", F.lit(0)), "id", "label", "amount", 0
         )
+
+
+def test_rebalancing_does_not_shuffle_all_rows_for_a_few_positives(rows, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    balanced = sampling.rebalance_by_amount(rows, "id", "label", "amount", 0)
+    assert "hashpartitioning" not in plan_of(balanced)
+    assert tuples(balanced.groupBy("label").sum("copies")) == [(0, 200), (1, 50)]
