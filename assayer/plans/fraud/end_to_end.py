@@ -10,8 +10,8 @@ from assayer.plans.fraud.preparation import ingest_claims
 from assayer.plans.fraud.training import (
     apply_fraud_model,
     fit_fraud_forest,
-    fraud_holdout_validation,
     training_inputs,
+    validate_on_holdout,
 )
 from assayer.runtime import map_concurrently, together
 from assayer.sources.delivery import Delivery
@@ -35,9 +35,11 @@ def train_from_claim_files(
     records = ingest_claims(spark, train_csv, test_csv, data)
     claims = read_table(spark, data, "claims")
 
+    inputs = training_inputs(claims)
+    verdict = Delivery(spark, out.reserve("validation"), "fraud_holdout_validation")
     validated, forest = together(
-        lambda: fraud_holdout_validation(spark, data, out.reserve("validation"), seed=seed),
-        lambda: fit_fraud_forest(training_inputs(claims), seed),
+        lambda: validate_on_holdout(claims, inputs, verdict, seed),
+        lambda: fit_fraud_forest(inputs, seed),
     )
     held = validated.where("split = 'holdout'")
     out.tables(

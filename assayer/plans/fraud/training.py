@@ -48,6 +48,7 @@ MAIN_FEATURES = FeatureSpec(
     scaling="none",
 )
 MAIN_BOOSTING = Boosting(rate=0.2, max_depth=3)
+HOLDOUT_SHARE = 0.33
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def fraud_holdout_validation(
     output: str | None = None,
     *,
     seed: Seed = 0,
-    share: float = 0.33,
+    share: float = HOLDOUT_SHARE,
     boosting: Boosting = MAIN_BOOSTING,
 ) -> DataFrame:
     """Find what share of hold-out fraud money lies in the 100 claims that boosted trees rank top.
@@ -129,8 +130,20 @@ def fraud_holdout_validation(
     """
     out = Delivery(spark, output, "fraud_holdout_validation")
     raw = read_table(spark, data, "claims")
+    return validate_on_holdout(raw, training_inputs(raw), out, seed, share, boosting)
+
+
+def validate_on_holdout(
+    raw: DataFrame,
+    inputs: DataFrame,
+    out: Delivery,
+    seed: Seed,
+    share: float = HOLDOUT_SHARE,
+    boosting: Boosting = MAIN_BOOSTING,
+) -> DataFrame:
+    """``fraud_holdout_validation`` for raw claims whose ``training_inputs`` are at hand."""
     prepared, sizes = together(
-        lambda: stratified_split(training_inputs(raw), KEY, "label", share, seed),
+        lambda: stratified_split(inputs, KEY, "label", share, seed),
         lambda: class_sizes(raw.select(fraud_label().alias("label")), "label"),
     )
     names = {"frauds": 1, "non_frauds": 0, "dropped_bad_labels": None}

@@ -10,7 +10,15 @@ import pytest
 
 from assayer import runtime
 from assayer.models.trees import Boosting
-from assayer.plans.fraud import detectors, ensembles, members, preparation, sql, training
+from assayer.plans.fraud import (
+    detectors,
+    end_to_end,
+    ensembles,
+    members,
+    preparation,
+    sql,
+    training,
+)
 from assayer.plans.fraud.claims import MEASURES, read_claims
 from assayer.plans.fraud.end_to_end import train_from_claim_files
 from assayer.sources.delimited import write_delimited
@@ -244,3 +252,19 @@ def test_outliers_are_as_many_as_frauds_and_lie_far_out(spark, data, truth, job)
     distances = np.linalg.norm(inputs.loc["train"] - inputs.loc["train"].mean(), axis=1)
     assert flagged.mean() == pytest.approx((truth.y == 1).mean(), abs=0.003)
     assert distances[flagged].mean() > 1.5 * distances[~flagged].mean()
+
+
+def test_the_verdict_and_the_forest_share_their_derived_inputs(spark, tmp_path, monkeypatch):
+    given = []
+
+    def stop(inputs):
+        given.append(inputs)
+        raise InterruptedError
+
+    for step in ("ingest_claims", "read_table", "training_inputs"):
+        monkeypatch.setattr(end_to_end, step, lambda *_: object())
+    monkeypatch.setattr(end_to_end, "validate_on_holdout", lambda raw, inputs, *_: stop(inputs))
+    monkeypatch.setattr(end_to_end, "fit_fraud_forest", lambda inputs, _: stop(inputs))
+    with pytest.raises(InterruptedError):
+        train_from_claim_files(spark, "train.csv", "test.csv", str(tmp_path))
+    assert len(given) == 2 and given[0] is given[1]
