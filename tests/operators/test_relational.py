@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayer.operators import relational
 from assayer.operators.joins import HotKeys, lookup_join
 from assayer.runtime import collect_bounded, literal_table
-from assayer.sizes import size_of, store
+from assayer.sizes import SMALL_TABLE_SETTING, size_of, store
 from tests.helpers import plan_of, tuples
 
 
@@ -85,3 +85,14 @@ def test_storing_measures_what_a_scan_would(spark):
 def test_an_oversized_collect_is_refused(spark):
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_bounded(spark.range(4), 3, "things")
+
+
+@pytest.mark.parametrize("limit", [0, 2_000])
+def test_entities_that_are_counted_once_take_no_room_in_the_lookup(spark, setting, limit):
+    setting(SMALL_TABLE_SETTING, limit)
+    owner = "case when id < 3 then 0 when id > 4 then id end as owner"
+    rows = spark.range(1_000).selectExpr("id", owner, "nullif(id, 5) as cause")
+    counted = relational.entity_frequency(rows, {"n": ["owner"]}, "cause", "id")
+    assert ("SortMergeJoin" in plan_of(counted)) == (limit == 0)
+    assert counted.dtypes[-1] == ("n", "bigint")
+    assert [n for _, n in tuples(counted.select("id", "n"))] == [3, 3, 3, None, None, 0] + [1] * 994
