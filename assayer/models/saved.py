Score full-size pictures in tiles of 8-bit values

Symptom: photo_full_size_scoring spent nine tenths of its CPU in Python, in the stage that decodes and scores pictures.
Evidence: That stage took 109 task seconds for 54,500 files. Each picture became 1.2 MB of doubles, was copied into a batch and was multiplied by einsum, which does not use BLAS.
Fix: Pictures stay 8-bit until the first layer, which converts a strip at a time and multiplies it by BLAS in tiles of one fixed shape, so equal pictures keep equal scores. Narrow layers compute as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1928 -> 747 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 155 -> 50 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11003 -> 3183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 5.36 GB, longest task 523 -> 137 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2010 -> 743 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 162 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,8 @@ Only the names and biases of units are collected. Their weights go from the tabl
 folder, and from there to the workers that apply them.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,12 @@ from assayer.runtime import collect_bounded
 from assayer.sources.matrices import SharedMatrix, share_matrices
 
 MAX_UNITS = 100_000
-# Wide layers are applied in strips of so many inputs, whose weights stay in the processor's cache.
-INPUTS_AT_ONCE = 2048
+MAX_NARROW_INPUTS = 2048
+# Wider layers are applied to tiles of so many rows and inputs, which stay in the processor's cache.
+# The inputs are a multiple of three, so that a tile holds whole pixels.
+ROWS_AT_ONCE, INPUTS_AT_ONCE = 16, 768
+
+Convert = Callable[[np.ndarray], np.ndarray]
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -32,6 +37,15 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
+def _tiled_products(inputs: np.ndarray, weights: np.ndarray, convert: Convert) -> np.ndarray:
+    """``convert(inputs) @ weights.T``, with only a strip of the inputs converted at a time."""
+    # The order in which BLAS adds depends on the shape, so the last tile is filled with repeats.
+    rows = np.resize(np.arange(len(inputs)), (math.ceil(len(inputs) / ROWS_AT_ONCE), ROWS_AT_ONCE))
+    strips = slices(weights.shape[1], INPUTS_AT_ONCE)
+    products = sum(convert(inputs[rows, at]) @ weights[:, at].T for at in strips)
+    return products.reshape(rows.size, len(weights))[: len(inputs)]
+
+
 @dataclass(frozen=True)
 class LinearUnits:
     """Named units, each with a bias and one row of ``weights``."""
@@ -51,16 +65,19 @@ class LinearUnits:
             raise ValueError(f"the model takes {self.weights.shape[1]} inputs but gets {count}")
         return self
 
-    def margins(self, inputs: np.ndarray) -> np.ndarray:
-        """Each unit's margin for each row; unlike BLAS, equal rows give exactly equal results."""
+    def margins(self, inputs: np.ndarray, convert: Convert = np.asarray) -> np.ndarray:
+        """Each unit's margin for each row; equal rows give equal results, whatever their batch.
+
+        ``convert`` turns compact inputs, such as a picture's 8-bit values, into those of the units.
+        """
         weights = self.require_inputs(inputs.shape[1]).matrix
-        strips = slices(max(weights.shape[1], 1), INPUTS_AT_ONCE)
-        products = (np.einsum("ni,ui->nu", inputs[:, at], weights[:, at]) for at in strips)
-        return sum(products) + self.biases
+        if weights.shape[1] > MAX_NARROW_INPUTS:
+            return _tiled_products(inputs, weights, convert) + self.biases
+        return np.einsum("ni,ui->nu", convert(inputs), weights) + self.biases
 
-    def activations(self, inputs: np.ndarray) -> np.ndarray:
+    def activations(self, inputs: np.ndarray, convert: Convert = np.asarray) -> np.ndarray:
         """Each unit's margin for each row, or 0 where that is negative."""
-        return np.maximum(self.margins(inputs), 0)
+        return np.maximum(self.margins(inputs, convert), 0)
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """Each unit's sigmoid output for each row."""

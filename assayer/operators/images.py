@@ -19,8 +19,8 @@ from assayer.functions.randomness import Seed, uniform
 from assayer.runtime import checkpoint
 from assayer.sources.images import decode_contents, pixel_limit, why_unreadable
 
-# A model gets about so many input values at once, whatever the size of its pictures.
-VALUES_AT_ONCE = 1 << 22
+# A model gets about so many bytes of input at once, whatever the size of its pictures.
+BYTES_AT_ONCE = 16 << 20
 MEASUREMENTS = {
     "width": "int",
     "height": "int",
@@ -44,20 +44,34 @@ class Preparation:
         """The number of values in a prepared picture."""
         return 3 * self.size**2
 
-    def __call__(self, picture: np.ndarray) -> np.ndarray:
+    def normalised(self, values: np.ndarray) -> np.ndarray:
+        """Rescale and normalise 8-bit values that lie pixel by pixel along the last axis."""
+        means, deviations = np.full(3, self.means), np.full(3, self.deviations)
+        if not means.any() and (deviations == 1).all():
+            return values / 255
+        pixels = values.shape[-1] // 3
+        return (values / 255 - np.tile(means, pixels)) / np.tile(deviations, pixels)
+
+    def __call__(self, picture: np.ndarray, normalise: bool = True) -> np.ndarray:
+        """The picture as one row; without ``normalise`` it keeps its 8-bit values."""
+
         def sources(length: int) -> np.ndarray:
             side = min(picture.shape[:2]) if self.crop else length
             return (length - side) // 2 + (2 * np.arange(self.size) + 1) * side // (2 * self.size)
 
         def resized(values: np.ndarray) -> np.ndarray:
-            return values.take(sources(picture.shape[1]), 1).take(sources(picture.shape[0]), 0)
-
-        def normalised(values: np.ndarray) -> np.ndarray:
-            return (values / 255 - self.means) / self.deviations
-
+            rows, columns = map(sources, picture.shape[:2])
+            # Picking pixels costs more than picking whole rows, so it is done on the fewer rows.
+            if len(values) > self.size:
+                return values[rows].take(columns, 1)
+            return values.take(columns, 1).take(rows, 0)
+
+        if not normalise:
+            return resized(picture).ravel()
         # Both orders give the same values; the arithmetic is done on the smaller picture.
-        grows = picture.size < self.width
-        return (resized(normalised(picture)) if grows else normalised(resized(picture))).ravel()
+        if picture.size < self.width:
+            return resized(self.normalised(picture)).ravel()
+        return self.normalised(resized(picture)).ravel()
 
 
 def map_pictures(
@@ -71,8 +85,8 @@ def map_pictures(
     limit = pixel_limit(files.sparkSession)
 
     def apply(rows: list[np.ndarray]) -> pa.Array:
-        matrix = np.array(rows, dtype=np.float64, ndmin=2)
-        return to_lists(model(matrix) if model and rows else matrix)
+        matrix = np.array(rows, ndmin=2)
+        return to_lists(np.asarray(model(matrix) if model and rows else matrix, np.float64))
 
     def results(contents: pa.Array) -> pa.Array:
         done, rows, places = [], [], [None] * len(contents)
@@ -80,7 +94,7 @@ def map_pictures(
         for number, (at, picture) in enumerate(pictures):
             places[at] = number
             rows.append(convert(picture))
-            if len(rows) * rows[0].size >= VALUES_AT_ONCE:
+            if len(rows) * rows[0].nbytes >= BYTES_AT_ONCE:
                 done.append(apply(rows))
                 rows = []
         return pa.concat_arrays([*done, apply(rows)]).take(pa.array(places, pa.int32()))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assayer.functions.fields import first_failure
 from assayer.functions.randomness import Seed
 from assayer.functions.text import file_extension, file_stem
-from assayer.models.saved import LinearUnits, load_layers, load_units
+from assayer.models.saved import Convert, LinearUnits, load_layers, load_units
 from assayer.operators import images
 from assayer.runtime import checkpoint, spread
 from assayer.sources.delivery import Delivery
@@ -84,8 +84,9 @@ class Backbone:
         """The number of values in an embedding."""
         return len(self.layers[-1].names) if self.layers else self.preparation.width
 
-    def __call__(self, values: np.ndarray) -> np.ndarray:
-        for layer in self.layers:
+    def __call__(self, values: np.ndarray, convert: Convert = np.asarray) -> np.ndarray:
+        values = self.layers[0].activations(values, convert) if self.layers else convert(values)
+        for layer in self.layers[1:]:
             values = layer.activations(values)
         return values
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.fields import first_failure
-from assayer.models.saved import LinearUnits, load_units, logistic, softmax
+from assayer.models.saved import Convert, LinearUnits, load_units, logistic, softmax
 from assayer.operators import multilabel
 from assayer.operators.images import Preparation, map_pictures
 from assayer.operators.ordering import top_labels
@@ -48,18 +49,27 @@ class Tagger:
         first, head = load_units(units, "backbone", "tags")
         return cls(Backbone([first], Preparation(size)), head)
 
-    def __call__(self, pixels: np.ndarray) -> np.ndarray:
-        margins = self.head.margins(self.backbone(pixels))
+    def __call__(self, pixels: np.ndarray, convert: Convert = np.asarray) -> np.ndarray:
+        margins = self.head.margins(self.backbone(pixels, convert))
         return softmax(margins) if self.exclusive else logistic(margins)
 
     def predict(self, files: DataFrame) -> DataFrame:
         """Replace ``content`` by ``probs``, one per tag; null for an unreadable file."""
-        return map_pictures(files, self.backbone.preparation, "probs", self)
+        return self._apply(files, "probs")
 
     def score(self, files: DataFrame) -> DataFrame:
         """Like ``predict``, but giving ``scores`` rounded to ``SCORE_PLACES``."""
+        return self._apply(files, "scores", SCORE_PLACES)
+
+    def _apply(self, files: DataFrame, output: str, places: int | None = None) -> DataFrame:
+        """Pictures keep their 8-bit values until the first layer multiplies them."""
         preparation = self.backbone.preparation
-        return map_pictures(files, preparation, "scores", lambda x: self(x).round(SCORE_PLACES))
+
+        def model(pixels: np.ndarray) -> np.ndarray:
+            probs = self(pixels, preparation.normalised)
+            return probs if places is None else probs.round(places)
+
+        return map_pictures(files, partial(preparation, normalise=False), output, model)
 
 
 def _is_png() -> Column:
