Stop reshuffling tweets on the way to their neighbours

Symptom: tweet_nearest_neighbour_labels shuffled 328 MB for 20 MB of tweets, and more once its vocabulary was too large to broadcast.
Evidence: Tokens were shuffled before a count that needs no grouping by tweet (40 MB), and vectors twice in a row (35 MB each). A large vocabulary sent every n-gram, known or not, through its join (173 MB).
Fix: Terms are counted where the tweets lie, and one range shuffle both thins and sorts the vectors. With a large vocabulary, common terms and a Bloom filter, both of bounded size, leave only rare terms to the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2018 -> 1957 s, shuffle 7.42 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 940 -> 201 MB; at 6 GB of input CPU 13549 -> 12514 s, shuffle 46.46 -> 18.77 GB, spill 1.95 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 64 -> 64 s, peak JVM execution memory of a task 1142 -> 445 MB; with hot keys, at 1 GB of input CPU 2024 -> 1989 s, shuffle 7.42 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 940 -> 201 MB.

@@ -6,6 +6,7 @@ Documents are rows with a unique key and an array ``tokens``.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import cached_property
 from math import floor
 from typing import Literal
 
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from assayer.functions.numbers import ColumnOrName
 from assayer.functions.text import ngrams
 from assayer.functions.vectors import sparse_vector
-from assayer.operators.joins import lookup_join
-from assayer.operators.ordering import with_position
-from assayer.runtime import shuffle_tasks
-from assayer.sizes import row_count, store
+from assayer.operators.joins import KeySieve, lookup_join
+from assayer.operators.ordering import running_totals, with_position
+from assayer.runtime import shuffle_tasks, spread
+from assayer.sizes import is_small, row_bytes, row_count, small_limit, store
 
 Variant = Literal["unit", "plain"]
 
@@ -30,14 +31,14 @@ def by_document(docs: DataFrame, key: str) -> DataFrame:
 
 def _occurrences(docs: DataFrame, key: str, ngram: Sequence[int], *keep: str) -> DataFrame:
     terms = F.explode(ngrams("tokens", *ngram))
-    return by_document(docs, key).select(key, *keep, terms.alias("term"))
+    return docs.select(key, *keep, terms.alias("term"))
 
 
 def count_terms(
     docs: DataFrame, key: str, ngram: Sequence[int] = (1, 1), keep: Sequence[str] = ()
 ) -> DataFrame:
     """``term_count`` for each document and distinct term in it."""
-    terms = _occurrences(docs, key, ngram, *keep)
+    terms = _occurrences(by_document(docs, key), key, ngram, *keep)
     return terms.groupBy(key, *keep, "term").agg(F.count("*").alias("term_count"))
 
 
@@ -49,11 +50,43 @@ class Vocabulary:
     n_documents: int
     ngram: Sequence[int] = (1, 1)
 
-    def counts(self, docs: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
-        """``term_count`` for each document and known term in it, with the term's columns."""
-        terms = _occurrences(docs, key, self.ngram, *keep)
-        known = lookup_join(terms, self.terms, ["term"], [key], "inner")
-        return known.groupBy(key, *keep, *self.terms.columns).agg(F.count("*").alias("term_count"))
+    @cached_property
+    def _is_common(self) -> Column:
+        """Picks the commonest terms, as many as fill a quarter of the limit for a broadcast."""
+        size = F.sum(row_bytes(self.terms.schema)).alias("bytes")
+        sizes = self.terms.groupBy("documents").agg(size)
+        ranked = running_totals(sizes, ["bytes"], [F.col("documents").desc()])
+        beyond = ranked.where(F.col("bytes_so_far") > small_limit(self.terms.sparkSession) // 4)
+        return F.col("documents") > beyond.agg(F.max("documents")).first()[0]
+
+    @cached_property
+    def _rare_sieve(self) -> KeySieve:
+        return KeySieve.of(self.terms.where(~self._is_common), "term")
+
+    def _known(self, docs: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
+        """Each occurrence of a known term, partitioned by document.
+
+        Of a vocabulary that is too large to broadcast, the commonest terms still are. Most unknown
+        terms are sifted out, so that little more than the rare ones is shuffled for the join.
+        """
+        if is_small(self.terms):
+            terms = _occurrences(by_document(docs, key), key, self.ngram, *keep)
+            return lookup_join(terms, self.terms, ["term"], [key], "inner")
+        terms = _occurrences(spread(docs, key), key, self.ngram, *keep)
+        common = terms.join(F.broadcast(self.terms.where(self._is_common)), "term")
+        rest, rare_terms = self._rare_sieve.sift(terms), self.terms.where(~self._is_common)
+        rare = lookup_join(rest, rare_terms, ["term"], [key], "inner", small=False)
+        return by_document(common.unionByName(rare), key)
+
+    def counts(
+        self, docs: DataFrame, key: str, keep: Sequence[str] = (), by: Sequence[str] = ()
+    ) -> DataFrame:
+        """``term_count`` for each document and known term in it, with the term's columns.
+
+        ``by`` names fewer columns that still identify a term, such as its ``index``.
+        """
+        groups = self._known(docs, key, keep).groupBy(key, *keep, *(by or self.terms.columns))
+        return groups.agg(F.count("*").alias("term_count"))
 
     def weights(self, docs: DataFrame, key: str, variant: Variant = "unit") -> DataFrame:
         """``counts`` with ``tfidf`` added."""
@@ -83,7 +116,7 @@ def count_vectorize(
 ) -> Vocabulary:
     """Fit the n-grams that at least ``min_df`` documents and at most the share ``max_df`` hold."""
     n_documents = row_count(docs)
-    held = by_document(docs, key).select(F.explode(F.array_distinct(ngrams("tokens", *ngram))))
+    held = spread(docs, key).select(F.explode(F.array_distinct(ngrams("tokens", *ngram))))
     terms = held.toDF("term").groupBy("term").agg(F.count("*").alias("documents"))
     return Vocabulary(_within(terms, n_documents, min_df, max_df), n_documents, ngram)
 
