Hold less in each task while indexing levels

Symptom: index_levels spilled to disk when tasks were short of memory.
Evidence: Each level became three rows, which were sorted and then regrouped in a hash table of 218 MB per task; that stage spilled. Whole claims were also sorted once per large code table.
Fix: The three orders are numbered in turn on one row per level, so nothing is regrouped. Claims stream past hashed parts of the codes, of about 16 MB at most, whose number grows with the data.
Effect: at 1 GB of input CPU 1480 -> 1638 s, shuffle 7.26 -> 6.34 GB, spill 0.04 -> 0.00 GB, read 1.82 -> 1.44 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 6729 -> 6311 s, shuffle 43.78 -> 38.01 GB, spill 1.47 -> 0.00 GB, read 9.79 -> 8.61 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 1074 -> 503 MB; with hot keys, at 1 GB of input CPU 1517 -> 1569 s, shuffle 7.28 -> 6.36 GB, spill 0.05 -> 0.00 GB, read 1.85 -> 1.44 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 839 -> 201 MB.

@@ -19,7 +19,7 @@ from assayer.operators.joins import HotKeys, join_nulls, lookup_join
 from assayer.operators.ordering import with_position
 from assayer.operators.relational import cells
 from assayer.runtime import checkpoint, collect_bounded, literal_table
-from assayer.sizes import row_bytes, small_limit
+from assayer.sizes import as_stored, row_bytes, small_limit
 
 LEVEL_ORDERS = ("by_name", "by_frequency", "by_first_seen")
 
@@ -44,8 +44,11 @@ class LevelEncoder:
         """The same encoder for some of its columns."""
         return replace(self, column_bytes={name: self.column_bytes[name] for name in columns})
 
-    def transform(self, df: DataFrame, key: str) -> DataFrame:
-        """Replace the levels of every fitted column by their codes."""
+    def transform(self, df: DataFrame, key: str, *, wide: bool = False) -> DataFrame:
+        """Replace the levels of every fitted column by their codes.
+
+        ``wide`` rows, which are far larger than a code, are joined without being sorted.
+        """
         sizes, limit = self.column_bytes, small_limit(df.sparkSession)
         columns = sorted(sizes, key=sizes.get)
         # The smallest columns share one broadcast; each of the others gets a salted join.
@@ -60,6 +63,7 @@ class LevelEncoder:
                 [key],
                 small=name in small,
                 hot=None if name in small else HotKeys.find(df, [level]),
+                table_bytes=sizes[name] if wide else None,
             )
             code = F.coalesce("_code", F.lit(self.unseen))
             result = joined.withColumn(name, code).drop("_level", "_code")
@@ -153,17 +157,13 @@ def index_levels(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     levels = _levels(df, columns, [key]).agg(
         F.count("*").alias("n_rows"), F.min(key).alias("first")
     )
-    ranks = F.array(F.lit(0), -F.col("n_rows"), F.col("first"))
-    orderings = levels.where(F.col("level").isNotNull()).select(
-        "column_name", "level", "n_rows", F.posexplode(ranks).alias("ordering", "rank")
-    )
-    numbered = with_position(orderings, ["rank", "level"], ["ordering", "column_name"], start=0)
-    return numbered.groupBy("column_name", "level", "n_rows").agg(
-        *[
-            F.max(F.when(F.col("ordering") == at, F.col("position"))).alias(name)
-            for at, name in enumerate(LEVEL_ORDERS)
-        ]
-    )
+    levels = levels.where(F.col("level").isNotNull())
+    # One order after another, so that a level stays one row and nothing has to be grouped again.
+    orders = (["level"], [F.col("n_rows").desc(), "by_name"], ["first", "by_name"])
+    for name, order in zip(LEVEL_ORDERS, orders):
+        numbered = with_position(levels, order, ["column_name"], name, start=0, few_groups=True)
+        levels = as_stored(numbered)
+    return levels.drop("first")
 
 
 def index_encoder(index: DataFrame, columns: Sequence[str], order: str) -> LevelEncoder:

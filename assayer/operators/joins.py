@@ -14,6 +14,8 @@ from assayer.runtime import shuffle_tasks
 from assayer.sizes import ROW_OVERHEAD_BYTES, is_small, small_limit, store
 
 MAX_TRACKED_KEYS = 1_000_000
+# A hash join cannot spill, so each of its tasks gets at most about so much of the table.
+MAX_HASHED_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,7 @@ def lookup_join(
     *,
     small: bool | None = None,
     hot: HotKeys | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a stored ``table``, however skewed the keys of ``rows`` are.
 
@@ -90,6 +93,9 @@ def lookup_join(
     spread over several tasks by the columns ``spread_by``, and the table's rows for that key
     are repeated to match. ``how`` is an inner, left, semi or anti join. ``small`` and ``hot``
     take measurements that the caller has made already.
+
+    Given the ``table_bytes`` of a table with unique keys, nothing is sorted: a task holds only a
+    bounded part of the table, and the rows stream past it.
     """
     keys = list(on)
     if is_small(table) if small is None else small:
@@ -98,6 +104,10 @@ def lookup_join(
         rows = rows.withColumn("_shard", hot.one_shard(on, spread_by))
         table = table.withColumn("_shard", hot.every_shard(on))
         keys.append("_shard")
+    if table_bytes is not None:
+        tasks = max(shuffle_tasks(rows.sparkSession), math.ceil(table_bytes / MAX_HASHED_BYTES))
+        rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+        return rows.join(table.hint("shuffle_hash"), keys, how).drop("_shard")
     # The hint keeps Spark from broadcasting the table after all, on too low an estimate.
     return rows.join(table.hint("merge"), keys, how).drop("_shard")
 

@@ -43,8 +43,14 @@ def with_position(
     by: Sequence[str] = (),
     name: str = "position",
     start: int = 1,
+    *,
+    few_groups: bool = False,
 ) -> DataFrame:
-    """Number each group's rows in ``order``, which should end in a unique key."""
+    """Number each group's rows in ``order``, which should end in a unique key.
+
+    ``few_groups`` says that their number does not grow with the data. The sorted rows then stay
+    where they are, and the shifts, one per group and range, are broadcast to them.
+    """
     df = store(df)
     if fits_one_task(df):
         number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
@@ -54,6 +60,8 @@ def with_position(
         F.count("*").alias("_n"), F.min("_serial").alias("_low")
     )
     shifts = sizes.select(*by, "_range", (_before("_n", by) - F.col("_low")).alias("_shift"))
+    if few_groups:
+        shifts = F.broadcast(checkpoint(shifts))
     position = F.col("_serial") + F.col("_shift") + start
     return join_nulls(rows, shifts, [*by, "_range"]).select(*df.columns, position.alias(name))
 

@@ -212,7 +212,7 @@ def index_levels(
     if listed:
         steps.append(encoders.listed_encoder(spark, listed))
     for step in steps:
-        train, test = step.transform(train, KEY), step.transform(test, KEY)
+        train, test = step.transform(train, KEY, wide=True), step.transform(test, KEY, wide=True)
     out.tables(train=train, test=test)
     return index
 
