Keep the plain vocabulary join for TF-IDF weights

Symptom: With a large vocabulary, the split lookup made for tweet_nearest_neighbour_labels changed TF-IDF vectors in other jobs, and some of their neighbours.
Evidence: Checksums of integer counts stayed equal, but those of TF-IDF vectors did not. The lookup reorders a document's terms, whose squares are summed in that order.
Fix: Only counts by index take the split lookup; weights use the same join as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2018 -> 1957 s, shuffle 7.42 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 940 -> 201 MB; at 6 GB of input CPU 13549 -> 12514 s, shuffle 46.46 -> 18.77 GB, spill 1.95 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 64 -> 64 s, peak JVM execution memory of a task 1142 -> 445 MB; with hot keys, at 1 GB of input CPU 2024 -> 1989 s, shuffle 7.42 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 940 -> 201 MB.

@@ -63,15 +63,12 @@ class Vocabulary:
     def _rare_sieve(self) -> KeySieve:
         return KeySieve.of(self.terms.where(~self._is_common), "term")
 
-    def _known(self, docs: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
-        """Each occurrence of a known term, partitioned by document.
+    def _sifted(self, docs: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
+        """Each occurrence of a term of a large vocabulary, partitioned by document.
 
-        Of a vocabulary that is too large to broadcast, the commonest terms still are. Most unknown
-        terms are sifted out, so that little more than the rare ones is shuffled for the join.
+        The commonest terms are still broadcast, and most unknown ones are sifted out, so that
+        little more than the rare terms is shuffled for the join.
         """
-        if is_small(self.terms):
-            terms = _occurrences(by_document(docs, key), key, self.ngram, *keep)
-            return lookup_join(terms, self.terms, ["term"], [key], "inner")
         terms = _occurrences(spread(docs, key), key, self.ngram, *keep)
         common = terms.join(F.broadcast(self.terms.where(self._is_common)), "term")
         rest, rare_terms = self._rare_sieve.sift(terms), self.terms.where(~self._is_common)
@@ -83,9 +80,15 @@ class Vocabulary:
     ) -> DataFrame:
         """``term_count`` for each document and known term in it, with the term's columns.
 
-        ``by`` names fewer columns that still identify a term, such as its ``index``.
+        ``by`` names fewer columns that still identify a term, such as its ``index``. With a large
+        vocabulary, these are then shuffled by document instead of the tokens.
         """
-        groups = self._known(docs, key, keep).groupBy(key, *keep, *(by or self.terms.columns))
+        if by and not is_small(self.terms):
+            known = self._sifted(docs, key, keep)
+        else:
+            terms = _occurrences(by_document(docs, key), key, self.ngram, *keep)
+            known = lookup_join(terms, self.terms, ["term"], [key], "inner")
+        groups = known.groupBy(key, *keep, *(by or self.terms.columns))
         return groups.agg(F.count("*").alias("term_count"))
 
     def weights(self, docs: DataFrame, key: str, variant: Variant = "unit") -> DataFrame:

@@ -54,8 +54,12 @@ def test_a_large_vocabulary_counts_odd_documents_alike_with_bounded_broadcasts(
     monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df) or broadcast(df))
     setting(SMALL_TABLE_SETTING, 10_000)
     assert Counter(tuples(vocabulary.counts(docs, "id"))) == expected
+    # Weights are summed in the order of their rows, so they keep the plain join.
+    assert "Union" not in plan_of(vocabulary.weights(docs, "id"))
+    by_index = vocabulary.counts(docs, "id", by=["index"])
+    shuffles = shuffled_columns(by_index)
+    assert Counter(tuples(by_index)) == Counter((key, index, n) for key, *_, index, n in expected)
     assert len(sent) == 2 and all(0 < size_of(table).bytes <= 10_000 for table in sent)
-    shuffles = shuffled_columns(vocabulary.counts(docs, "id", by=["index"]))
     assert shuffles[-1] == ["id", "index"] and not any("tokens" in names for names in shuffles)
 
 
